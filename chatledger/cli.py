@@ -1,0 +1,103 @@
+"""The command line: ``python -m chatledger --help``."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chatledger import catalog
+from chatledger.config import Config
+from chatledger.functions.fernet import FernetKey
+from chatledger.plans.ingest.pulls import output_counts
+from chatledger.plans.ingest.run import Run
+from chatledger.plans.upkeep.archives import maintain_archive
+from chatledger.runtime.session import build_session
+from chatledger.sinks.archive import Archive
+from chatledger.sinks.outputs import FORMAT_OPTIONS, Output
+from chatledger.sources.responses import MESSAGES, USERS, responses_from_files
+from chatledger.sources.schemas import API_RESPONSES
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    options.command(options)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="chatledger")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, function) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser.set_defaults(command=function)
+        return subparser
+
+    command("list", _list)
+
+    job = command("job", _job)
+    job.add_argument("name", choices=catalog.jobs(), metavar="NAME", help="see the list command")
+    job.add_argument("--data", required=True, help="the folder with the raw tables")
+    job.add_argument("--out", help="a new folder for the result; by default its start is shown")
+    job.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+
+    daily = command("daily-run", _daily_run)
+    pull = daily.add_mutually_exclusive_group(required=True)
+    pull.add_argument("--responses", help="a Parquet table of pulled responses")
+    pull.add_argument("--json", nargs=2, metavar=("USERS", "MESSAGES"), help="JSON documents")
+    daily.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
+    daily.add_argument("--root", required=True, help="the root of the readable outputs")
+    daily.add_argument("--protected-root", required=True, help="the root of the encrypted copies")
+    daily.add_argument("--key-file", required=True, type=Path, help="a file with a Fernet key")
+    daily.add_argument("--config", help="a TOML file that overrides the defaults")
+
+    upkeep = command("maintain-archive", _maintain_archive)
+    upkeep.add_argument("archive", help="the folder that holds the year= folders")
+    upkeep.add_argument("--keep-from", required=True, type=date.fromisoformat)
+    return parser
+
+
+def _list(options: argparse.Namespace) -> None:
+    """List the jobs."""
+    for name, job in catalog.jobs().items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _job(options: argparse.Namespace) -> None:
+    """Run one job over the raw tables."""
+    result = catalog.jobs()[options.name](build_session(options.name), options.data)
+    if options.out:
+        Output(options.out, options.format, "errorifexists").write(result)
+    else:
+        result.show()
+
+
+def _daily_run(options: argparse.Namespace) -> None:
+    """Publish a pull with its report sheets and encrypted copies, or finish a stopped run."""
+    roots = options.root, options.protected_root
+    config = Config.from_file(*roots, options.config) if options.config else Config.create(*roots)
+    key = FernetKey.from_text(options.key_file.read_text())
+    spark = build_session("daily-run")
+    run = Run(spark, config, options.date).everything(_responses(spark, options), key)
+    output_counts(run).show(truncate=False)
+
+
+def _maintain_archive(options: argparse.Namespace) -> None:
+    """Expire an archive's old days and compact its fragmented ones."""
+    archive = Archive(build_session("maintain-archive"), Output(options.archive))
+    maintain_archive(archive, options.keep_from).groupBy("outcome").sum().show()
+
+
+def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.responses:
+        return spark.read.schema(API_RESPONSES).parquet(options.responses)
+    users, messages = options.json
+    return responses_from_files(spark, users, USERS).unionByName(
+        responses_from_files(spark, messages, MESSAGES)
+    )

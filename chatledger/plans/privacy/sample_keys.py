@@ -1,0 +1,9 @@
+"""The keys of the sample tables. Anyone can derive them: give real data keys of its own."""
+
+from hashlib import sha256
+
+from chatledger.functions.fernet import FernetKey
+
+RETIRED_KEY = FernetKey(sha256(b"test-key-1").digest())
+CURRENT_KEY = FernetKey(sha256(b"test-key-2").digest())
+NEXT_KEY = FernetKey(sha256(b"test-key-3").digest())
