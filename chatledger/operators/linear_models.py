@@ -1,51 +1,46 @@
 """Fit a linear model on some rows of a table and score all of them.
 
-Features are hashed into a vector of fixed size, so no vocabulary is collected and categories that
-training never saw need no special case. A null feature adds nothing, so centre the numeric ones.
+Text features are one-hot encoded over their common values, a list of bounded size; a rare or unseen
+value gets the baseline. A null number counts as 0, so centre the numeric features. Fitting solves
+normal equations, which takes one pass over the rows, or a handful for a yes-or-no label.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml import Predictor
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.operators.skew import heavy_hitters
 from chatledger.runtime.scratch import materialize_measured
 
-_VECTOR_SIZE = 1 << 14
+_COMMON_SHARE = 0.001
 
 
 def predict_chance(
     rows: DataFrame, features: Sequence[str], label: Column, penalty: float = 10.0
 ) -> DataFrame:
     """Add ``prediction``: the chance that ``label`` is true, learned where it isn't null."""
-    chance = vector_to_array(F.col("probability"))[1]
-    estimator = LogisticRegression(family="binomial")
-    return _fit_and_score(rows, features, label, estimator, penalty, chance, 0.5)
+    return _fit_and_score(rows, features, label, "binomial", penalty, uninformed=0.5)
 
 
 def predict_value(
-    rows: DataFrame, features: Sequence[str], label: Column, penalty: float = 1.0
+    rows: DataFrame, features: Sequence[str], label: Column, penalty: float = 5.0
 ) -> DataFrame:
-    """Add ``prediction``: the expected ``label``, learned by ridge regression where it isn't null."""
-    estimator = LinearRegression(solver="l-bfgs")
-    return _fit_and_score(rows, features, label, estimator, penalty, F.col("prediction"), 0.0)
+    """Add ``prediction``: the expected value of ``label``, learned where it isn't null."""
+    return _fit_and_score(rows, features, label, "gaussian", penalty, uninformed=0.0)
 
 
 def _fit_and_score(
     rows: DataFrame,
     features: Sequence[str],
     label: Column,
-    estimator: Predictor,
+    family: str,
     penalty: float,
-    prediction: Column,
     uninformed: float,
 ) -> DataFrame:
-    """The penalty weighs as much as that many rows, so it fades as the data grows."""
+    """The ridge ``penalty`` weighs as much as that many rows, so it fades as the data grows."""
     labelled = rows.withColumn("_label", label.cast("double"))
     stored, label_cnt, least, greatest = materialize_measured(
         labelled, F.count("_label"), F.min("_label"), F.max("_label")
@@ -54,10 +49,21 @@ def _fit_and_score(
         constant = uninformed if least is None else least
         return stored.select(*rows.columns, F.lit(constant).alias("prediction"))
 
-    hasher = FeatureHasher(numFeatures=_VECTOR_SIZE, inputCols=list(features), outputCol="features")
-    vectors = hasher.transform(stored)
-    estimator.setParams(
-        labelCol="_label", regParam=penalty / label_cnt, standardization=False, maxIter=40, tol=1e-4
+    vectors = stored.withColumn("features", _feature_vector(stored, features))
+    estimator = GeneralizedLinearRegression(
+        family=family, labelCol="_label", regParam=penalty / label_cnt, tol=0.01
     )
     model = estimator.fit(vectors.where(F.isnotnull("_label")))
-    return model.transform(vectors).select(*rows.columns, prediction.alias("prediction"))
+    return model.transform(vectors).select(*rows.columns, "prediction")
+
+
+def _feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
+    texts = [name for name, kind in rows.dtypes if name in features and kind == "string"]
+    common = heavy_hitters(rows, texts, _COMMON_SHARE).collect() if texts else []
+
+    def one_hot(name: str) -> Column:
+        values = F.lit(sorted(row.value for row in common if row.column_name == name))
+        return F.transform(values, lambda value: value.eqNullSafe(F.col(name)).cast("double"))
+
+    numbers = [F.zeroifnull(F.col(name).cast("double")) for name in features if name not in texts]
+    return array_to_vector(F.concat(F.array(*numbers), *map(one_hot, texts)))

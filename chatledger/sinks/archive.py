@@ -141,7 +141,7 @@ class Archive:
         if self.schema is None:
             # Left to itself, Spark would read the folder name 'month=04' as the number 4.
             stored = self.output.read(self.spark).drop(*FOLDER_COLUMNS)
-            self.schema = with_run_date(stored, date.min).schema
+            self.schema = with_run_date(stored, F.current_date()).schema
         rows = output.read(self.spark, self.schema)
         if with_files:
             return rows.select("*", "_metadata.file_path", "_metadata.file_size")

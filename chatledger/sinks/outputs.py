@@ -12,6 +12,7 @@ _LOSSLESS_CSV = {
     "header": "true",
     "sep": ",",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

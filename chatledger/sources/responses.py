@@ -70,7 +70,10 @@ class Landing:
         """Land the feed's responses in one pass, and fail if none of them is usable."""
         # In well-formed JSON a raw line break can only be white space between tokens.
         one_line = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-        rejection = F.to_json(F.struct(F.col("outcome").alias("reason"), *responses.columns))
+        rejection = F.to_json(
+            F.struct(F.col("outcome").alias("reason"), *responses.columns),
+            {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+        )
         line = F.when(F.col("outcome") == USABLE, one_line).otherwise(rejection)
         lines = classify(self.feed.select(responses)).select(line.alias("line"), "outcome")
         (
