@@ -1,11 +1,10 @@
-"""The runnable jobs, and the DuckDB SQL that states their results."""
+"""The runnable jobs: the public functions that need only ``(spark, data_dir)``."""
 
 import inspect
 import pkgutil
-import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,28 +12,10 @@ from chatledger import plans, streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-# Shorthands in the SQL files, with their arguments as $1 and $2.
-_SQL_MACROS = {
-    "instant": r"""CASE
-        WHEN regexp_full_match($1, '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?)?')
-            THEN try_cast($1 AS TIMESTAMP)
-        WHEN regexp_full_match($1, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-            THEN timezone('UTC', try_cast($1 AS TIMESTAMPTZ))
-        END""",
-    "amount": r"""CASE
-        WHEN regexp_full_match($1, '-?\d{1,12}(\.\d\d?)?') THEN try_cast($1 AS DECIMAL(18, 2))
-        END""",
-    "email_domain": """CASE
-        WHEN contains($1, '@') THEN split_part(split_part($1, '@', 2), '.com', 1)
-        END""",
-    "json_id": """CASE
-        WHEN json_type($1 -> $2) IN ('BIGINT', 'UBIGINT') THEN try_cast($1 ->> $2 AS BIGINT)
-        END""",
-}
-
 
+@cache
 def jobs() -> dict[str, Job]:
-    """Every public function that starts with the parameters ``(spark, data_dir)``, by name."""
+    """Every job in `plans` and `streaming`, by name."""
     found = {}
     for package in (plans, streaming):
         for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -44,28 +25,18 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(found.items()))
 
 
-def duckdb_sql(job: Job) -> str | None:
-    """One statement over the raw tables that gives the job's result, if SQL can state it.
-
-    It is the ``.sql`` file beside the job, which may use the relations of ``model/relations.sql``.
-    """
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return with_relations(path.read_text()) if path.exists() else None
-
-
-def with_relations(query: str) -> str:
-    """A DuckDB query with the shared relations put before it and the macros written out."""
+def summary(job: Job) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]
 
-    def written_out(call: re.Match) -> str:
-        arguments = call[2].split(", ")
-        return re.sub(r"\$(\d)", lambda place: arguments[int(place[1]) - 1], _SQL_MACROS[call[1]])
 
-    relations = (Path(__file__).parent / "model" / "relations.sql").read_text()
-    statement = f"{relations}SELECT * FROM (\n{query}\n)"
-    return re.sub(rf"\b({'|'.join(_SQL_MACROS)})\(([^()]+)\)", written_out, statement)
+def parameters(job: Job) -> dict[str, inspect.Parameter]:
+    """A job's optional parameters, such as its dates, keys and folders."""
+    declared = inspect.signature(job).parameters
+    return {name: each for name, each in declared.items() if each.default is not each.empty}
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [each.name for each in parameters if each.default is each.empty]
+    optional = parameters(function)
+    required = [name for name in inspect.signature(function).parameters if name not in optional]
     return required == ["spark", "data_dir"] and not function.__name__.startswith("_")

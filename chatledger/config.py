@@ -53,8 +53,8 @@ class Config:
         for section, values in (overrides or {}).items():
             if section not in settings:
                 raise ValueError(f"unknown configuration section {section!r}")
-            settings[section] = {**({} if section in _REPORT_SECTIONS else settings[section])}
-            settings[section].update(values)
+            kept = {} if section in _REPORT_SECTIONS else settings[section]
+            settings[section] = {**kept, **values}
 
         def place(path: str) -> str:
             return path.format(root=readable[:-1], protected_root=protected[:-1])
@@ -86,6 +86,11 @@ class Config:
         folder = work_folder(spark, purpose)
         return cls.create(f"{folder}/readable", f"{folder}/protected", overrides)
 
+    def published_datasets(self) -> list[str]:
+        """The datasets that have both a recent folder and an archive."""
+        archived = (name.removesuffix("_archive") for name in self.outputs)
+        return [name for name in archived if f"{name}_recent" in self.outputs]
+
     def publication(self, dataset: str, table: DataFrame, run_date: date) -> Publication:
         """``table``, bound for the outputs ``<dataset>_recent`` and ``<dataset>_archive``."""
         recent, archive = (self.outputs[f"{dataset}_{place}"] for place in ("recent", "archive"))

@@ -5,6 +5,7 @@ any Fernet library opens what is written here, and the other way round.
 """
 
 import base64
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -21,6 +22,9 @@ _BLOCK_SIZE = 16
 _SIGNATURE_SIZE = 32
 _SHORTEST_TOKEN = _HEADER_SIZE + 2 * _BLOCK_SIZE + _SIGNATURE_SIZE
 
+# Spelled out, the alphabet becomes a lookup table in Java, several times faster than ranges.
+_URL_SAFE_BASE64 = rf"\A[{string.ascii_letters}{string.digits}_-]++={{0,2}}\z"
+
 # The block size and pad bytes of HMAC-SHA-256 (RFC 2104).
 _HMAC_BLOCK_SIZE = 64
 _INNER_PAD = 0x36
@@ -89,7 +93,7 @@ def decrypt(token: Column, ring: Column) -> Column:
         laid_out = (F.length(raw) >= _SHORTEST_TOKEN) & (F.substring(raw, 1, 1) == F.lit(_VERSION))
         return F.when(laid_out, plain.cast("string"))
 
-    is_base64 = (F.octet_length(token) % 4 == 0) & token.rlike(r"\A[A-Za-z0-9_-]++={0,2}\z")
+    is_base64 = (F.octet_length(token) % 4 == 0) & token.rlike(_URL_SAFE_BASE64)
     raw = F.unbase64(F.when(is_base64, _replace_all(token, {"-": "+", "_": "/"})))
     return F.try_validate_utf8(let(raw, open_token))
 

@@ -24,8 +24,9 @@ def parse_instant(text: Column) -> Column:
     zone, so the text is first checked and completed to date, seconds and zone.
     """
     missing_clock = F.substr(F.lit("T00:00:00"), F.length(text) - 9)
+    is_complete = text.rlike(rf"\A{_DATE}{_MINUTES}{_SECONDS}{_ZONE}\z")
     complete = (
-        F.when(text.rlike(rf"\A{_DATE}{_MINUTES}{_SECONDS}{_ZONE}\z"), text)
+        F.when(_has_usual_layout(text) | is_complete, text)
         .when(
             text.rlike(rf"\A{_DATE}(?:{_MINUTES}(?:{_SECONDS})?)?\z"),
             F.concat(text, missing_clock, F.lit("Z")),
@@ -35,6 +36,15 @@ def parse_instant(text: Column) -> Column:
     return complete.try_cast("timestamp")
 
 
+def _has_usual_layout(text: Column) -> Column:
+    """Whether a text has the marks of ``2024-02-03T04:05:06.789Z``, as nearly all do.
+
+    Between these marks the cast accepts nothing but ISO 8601, which spares the regular expression.
+    """
+    marks = F.concat(*(F.substring(text, place, 1) for place in (5, 11, 20, -1)))
+    return (marks == "-T.Z") & F.substring(text, -2, 1).between("0", "9")
+
+
 def from_utc_clock(clock: Column) -> Column:
     """The instant of a ``timestamp_ntz`` that means UTC."""
     return F.concat(clock.cast("string"), F.lit("Z")).cast("timestamp")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import utc_day
-from chatledger.operators.columns import parse_times
+from chatledger.operators.columns import computed_once, parse_times
 from chatledger.sources.tables import read_table
 
 MESSAGE_COLUMNS = ["msg_id", "created_at", "sender_id", "receiver_id", "message"]
@@ -21,6 +21,11 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_table(read_table(spark, data_dir, "raw_messages"))
 
 
+def dated(messages: DataFrame) -> DataFrame:
+    """The messages whose time could be read."""
+    return computed_once(messages, "created_at").where(F.isnotnull("created_at"))
+
+
 def daily_counts(messages: DataFrame) -> DataFrame:
     """``msg_cnt`` per UTC day ``created_at_dt``; messages without a time form the null day."""
     day = utc_day("created_at").alias("created_at_dt")
@@ -63,24 +68,35 @@ def activity(messages: DataFrame) -> DataFrame:
     """Per ``user_id`` with a message: its counts and ``last_sent_at``.
 
     ``receiver_cnt`` counts the ids it wrote to, and ``partner_cnt`` the other ids it wrote to or
-    heard from. Aggregating per partner first spreads a busy account over many tasks.
+    heard from. Aggregating per pair first spreads a busy account over many tasks, and turns both
+    distinct counts into plain ones.
     """
-    per_partner = (
-        by_party(messages, "created_at")
-        .groupBy("user_id", "other_id")
-        .agg(
-            F.count_if("sent").alias("sent_cnt"),
-            F.count_if(~F.col("sent")).alias("received_cnt"),
-            F.max(F.when(F.col("sent"), F.col("created_at"))).alias("last_sent_at"),
-        )
+    sender, receiver = F.col("sender_id"), F.col("receiver_id")
+    from_a = F.coalesce(sender <= receiver, F.lit(True))
+    pairs = messages.groupBy(
+        F.when(from_a, sender).otherwise(receiver).alias("user_a"),
+        F.when(from_a, receiver).otherwise(sender).alias("user_b"),
+    ).agg(
+        F.count_if(from_a).alias("sent_by_a"),
+        F.count_if(~from_a).alias("sent_by_b"),
+        F.max(F.when(from_a, F.col("created_at"))).alias("last_from_a"),
+        F.max(F.when(~from_a, F.col("created_at"))).alias("last_from_b"),
     )
-    return per_partner.groupBy("user_id").agg(
-        F.sum("sent_cnt").alias("sent_cnt"),
-        F.sum("received_cnt").alias("received_cnt"),
-        F.count(F.when(F.col("sent_cnt") > 0, F.col("other_id"))).alias("receiver_cnt"),
-        F.count_if(F.col("other_id") != F.col("user_id")).alias("partner_cnt"),
-        F.max("last_sent_at").alias("last_sent_at"),
+
+    def of_side(prefix: str, is_a: Column) -> Column:
+        return F.when(is_a, F.col(f"{prefix}_a")).otherwise(F.col(f"{prefix}_b"))
+
+    own, other = F.col("is_a"), ~F.col("is_a")
+    sent_cnt = of_side("sent_by", own)
+    sides = pairs.withColumn("is_a", F.explode(F.lit([True, False])))
+    users = sides.groupBy(of_side("user", own).alias("user_id")).agg(
+        F.sum(sent_cnt).alias("sent_cnt"),
+        F.sum(of_side("sent_by", other)).alias("received_cnt"),
+        F.count(F.when(sent_cnt > 0, of_side("user", other))).alias("receiver_cnt"),
+        F.count_if(F.col("user_a") != F.col("user_b")).alias("partner_cnt"),
+        F.max(of_side("last_from", own)).alias("last_sent_at"),
     )
+    return users.where(F.isnotnull("user_id"))
 
 
 def with_activity(users: DataFrame, messages: DataFrame) -> DataFrame:

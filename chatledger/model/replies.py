@@ -3,46 +3,46 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.model.messages import PAIR, by_pair
-from chatledger.operators.running import min_after
+from chatledger.model.messages import PAIR
+from chatledger.operators.running import Running, along_keys
+from chatledger.operators.skew import HotKeys
 
 
-def pair_instants(messages: DataFrame) -> DataFrame:
-    """One row per pair and ``created_at``, telling whether ``a_wrote`` and ``b_wrote`` then."""
-    dated = by_pair(messages).where(F.isnotnull("created_at"))
-    return merge_instants(
-        dated.withColumns({"a_wrote": F.col("from_a"), "b_wrote": ~F.col("from_a")})
-    )
-
-
-def merge_instants(instants: DataFrame) -> DataFrame:
-    """Combine `pair_instants` that came from different deliveries."""
-    return instants.groupBy(*PAIR, "created_at").agg(
-        F.max("a_wrote").alias("a_wrote"), F.max("b_wrote").alias("b_wrote")
-    )
-
-
-def first_replies(instants: DataFrame) -> DataFrame:
+def first_replies(pairs: DataFrame, hot_pairs: HotKeys, is_new: Column | bool = True) -> DataFrame:
     """Each distinct ``sender_id``, ``receiver_id`` and ``created_at``, with its ``replied_at``.
 
-    One look ahead along each pair's instants finds all replies; messages are never paired up.
+    ``pairs`` are dated messages in the form of `by_pair`. One look ahead along each pair's instants
+    finds all replies; messages are never paired up. ``affected`` tells whether the pair has a row
+    that ``is_new`` from the message up to its reply, without which the answer is an old one.
     """
     now = F.col("created_at")
-    ahead = min_after(
-        instants,
-        PAIR,
-        ["created_at"],
-        {f"next_from_{side}": F.when(F.col(f"{side}_wrote"), now) for side in "ab"},
-    )
+
+    def look_ahead(running: Running, messages: DataFrame) -> DataFrame:
+        instants = running.group_by(messages, "created_at").agg(
+            F.max("from_a").alias("a_wrote"),
+            F.max(~F.col("from_a")).alias("b_wrote"),
+            F.max(F.lit(is_new)).alias("is_new"),
+        )
+        return running.min_after(
+            instants,
+            ["created_at"],
+            next_from_a=F.when(F.col("a_wrote"), now),
+            next_from_b=F.when(F.col("b_wrote"), now),
+            next_new=F.when(F.col("is_new"), now),
+        )
 
     def direction(sender: str, receiver: str) -> Column:
         return F.struct(
             F.col(f"user_{sender}").alias("sender_id"),
             F.col(f"user_{receiver}").alias("receiver_id"),
-            now,
             F.col(f"next_from_{receiver}").alias("replied_at"),
             F.col(f"{sender}_wrote").alias("happened"),
         )
 
-    both = F.inline(F.array(direction("a", "b"), direction("b", "a")))
-    return ahead.select(both).where("happened").drop("happened")
+    affected = F.col("is_new") | (F.col("next_new") <= F.col("replied_at"))
+    return (
+        along_keys(PAIR, hot_pairs, look_ahead, pairs)
+        .select("*", F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+        .where("happened")
+        .select("sender_id", "receiver_id", "created_at", "replied_at", affected.alias("affected"))
+    )

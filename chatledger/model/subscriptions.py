@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.times import parse_instant
 from chatledger.model.users import current_rows, greatest_current, identified, per_id
-from chatledger.operators.columns import explode_child, parse_times
+from chatledger.operators.columns import computed_once, explode_child, parse_times
 from chatledger.operators.versions import latest_per_key
 
-# The one status that means paying; case and white space matter.
+# The statuses that the service uses. Only the first means paying; case and white space matter.
 ACTIVE = "Active"
+STATUSES = [ACTIVE, "Inactive", "Rejected"]
 
 # Epoch seconds in the year 10213, later than any time text can name.
 _NEVER = 260_000_000_000
@@ -37,17 +38,22 @@ def latest_subscriptions(subscriptions: DataFrame) -> DataFrame:
 
 
 def paid_periods(versions: DataFrame) -> DataFrame:
-    """Each user's distinct active periods, from ``start`` up to ``end`` (`never` if it has none).
+    """The users' active periods, from ``start`` up to ``end`` (`never` if it has none).
 
-    Periods that hold no instant are left out.
+    Periods that hold no instant are left out; repeated ones stay.
     """
     active = subscription_table(current_rows(identified(versions))).where(F.col("status") == ACTIVE)
-    periods = active.select(
-        "user_id",
+    period = F.struct(
         parse_instant(F.col("start_date")).alias("start"),
         F.coalesce(parse_instant(F.col("end_date")), never()).alias("end"),
     )
-    return periods.where(F.col("start") < F.col("end")).distinct()
+    periods = computed_once(active.withColumn("period", period), "period")
+    return periods.select("user_id", "period.*").where(F.col("start") < F.col("end"))
+
+
+def count_elements(field: str, test: Callable[[Column], Column]) -> Column:
+    """How many elements of a version's list have a ``field`` that passes ``test``; never null."""
+    return F.zeroifnull(F.array_size(F.filter(f"subscription.{field}", test)))
 
 
 def is_paying() -> Column:

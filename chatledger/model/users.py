@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.text import email_domain
 from chatledger.operators.columns import flatten_struct, parse_times
-from chatledger.operators.versions import greatest_at_latest, latest_per_key, least_at_latest
+from chatledger.operators.skew import HotKeys
+from chatledger.operators.versions import (
+    aggregate_latest,
+    greatest_at_latest,
+    latest_per_key,
+    least_at_latest,
+)
 from chatledger.sources.tables import read_table
 
 TIME_COLUMNS = ["created_at", "updated_at", "birth_date"]
@@ -36,6 +42,19 @@ def current_rows(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["user_id"], "updated_at")
 
 
+def aggregate_current(versions: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per id, null included, with ``aggregates`` over its current rows."""
+    return aggregate_latest(versions, ["user_id"], "updated_at", **aggregates)
+
+
+def hot_users(versions: DataFrame, messages: DataFrame | None = None) -> HotKeys:
+    """The ids that hold an outsized share of the versions and, if given, of the sent messages."""
+    ids = versions.select("user_id")
+    if messages is not None:
+        ids = ids.union(messages.select("sender_id"))
+    return HotKeys.measure(ids, "user_id")
+
+
 def user_table(current: DataFrame) -> DataFrame:
     """The published user table: no nested columns, and the email's domain label."""
     domain = email_domain(F.col("email")).alias("email_domain")

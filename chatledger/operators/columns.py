@@ -46,6 +46,15 @@ def parse_times(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: parse_instant(F.col(name)) for name in columns})
 
 
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """Keep a costly ``column`` from being evaluated again in later filters, joins and sorts.
+
+    Spark copies a column's expression into each condition that it pushes past it. It doesn't push
+    past a generator, so the value goes through one that yields exactly one row.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def flatten_struct(rows: DataFrame, key: str, column: str) -> DataFrame:
     """A child table of ``key`` and the struct's fields; a null struct gives a row of nulls."""
     return rows.select(key, f"{column}.*")

@@ -41,18 +41,20 @@ def is_bad_token(column: str) -> Column:
 
 
 def rotate_key(
-    rows: DataFrame, column: str, old_keys: Sequence[FernetKey], new_key: FernetKey
+    rows: DataFrame, columns: Sequence[str], old_keys: Sequence[FernetKey], new_key: FernetKey
 ) -> DataFrame:
-    """Put ``column``'s tokens under ``new_key``; bad ones stay, flagged by ``bad_token``.
+    """Put the tokens of ``columns`` under ``new_key``; a row with a ``bad_token`` stays as it is.
 
     The text exists only inside one projection: it is never shuffled, cached or written.
     """
-    token = column + SUFFIX
-    opened = with_decrypted(rows, [column], old_keys)
-    resealed = _apply(opened, fernet.encrypt, [new_key], {column: column})
-    return resealed.withColumns(
-        {token: F.coalesce(column, token), "bad_token": is_bad_token(column)}
-    ).drop(column)
+    any_bad = F.greatest(F.lit(False), *map(is_bad_token, columns))
+    opened = with_decrypted(rows, columns, old_keys).withColumn("bad_token", any_bad)
+    resealed = _apply(opened, fernet.encrypt, [new_key], {name: name for name in columns})
+    tokens = {
+        name + SUFFIX: F.when(F.col("bad_token"), F.col(name + SUFFIX)).otherwise(F.col(name))
+        for name in columns
+    }
+    return resealed.withColumns(tokens).drop(*columns)
 
 
 def _apply(

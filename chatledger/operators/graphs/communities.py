@@ -9,22 +9,12 @@ whole network together, as it would under plain label propagation.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.operators.graphs.edges import both_ways
 from chatledger.operators.keys import all_equal
-from chatledger.operators.skew import Salting
+from chatledger.operators.skew import HotKeys
 from chatledger.runtime.scratch import Scratch, materialize
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each linked pair of different nodes in both directions, with its edge count as ``weight``."""
-    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.inline(F.array(F.struct("src", "dst"), reverse)))
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("weight"))
-    )
-
-
 def find_communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.05) -> DataFrame:
     """``node``, ``community`` (its least node) and ``size``; repeated edges weigh more.
 
@@ -36,19 +26,18 @@ def find_communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.05)
         members = nodes.select("node", F.col("node").alias("community"))
         gain = min_gain
         while total and gain >= min_gain:
-            moved = nodes.withColumn("community", F.col("node"))
-            for _ in range(sweeps):
-                moved = scratch.save(_sweep(links, moved, total))
-            merged = _relabel(_relabel(links, "src", moved), "dst", moved)
+            hubs = HotKeys.measure(links, "src")
+            moved = _move_nodes(links, nodes, total, sweeps, hubs, scratch)
+            merged = _relabel(_relabel(links, "src", moved, hubs), "dst", moved, hubs)
             links = scratch.save(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
             nodes, reached = _nodes(links, total, scratch)
             gain, modularity = reached - modularity, reached
             if gain > 0:
-                members = _relabel(members, "community", moved)
+                members = _relabel(members, "community", moved, hubs)
 
         members = scratch.save(members)
         names = members.groupBy("community").agg(F.min("node"), F.count("*"))
-        named = Salting.measure(members, "community").join(members, names, "community")
+        named = HotKeys.measure(members, "community").join(members, names, "community")
         return materialize(named.drop("community").toDF("node", "community", "size"))
 
 
@@ -63,39 +52,52 @@ def _nodes(links: DataFrame, total: int, scratch: Scratch) -> tuple[DataFrame, f
     return stored.drop("inside"), value
 
 
-def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace the nodes in ``column`` with their communities."""
     labels = nodes.select(F.col("node").alias(column), F.col("community").alias("_label"))
-    return rows.join(labels, column).withColumn(column, F.col("_label")).select(*rows.columns)
+    return hubs.join(rows, labels, column).withColumn(column, F.col("_label")).drop("_label")
 
 
-def _sweep(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
-    """Move every node to its best neighbouring community, or leave it where it is."""
-    communities = nodes.groupBy(F.col("community").alias("option")).agg(
-        F.sum("strength").alias("volume"), (F.count("*") == 1).alias("single")
-    )
-    placed = nodes.join(communities, all_equal(["community"], ["option"])).drop("community")
-    offers = links.where(F.col("src") != F.col("dst")).join(
-        placed.drop("strength").withColumnRenamed("node", "dst"), "dst"
-    )
-    # A node's own row offers its present community, and is the only one with a strength.
-    options = (
-        offers.withColumnRenamed("src", "node")
-        .unionByName(placed, allowMissingColumns=True)
-        .groupBy("node", "option", "volume", "single")
-        .agg(
-            F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
-            (F.count("strength") > 0).alias("own"),
+def _move_nodes(
+    links: DataFrame, nodes: DataFrame, total: int, sweeps: int, hubs: HotKeys, scratch: Scratch
+) -> DataFrame:
+    """Each node's ``community`` after some sweeps, which begin with every node on its own."""
+    strengths = nodes.withColumnRenamed("node", "src")
+    # A loop without weight offers a node its present community.
+    loops = strengths.withColumns({"dst": F.col("src"), "weight": F.lit(0)})
+    arcs = hubs.join(links.where(F.col("src") != F.col("dst")), strengths, "src").unionByName(loops)
+
+    alone = {"option": F.col("node"), "volume": F.col("strength"), "single": F.lit(True)}
+    moved = scratch.save(_sweep(arcs, nodes.withColumns(alone), total, hubs))
+    for _ in range(sweeps - 1):
+        communities = moved.groupBy(F.col("community").alias("option")).agg(
+            F.sum("strength").alias("volume"), (F.count("*") == 1).alias("single")
         )
-        .join(nodes, "node")
+        placed = moved.join(communities, all_equal(["community"], ["option"]))
+        moved = scratch.save(_sweep(arcs, placed, total, hubs))
+    return moved
+
+
+def _sweep(arcs: DataFrame, placed: DataFrame, total: int, hubs: HotKeys) -> DataFrame:
+    """Move every node to its best neighbouring community, or leave it where it is.
+
+    ``placed`` gives each node's community as ``option``, with its ``volume`` (the summed strength
+    of its members) and whether it has a ``single`` member.
+    """
+    offers = placed.select(F.col("node").alias("dst"), "option", "volume", "single")
+    options = (
+        hubs.join(arcs, offers, "dst")
+        .groupBy("src", "strength", "option", "volume", "single")
+        .agg(F.sum("weight").alias("weight"), F.max(F.col("src") == F.col("dst")).alias("own"))
     )
     others = F.col("volume") - F.when(F.col("own"), F.col("strength")).otherwise(0)
     benefit = F.col("weight") - F.col("strength") * (others / F.lit(total))
-    choices = options.groupBy("node", "strength", "community").agg(
+    choices = options.groupBy(F.col("src").alias("node"), "strength").agg(
         F.max(F.struct(benefit, "own", F.bitwise_not("option"), "option", "single")).alias("best"),
+        F.max(F.when(F.col("own"), F.col("option"))).alias("present"),
         F.max(F.col("own") & F.col("single")).alias("alone"),
     )
     # Two lone nodes that choose each other would only swap places, so the lesser one stays.
-    waits = F.col("alone") & F.col("best.single") & (F.col("best.option") > F.col("community"))
-    chosen = F.when(waits, F.col("community")).otherwise(F.col("best.option"))
+    waits = F.col("alone") & F.col("best.single") & (F.col("best.option") > F.col("present"))
+    chosen = F.when(waits, F.col("present")).otherwise(F.col("best.option"))
     return choices.select("node", "strength", chosen.alias("community"))

@@ -10,8 +10,8 @@ All joins here are between stored tables, so adaptive execution splits the rows
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.operators.profiling import stack
-from chatledger.operators.skew import Salting
+from chatledger.operators.skew import HotKeys
+from chatledger.operators.unions import stack
 from chatledger.runtime.scratch import Scratch, materialize
 
 _HOPS_PER_PASS = 3
@@ -32,12 +32,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         children = _flatten(stack(forests), scratch).toDF("node", "component")
 
         sizes = children.groupBy("component").agg((F.count("*") + 1).alias("size"))
-        sized = Salting.measure(children, "component").join(children, sizes, "component")
+        sized = HotKeys.measure(children, "component").join(children, sizes, "component")
         return materialize(sized.unionByName(sizes.withColumn("node", F.col("component"))))
 
 
 def _undirected(edges: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
-    """Each link between different nodes once, from the greater ``node`` to a possible ``parent``."""
+    """Each link between two nodes once, from the greater ``node`` to a possible ``parent``."""
     ends = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     return ends.where(F.col("node") != F.col("parent")).distinct()
 

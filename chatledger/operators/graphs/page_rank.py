@@ -1,17 +1,29 @@
 """PageRank.
 
 The score of nodes without out-links is spread evenly, just like the restart, so it only scales the
-solution. It is therefore enough to solve ``x = 1 + damping * (what flows in)`` and normalise at the
-end, and no iteration needs a global sum.
+solution. It is therefore enough to solve ``rank = 1 + damping * (what flows in)`` and normalise at
+the end, and no step needs a global sum.
+
+What a node's rank still lacks to satisfy that equation is its *residual*. A step adds the residuals
+to the ranks and passes them on along the edges. After a few steps, the mix of them whose residuals
+cancel best becomes the new start (reduced rank extrapolation; Eddy, 1979). On a messaging network
+this needs less than half the steps, and so the shuffles, of plain iteration.
 """
 
-from pyspark.sql import DataFrame
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.operators.skew import SALT, Salting
+from chatledger.operators.skew import SALT, HotKeys
 from chatledger.runtime.scratch import Scratch, materialize
 
 _STEPS_PER_PASS = 6
+_RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_PASS + 1)]
+
+# Keeps the small linear system solvable when residuals repeat or vanish.
+_RIDGE = 1e-13
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
@@ -24,20 +36,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4)
         raise ValueError("damping must be at least 0 and less than 1")
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.save(edges.where(F.col("src") != F.col("dst")).distinct())
-        nodes = scratch.save(_degrees(edges))
-        salting = Salting.measure(edges, "src")
-        flows = scratch.save(salting.scatter(_flows(edges, nodes, damping, salting), "src"))
-
-        ranks = nodes.select("node", F.lit(1.0).alias("rank"))
-        largest_change = F.max(1 - F.col("previous") / F.col("rank"))
-        while True:
-            # The steps of one pass share a single shuffle of the flows.
-            for _ in range(_STEPS_PER_PASS):
-                ranks = _step(ranks, flows, salting)
-            ranks, change, total = scratch.save_measured(ranks, largest_change, F.sum("rank"))
-            if change is None or change <= tolerance:
-                break
-        scores = ranks.select("node", (F.col("rank") / F.lit(total)).alias("score"))
+        nodes, node_cnt = scratch.save_measured(_degrees(edges), F.count("*"))
+        hot_keys = HotKeys.measure(edges, "src")
+        flows = scratch.save(hot_keys.scatter(_flows(edges, nodes, damping, hot_keys), "src"))
+
+        ranks = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual"))
+        reached = F.col("rank") + F.col("residual")
+        largest_change = F.max(F.abs("residual") / F.greatest(reached, F.lit(1.0)))
+        change = total = 1.0
+        while node_cnt and change > tolerance:
+            ranks = _improve(ranks, flows, hot_keys, scratch)
+            change, total = ranks.agg(largest_change, F.sum(reached)).first()
+        scores = ranks.select("node", (reached / F.lit(total)).alias("score"))
         return materialize(nodes.join(scores, "node"))
 
 
@@ -48,22 +58,52 @@ def _degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def _flows(edges: DataFrame, nodes: DataFrame, damping: float, salting: Salting) -> DataFrame:
-    """Each edge's ``share`` of its source's rank, and an empty loop that keeps each node in view."""
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float, hot_keys: HotKeys) -> DataFrame:
+    """Each edge's ``share`` of its source's rank, and an empty loop that keeps a node in view."""
     shares = nodes.where("out_degree > 0").select(
         F.col("node").alias("src"), (damping / F.col("out_degree")).alias("share")
     )
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    return salting.join(edges, shares, "src").unionByName(loops.withColumn("share", F.lit(0.0)))
+    return hot_keys.join(edges, shares, "src").unionByName(loops.withColumn("share", F.lit(0.0)))
+
+
+def _improve(ranks: DataFrame, flows: DataFrame, hot_keys: HotKeys, scratch: Scratch) -> DataFrame:
+    """One pass: several steps, which share a single shuffle of the flows, and their best mix."""
+    for name in _RESIDUALS[:-1]:
+        ranks = _step(ranks.withColumnRenamed("residual", name), name, flows, hot_keys)
+
+    # Dividing by the rank gives the norm in which every step is sure to shrink the residuals.
+    rank = F.greatest(sum(map(F.col, _RESIDUALS), F.col("rank")), F.lit(1.0))
+    pairs = list(combinations_with_replacement(range(len(_RESIDUALS)), 2))
+    steps, *products = scratch.save_measured(
+        ranks.withColumnRenamed("residual", _RESIDUALS[-1]),
+        *(F.sum(F.col(_RESIDUALS[i]) * F.col(_RESIDUALS[j]) / rank) for i, j in pairs),
+    )
+    gram = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
+    for (i, j), product in zip(pairs, products, strict=True):
+        gram[i, j] = gram[j, i] = product
+    mix = np.linalg.solve(gram / gram.max() + _RIDGE * np.eye(len(gram)), np.ones(len(gram)))
+    mix /= mix.sum()
+
+    def weighted(weights: np.ndarray) -> Column:
+        return sum(F.col(name) * float(w) for name, w in zip(_RESIDUALS, weights, strict=True))
+
+    # A residual has been added to the ranks of all later steps.
+    added = weighted(1 - mix.cumsum())
+    return steps.select("node", F.col("rank") + added, weighted(mix)).toDF(
+        "node", "rank", "residual"
+    )
 
 
-def _step(ranks: DataFrame, flows: DataFrame, salting: Salting) -> DataFrame:
-    sources = salting.replicate(ranks.select(F.col("node").alias("src"), "rank"), "src")
+def _step(ranks: DataFrame, passed_on: str, flows: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """Add the next ``residual``. A node's other columns come back to it along its own loop."""
+    sources = hot_keys.replicate(ranks.withColumnRenamed("node", "src"), "src")
+    is_loop = F.col("src") == F.col("dst")
     return (
         flows.join(sources, ["src", SALT])
         .groupBy(F.col("dst").alias("node"))
         .agg(
-            (1 + F.sum(F.col("rank") * F.col("share"))).alias("rank"),
-            F.max(F.when(F.col("src") == F.col("dst"), F.col("rank"))).alias("previous"),
+            *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in ranks.columns[1:]),
+            F.sum(F.col(passed_on) * F.col("share")).alias("residual"),
         )
     )

@@ -13,13 +13,16 @@ end.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatledger.operators.graphs.communities import both_ways
+from chatledger.operators.graphs.edges import both_ways
 from chatledger.operators.keys import all_equal
-from chatledger.operators.running import number_rows
+from chatledger.operators.running import Running, along_keys
+from chatledger.operators.skew import HotKeys
 from chatledger.runtime.scratch import Scratch, materialize
+from chatledger.runtime.session import shuffle_partitions
 
 # Equal weights are ordered by a hash, whose leading bits cut a hub's list into 4096 slices.
 _SLICE_SHIFT = 52
+_ENTRIES_PER_BLOCK = 1000
 
 
 def suggest_links(edges: DataFrame, k: int) -> DataFrame:
@@ -30,37 +33,56 @@ def suggest_links(edges: DataFrame, k: int) -> DataFrame:
             links.groupBy("src").agg(F.count("*").alias("degree"), F.sum("weight").alias("volume")),
             F.count("*"),
         )
-        steps = links.join(nodes, "src").withColumn("chance", F.col("weight") / F.col("volume"))
-
         # Popularity is one more neighbour, null, whom everyone has and whose list holds everyone.
-        popular = nodes.select(
-            F.col("src").alias("dst"), (F.col("degree") / link_cnt).alias("chance")
-        )
-        lists = scratch.save(_ranked(steps.unionByName(popular, allowMissingColumns=True)))
-        lengths = nodes.select(F.col("src").alias("dst"), F.col("degree").alias("length"))
-        to_everyone = nodes.withColumns({"chance": F.lit(1.0), "length": F.lit(node_cnt)})
-        depth = F.least("length", F.col("degree") + 1 + k)
-        lookups = (
-            steps.join(lengths, "dst")
-            .unionByName(to_everyone, allowMissingColumns=True)
-            .select("src", "dst", "chance", F.explode(F.sequence(F.lit(1), depth)).alias("entry"))
-        )
-        paths = lookups.join(lists, all_equal(["dst", "entry"], ["via", "position"])).select(
-            F.col("src").alias("node"), "candidate", (F.col("chance") * F.col("onward")).alias("p")
+        popular = nodes.select("src", F.col("degree") / link_cnt).toDF("dst", "chance")
+        to_popular = nodes.withColumns({"chance": F.lit(1.0), "length": F.lit(node_cnt)})
+
+        hubs = HotKeys.measure(links.unionByName(popular, allowMissingColumns=True), "src")
+        steps = hubs.join(links, nodes, "src").withColumn("chance", links.weight / nodes.volume)
+        lists = _ranked(steps.unionByName(popular, allowMissingColumns=True), hubs)
+
+        lengths = nodes.select("src", "degree").toDF("dst", "length")
+        visits = hubs.join(steps, lengths, "dst").unionByName(to_popular, allowMissingColumns=True)
+        paths = (
+            _entries_worth_reading(visits, k)
+            .join(scratch.save(lists), all_equal(["dst", "entry"], ["via", "position"]))
+            .select("src", "candidate", F.col("chance") * F.col("onward"))
         )
-        return materialize(_best_unlinked(paths, links, k))
+        return materialize(_best_unlinked(paths.toDF("node", "candidate", "p"), links, k))
 
 
-def _ranked(steps: DataFrame) -> DataFrame:
+def _ranked(steps: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each node's list of neighbours, likeliest first."""
     entries = steps.select(
         F.col("src").alias("via"),
         F.col("dst").alias("candidate"),
         F.col("chance").alias("onward"),
+        (-F.col("chance")).alias("odds_against"),
         F.xxhash64("dst").alias("lot"),
     )
-    slice_of = F.struct(-F.col("onward"), F.shiftright("lot", _SLICE_SHIFT))
-    return number_rows(entries, ["via"], slice_of, ["lot"], "position").drop("lot")
+    order = ["odds_against", "lot"]
+    slice_of = F.struct("odds_against", F.shiftright("lot", _SLICE_SHIFT))
+
+    def number(running: Running, rows: DataFrame) -> DataFrame:
+        return running.number(rows, order, slice_of, "position")
+
+    return along_keys(["via"], hubs, number, entries).drop(*order)
+
+
+def _entries_worth_reading(visits: DataFrame, k: int) -> DataFrame:
+    """A row for each ``entry`` of ``dst``'s list that could be among ``src``'s best ``k``.
+
+    Between two hubs these are many, so they are dealt out in blocks before they are listed.
+    """
+    depth = F.least("length", F.col("degree") + 1 + k).alias("depth")
+    first = F.explode(F.sequence(F.lit(1), "depth", F.lit(_ENTRIES_PER_BLOCK)))
+    last = F.least("depth", F.col("first") + _ENTRIES_PER_BLOCK - 1)
+    return (
+        visits.select("src", "dst", "chance", depth)
+        .withColumn("first", first)
+        .repartition(shuffle_partitions(visits.sparkSession), "src", "dst", "first")
+        .withColumn("entry", F.explode(F.sequence("first", last)))
+    )
 
 
 def _best_unlinked(paths: DataFrame, links: DataFrame, k: int) -> DataFrame:

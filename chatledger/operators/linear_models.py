@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.operators.skew import heavy_hitters
+from chatledger.operators.sketches import heavy_hitters
 from chatledger.runtime.scratch import materialize_measured
 
 _COMMON_SHARE = 0.001

@@ -1,30 +1,21 @@
 """Per-column statistics, all columns of a table in one scan."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import parse_instant
-
-# 2**14 registers: a standard error of 0.8% in at most 16 kB.
-SKETCH_BITS = 14
-
-
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all tables, by column name."""
-    return reduce(lambda both, table: both.unionByName(table), tables)
-
-
-def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`stack`, with each table's name in a first column called ``label``."""
-    return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+from chatledger.operators.sketches import by_task_group, distinct_sketch
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_cnt`` and ``null_cnt`` per ``column_name``."""
-    return _profile(rows, columns, _null_measures)
+
+    def measures(name: str) -> dict[str, Column]:
+        return {"row_cnt": F.count("*"), "null_cnt": F.count_if(F.isnull(name))}
+
+    return per_column(rows, columns, measures)
 
 
 def time_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,35 +32,41 @@ def time_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
 
     parsed = rows.withColumns({f"_parsed_{name}": parse_instant(F.col(name)) for name in columns})
-    return _profile(parsed, columns, measures)
+    return per_column(parsed, columns, measures)
 
 
 def value_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows, nulls, estimated distinct values and, for text, empties and length."""
-    types = dict(rows.dtypes)
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+
+    def partial_profile(name: str) -> Column:
+        value, nothing = F.col(name), F.lit(None).cast("int")
+        return F.struct(
+            F.count("*").alias("row_cnt"),
+            F.count_if(value.isNull()).alias("null_cnt"),
+            (F.count_if(value == "") if name in texts else nothing).alias("empty_cnt"),
+            (F.max(F.length(value)) if name in texts else nothing).alias("max_length"),
+            distinct_sketch(value).alias("sketch"),
+        ).alias(name)
 
     def measures(name: str) -> dict[str, Column]:
-        value = F.col(name)
-        is_text = types[name] == "string"
-        # Hashing lets the sketch take any type, and '' too, which it would otherwise skip.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        part = F.col(name)
+        empty_cnt = F.sum(part["empty_cnt"])
         return {
-            **_null_measures(name),
-            "empty_cnt": F.count_if(value == "") if is_text else F.lit(None).cast("bigint"),
-            "max_length": F.max(F.length(value)) if is_text else F.lit(None).cast("int"),
-            "approx_distinct": F.hll_sketch_estimate(sketch),
+            "row_cnt": F.zeroifnull(F.sum(part["row_cnt"])),
+            "null_cnt": F.zeroifnull(F.sum(part["null_cnt"])),
+            "empty_cnt": F.zeroifnull(empty_cnt) if name in texts else empty_cnt,
+            "max_length": F.max(part["max_length"]),
+            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(part["sketch"], True)),
         }
 
-    return _profile(rows, columns, measures)
-
-
-def _null_measures(name: str) -> dict[str, Column]:
-    return {"row_cnt": F.count("*"), "null_cnt": F.count("*") - F.count(name)}
+    return per_column(by_task_group(rows).agg(*map(partial_profile, columns)), columns, measures)
 
 
-def _profile(
+def per_column(
     rows: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:
+    """One row per ``column_name`` with the aggregates that ``measures`` gives for that name."""
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatledger.operators.keys import all_equal
+from chatledger.operators.keys import all_equal, matching
+from chatledger.runtime.scratch import Scratch, materialize
 
-# Neighbouring buckets differ by 0.4%, which gives about 22,000 for all 64-bit integers.
-_BUCKETS_PER_E_FOLD = 256
+# Neighbouring buckets differ by 1.6%, which gives about 5,600 for all 64-bit integers.
+_BUCKETS_PER_E_FOLD = 64
 
 
 def exact_quantiles(
@@ -17,40 +18,45 @@ def exact_quantiles(
     """Per key: ``row_cnt``, ``value_cnt`` (not null) and a column for each of ``percents``.
 
     Percent p of n values is the one at position ``ceil(n * p / 100)``; null if n is 0. A histogram
-    with logarithmic buckets shows which bucket holds each position, and only those get sorted.
+    with logarithmic buckets shows which bucket holds each position, and only the distinct values
+    of those buckets are shuffled and sorted.
     """
     bucket = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)
-    counts = rows.groupBy(key, value).count().withColumn("bucket", bucket.cast("int"))
-
-    group = Window.partitionBy("_key")
-    valued = F.when(F.isnotnull("_bucket"), F.col("size")).otherwise(0)
-    histogram = (
-        counts.groupBy(F.col(key).alias("_key"), F.col("bucket").alias("_bucket"))
-        .agg(F.sum("count").alias("size"))
-        .withColumns(
-            {
-                "row_cnt": F.sum("size").over(group),
-                "value_cnt": F.sum(valued).over(group),
-                "below": F.sum(valued).over(group.orderBy("_bucket")) - valued,
-            }
-        )
-    )
     positions = {name: F.expr(f"(value_cnt * {p} + 99) div 100") for name, p in percents.items()}
     holds_position = F.exists(
         F.array(*positions.values()), lambda at: (at - F.col("below")).between(1, F.col("size"))
     )
-    # The bucket of the nulls keeps the keys that have no value at all.
-    chosen = histogram.where(holds_position | F.isnull("_bucket"))
-
-    within_bucket = Window.partitionBy(key, "bucket").orderBy(value)
-    return (
-        counts.join(chosen, all_equal([key, "bucket"], ["_key", "_bucket"]))
-        .withColumn("reached", F.col("below") + F.sum("count").over(within_bucket))
-        .groupBy(key, "row_cnt", "value_cnt")
-        .agg(
-            *(
-                F.min(F.when(F.col("reached") >= at, F.col(value))).alias(name)
-                for name, at in positions.items()
-            )
+    with Scratch(rows.sparkSession) as scratch:
+        values = scratch.save(rows.select(key, bucket.cast("int").alias("bucket"), value))
+        # The bucket of the nulls keeps the keys that have no value at all.
+        chosen = scratch.save(_histogram(values, key).where(holds_position | F.isnull("bucket")))
+
+        counts = matching(values, chosen.select(key, "bucket")).groupBy(*values.columns).count()
+        located = counts.join(
+            chosen.withColumnsRenamed({key: "_key", "bucket": "_bucket"}),
+            all_equal([key, "bucket"], ["_key", "_bucket"]),
+        )
+        in_bucket = F.sum("count").over(Window.partitionBy(key, "bucket").orderBy(value))
+        quantiles = [
+            F.min(F.when(F.col("reached") >= at, F.col(value))).alias(name)
+            for name, at in positions.items()
+        ]
+        return materialize(
+            located.withColumn("reached", F.col("below") + in_bucket)
+            .groupBy(key, "row_cnt", "value_cnt")
+            .agg(*quantiles)
         )
+
+
+def _histogram(values: DataFrame, key: str) -> DataFrame:
+    """Each bucket's ``size`` and the number of values ``below`` it, with its key's two totals."""
+    group = Window.partitionBy(key)
+    valued = F.when(F.isnotnull("bucket"), F.col("size")).otherwise(0)
+    sizes = values.groupBy(key, "bucket").agg(F.count("*").alias("size"))
+    return sizes.withColumns(
+        {
+            "row_cnt": F.sum("size").over(group),
+            "value_cnt": F.sum(valued).over(group),
+            "below": F.sum(valued).over(group.orderBy("bucket")) - valued,
+        }
     )

@@ -1,46 +1,101 @@
-"""Running aggregates along a key's rows that never put the whole key in one task.
+"""Running aggregates along a key's rows that never put a hot key in one task.
 
-A plain window sorts all rows of a key in one task. Here the order is cut into slices, such as
-hours. Each slice is summed up in one row, a window over these summaries finds what each slice
-inherits from the earlier ones, and that value joins the slice as an extra first row. The largest
-window partition is then one slice of one key, or one row per slice.
+An ordinary key gets a plain window. The rows of a hot key are cut into slices, such as minutes.
+Each slice is summed up in one row, a window over these summaries finds what each slice inherits
+from the earlier ones, and that value joins the slice as an extra first row. The largest window
+partition is then one slice of one key, or one row per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chatledger.functions.times import HOUR, time_slot
+from chatledger.functions.times import MINUTE, time_slot
+from chatledger.operators.skew import HotKeys
 
 _SLICE = "_slice"
 _INHERITED = "_inherited"
 
 
-def max_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+@dataclass(frozen=True)
+class Running:
+    """Running aggregates per ``keys``: over each whole key or, if ``sliced``, slice by slice."""
+
+    keys: Sequence[str]
+    sliced: bool
+
+    def group_by(self, rows: DataFrame, *columns: Column | str) -> GroupedData:
+        """Group by the keys and ``columns``, for whole keys in the shuffle that windows reuse."""
+        placed = rows if self.sliced else rows.repartition(*self.keys)
+        return placed.groupBy(*self.keys, *columns)
+
+    def max_before(self, rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
+        """Add the greatest of each of ``values`` over the key's earlier rows.
+
+        ``order`` starts with an instant. With a struct that starts with the order columns as the
+        value, this is ``lag`` ignoring nulls.
+        """
+        return self._preceding(rows, time_slot(order[0], MINUTE), order, values, F.max, F.asc)
+
+    def min_after(self, rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
+        """Add the least of each of ``values`` over the key's later rows: `max_before` mirrored."""
+        return self._preceding(rows, time_slot(order[0], MINUTE), order, values, F.min, F.desc)
+
+    def number(
+        self, rows: DataFrame, order: Sequence[str], slice_of: Column, name: str
+    ) -> DataFrame:
+        """Number each key's rows from 1 by ``order``, along which ``slice_of`` must never fall."""
+        counted = self._preceding(rows, slice_of, order, {name: F.lit(1)}, F.sum, F.asc)
+        return counted.withColumn(name, F.zeroifnull(name) + 1)
+
+    def _preceding(
+        self,
+        rows: DataFrame,
+        slice_of: Column,
+        order: Sequence[str],
+        values: Mapping[str, Column],
+        combine: Callable[[str], Column],
+        direction: Callable[[str], Column],
+    ) -> DataFrame:
+        def so_far(window: WindowSpec) -> dict[str, Column]:
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            return {name: combine(name).over(earlier) for name in values}
+
+        whole_key = Window.partitionBy(*self.keys)
+        in_order = [direction(name) for name in order]
+        if not self.sliced:
+            return rows.withColumns(values).withColumns(so_far(whole_key.orderBy(*in_order)))
+
+        sliced = rows.withColumns({_SLICE: slice_of, **values})
+        inherited = (
+            sliced.groupBy(*self.keys, _SLICE)
+            .agg(*(combine(name).alias(name) for name in values))
+            .withColumns({**so_far(whole_key.orderBy(direction(_SLICE))), _INHERITED: F.lit(True)})
+        )
+        one_slice = Window.partitionBy(*self.keys, _SLICE)
+        return (
+            sliced.unionByName(inherited, allowMissingColumns=True)
+            .withColumns(so_far(one_slice.orderBy(F.desc_nulls_last(_INHERITED), *in_order)))
+            .where(F.isnull(_INHERITED))
+            .drop(_SLICE, _INHERITED)
+        )
+
+
+def along_keys(
+    keys: Sequence[str], hot_keys: HotKeys, work: Callable[..., DataFrame], *tables: DataFrame
 ) -> DataFrame:
-    """Add the greatest of each of ``values`` over the key's earlier rows.
+    """``work(running, *tables)`` for the ordinary keys, and once more, sliced, for the hot ones.
 
-    ``order`` starts with an instant. With a struct that starts with the order columns as the
-    value, this is ``lag`` ignoring nulls; over a union of two tables it is an as-of join.
+    ``work`` must treat each key on its own.
     """
-    return _preceding(rows, keys, time_slot(order[0], HOUR), order, values, F.max, F.asc)
-
-
-def min_after(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
-) -> DataFrame:
-    """Add the least of each of ``values`` over the key's later rows: `max_before` mirrored."""
-    return _preceding(rows, keys, time_slot(order[0], HOUR), order, values, F.min, F.desc)
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], slice_of: Column, order: Sequence[str], name: str
-) -> DataFrame:
-    """Number each key's rows from 1, ascending by ``slice_of`` and then by ``order``."""
-    counted = _preceding(rows, keys, slice_of, order, {name: F.lit(1)}, F.sum, F.asc)
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+    if not hot_keys:
+        return work(Running(keys, sliced=False), *tables)
+    is_hot = hot_keys.holds(*keys)
+    ordinary = work(Running(keys, sliced=False), *(table.where(~is_hot) for table in tables))
+    hot = work(Running(keys, sliced=True), *(table.where(is_hot) for table in tables))
+    return ordinary.unionByName(hot)
 
 
 def cumulative_share(count: Column, order: str) -> Column:
@@ -48,38 +103,3 @@ def cumulative_share(count: Column, order: str) -> Column:
     ordered = Window.orderBy(order)
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return F.sum(count).over(ordered) / F.sum(count).over(everything)
-
-
-def _preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slice_of: Column,
-    order: Sequence[str],
-    values: Mapping[str, Column],
-    combine: Callable[[str], Column],
-    direction: Callable[[str], Column],
-) -> DataFrame:
-    earlier_slices = (
-        Window.partitionBy(*keys)
-        .orderBy(direction(_SLICE))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    earlier_rows = (
-        Window.partitionBy(*keys, _SLICE)
-        .orderBy(F.desc_nulls_last(_INHERITED), *map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    sliced = rows.withColumns({_SLICE: slice_of, **values})
-    inherited = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(*(combine(name).alias(name) for name in values))
-        .withColumns({name: combine(name).over(earlier_slices) for name in values})
-        .dropna(how="all", subset=list(values))
-        .withColumn(_INHERITED, F.lit(True))
-    )
-    return (
-        sliced.unionByName(inherited, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(earlier_rows) for name in values})
-        .where(F.isnull(_INHERITED))
-        .drop(_SLICE, _INHERITED)
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatledger.operators.columns import quoted
-from chatledger.operators.profiling import stack
+from chatledger.operators.unions import stack
 from chatledger.runtime.scratch import Scratch
 
 ROW_NO = "row_no"

@@ -1,84 +1,85 @@
 """Finding hot keys, and joining so that no task receives all rows of one."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.runtime.session import shuffle_partitions
+from chatledger.runtime.session import min_hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
 
-# With this many counters the frequent-items sketch is off by at most about 0.02% of the rows.
-_COUNTERS = 10_000
-_SMALLEST_SHARE = 0.001
-
-
-def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """The values that fill at least about ``min_share`` of a column's non-null rows.
-
-    Returns ``column_name``, ``value`` and ``approx_cnt``, at most ``1 / min_share + 1`` rows per
-    column. One pass with a sketch of fixed size; no value is shuffled.
-    """
-    if min_share < _SMALLEST_SHARE:
-        raise ValueError(f"shares below {_SMALLEST_SHARE} drown in the sketch's error")
-    # The sketch counts null too, which may take one of the places.
-    places = F.lit(math.floor(1 / min_share) + 1)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_cnt"),
-            F.call_function("approx_top_k", F.col(name), places, F.lit(_COUNTERS)).alias("top"),
-        )
-        for name in columns
-    ]
-    return (
-        rows.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("column_name", "value_cnt", F.inline("top").alias("value", "approx_cnt"))
-        .where(F.isnotnull("value") & (F.col("approx_cnt") >= min_share * F.col("value_cnt")))
-        .drop("value_cnt")
-    )
+# A key that is just large enough to be hot is expected this often among the probed rows.
+_SIGHTINGS = 100
+_MAX_HOT_KEYS = 2000
 
 
 @dataclass(frozen=True)
-class Salting:
-    """Joins a large table to a lookup table with one row per key, splitting the hot keys.
+class HotKeys:
+    """The few keys whose rows would overfill a shuffle partition, by their hashes.
 
-    The rows of a hot or null key are scattered over ``salts`` tasks, and the key's lookup row is
-    copied to each. The result never depends on which keys are taken for hot. There is no broadcast
-    hint: Spark broadcasts the lookup table only if it finds it small.
+    They only decide which way a row takes. Every row is processed, and no result depends on which
+    keys are taken for hot.
     """
 
-    hot_keys: tuple
+    hashes: tuple[int, ...]
     salts: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, *columns: str) -> "Salting":
-        """Find the keys, about a thousand per column at most, that would overfill a partition."""
+    def measure(cls, rows: DataFrame, *keys: str | Sequence[str]) -> "HotKeys":
+        """Probe ``rows`` for values of ``keys``, each one column or several, that are hot.
+
+        A value is hot from half a shuffle partition's share of the rows, provided it has at least
+        ``spark.chatledger.minHotKeyRows``. Only the key columns are read.
+        """
         partitions = shuffle_partitions(rows.sparkSession)
-        hitters = heavy_hitters(rows, columns, max(0.5 / partitions, _SMALLEST_SHARE))
-        return cls(tuple(sorted({row.value for row in hitters.collect()})), partitions)
+        min_rows = min_hot_key_rows(rows.sparkSession)
+        fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
+        hashes = [F.xxhash64(key) if isinstance(key, str) else F.xxhash64(*key) for key in keys]
+        # The rollup adds the total of all sightings, under the hash null.
+        sightings = dict(
+            rows.select(F.explode(F.array(*hashes)).alias("hash"))
+            .sample(fraction, seed=0)
+            .rollup("hash")
+            .count()
+            .where(F.col("count") >= min_rows * fraction)
+            .orderBy(F.desc("count"))
+            .take(_MAX_HOT_KEYS + 1)
+        )
+        partition_share = sightings.pop(None, 0) / len(keys) / partitions
+        hot = sorted(key for key, count in sightings.items() if 2 * count >= partition_share)
+        return cls(tuple(hot), partitions)
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def holds(self, *columns: str) -> Column:
+        """Whether the key in ``columns`` is a hot one; never null."""
+        return F.xxhash64(*columns).isin(*self.hashes)
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the salt column to the large side."""
+        """Add a salt that deals the rows of each hot key out to ``salts`` tasks."""
         # Content and input partition are the same when a lost task is redone, unlike a random
         # number, and the partition tells exact copies apart.
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.salts))
-        split = F.isnull(key) | F.col(key).isin(*self.hot_keys)
-        return rows.withColumn(SALT, F.when(split, salt).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.holds(key), salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
-        """Add the salt column to the lookup side, with a row per salt for each hot key."""
-        last = F.when(F.col(key).isin(*self.hot_keys), self.salts - 1).otherwise(0)
+        """Add the salt to a lookup table, with a row per salt for each hot key."""
+        last = F.when(self.holds(key), self.salts - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """``rows.join(lookup, key, how)`` for an inner, left, semi or anti join."""
+        """An inner, left, semi or anti join of ``rows`` to a ``lookup`` with one row per key.
+
+        There is no broadcast hint: Spark broadcasts the lookup table only if it finds it small.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied lookup rows")
-        joined = self.scatter(rows, key).join(self.replicate(lookup, key), [key, SALT], how)
+        if self:
+            joined = self.scatter(rows, key).join(self.replicate(lookup, key), [key, SALT], how)
+        else:
+            joined = rows.join(lookup, key, how)
         added = [name for name in joined.columns if name not in (*rows.columns, SALT)]
         return joined.select(*rows.columns, *added)

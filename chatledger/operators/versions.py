@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatledger.operators.columns import computed_once
 from chatledger.operators.keys import matching
 
 
@@ -15,50 +16,40 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     this never needs a key's tied rows in one task, however many copies there are.
     """
     newest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return matching(rows, newest.where(F.isnotnull(version)))
+    return matching(computed_once(rows, version), newest.where(F.isnotnull(version)))
 
 
-def count_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Each key's greatest version and ``tie_cnt``, its number of rows there, in one scan."""
-    return (
-        rows.groupBy(*keys, version)
-        .count()
-        .groupBy(*keys)
-        .agg(F.max(version).alias(version), F.max_by("count", version).alias("tie_cnt"))
-        .where(F.isnotnull(version))
-    )
+def one_per_key(
+    rows: DataFrame, keys: Sequence[str], version: str, tie_break: Sequence[Column]
+) -> DataFrame:
+    """One row per key: of those at its greatest version, the first in the ``tie_break`` order.
+
+    Spark keeps only each task's own winner before the shuffle, so a hot key costs nothing extra.
+    """
+    best_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(version), *tie_break)
+    ranked = rows.withColumn("_place", F.row_number().over(best_first))
+    return ranked.where((F.col("_place") == 1) & F.isnotnull(version)).drop("_place")
 
 
-def one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    version: str,
-    prefer_greatest: str,
-    prefer_least: Sequence[str],
+def aggregate_latest(
+    rows: DataFrame, keys: Sequence[str], version: str, **aggregates: Column
 ) -> DataFrame:
-    """One winner per key, with the key's ``version_cnt`` (all rows) and ``tie_cnt`` (latest rows).
+    """Each key's greatest version with ``aggregates`` over its rows there, in one scan, no join.
 
-    Ties on the version go to the greatest ``prefer_greatest``, then to the least values of
-    ``prefer_least`` in order, with nulls last. These are the columns returned, all from one row.
+    Also gives ``tie_cnt``, the number of those rows, and ``version_cnt``, that of all the key's.
     """
-    groups = rows.groupBy(*keys, version, prefer_greatest).agg(
-        least_row(prefer_least).alias("least"), F.count("*").alias("row_cnt")
-    )
-    versions = groups.groupBy(*keys, version).agg(
-        F.max(F.struct(prefer_greatest, "least")).alias("winner"), F.sum("row_cnt").alias("tie_cnt")
-    )
-    latest = versions.groupBy(*keys).agg(
-        F.max(F.struct(version, "winner", "tie_cnt")).alias("latest"),
-        F.sum("tie_cnt").alias("version_cnt"),
+    aggregates = {"tie_cnt": F.count("*"), **aggregates}
+    return (
+        rows.groupBy(*keys, version)
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .groupBy(*keys)
+        .agg(
+            F.max(version).alias(version),
+            F.sum("tie_cnt").alias("version_cnt"),
+            *(F.max_by(name, version).alias(name) for name in aggregates),
+        )
+        .where(F.isnotnull(version))
     )
-    return latest.select(
-        *keys,
-        f"latest.{version}",
-        f"latest.winner.{prefer_greatest}",
-        *(f"latest.winner.least.{name}" for name in prefer_least),
-        "version_cnt",
-        "latest.tie_cnt",
-    ).where(F.isnotnull(version))
 
 
 def least_row(columns: Sequence[str]) -> Column:

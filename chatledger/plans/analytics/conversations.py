@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import MICROS_PER_SECOND, micros_between, utc_day
-from chatledger.model.messages import PAIR, by_pair, load_messages
-from chatledger.model.replies import first_replies, pair_instants
+from chatledger.model.messages import PAIR, by_pair, dated, load_messages
+from chatledger.model.replies import first_replies
 from chatledger.model.users import least_current, load_versions, per_user
 from chatledger.operators.margins import group_by_grains
 from chatledger.operators.quantiles import exact_quantiles
-from chatledger.operators.skew import Salting
+from chatledger.operators.skew import HotKeys
 
 
 def conversation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each pair's messages: how many each way, over what time, and who wrote first."""
+    """Sum up each pair's messages: how many each way, over what time, and who wrote first.
+
+    One row per pair of different ids, the smaller as ``user_a``. If both wrote in the first
+    instant, ``user_a`` counts as the opener; a pair without a readable time has none.
+    """
     from_a, at = F.col("from_a"), F.col("created_at")
     a_opened = F.min(F.when(from_a, at)) == F.min(at)
     opener = F.when(a_opened, F.col("user_a")).when(F.min(at).isNotNull(), F.col("user_b"))
@@ -29,8 +33,14 @@ def conversation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per day how many messages get a reply, and the exact median and p90 wait."""
-    waits = first_replies(pair_instants(load_messages(spark, data_dir))).select(
+    """Measure per day how many messages get a reply, and the exact median and p90 wait.
+
+    Rows with the same parties and instant are one message. Its reply is the next message in the
+    other direction, however much later, and one reply may answer several messages.
+    """
+    messages = load_messages(spark, data_dir)
+    hot_pairs = HotKeys.measure(by_pair(messages), PAIR)
+    waits = first_replies(by_pair(dated(messages)), hot_pairs).select(
         utc_day("created_at").alias("created_at_dt"),
         micros_between("created_at", "replied_at").alias("wait"),
     )
@@ -44,15 +54,21 @@ def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_flows_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate messages by the gender of sender and receiver, with all margins."""
-    genders = per_user(load_versions(spark, data_dir), gender=least_current("profile.gender"))
-    messages = load_messages(spark, data_dir)
-    salting = Salting.measure(messages, "sender_id", "receiver_id")
+    """Cross-tabulate messages by the gender of sender and receiver, with all margins.
 
-    flows = messages.groupBy("sender_id", "receiver_id").count()
-    for role in ("receiver", "sender"):
-        lookup = genders.toDF(f"{role}_id", f"{role}_gender")
-        flows = salting.join(flows, lookup, f"{role}_id", "left")
+    ``grain`` says which of the two genders a row is split by. A party that is no user, or states
+    no gender, has the gender null, so each grain accounts for every message.
+    """
+    genders = per_user(load_versions(spark, data_dir), gender=least_current("profile.gender"))
+    parties = load_messages(spark, data_dir).select("sender_id", "receiver_id")
+    # Once summed per gender of the receiver, even the busiest sender is only a few rows.
+    flows = (
+        HotKeys.measure(parties, "receiver_id")
+        .join(parties, genders.toDF("receiver_id", "receiver_gender"), "receiver_id", "left")
+        .groupBy("sender_id", "receiver_gender")
+        .count()
+        .join(genders.toDF("sender_id", "sender_gender"), "sender_id", "left")
+    )
     grains = {
         "both": ["sender_gender", "receiver_gender"],
         "sender": ["sender_gender"],

@@ -4,16 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import parse_instant, utc_day, utc_month, utc_week
-from chatledger.model.messages import load_messages, with_activity
+from chatledger.model.messages import dated, load_messages, with_activity
 from chatledger.model.subscriptions import ACTIVE, is_paying
 from chatledger.model.users import greatest_current, least_current, load_versions, per_user
-from chatledger.operators.skew import Salting
+from chatledger.operators.skew import HotKeys
+from chatledger.runtime.scratch import materialize
 
 WINDOW_DAYS = (1, 7, 28)
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each user in one row: country, subscription tier and message activity."""
+    """Describe each user in one row: country, subscription tier and message activity.
+
+    The tier is ``active`` if a latest subscription is, ``lapsed`` if none of them is, and ``none``
+    without a dated subscription. Where tied rows disagree on the country, the least one counts.
+    """
     users = per_user(
         load_versions(spark, data_dir), country=least_current("country"), pays=is_paying()
     )
@@ -30,7 +35,7 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_senders_by_country(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Rank the busiest senders of each country.
+    """Rank the busiest senders of each country; on equal counts the smaller id comes first.
 
     Spark keeps only each task's own leaders before the ranking shuffle, so a large country costs
     no more than a small one.
@@ -50,7 +55,11 @@ def top_senders_by_country(spark: SparkSession, data_dir: str, places: int = 10)
 
 
 def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's sign-ups to their first message, and on to a paid subscription."""
+    """Follow each month's sign-ups to their first message, and on to a paid subscription.
+
+    The stages must come in order: only a message at or after the sign-up counts, and only an active
+    subscription that starts at or after that message.
+    """
     paid_starts = F.transform(
         "subscription",
         lambda element: F.when(element["status"] == ACTIVE, parse_instant(element["start_date"])),
@@ -59,19 +68,18 @@ def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         load_versions(spark, data_dir),
         signed_up_at=least_current("created_at"),
         last_paid_start=greatest_current(F.array_max(paid_starts)),
-    ).where(F.isnotnull("signed_up_at"))
+    )
+    users = materialize(users.where(F.isnotnull("signed_up_at")))
 
     sent = load_messages(spark, data_dir).select(F.col("sender_id").alias("user_id"), "created_at")
-    since_signup = (
-        Salting.measure(sent, "user_id")
-        .join(sent, users, "user_id")
+    first_messages = (
+        HotKeys.measure(sent, "user_id")
+        .join(dated(sent), users, "user_id")
         .where(F.col("created_at") >= F.col("signed_up_at"))
-    )
-    journeys = (
-        users.unionByName(since_signup, allowMissingColumns=True)
-        .groupBy(*users.columns)
+        .groupBy("user_id")
         .agg(F.min("created_at").alias("first_message_at"))
     )
+    journeys = users.join(first_messages, "user_id", "left")
     return journeys.groupBy(utc_month("signed_up_at").alias("signup_month")).agg(
         F.count("*").alias("signup_cnt"),
         F.count("first_message_at").alias("messaged_cnt"),
@@ -80,12 +88,16 @@ def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each week's sign-ups sends messages in that week and each later one."""
+    """Show what share of each week's sign-ups sends messages in that week and each later one.
+
+    Weeks start on Monday, UTC, and ``week_no`` counts from 0. Users who never write still belong
+    to their cohort's size; weeks in which nobody of a cohort wrote have no row.
+    """
     members = per_user(
         load_versions(spark, data_dir), cohort_week=utc_week(least_current("created_at"))
     ).where(F.isnotnull("cohort_week"))
     active_weeks = (
-        load_messages(spark, data_dir)
+        dated(load_messages(spark, data_dir))
         .select(F.col("sender_id").alias("user_id"), utc_week("created_at").alias("week"))
         .distinct()
     )
@@ -112,9 +124,9 @@ def rolling_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     longest = max(WINDOW_DAYS)
     by_day = Window.partitionBy("sender_id").orderBy("day")
     stretches = (
-        load_messages(spark, data_dir)
+        dated(load_messages(spark, data_dir))
+        .where(F.isnotnull("sender_id"))
         .select("sender_id", utc_day("created_at").alias("day"))
-        .dropna()
         .distinct()
         .select(
             "day",

@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.text import parse_amount
 from chatledger.functions.times import utc_day
-from chatledger.model.messages import load_messages
+from chatledger.model.messages import dated, load_messages
 from chatledger.model.users import current_rows, load_versions
 from chatledger.operators.margins import group_by_grains
-from chatledger.operators.profiling import SKETCH_BITS
-from chatledger.operators.skew import heavy_hitters
-from chatledger.runtime.scratch import materialize, work_folder
+from chatledger.operators.sketches import distinct_sketch, heavy_hitters
+from chatledger.runtime.scratch import work_folder
+from chatledger.sinks.outputs import Output
 
 ROLES = ("sender", "receiver")
 
 
 def daily_party_sketches(messages: DataFrame) -> DataFrame:
     """Per UTC ``day``: ``msg_cnt``, and mergeable HyperLogLog sketches of both parties."""
-    days = messages.groupBy(utc_day("created_at").alias("day")).agg(
+    days = dated(messages).groupBy(utc_day("created_at").alias("day"))
+    return days.agg(
         F.count("*").alias("msg_cnt"),
-        *(F.hll_sketch_agg(f"{role}_id", SKETCH_BITS).alias(f"{role}s") for role in ROLES),
+        *(distinct_sketch(f"{role}_id").alias(f"{role}s") for role in ROLES),
     )
-    return days.where(F.isnotnull("day"))
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
@@ -39,14 +39,25 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     return periods.select("grain", start, "msg_cnt", *estimates)
 
 
-def approx_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary per day, and estimate distinct senders and receivers from these."""
+def approx_distinct_parties(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store a small summary per day, and estimate distinct senders and receivers from these.
+
+    Daily distinct counts cannot be added up, but the summaries can be merged, so a month or any
+    other period needs no second look at the messages. The estimates are good to about 2%.
+    """
     sketches = daily_party_sketches(load_messages(spark, data_dir))
-    return roll_up_sketches(materialize(sketches, work_folder(spark, "party-sketches")))
+    store = Output(folder or work_folder(spark, "party-sketches"))
+    store.write(sketches)
+    return roll_up_sketches(store.read(spark, sketches.schema))
 
 
 def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate three income quantiles per country, each within 0.01% of its true rank."""
+    """Estimate three income quantiles per country, each within 0.01% of its true rank.
+
+    Every current row whose income is a plain number counts, negative ones included.
+    """
     incomes = (
         current_rows(load_versions(spark, data_dir))
         .select("country", parse_amount(F.col("profile.income")).cast("double").alias("income"))
@@ -61,6 +72,10 @@ def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_parties(spark: SparkSession, data_dir: str, min_share: float = 0.004) -> DataFrame:
-    """Spot the accounts that send or receive an outsized share of all messages, in one pass."""
+    """Spot the accounts that send or receive an outsized share of all messages, in one pass.
+
+    An id is listed from about ``min_share`` of the messages that name anyone in that role. Its
+    count may fall short by up to 0.02% of these messages.
+    """
     parties = load_messages(spark, data_dir).select(*(F.col(f"{r}_id").alias(r) for r in ROLES))
     return heavy_hitters(parties, ROLES, min_share).toDF("party_role", "user_id", "approx_cnt")

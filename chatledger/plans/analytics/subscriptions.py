@@ -7,43 +7,39 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.text import parse_amount
 from chatledger.functions.times import midnight, parse_instant, utc_day, utc_month
-from chatledger.model.messages import load_messages
+from chatledger.model.messages import dated, load_messages
 from chatledger.model.subscriptions import ACTIVE, never, paid_periods, subscription_table
-from chatledger.model.users import current_rows, identified, least_current, load_versions, per_user
-from chatledger.operators.columns import parse_times
+from chatledger.model.users import (
+    current_rows,
+    hot_users,
+    identified,
+    least_current,
+    load_versions,
+    per_user,
+)
+from chatledger.operators.as_of import greatest_as_of
+from chatledger.operators.columns import computed_once, parse_times
 from chatledger.operators.margins import group_by_grains
-from chatledger.operators.running import max_before, min_after
+from chatledger.operators.running import Running, along_keys
 
 
 def unpaid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the users who sent messages while none of their paid periods was running.
 
-    A message is paid if the furthest end among the periods begun by then lies after it, so
-    messages are never joined to periods one by one.
+    A paid period is an active subscription, from its start up to but not including its end. A
+    message is paid if the furthest end among the periods begun by then lies after it, so messages
+    are never joined to periods one by one, and overlapping periods count nothing twice.
     """
-    versions = load_versions(spark, data_dir)
-    moments = (
-        load_messages(spark, data_dir)
-        .groupBy(F.col("sender_id").alias("user_id"), F.col("created_at").alias("at"))
-        .agg(F.count("*").alias("msg_cnt"), F.lit(True).alias("is_message"))
-        .dropna(subset=["user_id", "at"])
-    )
-    periods = paid_periods(versions).select(
-        "user_id", F.col("start").alias("at"), "end", F.lit(False).alias("is_message")
-    )
-    timeline = max_before(
-        moments.unionByName(periods, allowMissingColumns=True),
-        ["user_id"],
-        ["at", "is_message"],
-        {"paid_until": F.col("end")},
-    )
+    versions, messages = load_versions(spark, data_dir), load_messages(spark, data_dir)
+    sent = dated(messages).where(F.isnotnull("sender_id")).select("sender_id", "created_at")
+    periods = paid_periods(versions).toDF("user_id", "at", "paid_until")
     unpaid = F.isnull("paid_until") | (F.col("paid_until") <= F.col("at"))
     senders = (
-        timeline.where("is_message")
+        greatest_as_of(sent, periods, hot_users(versions, messages))
         .groupBy("user_id")
         .agg(
-            F.sum("msg_cnt").alias("sent_cnt"),
-            F.sum(F.when(unpaid, F.col("msg_cnt"))).alias("unpaid_cnt"),
+            F.sum("event_cnt").alias("sent_cnt"),
+            F.sum(F.when(unpaid, F.col("event_cnt"))).alias("unpaid_cnt"),
             F.min(F.when(unpaid, F.col("at"))).alias("first_unpaid_at"),
             F.max(F.when(unpaid, F.col("at"))).alias("last_unpaid_at"),
         )
@@ -52,16 +48,23 @@ def unpaid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each user's overlapping and back-to-back paid periods into unbroken spans."""
-    starts = (
-        paid_periods(load_versions(spark, data_dir))
-        .groupBy("user_id", "start")
-        .agg(F.max("end").alias("end"), F.count("*").alias("period_cnt"))
+    """Merge each user's overlapping and back-to-back paid periods into unbroken spans.
+
+    Any gap, however short, starts a new span. ``span_end`` is null if a period has no end, and
+    ``period_cnt`` counts the span's distinct periods.
+    """
+    versions = load_versions(spark, data_dir)
+    return along_keys(["user_id"], hot_users(versions), _merge_periods, paid_periods(versions))
+
+
+def _merge_periods(running: Running, periods: DataFrame) -> DataFrame:
+    starts = running.group_by(periods, "start").agg(
+        F.max("end").alias("end"), F.count_distinct("end").alias("period_cnt")
     )
-    covered = max_before(starts, ["user_id"], ["start"], {"paid_until": F.col("end")})
+    covered = running.max_before(starts, ["start"], paid_until=F.col("end"))
     after_gap = F.isnull("paid_until") | (F.col("paid_until") < F.col("start"))
     opens_at = F.when(after_gap, F.col("start"))
-    opened = max_before(covered, ["user_id"], ["start"], {"last_opened_at": opens_at})
+    opened = running.max_before(covered, ["start"], last_opened_at=opens_at)
     spans = opened.groupBy("user_id", F.coalesce(opens_at, "last_opened_at").alias("span_start"))
     return spans.agg(
         F.nullif(F.max("end"), never()).alias("span_end"), F.sum("period_cnt").alias("period_cnt")
@@ -114,11 +117,15 @@ def active_subscribers_per_day(
 
 
 def subscription_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum active subscriptions by starting month and country, with monthly and grand totals."""
+    """Sum active subscriptions by starting month and country, with monthly and grand totals.
+
+    A sale is a distinct active element of a user's current rows, so repeated deliveries earn
+    nothing twice. An amount that is no plain number still is a sale, but adds no revenue.
+    """
     versions = identified(load_versions(spark, data_dir))
     users = per_user(versions, updated_at=F.max("updated_at"), country=least_current("country"))
     sales = (
-        versions.select("user_id", "updated_at", "subscription")
+        computed_once(versions.select("user_id", "updated_at", "subscription"), "updated_at")
         .join(users, ["user_id", "updated_at"])
         .select("user_id", "country", F.inline("subscription"))
         .where(F.col("status") == ACTIVE)
@@ -139,12 +146,21 @@ def subscription_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def subscription_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each subscription status is followed by each other one, or by none."""
-    history = subscription_table(current_rows(identified(load_versions(spark, data_dir))))
+    """Show how often each subscription status is followed by each other one, or by none.
+
+    A user's subscriptions are taken in the order of their starts, then of their statuses as
+    written. ``share`` is a transition's part of all that leave the same status.
+    """
+    versions = identified(load_versions(spark, data_dir))
+    history = parse_times(subscription_table(current_rows(versions)), "start_date")
     order = ["start_date", "status"]
-    steps = parse_times(history, "start_date").select("user_id", *order).dropna().distinct()
+
+    def with_next(running: Running, rows: DataFrame) -> DataFrame:
+        steps = running.group_by(computed_once(rows, "start_date").dropna(subset=order), *order)
+        return running.min_after(steps.count(), order, next=F.struct(*order))
+
     transitions = (
-        min_after(steps, ["user_id"], order, {"next": F.struct(*order)})
+        along_keys(["user_id"], hot_users(versions), with_next, history)
         .groupBy(F.col("status").alias("from_status"), F.col("next.status").alias("to_status"))
         .agg(F.count("*").alias("transition_cnt"), F.count_distinct("user_id").alias("user_cnt"))
     )

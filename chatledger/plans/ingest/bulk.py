@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatledger.functions.times import parse_instant
 from chatledger.model.users import user_versions
 from chatledger.operators.columns import rename_fields, snake_case
-from chatledger.runtime.parallel import run_together
+from chatledger.runtime.parallel import across_cores, run_together
 from chatledger.runtime.scratch import work_folder
 from chatledger.sinks.outputs import Output
 from chatledger.sources.json_lines import parse_lines
@@ -26,7 +26,8 @@ def load_user_lines(lines: DataFrame, folder: str) -> DataFrame:
     root = Output(folder)
     is_rejected = F.col("outcome").isin("malformed", "wrong_type")
     parsed = rename_fields(parse_lines(lines, "json_text", USER_RECORD), snake_case)
-    root.child("parsed").write(parsed.withColumn("json_text", F.when(is_rejected, parsed.json_text)))
+    parsed = parsed.withColumn("json_text", F.when(is_rejected, F.col("json_text")))
+    root.child("parsed").write(parsed)
 
     stored = root.child("parsed").read(spark, parsed.schema)
     tables = {
@@ -39,10 +40,14 @@ def load_user_lines(lines: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
-def user_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the bulk delivery, quarantine the lines that don't fit, and report on every line."""
-    lines = read_table(spark, data_dir, "user_lines")
-    return load_user_lines(lines, work_folder(spark, "user-lines")).select(
+def user_lines_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the bulk delivery, quarantine the lines that don't fit, and report on every line.
+
+    A line is ``blank``, ``malformed`` (not one JSON object), of the ``wrong_type`` (its id, profile
+    or subscription list) or ``ok``. Only the last kind shows its fields.
+    """
+    lines = across_cores(read_table(spark, data_dir, "user_lines"))
+    return load_user_lines(lines, folder or work_folder(spark, "user-lines")).select(
         "line_id",
         "outcome",
         F.col("record.id").alias("user_id"),

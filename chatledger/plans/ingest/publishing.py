@@ -10,15 +10,15 @@ from chatledger.config import Config
 from chatledger.model.messages import load_messages
 from chatledger.model.subscriptions import subscription_table
 from chatledger.model.users import attribute_table, current_rows, load_versions
-from chatledger.operators.profiling import stack_labelled
+from chatledger.operators.unions import stack_labelled
 from chatledger.runtime.parallel import across_cores, run_together
 from chatledger.runtime.scratch import work_folder
+from chatledger.samples import LAST_RAW_DATE
 from chatledger.sinks.archive import DATE_COLUMNS, FOLDER_COLUMNS
 from chatledger.sinks.outputs import Output, UnknownFormat
 from chatledger.sources.tables import read_table
 
-RUN_DATE = date(2024, 3, 31)
-
+# Both formats in both modes, and a mistaken entry that must be refused.
 DELIVERY_OUTPUTS = {
     "parquet_default": {"path": "{root}/parquet_default", "format": "parquet"},
     "csv_default": {"path": "{root}/csv_default", "format": "csv"},
@@ -29,28 +29,41 @@ DELIVERY_OUTPUTS = {
 
 
 def user_attributes_publish(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = LAST_RAW_DATE, config: Config | None = None
 ) -> DataFrame:
-    """Publish the current users' profiles as a flat table, and return its archive copy."""
+    """Publish the current users' profiles as a flat table, and return its archive copy.
+
+    Every current row gives one row, with nulls if it has no profile.
+    """
     table = attribute_table(current_rows(load_versions(spark, data_dir)))
-    config = Config.in_work_folder(spark, "user-attributes")
+    config = config or Config.in_work_folder(spark, "user-attributes")
     return config.publication("user_attributes", table, run_date).write().read_archive()
 
 
 def user_subscriptions_publish(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = LAST_RAW_DATE, config: Config | None = None
 ) -> DataFrame:
-    """Publish the current users' full subscription histories, and return the recent copy."""
+    """Publish the current users' full subscription histories, and return the recent copy.
+
+    Every list element gives a row with its texts as delivered. A user without any gets one row of
+    nulls, so that everyone appears.
+    """
     table = subscription_table(current_rows(load_versions(spark, data_dir)))
-    config = Config.in_work_folder(spark, "user-subscriptions")
+    config = config or Config.in_work_folder(spark, "user-subscriptions")
     published = config.publication("user_subscription", table, run_date).write()
     return published.read_recent().drop(*FOLDER_COLUMNS)
 
 
-def messages_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all messages by pull day in one job, republish the last day, and sum up each day."""
+def messages_archive_backfill(
+    spark: SparkSession, data_dir: str, config: Config | None = None
+) -> DataFrame:
+    """Archive all messages by pull day in one job, republish the last day, and sum up each day.
+
+    A late message lies under the day that delivered it, as it would after daily runs. Republishing
+    a day replaces that day's folder and touches no other.
+    """
     messages = load_messages(spark, data_dir)
-    archive = Config.in_work_folder(spark, "archive-backfill").archive(spark, "msg")
+    archive = (config or Config.in_work_folder(spark, "archive-backfill")).archive(spark, "msg")
     archive.write_days(messages, F.col("pull_date"))
 
     last_day = messages.agg(F.max("pull_date")).first()[0]
@@ -66,10 +79,14 @@ def messages_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def messages_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the messages as CSV files, and read them back with every character intact."""
+def messages_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the messages as CSV files, and read them back with every character intact.
+
+    Quotes, line breaks, outer spaces and microseconds survive, and null, the empty text and the
+    word "null" stay three different values.
+    """
     messages = across_cores(load_messages(spark, data_dir))
-    output = Output(work_folder(spark, "messages-csv"), "csv")
+    output = Output(folder or work_folder(spark, "messages-csv"), "csv")
     output.write(messages)
     return output.read(spark, messages.schema)
 
@@ -77,7 +94,11 @@ def messages_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_writes(
     spark: SparkSession, data_dir: str, second_delivery_from: date = date(2024, 3, 1)
 ) -> DataFrame:
-    """Send two deliveries to each of the `DELIVERY_OUTPUTS`, and count what each one kept."""
+    """Send two deliveries to outputs of every format and mode, and count what each one kept.
+
+    An output overwrites unless its mode says to append. One with an unknown format is ``refused``
+    before anything is written, rather than skipped in silence.
+    """
     config = Config.in_work_folder(spark, "configured-writes", {"outputs": DELIVERY_OUTPUTS})
     raw = read_table(spark, data_dir, "raw_messages")
     first = F.col("pull_date") < second_delivery_from

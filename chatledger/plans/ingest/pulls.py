@@ -8,30 +8,42 @@ from pyspark.sql import functions as F
 
 from chatledger.config import Config
 from chatledger.functions.fernet import FernetKey
-from chatledger.operators.profiling import stack
+from chatledger.operators.unions import stack
 from chatledger.plans.ingest.run import Run
-from chatledger.plans.privacy.sample_keys import CURRENT_KEY
 from chatledger.runtime.journal import RunStopped
+from chatledger.samples import CURRENT_KEY, LAST_PULL_DATE
 from chatledger.sources.responses import MESSAGES, USERS
 from chatledger.sources.tables import read_table
 
-RUN_DATE = date(2024, 4, 7)
-
 
 def users_ingest_publish(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = LAST_PULL_DATE,
+    config: Config | None = None,
 ) -> DataFrame:
-    """Publish the pulled users as user, attribute and subscription tables; return the first."""
-    run = Run(spark, Config.in_work_folder(spark, "users-ingest"), run_date)
+    """Publish the pulled users as user, attribute and subscription tables; return the first.
+
+    Only each id's latest version is kept, ties included. Unusable responses are set aside with a
+    reason, and a pull without a usable one fails before it can replace good tables.
+    """
+    run = Run(spark, config or Config.in_work_folder(spark, "users-ingest"), run_date)
     run.tables_only(read_table(spark, data_dir, "api_responses"), [USERS])
     return run.tables["user"].read_recent()
 
 
 def messages_ingest_publish(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = LAST_PULL_DATE,
+    config: Config | None = None,
 ) -> DataFrame:
-    """Publish every pulled message record, and return the recent message table."""
-    run = Run(spark, Config.in_work_folder(spark, "messages-ingest"), run_date)
+    """Publish every pulled message record, and return the recent message table.
+
+    Repeats, null ids and unknown parties all stay, for the quality checks to report. A response
+    that was cut off gives no records, not even its readable start.
+    """
+    run = Run(spark, config or Config.in_work_folder(spark, "messages-ingest"), run_date)
     run.tables_only(read_table(spark, data_dir, "api_responses"), [MESSAGES])
     return run.tables["msg"].read_recent()
 
@@ -39,42 +51,29 @@ def messages_ingest_publish(
 def daily_run(
     spark: SparkSession,
     data_dir: str,
-    run_date: date = RUN_DATE,
+    run_date: date = LAST_PULL_DATE,
     key: FernetKey = CURRENT_KEY,
     config: Config | None = None,
 ) -> DataFrame:
-    """Do the whole daily run, and count the rows that each of its outputs now holds."""
+    """Do the whole daily run, and count the rows that each of its outputs now holds.
+
+    It publishes four readable tables and two encrypted copies, each to a recent folder and a dated
+    archive, and writes the analytics and quality sheets. Running a date again replaces it.
+    """
     run = Run(spark, config or Config.in_work_folder(spark, "daily-run"), run_date)
-    return output_counts(run.everything(read_table(spark, data_dir, "api_responses"), key))
-
-
-def output_counts(run: Run) -> DataFrame:
-    """The rows of each output of a finished run, as read back."""
-    outputs = {(name, "recent"): sheet for name, sheet in run.sheets.items()}
-    for name, table in run.tables.items():
-        outputs[name, "recent"] = table.read_recent()
-        outputs[name, "archive"] = table.read_archive()
-    return stack(
-        rows.agg(
-            F.lit(dataset).alias("dataset"),
-            F.lit(location).alias("location"),
-            F.lit(run.run_date).alias("run_date"),
-            F.count("*").alias("row_cnt"),
-        )
-        for (dataset, location), rows in sorted(outputs.items())
-    )
+    return run.everything(read_table(spark, data_dir, "api_responses"), key).output_counts()
 
 
 def daily_run_restart(
     spark: SparkSession,
     data_dir: str,
-    run_date: date = RUN_DATE,
+    run_date: date = LAST_PULL_DATE,
     stop_after: str = "user_subscription_recent",
 ) -> DataFrame:
     """Rehearse a recovery: run the day before, stop this day's run midway, and restart it.
 
     Returns the rows per dataset, location and ``insert_date``, which must be those of two
-    unbroken runs.
+    unbroken runs. The rehearsal always takes place in a new work folder.
     """
     config = Config.in_work_folder(spark, "restart-rehearsal")
     responses = read_table(spark, data_dir, "api_responses")

@@ -9,6 +9,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatledger.config import Config, Report
 from chatledger.functions.fernet import FernetKey
@@ -16,14 +17,27 @@ from chatledger.model.messages import message_table
 from chatledger.model.subscriptions import subscription_table
 from chatledger.model.users import attribute_table, current_rows, user_table, user_versions
 from chatledger.operators.encryption import SUFFIX, encrypt_columns
+from chatledger.operators.unions import stack
 from chatledger.plans.reports.configured import expose_messages, expose_users, write_sheet
-from chatledger.runtime.journal import Journal
+from chatledger.runtime.journal import Journal, last_attempt
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch
 from chatledger.sinks.publication import Publication
 from chatledger.sources.responses import MESSAGES, USERS, Feed, Landing
 
 
+class NoFinishedRun(RuntimeError):
+    """The published tables are missing, or a stopped run has left them half replaced."""
+
+
+def last_run_date(spark: SparkSession, config: Config) -> date:
+    """The date of the run that filled the recent folders."""
+    attempt = last_attempt(spark, config.folders["runs"])
+    if attempt is None or not attempt.finished:
+        raise NoFinishedRun(f"finish a daily run under {config.root} first")
+    return date.fromisoformat(attempt.name.partition("_")[0])
+
+
 class Run:
     """The work of one run date. Afterwards `tables` and `sheets` hold its outputs by name.
 
@@ -65,13 +79,29 @@ class Run:
         journal.finish()
         return self
 
+    def output_counts(self) -> DataFrame:
+        """The ``row_cnt`` of each ``dataset`` and ``location`` that the run wrote, as read back."""
+        outputs = {(name, "recent"): sheet for name, sheet in self.sheets.items()}
+        for name, table in self.tables.items():
+            outputs[name, "recent"] = table.read_recent()
+            outputs[name, "archive"] = table.read_archive()
+        return stack(
+            rows.agg(
+                F.lit(dataset).alias("dataset"),
+                F.lit(location).alias("location"),
+                F.lit(self.run_date).alias("run_date"),
+                F.count("*").alias("row_cnt"),
+            )
+            for (dataset, location), rows in sorted(outputs.items())
+        )
+
     def landing(self, feed: Feed) -> Landing:
         """Where this run date's responses of a feed are landed or set aside."""
         folder = f"{self.config.folders['landing']}/{feed.endpoint}/{self.run_date}"
         return Landing(self.spark, folder, feed)
 
     def _journal(self, kind: str) -> Journal:
-        name = f"{self.run_date}-{kind}"
+        name = f"{self.run_date}_{kind}"
         return Journal(self.spark, self.config.folders["runs"], name, self.stop_after)
 
     def _ingest(self, journal: Journal, responses: DataFrame, feeds: Sequence[Feed]) -> None:

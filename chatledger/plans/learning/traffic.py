@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import utc_day
-from chatledger.model.messages import by_party, daily_counts, lag_days, load_messages
+from chatledger.model.messages import by_party, dated, load_messages
 from chatledger.operators.linear_models import predict_chance
+from chatledger.runtime.scratch import materialize
 
 CUTOFF = date(2024, 3, 18)
 HORIZON_DAYS = 14
@@ -30,7 +31,8 @@ def sender_churn_model(
     rehearsal = cutoff - timedelta(days=horizon_days)
     senders = _senders_as_of(load_messages(spark, data_dir), [rehearsal, cutoff], horizon_days)
     features = [name for name in senders.columns if name not in ("user_id", "as_of", "churned")]
-    scored = predict_chance(senders, features, F.when(F.col("as_of") == rehearsal, F.col("churned")))
+    known_fate = F.when(F.col("as_of") == rehearsal, F.col("churned"))
+    scored = predict_chance(senders, features, known_fate)
     return scored.where(F.col("as_of") == cutoff).select(
         "user_id", "churned", F.col("prediction").alias("score")
     )
@@ -49,7 +51,8 @@ def _senders_as_of(messages: DataFrame, days: list[date], horizon_days: int) ->
     sent_days_ago = F.when(sent & (days_ago > 0), days_ago)
 
     def log_messages(which: Column, span: int) -> Column:
-        return F.log1p(F.sum(F.when(which & days_ago.between(1, span), F.col("count")).otherwise(0)))
+        is_recent = which & days_ago.between(1, span)
+        return F.log1p(F.sum(F.when(is_recent, F.col("count")).otherwise(0)))
 
     senders = history.groupBy("user_id", "as_of").agg(
         (F.count_if(sent & days_ago.between(1 - horizon_days, 0)) == 0).alias("churned"),
@@ -69,29 +72,30 @@ def message_volume_forecast(
 
     A day that falls well short of its forecast points to an incomplete pull.
     """
-    messages = load_messages(spark, data_dir)
-    forecast = _trend_times_weekday(_completed_counts(messages, cutoff), horizon_days)
+    messages = dated(load_messages(spark, data_dir)).withColumn("report_day", utc_day("created_at"))
+    deliveries = materialize(messages.groupBy("report_day", "pull_date").count())
+    forecast = _trend_times_weekday(_completed_counts(deliveries, cutoff), horizon_days)
     days = spark.range(0, horizon_days, 1, 1).select(
         F.date_add(F.lit(cutoff), F.col("id").cast("int")).alias("report_day"),
         F.get(F.lit(forecast.tolist()), F.col("id").cast("int")).alias("forecast_cnt"),
     )
-    actual = daily_counts(messages).toDF("report_day", "actual_cnt")
+    actual = deliveries.groupBy("report_day").agg(F.sum("count").alias("actual_cnt"))
     compared = days.join(actual, "report_day", "left").fillna(0, "actual_cnt")
     return compared.select("report_day", "actual_cnt", "forecast_cnt")
 
 
-def _completed_counts(messages: DataFrame, cutoff: date) -> np.ndarray:
+def _completed_counts(deliveries: DataFrame, cutoff: date) -> np.ndarray:
     """The last weeks' daily counts, oldest first, raised by what is still to arrive late.
 
-    Spark reduces the messages to a grid of days by delays, of fixed size. Times after their pull
-    and days before the first pull, which come from wrong clocks, are no part of it.
+    Only a grid of days by delays, of fixed size, leaves the cluster. Times after their pull and
+    days before the first pull, which come from wrong clocks, are no part of it.
     """
     cells = (
-        messages.where(F.col("pull_date") < cutoff)
-        .select(F.datediff(F.lit(cutoff), "pull_date").alias("pull_age"), lag_days().alias("lag"))
-        .groupBy((F.col("pull_age") + F.col("lag")).alias("age"), "lag")
-        .count()
+        deliveries.where(F.col("pull_date") < cutoff)
+        .withColumn("age", F.datediff(F.lit(cutoff), "report_day"))
+        .withColumn("lag", F.datediff("pull_date", "report_day"))
         .where((F.col("lag") >= 0) & (F.col("age") <= _HISTORY_DAYS))
+        .select("age", "lag", "count")
         .collect()
     )
     arrivals = np.zeros((_HISTORY_DAYS, _HISTORY_DAYS))
@@ -100,7 +104,8 @@ def _completed_counts(messages: DataFrame, cutoff: date) -> np.ndarray:
     arrivals = arrivals[: max((age - lag for age, lag, _ in cells), default=0)]
 
     arrived = np.cumsum(arrivals[_SETTLED_AFTER_DAYS:].sum(axis=0))[: len(arrivals)]
-    growth = np.divide(arrived.max(initial=0), arrived, out=np.ones_like(arrived), where=arrived > 0)
+    settled = arrived.max(initial=0)
+    growth = np.divide(settled, arrived, out=np.ones_like(arrived), where=arrived > 0)
     return (arrivals.sum(axis=1) * growth)[::-1]
 
 

@@ -57,7 +57,11 @@ def income_imputation(spark: SparkSession, data_dir: str, as_of: date = AGES_AS_
 
 
 def user_activity_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Group the users by k-means on the logarithms of their activity; segment 1 is the quietest."""
+    """Group the users into segments of similar messaging activity; segment 1 is the quietest.
+
+    K-means runs on the logarithms of three counts, so that a few very busy accounts don't get all
+    the segments to themselves.
+    """
     users = with_activity(per_user(load_versions(spark, data_dir)), load_messages(spark, data_dir))
     users, user_cnt = materialize_measured(users.select("user_id", *SEGMENT_COUNTS), F.count("*"))
     if not user_cnt:

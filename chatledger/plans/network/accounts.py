@@ -7,7 +7,7 @@ from chatledger.functions.text import normalized
 from chatledger.functions.times import utc_day
 from chatledger.model.users import identified, load_versions
 from chatledger.operators.graphs.components import connected_components
-from chatledger.operators.skew import Salting
+from chatledger.operators.skew import HotKeys
 
 
 def identity_marks(versions: DataFrame) -> DataFrame:
@@ -28,6 +28,6 @@ def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     marks = identity_marks(load_versions(spark, data_dir))
     least_holders = marks.groupBy("mark").agg(F.min("user_id").alias("dst"))
-    edges = Salting.measure(marks, "mark").join(marks, least_holders, "mark")
+    edges = HotKeys.measure(marks, "mark").join(marks, least_holders, "mark")
     clusters = connected_components(edges.select(F.col("user_id").alias("src"), "dst"))
     return clusters.toDF("user_id", "cluster_id", "cluster_size")

@@ -19,19 +19,30 @@ def message_edges(messages: DataFrame) -> DataFrame:
 
 
 def message_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the network into connected groups, which shows the circles cut off from the rest."""
+    """Split the network into connected groups, which shows the circles cut off from the rest.
+
+    A message links its two parties whatever its direction. A group is named after its least id.
+    """
     components = connected_components(message_edges(load_messages(spark, data_dir)))
     return components.toDF("user_id", "component_id", "component_size")
 
 
 def message_graph_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Score how sought-after each account is, as its PageRank over who writes to whom."""
+    """Score how sought-after each account is, as its PageRank over who writes to whom.
+
+    Writing to someone again adds nothing, so no one can raise a score by flooding. The scores sum
+    to 1, and each is well within 1% of its exact value.
+    """
     ranks = page_rank(message_edges(load_messages(spark, data_dir)), damping)
     return ranks.withColumnRenamed("node", "user_id")
 
 
 def message_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the network into communities whose members mostly write to each other."""
+    """Divide the network into communities whose members mostly write to each other.
+
+    A link weighs as much as the number of its messages. Every id with a link is in exactly one
+    community, which is named after its least id.
+    """
     communities = find_communities(message_edges(load_messages(spark, data_dir)))
     return communities.toDF("user_id", "community_id", "community_size")
 
@@ -39,7 +50,11 @@ def message_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_suggestions(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18), places: int = 10
 ) -> DataFrame:
-    """Suggest new people to write to, mostly partners' partners, from messages before the cutoff."""
+    """Suggest new people for each user to write to, from the messages before the cutoff.
+
+    The close partners of one's close partners come first. Well-connected accounts fill the list of
+    someone who has few of those. Nobody is offered an existing partner.
+    """
     earlier = load_messages(spark, data_dir).where(F.col("created_at") < midnight(cutoff))
     suggestions = suggest_links(message_edges(earlier), places)
     return suggestions.drop("score").toDF("user_id", "rank_no", "suggested_id")

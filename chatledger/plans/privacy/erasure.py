@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.config import Config
-from chatledger.operators.profiling import stack_labelled
-from chatledger.operators.skew import Salting
+from chatledger.operators.skew import HotKeys
+from chatledger.operators.unions import stack_labelled
+from chatledger.plans.ingest.run import last_run_date
 from chatledger.plans.privacy.requests import load_requesters
 from chatledger.runtime.parallel import run_together
-from chatledger.runtime.scratch import materialize
+from chatledger.runtime.scratch import materialize, work_folder
 from chatledger.sinks.archive import FOLDER_COLUMNS, Archive, archive_day
+from chatledger.sinks.outputs import Output
 from chatledger.sources.tables import read_table
 
 # Each archive's raw table, and the columns in which a row names a person.
@@ -21,6 +23,9 @@ PERSONAL_DATASETS = {
     "msg": ("raw_messages", ["sender_id", "receiver_id"]),
 }
 
+# The columns in which a row of a published table may name a person.
+PUBLISHED_PERSON_COLUMNS = ["user_id", "sender_id", "receiver_id"]
+
 
 def erase(archive: Archive, ids: DataFrame, person_columns: Sequence[str]) -> DataFrame:
     """Remove the rows that name one of the distinct ``ids`` in any of ``person_columns``.
@@ -29,12 +34,12 @@ def erase(archive: Archive, ids: DataFrame, person_columns: Sequence[str]) -> Da
     Returns ``rows_before``, ``rows_erased`` and ``rows_after`` (read back) per ``archive_day``.
     """
     stored = archive.read(include_expired=True)
-    salting = Salting.measure(stored, *person_columns)
+    hot_keys = HotKeys.measure(stored, *person_columns)
 
     def flagged(rows: DataFrame) -> DataFrame:
         def look_up(joined: DataFrame, column: str) -> DataFrame:
             listed = ids.toDF(column).withColumn(f"_listed_{column}", F.lit(True))
-            return salting.join(joined, listed, column, "left")
+            return hot_keys.join(joined, listed, column, "left")
 
         erased = F.coalesce(*(f"_listed_{column}" for column in person_columns), F.lit(False))
         return reduce(look_up, person_columns, rows).select(*rows.columns, erased.alias("_erased"))
@@ -53,14 +58,40 @@ def erase(archive: Archive, ids: DataFrame, person_columns: Sequence[str]) -> Da
     return account.join(after, "archive_day", "left").fillna(0, "rows_after")
 
 
-def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive both raw tables, erase all who asked for it, and account for the removed rows."""
-    config = Config.in_work_folder(spark, "erasure")
+def erase_published(config: Config, ids: DataFrame) -> DataFrame:
+    """`erase` from the archive and the recent folder of every table of the daily run.
+
+    Encrypted copies need no key for this. The landed JSON and the sheets are not touched: let the
+    first expire by a storage rule, and the next run replaces the second.
+    """
+    spark = ids.sparkSession
+    run_date = last_run_date(spark, config)
+
+    def erase_from(dataset: str) -> DataFrame:
+        archive = config.archive(spark, dataset)
+        columns = [name for name in archive.read().columns if name in PUBLISHED_PERSON_COLUMNS]
+        account = erase(archive, ids, columns)
+        last_day = archive.read(include_expired=True).where(archive_day() == run_date)
+        config.outputs[f"{dataset}_recent"].write(last_day, "overwrite")
+        return account
+
+    datasets = config.published_datasets()
+    accounts = run_together(spark, [partial(erase_from, name) for name in datasets])
+    return stack_labelled("dataset", dict(zip(datasets, accounts, strict=True)))
+
+
+def user_erasure(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive both raw tables, erase all who asked for it, and account for the removed rows.
+
+    All of a person's versions go, and every message that they sent or received. A message between
+    two erased people counts once, so ``rows_before`` is ``rows_erased`` plus ``rows_after``.
+    """
+    root = Output(folder or work_folder(spark, "erasure"))
     ids = load_requesters(spark, data_dir, "erase")
 
     def store_and_erase(dataset: str) -> DataFrame:
         table, person_columns = PERSONAL_DATASETS[dataset]
-        archive = config.archive(spark, dataset)
+        archive = Archive(spark, root.child(dataset))
         archive.write_days(read_table(spark, data_dir, table), F.col("pull_date"))
         return erase(archive, ids, person_columns).withColumnRenamed("archive_day", "pull_date")
 

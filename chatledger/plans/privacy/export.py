@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.operators.profiling import stack
-from chatledger.operators.skew import Salting
+from chatledger.operators.skew import HotKeys
+from chatledger.operators.unions import stack
 from chatledger.plans.privacy.requests import load_requesters
 from chatledger.runtime.scratch import Scratch, work_folder
 from chatledger.sources.tables import read_table
@@ -31,14 +31,14 @@ def export_people(
         "sent": (raw_messages, "sender_id"),
         "received": (raw_messages, "receiver_id"),
     }
-    salting = Salting.measure(
+    hot_keys = HotKeys.measure(
         stack(rows.select(F.col(owner).alias("user_id")) for rows, owner in sources.values()),
         "user_id",
     )
     # The row of each person itself gives a document to those about whom nothing is held.
     items = people
     for section, (rows, owner) in sources.items():
-        owned = salting.join(rows, people.toDF(owner), owner, "left_semi")
+        owned = hot_keys.join(rows, people.toDF(owner), owner, "left_semi")
         nested = owned.select(F.col(owner).alias("user_id"), F.struct("*").alias(section))
         items = items.unionByName(nested, allowMissingColumns=True)
 
@@ -51,7 +51,7 @@ def export_people(
         parts = items.groupBy("user_id").agg(F.ceil(F.sum("size") / document_bytes).alias("parts"))
         part_no = F.coalesce(F.pmod(F.xxhash64("serial"), "parts"), F.lit(0)) + 1
         documents = (
-            salting.join(items, parts.where("parts > 1"), "user_id", "left")
+            hot_keys.join(items, parts.where("parts > 1"), "user_id", "left")
             .groupBy("user_id", part_no.alias("part_no"))
             .agg(*(F.sort_array(F.collect_list(section)).alias(section) for section in sources))
         )
@@ -59,13 +59,17 @@ def export_people(
     return spark.read.schema(documents.schema).json(path, mode="FAILFAST")
 
 
-def user_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a document for each person who asked for their data, and describe what it holds."""
+def user_data_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write a document for each person who asked for their data, and describe what it holds.
+
+    A document has all the person's versions and messages, old and repeated ones included. Someone
+    about whom nothing is held gets an empty one, which is an answer too.
+    """
     documents = export_people(
         load_requesters(spark, data_dir, "export"),
         read_table(spark, data_dir, "raw_users"),
         read_table(spark, data_dir, "raw_messages"),
-        work_folder(spark, "data-export"),
+        folder or work_folder(spark, "data-export"),
     )
 
     def distinct_values(field: str) -> Column:

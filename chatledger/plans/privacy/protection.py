@@ -1,4 +1,4 @@
-"""Encrypted copies for readers who may not see personal text, and what these still give away."""
+"""Encrypted copies for readers who may not see personal text: writing, opening and re-keying."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from chatledger.config import Config
 from chatledger.functions.fernet import FernetKey
-from chatledger.functions.times import from_utc_clock, utc_day
+from chatledger.functions.times import from_utc_clock
 from chatledger.model.messages import MESSAGE_COLUMNS, load_messages
-from chatledger.model.users import current_rows, identified, load_versions, user_table
+from chatledger.model.users import current_rows, load_versions, user_table
 from chatledger.operators.encryption import (
     SUFFIX,
     encrypt_columns,
@@ -18,64 +18,93 @@ from chatledger.operators.encryption import (
     rotate_key,
     with_decrypted,
 )
-from chatledger.operators.running import cumulative_share
-from chatledger.plans.privacy.sample_keys import CURRENT_KEY, NEXT_KEY, RETIRED_KEY
 from chatledger.runtime.parallel import across_cores
 from chatledger.runtime.scratch import work_folder
+from chatledger.samples import CURRENT_KEY, LAST_RAW_DATE, NEXT_KEY, RETIRED_KEY
 from chatledger.sinks.outputs import Output
 from chatledger.sources.tables import read_table
 
-RUN_DATE = date(2024, 3, 31)
 _ENVELOPE = ["msg_id", "created_at", "sender_id", "receiver_id"]
 
 
 def users_encrypt_publish(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, key: FernetKey = CURRENT_KEY
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = LAST_RAW_DATE,
+    key: FernetKey = CURRENT_KEY,
+    config: Config | None = None,
 ) -> DataFrame:
-    """Publish the users with names and address encrypted; return tokens and decrypted texts."""
+    """Publish the current users with names and address encrypted, under the protected root.
+
+    Equal texts get different tokens, so the copy doesn't even show who shares a name. Returns the
+    stored tokens beside the texts decrypted from them.
+    """
+    config = config or Config.in_work_folder(spark, "users-encrypted")
     users = user_table(current_rows(across_cores(load_versions(spark, data_dir))))
     readable = ["user_id", "updated_at", "city", "country", "zip_code", "email"]
-    return _publish_and_open("user", users, readable, run_date, key)
+    return _publish_and_open(config, "user", users, readable, run_date, key)
 
 
 def messages_encrypt_publish(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, key: FernetKey = CURRENT_KEY
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = LAST_RAW_DATE,
+    key: FernetKey = CURRENT_KEY,
+    config: Config | None = None,
 ) -> DataFrame:
-    """Publish the messages with their text encrypted; return tokens and decrypted texts."""
+    """Publish the messages with their text encrypted, under the protected root.
+
+    Its readers see who wrote to whom and when, but not what. Returns the stored tokens beside the
+    texts decrypted from them.
+    """
+    config = config or Config.in_work_folder(spark, "messages-encrypted")
     messages = across_cores(load_messages(spark, data_dir).select(MESSAGE_COLUMNS))
-    return _publish_and_open("msg", messages, _ENVELOPE, run_date, key)
+    return _publish_and_open(config, "msg", messages, _ENVELOPE, run_date, key)
 
 
 def _publish_and_open(
-    dataset: str, table: DataFrame, shown: Sequence[str], run_date: date, key: FernetKey
+    config: Config,
+    dataset: str,
+    table: DataFrame,
+    shown: Sequence[str],
+    run_date: date,
+    key: FernetKey,
 ) -> DataFrame:
     """Publish a dataset's encrypted copy and decrypt what was stored, proving that it opens."""
-    config = Config.in_work_folder(table.sparkSession, f"{dataset}-encrypted")
     secret = config.encrypted[dataset]
     copy = config.publication(dataset + SUFFIX, encrypt_columns(table, secret, key), run_date)
-    stored = copy.write().read_recent().select(*shown, "insert_date", *(c + SUFFIX for c in secret))
+    readable = [name for name in [*shown, "insert_date"] if name not in secret]
+    stored = copy.write().read_recent().select(*readable, *(name + SUFFIX for name in secret))
     return with_decrypted(stored, secret, [key])
 
 
 def messages_decrypt(
     spark: SparkSession, data_dir: str, keys: Sequence[FernetKey] = (CURRENT_KEY, RETIRED_KEY)
 ) -> DataFrame:
-    """Open the sealed messages with whichever key fits, and flag the tokens that none does."""
+    """Open the sealed messages with whichever key fits, and flag the tokens that none does.
+
+    ``outcome`` is ``ok``, ``absent`` for a null token, or ``failed``. Signatures are checked before
+    anything is decrypted, so a damaged or forged token never yields text, and never stops the job.
+    """
     opened = with_decrypted(_load_sealed(spark, data_dir), ["message"], keys)
     outcome = F.when(F.isnull("message_en"), "absent").when(is_bad_token("message"), "failed")
     return opened.select(*MESSAGE_COLUMNS, outcome.otherwise("ok").alias("outcome"))
 
 
 def rotate_table(
-    sealed: DataFrame, column: str, old_keys: Sequence[FernetKey], new_key: FernetKey, root: Output
+    sealed: DataFrame,
+    columns: Sequence[str],
+    old_keys: Sequence[FernetKey],
+    new_key: FernetKey,
+    root: Output,
 ) -> DataFrame:
     """Write ``sealed`` under the new key, and return the rotated table as read back.
 
     One pass fills two tables under ``root``: ``table=rotated``, and ``table=quarantine`` with the
-    unchanged rows whose token no old key opens.
+    unchanged rows that have a token which no old key opens.
     """
     destination = F.when(F.col("bad_token"), "quarantine").otherwise("rotated")
-    routed = rotate_key(sealed, column, old_keys, new_key).select(
+    routed = rotate_key(sealed, columns, old_keys, new_key).select(
         *sealed.columns, destination.alias("table")
     )
     root.write(routed, options={"partitionOverwriteMode": "static"}, partition_by=["table"])
@@ -88,30 +117,18 @@ def sealed_key_rotation(
     data_dir: str,
     old_keys: Sequence[FernetKey] = (CURRENT_KEY, RETIRED_KEY),
     new_key: FernetKey = NEXT_KEY,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Re-encrypt the sealed messages under a new key without writing any readable text."""
-    root = Output(work_folder(spark, "key-rotation"))
-    rotated = rotate_table(_load_sealed(spark, data_dir), "message", old_keys, new_key, root)
+    """Re-encrypt the sealed messages under a new key without writing any readable text.
+
+    Rows that no old key opens are quarantined unchanged, in case their key turns up. Returns the
+    rotated rows with the text that the new key decrypts from them.
+    """
+    root = Output(folder or work_folder(spark, "key-rotation"))
+    rotated = rotate_table(_load_sealed(spark, data_dir), ["message"], old_keys, new_key, root)
     return with_decrypted(rotated, ["message"], [new_key])
 
 
 def _load_sealed(spark: SparkSession, data_dir: str) -> DataFrame:
     sealed = across_cores(read_table(spark, data_dir, "sealed_messages"))
     return sealed.withColumn("created_at", from_utc_clock(F.col("created_at")))
-
-
-def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many users share their country, zip code and birth year with only a few others.
-
-    The encrypted user copy leaves these readable, and a group of one names a person.
-    """
-    traits = ["country", "zip_code", F.year(utc_day("birth_date"))]
-    sizes = (
-        current_rows(identified(load_versions(spark, data_dir)))
-        .groupBy(*traits)
-        .agg(F.count_distinct("user_id").alias("group_size"))
-        .groupBy("group_size")
-        .agg(F.count("*").alias("group_cnt"), F.sum("group_size").alias("member_cnt"))
-    )
-    # n members allow at most sqrt(2n) different sizes, so this histogram stays small.
-    return sizes.withColumn("cumulative_share", cumulative_share(F.col("member_cnt"), "group_size"))

@@ -1,21 +1,22 @@
 """Checks on the feeds as they were delivered."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.model.users import TIME_COLUMNS
-from chatledger.operators.profiling import stack_labelled, time_profile, value_profile
+from chatledger.operators.json_fields import count_json_fields
+from chatledger.operators.profiling import time_profile, value_profile
+from chatledger.operators.unions import stack_labelled
 from chatledger.sources.responses import USABLE, classify
 from chatledger.sources.tables import read_table
 
 
 def api_pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count responses and their records per endpoint, day and outcome."""
+    """Count responses and their records per endpoint, day and outcome.
+
+    A response is ``unhealthy`` unless its status is 200, ``malformed`` unless its whole body is a
+    JSON array of objects, and otherwise ``usable``. Only usable ones have records.
+    """
     responses = classify(read_table(spark, data_dir, "api_responses"))
     pull_day = F.col("pulled_at").cast("date").alias("pull_day")
     return responses.groupBy("endpoint", pull_day, "outcome").agg(
@@ -24,16 +25,31 @@ def api_pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pages of records that the API returned more than once, character for character.
+
+    The loaders keep every record, so ``surplus_record_cnt`` rows of the published tables are copies
+    that better paging would avoid. Bodies are compared by their SHA-256 and never shuffled.
+    """
+    responses = classify(read_table(spark, data_dir, "api_responses")).where("record_cnt > 0")
+    pages = responses.groupBy("endpoint", "record_cnt", F.sha2("body", 256)).agg(
+        F.min("response_id").alias("first_response_id"), F.count("*").alias("response_cnt")
+    )
+    surplus = ((F.col("response_cnt") - 1) * F.col("record_cnt")).alias("surplus_record_cnt")
+    repeated = pages.where("response_cnt > 1")
+    return repeated.select("endpoint", "first_response_id", "response_cnt", surplus)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field path and JSON type in the records, and the days it was first and last seen.
 
     The loaders ignore undeclared fields; this is where new or retyped ones show up.
     """
-    responses = classify(read_table(spark, data_dir, "api_responses"))
-    bodies = responses.where(F.col("outcome") == USABLE).select(
-        "endpoint", F.col("pulled_at").cast("date"), "body"
+    usable = classify(read_table(spark, data_dir, "api_responses")).where(
+        F.col("outcome") == USABLE
     )
-    fields = _count_fields(bodies).groupBy("endpoint", "field_path", "json_type")
+    bodies = usable.select("endpoint", F.col("pulled_at").cast("date").alias("day"), "body")
+    fields = count_json_fields(bodies, "body").groupBy("endpoint", "field_path", "json_type")
     return fields.agg(
         F.sum("value_cnt").alias("value_cnt"),
         F.min("day").alias("first_day"),
@@ -41,43 +57,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _count_fields(bodies: DataFrame) -> DataFrame:
-    """Count the values of each Arrow batch of (endpoint, day, body) by path and type.
+def time_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per time column how many values parsing turns to null, and the range of the rest.
 
-    No built-in walks JSON of unknown depth in one pass. The function is nested so that it travels
-    with the task, and executors needn't have this package installed.
+    In the published tables a time that was missing and one that couldn't be read look the same.
+    Here they are told apart, over all delivered rows, old versions included.
     """
-    names = ["endpoint", "day", "field_path", "json_type", "value_cnt"]
-    types = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter()
-            for cells in zip(*batch.columns, strict=True):
-                endpoint, day, body = (cell.as_py() for cell in cells)
-                pending = [item for record in json.loads(body) for item in record.items()]
-                while pending:
-                    path, value = pending.pop()
-                    counts[endpoint, day, path, types.get(type(value), "number")] += 1
-                    if isinstance(value, dict):
-                        pending.extend((f"{path}.{key}", inner) for key, inner in value.items())
-                    elif isinstance(value, list):
-                        pending.extend((f"{path}[]", inner) for inner in value)
-            # JSON can escape half a surrogate pair in a key, which UTF-8 cannot hold.
-            rows = [
-                (endpoint, day, path.encode(errors="replace").decode(), json_type, value_cnt)
-                for (endpoint, day, path, json_type), value_cnt in counts.items()
-            ]
-            if rows:
-                yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], names)
-
-    return bodies.mapInArrow(
-        count, "endpoint string, day date, field_path string, json_type string, value_cnt bigint"
-    )
-
-
-def time_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each time column how many values parsing turns to null, and the range of the rest."""
     users = read_table(spark, data_dir, "raw_users")
     elements = users.select(F.inline(F.array_compact("subscription")))
     return stack_labelled(
@@ -91,7 +76,10 @@ def time_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the plain columns of both raw feeds: nulls, empties, lengths, distinct values."""
+    """Profile the plain columns of both raw feeds: nulls, empties, lengths, distinct values.
+
+    Values are taken as delivered. Only ``approx_distinct`` is an estimate, good to about 2%.
+    """
     profiles = {}
     for name in ("raw_users", "raw_messages"):
         table = read_table(spark, data_dir, name)

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatledger.functions.hashing import row_hash
 from chatledger.functions.times import parse_instant
 from chatledger.model.messages import by_party, lag_days, load_messages, message_table
 from chatledger.model.users import identified, load_versions
 from chatledger.operators.keys import duplicate_keys
 from chatledger.operators.running import cumulative_share
-from chatledger.operators.skew import Salting
+from chatledger.operators.skew import HotKeys
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch, work_folder
 from chatledger.sinks.outputs import Output
@@ -20,12 +21,42 @@ ACCEPTED = "accepted"
 
 
 def duplicate_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the message ids, null included, that stand on more than one row."""
+    """List the message ids, null included, that stand on more than one row.
+
+    Ids are meant to be unique, but nothing enforces it. `duplicate_message_causes` says why not.
+    """
     return duplicate_keys(load_messages(spark, data_dir), "msg_id")
 
 
+def duplicate_message_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each repeated message id why it repeats, and so whether merging by id is safe.
+
+    The first cause that applies is given: a ``collision`` of messages with different times or
+    parties, of which a merge would lose one; an ``edit`` of the text; a ``redelivery`` in another
+    pull; or else a ``copy``. Texts are compared by their hashes and never shuffled.
+    """
+    aspects = {
+        "collision": row_hash("created_at", "sender_id", "receiver_id"),
+        "edit": row_hash("message"),
+        "redelivery": F.col("pull_date"),
+    }
+    causes = [F.when(F.min(name) != F.max(name), name) for name in aspects]
+    return (
+        load_messages(spark, data_dir)
+        .where(F.isnotnull("msg_id"))
+        .withColumns(aspects)
+        .groupBy("msg_id")
+        .agg(F.count("*").alias("dup_cnt"), F.coalesce(*causes, F.lit("copy")).alias("cause"))
+        .where("dup_cnt > 1")
+    )
+
+
 def message_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count messages by days of delay, to tell how soon a day's report is complete."""
+    """Count messages by days of delay, to tell how soon a day's report is complete.
+
+    The delay runs from a message's UTC day to its pull, and is negative if a clock ran ahead.
+    ``cumulative_share`` is the part of all dated messages that has arrived within that many days.
+    """
     lags = load_messages(spark, data_dir).groupBy(lag_days().alias("lag_days"))
     has_lag = F.isnotnull("lag_days")
     share = cumulative_share(F.when(has_lag, F.col("row_cnt")), "lag_days")
@@ -54,14 +85,18 @@ def unknown_parties(messages: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def orphan_message_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the senders and receivers that the user table lacks, and say why it does."""
+    """List the senders and receivers that the user table lacks, and say why it does.
+
+    An id was either ``never_seen`` in the user feed, or came with ``no_valid_version``, that is,
+    never with a readable ``updated_at``.
+    """
     return unknown_parties(load_messages(spark, data_dir), load_versions(spark, data_dir))
 
 
 def validate_messages(
     raw: DataFrame, versions: DataFrame, accepted: Output, quarantine: Output
 ) -> None:
-    """Write the sound raw messages as a message table, and the others, with a verdict, unchanged."""
+    """Write the sound raw messages as a message table, and the others unchanged with a verdict."""
     spark = raw.sparkSession
     passes = F.col("verdict") == ACCEPTED
     with Scratch(spark) as scratch:
@@ -81,18 +116,18 @@ def _with_verdict(raw: DataFrame, versions: DataFrame, scratch: Scratch) -> Data
     Rows are joined to the offending ids rather than to the sound ones. These lists are stored
     first, so that Spark knows their size and leaves the messages unshuffled when they are small.
     """
-    repeated, unknown, salting = run_together(
+    repeated, unknown, hot_keys = run_together(
         raw.sparkSession,
         [
             partial(scratch.save, duplicate_keys(raw, "id").select("id")),
             partial(scratch.save, unknown_parties(raw, versions).select("user_id")),
-            partial(Salting.measure, raw, "id", "sender_id", "receiver_id"),
+            partial(HotKeys.measure, raw, "id", "sender_id", "receiver_id"),
         ],
     )
     flagged = raw
     for column, ids in {"id": repeated, "sender_id": unknown, "receiver_id": unknown}.items():
         offenders = ids.toDF(column).withColumn(f"bad_{column}", F.lit(True))
-        flagged = salting.join(flagged, offenders, column, "left")
+        flagged = hot_keys.join(flagged, offenders, column, "left")
     verdict = (
         F.when(F.isnull("id"), "null_id")
         .when(F.col("bad_id"), "duplicate_id")
@@ -104,9 +139,16 @@ def _with_verdict(raw: DataFrame, versions: DataFrame, scratch: Scratch) -> Data
     return flagged.select(*raw.columns, verdict.alias("verdict"))
 
 
-def messages_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that break a key, time or user rule, and count each verdict."""
-    root = Output(work_folder(spark, "message-validation"))
+def messages_validate_quarantine(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Quarantine the messages that break a key, time or user rule, and count each verdict.
+
+    A row gets the first that applies of ``null_id``, ``duplicate_id``, ``bad_time``,
+    ``unknown_sender`` and ``unknown_receiver``, or else is ``accepted``. Every row ends up in
+    exactly one of the two tables, from which the counts are read back.
+    """
+    root = Output(folder or work_folder(spark, "message-validation"))
     accepted, quarantine = root.child("msg"), root.child("quarantine")
     raw = read_table(spark, data_dir, "raw_messages")
     validate_messages(raw, load_versions(spark, data_dir), accepted, quarantine)

@@ -1,13 +1,14 @@
 """Checks on the current users."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatledger.model.subscriptions import subscription_table
-from chatledger.model.users import TEXT_COLUMNS, current_rows, identified, load_versions
+from chatledger.model.subscriptions import count_elements
+from chatledger.model.users import TEXT_COLUMNS, aggregate_current, identified, load_versions
+from chatledger.operators.columns import computed_once
 from chatledger.operators.keys import matching
-from chatledger.operators.profiling import null_profile
-from chatledger.operators.versions import count_latest
+from chatledger.operators.profiling import per_column
+from chatledger.runtime.scratch import materialize
 
 # The place columns that should be filled, with the names of their null counts.
 PLACE_CHECKS = {
@@ -21,27 +22,74 @@ SUBSCRIPTION_CHECKS = ["amount", "status"]
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in the eight checked columns of the three user tables."""
-    current = current_rows(load_versions(spark, data_dir))
-    # The user and attribute tables have the same rows, so one pass serves both.
-    per_row = null_profile(current.select("*", "profile.*"), [*PLACE_CHECKS, *PROFILE_CHECKS])
-    table = F.when(F.col("column_name").isin(PROFILE_CHECKS), "user_attributes").otherwise("user")
-    per_element = null_profile(subscription_table(current), SUBSCRIPTION_CHECKS)
-    return per_row.select(table.alias("dataset"), "*").unionByName(
-        per_element.withColumn("dataset", F.lit("user_subscription"))
+    """Count the nulls in the eight checked columns of the three user tables, in one scan.
+
+    An empty text is not null. A user without subscriptions has one row of nulls in the subscription
+    table, which counts here as it does there.
+    """
+    elements = F.greatest(F.array_size("subscription"), F.lit(1))
+    accounts = aggregate_current(
+        load_versions(spark, data_dir).select("*", "profile.*"),
+        element_cnt=F.sum(elements),
+        **{name: F.count_if(F.isnull(name)) for name in [*PLACE_CHECKS, *PROFILE_CHECKS]},
+        **{c: F.sum(elements - count_elements(c, F.isnotnull)) for c in SUBSCRIPTION_CHECKS},
     )
+    datasets = {
+        **dict.fromkeys(PLACE_CHECKS, "user"),
+        **dict.fromkeys(PROFILE_CHECKS, "user_attributes"),
+        **dict.fromkeys(SUBSCRIPTION_CHECKS, "user_subscription"),
+    }
+
+    def totals(name: str) -> dict[str, Column]:
+        rows = "element_cnt" if name in SUBSCRIPTION_CHECKS else "tie_cnt"
+        return {
+            "dataset": F.lit(datasets[name]),
+            "row_cnt": F.zeroifnull(F.sum(rows)),
+            "null_cnt": F.zeroifnull(F.sum(name)),
+        }
+
+    counts = per_column(accounts, list(datasets), totals)
+    return counts.select("dataset", "column_name", "row_cnt", "null_cnt")
 
 
 def duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that have more than one current row, and so repeat in the user table."""
+    """List the ids that have more than one current row, and so repeat in the user table.
+
+    Such an id multiplies the rows of whatever is joined to it. Null counts as an id.
+    """
     tied = _tied_versions(load_versions(spark, data_dir))
     return tied.select("user_id", F.col("tie_cnt").alias("dup_cnt"))
 
 
+def dropped_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the delivered ids that the user table silently lacks.
+
+    None of their versions has a readable ``updated_at``, so none is ever the latest, and no check
+    on the published tables can notice them.
+    """
+    accounts = identified(load_versions(spark, data_dir)).groupBy("user_id")
+    return (
+        accounts.agg(
+            F.count("*").alias("version_cnt"),
+            F.min("pull_date").alias("first_pull_date"),
+            F.max("pull_date").alias("last_pull_date"),
+            F.count("updated_at").alias("readable_cnt"),
+        )
+        .where("readable_cnt = 0")
+        .drop("readable_cnt")
+    )
+
+
 def user_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the fields in which a user's current rows contradict each other."""
+    """Show the fields in which a user's current rows contradict each other.
+
+    This tells harmless repeats, which give no row, from ties that need a decision. Texts are
+    compared exactly, and null is a value of its own.
+    """
     versions = identified(load_versions(spark, data_dir))
-    tied_rows = matching(versions, _tied_versions(versions).drop("tie_cnt"))
+    # Stored first, the few ties have a known size, which spares the versions a shuffle.
+    ties = materialize(_tied_versions(versions).select("user_id", "updated_at"))
+    tied_rows = matching(computed_once(versions, "updated_at"), ties)
     values = (
         tied_rows.select("*", "profile.*")
         .unpivot("user_id", [*TEXT_COLUMNS, *PROFILE_CHECKS], "column_name", "value")
@@ -105,4 +153,4 @@ def _counts_after_each_pull(versions: DataFrame) -> DataFrame:
 
 
 def _tied_versions(versions: DataFrame) -> DataFrame:
-    return count_latest(versions, ["user_id"], "updated_at").where("tie_cnt > 1")
+    return aggregate_current(versions).where("tie_cnt > 1")

@@ -4,31 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.model.messages import daily_counts, load_messages
-from chatledger.model.subscriptions import ACTIVE, freemium_ids, subscription_table
-from chatledger.model.users import current_rows, load_versions, per_id
+from chatledger.model.subscriptions import ACTIVE, count_elements, freemium_ids
+from chatledger.model.users import aggregate_current, load_versions, per_id
 from chatledger.operators.keys import keys_also_in, keys_not_in
 
 
 def messages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages of each UTC day, busiest day first."""
+    """Count the messages of each UTC day, busiest day first.
+
+    Every delivered row counts, repeats too, and rows without a readable time form the null day. So
+    the counts add up to the size of the table.
+    """
     counts = daily_counts(load_messages(spark, data_dir))
     return counts.orderBy(F.desc("msg_cnt"), F.asc_nulls_last("created_at_dt"))
 
 
 def lonely_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accounts that nobody ever wrote to. A null id matches a null receiver."""
+    """List the accounts that nobody ever wrote to.
+
+    Any message takes its receiver off the list, even one to oneself. As in SQL's ``EXCEPT``, a null
+    id matches a null receiver.
+    """
     receivers = load_messages(spark, data_dir).select("receiver_id")
     return keys_not_in(per_id(load_versions(spark, data_dir)), receivers)
 
 
 def active_subscription_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the active elements, past ones too, in the current rows' histories, as text."""
-    subscriptions = subscription_table(current_rows(load_versions(spark, data_dir)))
-    active = F.count_if(F.col("status") == ACTIVE)
-    return subscriptions.agg(active.cast("string").alias("actv_sub_cnt"))
+    """Count the active subscriptions in the histories of the current rows, as text.
+
+    This counts list elements, not people: past periods and the copies in tied rows all count. For
+    the number of paying users, see `active_subscribers_per_day`.
+    """
+    active = count_elements("status", lambda status: status == ACTIVE)
+    accounts = aggregate_current(load_versions(spark, data_dir), active_cnt=F.sum(active))
+    return accounts.agg(F.zeroifnull(F.sum("active_cnt")).cast("string").alias("actv_sub_cnt"))
 
 
 def freemium_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accounts that send messages although a latest subscription is not active."""
+    """List the accounts that send messages although a latest subscription is not active.
+
+    One such subscription is enough, even if it ties with an active one. Accounts that never had a
+    dated subscription aren't listed; `unpaid_messages` finds those too.
+    """
     senders = load_messages(spark, data_dir).select("sender_id")
     return keys_also_in(freemium_ids(load_versions(spark, data_dir)), senders)

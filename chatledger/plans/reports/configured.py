@@ -12,8 +12,8 @@ from chatledger.model.messages import load_messages
 from chatledger.model.subscriptions import latest_subscriptions, subscription_table
 from chatledger.model.users import attribute_table, current_rows, load_versions, user_table
 from chatledger.operators.columns import camel_case, quoted, rename_fields
-from chatledger.operators.profiling import stack_labelled
 from chatledger.operators.sheets import ROW_NO, side_by_side
+from chatledger.operators.unions import stack_labelled
 from chatledger.runtime.scratch import Scratch, materialize
 from chatledger.sinks.outputs import Output
 
@@ -67,25 +67,46 @@ def long_table(spark: SparkSession, reports: Mapping[str, Report]) -> DataFrame:
     return stack_labelled("report", {name: in_long_form(name, r) for name, r in reports.items()})
 
 
-def analytics_sheet_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the business reports side by side as one CSV sheet, for people to open."""
-    config = _expose_raw_tables(spark, data_dir, "analytics-sheet")
+def analytics_sheet_csv(
+    spark: SparkSession, data_dir: str, config: Config | None = None
+) -> DataFrame:
+    """Write the business reports side by side as one CSV sheet, for people to open.
+
+    The reports and their order come from the configuration's ``analytics`` section. Row n holds the
+    n-th row of each report, so cells of different reports have nothing to do with each other.
+    """
+    config = config or Config.in_work_folder(spark, "analytics-sheet")
+    _expose_raw_tables(spark, data_dir, config)
     output = config.outputs["analytics_op_recent"]
     return write_sheet(spark, config.analytics, output, config.rows_per_sheet_file)
 
 
-def quality_sheet_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the data-quality checks side by side as one CSV sheet, for people to open."""
-    config = _expose_raw_tables(spark, data_dir, "quality-sheet")
+def quality_sheet_csv(
+    spark: SparkSession, data_dir: str, config: Config | None = None
+) -> DataFrame:
+    """Write the data-quality checks side by side as one CSV sheet, for people to open.
+
+    The checks come from the configuration's ``quality`` section: by default eight null counts and
+    the full lists of repeated message ids and user ids.
+    """
+    config = config or Config.in_work_folder(spark, "quality-sheet")
+    _expose_raw_tables(spark, data_dir, config)
     output = config.outputs["dq_op_recent"]
     return write_sheet(spark, config.quality, output, config.rows_per_sheet_file)
 
 
-def configured_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the business reports in one typed long table, for programs to read."""
-    config = _expose_raw_tables(spark, data_dir, "long-reports")
+def configured_sql_reports(
+    spark: SparkSession, data_dir: str, config: Config | None = None
+) -> DataFrame:
+    """Store the business reports in one typed long table, for programs to read.
+
+    Unlike a sheet, it keeps the types and is written by all executors at once. A new report needs
+    only a name and its SQL in the configuration.
+    """
+    config = config or Config.in_work_folder(spark, "long-reports")
+    _expose_raw_tables(spark, data_dir, config)
     table = long_table(spark, config.analytics)
-    output = Output(f"{config.root}/reports")
+    output = config.outputs["reports"]
     output.write(table)
     return output.read(spark, table.schema)
 
@@ -95,10 +116,8 @@ def _expose(config: Config, relation: str, rows: DataFrame) -> None:
     spelled.createOrReplaceTempView(config.views[relation])
 
 
-def _expose_raw_tables(spark: SparkSession, data_dir: str, purpose: str) -> Config:
+def _expose_raw_tables(spark: SparkSession, data_dir: str, config: Config) -> None:
     """Expose the five relations, with the current users selected once for all reports."""
-    config = Config.in_work_folder(spark, purpose)
-    current = materialize(current_rows(load_versions(spark, data_dir)), f"{config.root}/current")
+    current = materialize(current_rows(load_versions(spark, data_dir)))
     expose_users(config, user_table(current), attribute_table(current), subscription_table(current))
     expose_messages(config, load_messages(spark, data_dir))
-    return config

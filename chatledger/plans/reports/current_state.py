@@ -7,6 +7,7 @@ from chatledger.model.subscriptions import latest_subscriptions, subscription_ta
 from chatledger.model.users import (
     TEXT_COLUMNS,
     TIME_COLUMNS,
+    aggregate_current,
     current_rows,
     identified,
     load_versions,
@@ -16,24 +17,46 @@ from chatledger.operators.versions import one_per_key
 
 
 def users_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each id's latest version. Ties all stay, so that the quality checks can see them."""
+    """Keep each id's latest version, whatever the order in which the versions were delivered.
+
+    Ties and repeats all stay, so that the quality checks can see them; `users_one_per_id` settles
+    them. A version without a readable ``updated_at`` never counts.
+    """
     current = current_rows(load_versions(spark, data_dir))
     return current.select("user_id", *TIME_COLUMNS, *TEXT_COLUMNS, "pull_date")
 
 
 def users_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep exactly one row per user: ties go to the last pull, then to the least texts."""
+    """Keep exactly one row per user, for readers that need a unique key.
+
+    A tie goes to the last pull and then to the least texts, so reruns agree and the values of
+    different rows are never mixed. ``version_cnt`` counts all rows of the id, ``tie_cnt`` the
+    latest ones.
+    """
     versions = identified(load_versions(spark, data_dir))
-    return one_per_key(versions, ["user_id"], "updated_at", "pull_date", TEXT_COLUMNS)
+    winners = one_per_key(
+        versions.select("user_id", "updated_at", "pull_date", *TEXT_COLUMNS),
+        ["user_id"],
+        "updated_at",
+        tie_break=[F.desc("pull_date"), *map(F.asc_nulls_last, TEXT_COLUMNS)],
+    )
+    return winners.join(aggregate_current(versions).drop("updated_at"), "user_id")
 
 
 def subscriptions_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each id's most recently started subscriptions, ties included."""
+    """Find each id's most recently started subscriptions, ties included.
+
+    Starts are compared as instants, since their texts come in several zones and spellings. An id
+    without a dated subscription has no row.
+    """
     return latest_subscriptions(subscription_table(current_rows(load_versions(spark, data_dir))))
 
 
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count current rows and distinct users per email domain label."""
+    """Count current rows and distinct users per email domain label.
+
+    The label is the address's host up to any ``.com``, as written; null if there is no ``@``.
+    """
     users = user_table(current_rows(load_versions(spark, data_dir)))
     return users.groupBy("email_domain").agg(
         F.count("*").alias("row_cnt"), F.count_distinct("user_id").alias("user_cnt")

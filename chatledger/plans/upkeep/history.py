@@ -1,101 +1,122 @@
 """What the overwritten user versions tell about the past."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.config import Config
+from chatledger.functions.hashing import row_hash
 from chatledger.functions.times import utc_month
 from chatledger.model.messages import load_messages
 from chatledger.model.users import (
     TEXT_COLUMNS,
     current_rows,
+    hot_users,
     identified,
     load_versions,
     user_table,
 )
-from chatledger.operators.keys import compare_rows
-from chatledger.operators.running import max_before, min_after
+from chatledger.operators.as_of import greatest_as_of
+from chatledger.operators.columns import computed_once
+from chatledger.operators.keys import matching
+from chatledger.operators.running import Running, along_keys
 from chatledger.operators.versions import least_row
+from chatledger.runtime.parallel import run_together
+from chatledger.runtime.scratch import materialize
 
 PLACE_COLUMNS = ["address", "city", "country", "zip_code"]
 
 
 def users_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user's places with the period in which each was on record."""
-    versions = identified(load_versions(spark, data_dir)).where(F.isnotnull("updated_at"))
-    places = versions.groupBy("user_id", F.col("updated_at").alias("valid_from")).agg(
+    """Give each user's places with the period in which each was on record.
+
+    The user table forgets earlier addresses; this recovers them from the delivered versions. A
+    user's periods follow each other without gaps, the last one has no ``valid_to``, and moving
+    back starts a new one. Of several places saved in one instant, the least counts.
+    """
+    versions = identified(load_versions(spark, data_dir))
+    timed = computed_once(versions, "updated_at").where(F.isnotnull("updated_at"))
+    return along_keys(["user_id"], hot_users(versions), _periods_of_places, timed)
+
+
+def _periods_of_places(running: Running, versions: DataFrame) -> DataFrame:
+    places = running.group_by(versions, F.col("updated_at").alias("valid_from")).agg(
         least_row(PLACE_COLUMNS).alias("place")
     )
-    previous = {"previous": F.struct("valid_from", "place")}
     moves = (
-        max_before(places, ["user_id"], ["valid_from"], previous)
+        running.max_before(places, ["valid_from"], previous=F.struct("valid_from", "place"))
         .where(~F.col("place").eqNullSafe(F.col("previous.place")))
         .drop("previous")
     )
-    periods = min_after(moves, ["user_id"], ["valid_from"], {"valid_to": F.col("valid_from")})
+    periods = running.min_after(moves, ["valid_from"], valid_to=F.col("valid_from"))
     place = [f"place.{name}" for name in PLACE_COLUMNS]
     return periods.select("user_id", "valid_from", "valid_to", *place)
 
 
 def messages_by_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count messages per month by the country on record for the sender at the time of sending."""
-    moments = (
-        load_messages(spark, data_dir)
-        .groupBy(F.col("sender_id").alias("user_id"), F.col("created_at").alias("at"))
-        .agg(F.count("*").alias("msg_cnt"), F.lit(True).alias("is_message"))
-    )
-    versions = (
-        identified(load_versions(spark, data_dir))
-        .groupBy("user_id", F.col("updated_at").alias("at"))
-        .agg(F.min("country").alias("country"), F.lit(False).alias("is_message"))
+    """Count messages per month by the country on record for the sender at the time of sending.
+
+    Joining to today's user table would move a person's whole past whenever they move. ``matched``
+    is false for messages whose sender had no version yet, or that lack a sender or a time.
+    """
+    versions, messages = identified(load_versions(spark, data_dir)), load_messages(spark, data_dir)
+    countries = versions.groupBy("user_id", "updated_at").agg(
+        F.struct("updated_at", F.min("country").alias("country"))
     )
-    # A version sorts before the messages of its own instant, and so applies to them.
-    version = F.when(~F.col("is_message") & F.isnotnull("at"), F.struct("at", "country"))
-    timeline = max_before(
-        moments.unionByName(versions, allowMissingColumns=True),
-        ["user_id"],
-        ["at", "is_message"],
-        {"version": version},
+    placed = greatest_as_of(
+        messages.select("sender_id", "created_at"),
+        countries.toDF("user_id", "at", "version"),
+        hot_users(versions, messages),
     )
-    groups = timeline.where("is_message").groupBy(
+    groups = placed.groupBy(
         utc_month("at").alias("month_start"),
         F.isnotnull("version").alias("matched"),
         F.col("version.country").alias("country"),
     )
     return groups.agg(
-        F.sum("msg_cnt").alias("msg_cnt"), F.count_distinct("user_id").alias("sender_cnt")
+        F.sum("event_cnt").alias("msg_cnt"), F.count_distinct("user_id").alias("sender_cnt")
     )
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The users that ``new`` added, and those for which a column's set of values changed."""
-    fields = [F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in TEXT_COLUMNS]
-    columns = ["user_id", "updated_at", *TEXT_COLUMNS]
-    values = (
-        compare_rows(old.select(columns), new.select(columns))
-        .select("*", F.inline(F.array(*fields)))
-        .groupBy("user_id", "name", "value")
-        .agg(
-            F.max(F.when(F.col("in_old"), F.col("updated_at"))).alias("old_updated_at"),
-            F.max(F.when(F.col("in_new"), F.col("updated_at"))).alias("new_updated_at"),
-        )
+    """The users that ``new`` added, and those for which a column's set of values changed.
+
+    Most users don't change from one day to the next. A first pass over row hashes rules them out,
+    and only the others are compared value by value.
+    """
+    times = ["old_updated_at", "new_updated_at"]
+    rows = old.withColumnRenamed("updated_at", times[0]).unionByName(
+        new.withColumnRenamed("updated_at", times[1]), allowMissingColumns=True
     )
-    in_one_only = F.isnull("old_updated_at") | F.isnull("new_updated_at")
-    differs = {name: F.max(in_one_only & (F.col("name") == name)) for name in sorted(TEXT_COLUMNS)}
-    users = values.groupBy("user_id").agg(
-        F.concat_ws(",", *(F.when(flag, name) for name, flag in differs.items())).alias("names"),
-        F.max("old_updated_at").alias("old_updated_at"),
-        F.max("new_updated_at").alias("new_updated_at"),
+    is_added = F.isnull("old_updated_at")
+    suspects = materialize(
+        rows.withColumn("hash", row_hash(*TEXT_COLUMNS))
+        .groupBy("user_id")
+        .agg(*(F.max(t).alias(t) for t in times), (F.min("hash") != F.max("hash")).alias("varies"))
+        .where(F.isnotnull("new_updated_at") & (is_added | F.col("varies")))
     )
-    added = F.isnull("old_updated_at")
-    return users.where(F.isnotnull("new_updated_at") & (F.col("names") != "")).select(
-        "user_id",
-        F.when(added, "added").otherwise("changed").alias("change_type"),
-        F.when(~added, F.col("names")).alias("changed_columns"),
-        "old_updated_at",
-        "new_updated_at",
+    changes = _changed_columns(matching(rows, suspects.where(~is_added).select("user_id")))
+    change_type = F.when(is_added, "added").otherwise("changed").alias("change_type")
+    return (
+        suspects.join(changes, "user_id", "left")
+        .where(is_added | F.isnotnull("changed_columns"))
+        .select("user_id", change_type, "changed_columns", *times)
+    )
+
+
+def _changed_columns(rows: DataFrame) -> DataFrame:
+    """Per user that has any, the names of the columns with a value that only one snapshot holds."""
+    is_new = F.isnotnull("new_updated_at")
+    differing = (F.when(F.max(F.col("name") == name), name) for name in sorted(TEXT_COLUMNS))
+    return (
+        rows.unpivot(["user_id", "new_updated_at"], TEXT_COLUMNS, "name", "value")
+        .groupBy("user_id", "name", "value")
+        .agg((F.min(is_new) == F.max(is_new)).alias("in_one_only"))
+        .where("in_one_only")
+        .groupBy("user_id")
+        .agg(F.concat_ws(",", *differing).alias("changed_columns"))
     )
 
 
@@ -104,10 +125,21 @@ def users_snapshot_diff(
     data_dir: str,
     old_date: date = date(2024, 2, 29),
     new_date: date = date(2024, 3, 31),
+    config: Config | None = None,
 ) -> DataFrame:
-    """Archive the user table as of two run dates, and list who was added or changed in between."""
-    archive = Config.in_work_folder(spark, "snapshot-diff").archive(spark, "user")
+    """Archive the user table as of two run dates, and list who was added or changed in between.
+
+    Each snapshot holds the current rows among the versions pulled by its date. A newer version
+    that repeats all names and addresses is no change.
+    """
+    if old_date >= new_date:
+        raise ValueError("old_date must lie before new_date")
+    archive = (config or Config.in_work_folder(spark, "snapshot-diff")).archive(spark, "user")
     versions = identified(load_versions(spark, data_dir))
-    for day in (old_date, new_date):
+
+    def publish(day: date) -> None:
         archive.write_day(user_table(current_rows(versions.where(F.col("pull_date") <= day))), day)
+
+    archive.finish_rewrites()
+    run_together(spark, [partial(publish, old_date), partial(publish, new_date)])
     return diff_snapshots(archive.read_day(old_date), archive.read_day(new_date))

@@ -25,7 +25,7 @@ CONTACT_COLUMNS = ["user_id", "updated_at", "last_name", "email", "city", "count
 
 def merge_users(table: KeyedTable, versions: DataFrame) -> None:
     """Leave each user with its distinct rows at the greatest ``updated_at`` seen so far."""
-    table.merge(identified(versions), lambda rows: current_rows(rows.distinct()))
+    table.merge(identified(versions), lambda rows: current_rows(rows).distinct())
 
 
 def merge_subscriptions(table: KeyedTable, versions: DataFrame) -> None:
@@ -68,14 +68,23 @@ def _winning_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def add_counts(table: KeyedTable, counts: DataFrame, delivery: str) -> None:
-    """Add a delivery's counts to the stored ones, unless that delivery was added before."""
+    """Add a delivery's counts to the stored ones, unless that delivery was added before.
+
+    A report is tiny beside the rows that it counts, so it is rewritten whole.
+    """
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in table.keys]
-    table.merge(counts, lambda rows: rows.groupBy(*table.keys).agg(*sums), delivery)
+    if table.exists():
+        counts = counts.unionByName(table.read()).groupBy(*table.keys).agg(*sums)
+    table.replace(counts, delivery)
+
 
+def users_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the newest pulled users into the stored table, and tell what became of each id.
 
-def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest pulled users into the stored table, and tell what became of each id."""
-    table = KeyedTable(spark, work_folder(spark, "users-upsert"), ["user_id"])
+    The table starts from the accumulated versions. An id is ``inserted`` if it is new, ``updated``
+    if the pull brought a later version, and otherwise ``kept``: an older record replaces nothing.
+    """
+    table = KeyedTable(spark, folder or work_folder(spark, "users-upsert"), ["user_id"])
     records = parse_records(classify(read_table(spark, data_dir, "api_responses")), USERS)
     with Scratch(spark) as scratch:
         _, pulled = run_together(
@@ -98,10 +107,14 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriptions_merge(
-    spark: SparkSession, data_dir: str, new_from: date = date(2024, 3, 1)
+    spark: SparkSession, data_dir: str, new_from: date = date(2024, 3, 1), folder: str | None = None
 ) -> DataFrame:
-    """Bring the stored subscriptions up to date, and list each as inserted, deleted or kept."""
-    table = KeyedTable(spark, work_folder(spark, "subscriptions-merge"), ["user_id"])
+    """Bring the stored subscriptions up to date, and list each as inserted, deleted or kept.
+
+    The table starts from the pulls before ``new_from`` and then takes the others. Subscriptions
+    have no id of their own, so one whose status changed shows as a deletion and an insertion.
+    """
+    table = KeyedTable(spark, folder or work_folder(spark, "subscriptions-merge"), ["user_id"])
     versions = load_versions(spark, data_dir)
     merge_subscriptions(table, versions.where(F.col("pull_date") < new_from))
     before = stored_subscriptions(table)
@@ -117,9 +130,14 @@ def messages_merge(
     data_dir: str,
     second_batch_from: date = date(2024, 2, 1),
     third_batch_from: date = date(2024, 3, 1),
+    folder: str | None = None,
 ) -> DataFrame:
-    """Merge three batches of messages, and the first once more, into a table keyed by id."""
-    root = Output(work_folder(spark, "messages-merge"))
+    """Merge three batches of messages, and the first once more, into a table with a row per id.
+
+    The last pull wins, so an edit replaces the original; within a pull the latest time and then the
+    greatest text do. The repeated batch changes nothing, which is what makes a retry safe.
+    """
+    root = Output(folder or work_folder(spark, "messages-merge"))
     table = KeyedTable(spark, root.child("msg").path, ["msg_id"])
     raw = read_table(spark, data_dir, "raw_messages")
     pulled = F.col("pull_date")
@@ -134,10 +152,17 @@ def messages_merge(
 
 
 def daily_counts_refresh(
-    spark: SparkSession, data_dir: str, new_from: date = date(2024, 3, 25)
+    spark: SparkSession,
+    data_dir: str,
+    new_from: date = date(2024, 3, 25),
+    folder: str | None = None,
 ) -> DataFrame:
-    """Refresh the stored daily counts from new pulls alone, and show which days were restated."""
-    report = KeyedTable(spark, work_folder(spark, "daily-counts"), ["created_at_dt"])
+    """Refresh the stored daily counts from new pulls alone, and show which days were restated.
+
+    A day is restated when late messages raise a count that had already been reported. The new
+    delivery is offered twice, as a retry would, and counts once.
+    """
+    report = KeyedTable(spark, folder or work_folder(spark, "daily-counts"), ["created_at_dt"])
     messages = load_messages(spark, data_dir)
     is_new = F.col("pull_date") >= new_from
     add_counts(report, daily_counts(messages.where(~is_new)), f"before-{new_from}")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,23 @@ class RunStopped(RuntimeError):
     """The run reached the step after which it was asked to stop."""
 
 
+class Attempt(NamedTuple):
+    """One try at a named run."""
+
+    number: int
+    name: str
+    finished: bool
+
+
+def last_attempt(spark: SparkSession, path: str) -> Attempt | None:
+    """The latest attempt recorded under ``path``, if there is any."""
+    folders = Folder(spark, path).names()
+    if not folders:
+        return None
+    number, _, name = folders[-1].partition("-")
+    return Attempt(int(number), name, Folder(spark, f"{path}/{folders[-1]}").has("finished"))
+
+
 class Journal:
     """One attempt at a named run, with a marker file for each finished step.
 
@@ -22,10 +40,9 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str, stop_after: str | None = None):
-        attempts = Folder(spark, path).names()
-        number, _, last_name = attempts[-1].partition("-") if attempts else ("0", "", "")
-        resumes = last_name == name and not Folder(spark, f"{path}/{attempts[-1]}").has("finished")
-        self._folder = Folder(spark, f"{path}/{int(number) + (0 if resumes else 1):08}-{name}")
+        last = last_attempt(spark, path) or Attempt(0, "", True)
+        number = last.number if last.name == name and not last.finished else last.number + 1
+        self._folder = Folder(spark, f"{path}/{number:08}-{name}")
         self._folder.mark("started")
         self._stop_after = stop_after
         self._stopped = False

@@ -4,13 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A key with fewer rows than this is never worth splitting, whatever its share of the table.
+MIN_HOT_KEY_ROWS = "spark.chatledger.minHotKeyRows"
+
 RECOMMENDED_SETTINGS = {
+    MIN_HOT_KEY_ROWS: "20000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams keep a state row per account, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +34,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def min_hot_key_rows(spark: SparkSession) -> int:
+    """The session's value of `MIN_HOT_KEY_ROWS`."""
+    return int(spark.conf.get(MIN_HOT_KEY_ROWS, RECOMMENDED_SETTINGS[MIN_HOT_KEY_ROWS]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chatledger.operators.keys import all_equal, matching
 from chatledger.runtime.folders import Folder
+from chatledger.runtime.scratch import Scratch
 
 REMOVED = "_removed"
 _COMMIT = "commit_no"
@@ -27,6 +28,8 @@ class KeyedTable:
     writes in proportion to its batch, not to the table. The folder counts once its marker file
     exists: a failed merge leaves the previous table readable, and a DataFrame that was read earlier
     keeps its content. After ``max_changes`` changes the table is folded into one full copy.
+
+    A write that names its ``delivery`` is applied at most once.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
@@ -37,30 +40,31 @@ class KeyedTable:
         self._markers = Folder(spark, f"{path}/_commits")
         self._schema = None
 
+    def exists(self) -> bool:
+        """Whether anything has been stored, if only an empty table."""
+        return bool(self._commits())
+
     def read(self) -> DataFrame:
         """The current rows: for each key, those of the last change that touched it."""
         numbers = self._live_numbers()
-        if not numbers:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        folders = [self._folder(number) for number in numbers]
-        rows = self.spark.read.load(folders, "parquet", self._schema, basePath=self.path)
+        rows = self._scan(numbers)
         if len(numbers) > 1:
             changed_keys = [f"_changed_{key}" for key in self.keys]
-            last_changes = (
-                rows.where(F.col(_COMMIT) > numbers[0])
-                .groupBy(*self.keys)
-                .agg(F.max(_COMMIT))
-                .toDF(*changed_keys, "_last_change")
-            )
-            replaced = all_equal(self.keys, changed_keys) & (F.col(_COMMIT) < F.col("_last_change"))
-            rows = rows.join(last_changes, replaced, "left_anti")
-        return rows.where(~F.col(REMOVED)).drop(REMOVED, _COMMIT)
+            changes = self._last_commits(self._scan(numbers[1:])).toDF(*changed_keys, "_last")
+            replaced = all_equal(self.keys, changed_keys) & (F.col(_COMMIT) < F.col("_last"))
+            earlier = self._scan(numbers[:-1]).join(changes, replaced, "left_anti")
+            rows = earlier.unionByName(self._scan(numbers[-1:]))
+        return _visible(rows)
+
+    def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Make ``rows``, which may be read from this table, its whole content."""
+        if not self.has_applied(delivery):
+            self._commit(rows, True, delivery)
 
     def upsert(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``.
 
-        A row whose optional `REMOVED` column is true isn't stored, so it just deletes its key. A
-        change that names its ``delivery`` is applied at most once.
+        A row whose optional `REMOVED` column is true isn't stored, so it just deletes its key.
         """
         if self.has_applied(delivery):
             return
@@ -74,32 +78,51 @@ class KeyedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         delivery: str | None = None,
+        touched: DataFrame | None = None,
     ) -> None:
-        """`upsert` what ``combine`` makes of ``changes`` and the stored rows of their keys."""
-        stored = self.rows_like(changes, self.keys)
-        self.upsert(combine(stored.unionByName(changes)), delivery)
+        """`upsert` what ``combine`` makes of ``changes`` and the stored rows of their keys.
 
-    def rows_like(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with a row of ``changes`` in ``columns``."""
-        if not self._commits():
-            return changes.limit(0)
-        return matching(self.read(), changes.select(*columns).distinct())
+        ``touched`` picks the stored rows by some of the key columns instead. They are located from
+        the key columns alone. When few are found, as for a batch of mostly new keys, Spark fetches
+        them with a broadcast, and the table's other columns are never shuffled.
+        """
+        if self.has_applied(delivery):
+            return
+        with Scratch(self.spark) as scratch:
+            if self.exists():
+                wanted = (changes.select(*self.keys) if touched is None else touched).distinct()
+                rows = self._scan(self._live_numbers())
+                places = scratch.save(self._last_commits(matching(rows, wanted)))
+                stored = _visible(matching(rows, places))
+                changes = changes.unionByName(stored, allowMissingColumns=True)
+            self.upsert(combine(changes), delivery)
 
     def has_applied(self, delivery: str | None) -> bool:
-        """Whether a change under this name has been stored."""
+        """Whether a write under this name has been stored."""
         if not delivery:
             return False
         return quote(delivery, safe="") in {commit.delivery for commit in self._commits()}
 
     def compact(self) -> None:
         """Fold all changes into one full copy, after which reading needs no join."""
-        self._commit(self.read(), True, None)
+        self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read needs, for the owner of the storage to clean up."""
         live = self._live_numbers()
         return [self._folder(c.number) for c in self._commits() if c.number not in live]
 
+    def _scan(self, numbers: Sequence[int]) -> DataFrame:
+        if not numbers:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        folders = [self._folder(number) for number in numbers]
+        rows = self.spark.read.load(folders, "parquet", self._schema, basePath=self.path)
+        self._schema = rows.schema
+        return rows
+
+    def _last_commits(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.max(_COMMIT).alias(_COMMIT))
+
     def _commit(self, rows: DataFrame, is_full: bool, delivery: str | None) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
@@ -120,3 +143,7 @@ class KeyedTable:
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_COMMIT}={number}"
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED)).drop(REMOVED, _COMMIT)

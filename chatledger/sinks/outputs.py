@@ -1,12 +1,16 @@
 """A folder, a format and a write mode, as they come from configuration."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 # Spark's CSV defaults trim text, drop microseconds and cannot read back their own line breaks.
 _LOSSLESS_CSV = {
     "header": "true",
@@ -46,6 +50,10 @@ class Output:
         """A subfolder with the same settings."""
         return replace(self, path=f"{self.path}/{name}")
 
+    def partition(self, column: str, value: object) -> "Output":
+        """The subfolder whose rows readers of this one see with ``value`` in ``column``."""
+        return self.child(f"{column}={quote(str(value), safe='')}")
+
     def write(
         self,
         rows: DataFrame,
@@ -56,6 +64,7 @@ class Output:
         """Write ``rows``; ``mode`` and ``options`` override the configured ones."""
         writer = rows.write.options(**self._options(options))
         writer.save(self.path, self.format, mode or self.mode, partition_by)
+        log.info("wrote %s", self.path)
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """Read the table back. Without a schema, Parquet supplies its own and CSV is all text."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from chatledger.functions.json_shape import json_object_count
-from chatledger.operators.columns import rename_fields, snake_case
+from chatledger.operators.columns import computed_once, rename_fields, snake_case
 from chatledger.runtime.folders import Folder
 from chatledger.sources import schemas
 
@@ -44,7 +44,7 @@ def classify(responses: DataFrame) -> DataFrame:
     healthy = F.col("status_code").eqNullSafe(HEALTHY_STATUS)
     counted = responses.withColumn("record_cnt", F.when(healthy, json_object_count(F.col("body"))))
     outcome = F.when(~healthy, "unhealthy").when(F.isnull("record_cnt"), "malformed")
-    return counted.withColumn("outcome", outcome.otherwise(USABLE))
+    return computed_once(counted, "record_cnt").withColumn("outcome", outcome.otherwise(USABLE))
 
 
 def parse_records(classified: DataFrame, feed: Feed, *carried: str) -> DataFrame:

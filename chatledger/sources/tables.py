@@ -8,3 +8,8 @@ from chatledger.sources.schemas import TABLES
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table under its declared schema, so that no file is opened to infer one."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_inbox(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stream of the Parquet files that arrive in ``folder`` with the columns of a raw table."""
+    return spark.readStream.schema(TABLES[name]).parquet(folder)

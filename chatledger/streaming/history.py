@@ -9,46 +9,61 @@ from pyspark.sql.types import StructType
 from chatledger.functions.times import DAY, time_slot
 from chatledger.runtime.folders import Folder
 
+WEEK = 7 * DAY
+
 
 class History:
-    """An append-only table in ``batch_id=/week=`` folders. A repeated batch replaces its own."""
+    """An append-only table in ``week=/batch_id=`` folders. A repeated batch replaces its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
         self.spark = spark
-        self.path = path
+        self.folder = Folder(spark, path)
         self.schema = schema
         self.time_column = time_column
 
     def week(self) -> Column:
-        """The number of a row's week."""
-        return time_slot(self.time_column, 7 * DAY)
+        """The number of a row's week, counted from 1970. Rows without a time are kept in week 0."""
+        return F.coalesce(time_slot(self.time_column, WEEK), F.lit(0))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
-        columns = StructType.fromDDL(self.schema).names
         (
-            rows.select(*columns, self.week().alias("week"))
+            rows.select(StructType.fromDDL(self.schema).names)
+            .withColumns({"week": self.week(), "batch_id": F.lit(batch_id)})
             .hint("rebalance", "week")
             .write.mode("overwrite")
-            .partitionBy("week")
-            .parquet(f"{self.path}/batch_id={batch_id}")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("week", "batch_id")
+            .parquet(self.folder.path)
         )
 
     def read(self) -> DataFrame:
-        """All stored rows, with their ``batch_id`` and ``week``."""
-        schema = f"{self.schema}, batch_id bigint, week bigint"
-        if not Folder(self.spark, self.path).names():
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path)
+        """All stored rows, with their ``week`` and ``batch_id``."""
+        return self.in_weeks(self._weeks())
 
-    def in_weeks(self, weeks: Iterable[int | None]) -> DataFrame:
-        """The stored rows of some weeks; rows without a time are in week None."""
-        weeks = set(weeks)
-        undated = F.isnull("week") & F.lit(None in weeks)
-        return self.read().where(F.col("week").isin(list(weeks - {None})) | undated)
+    def in_weeks(self, weeks: Iterable[int]) -> DataFrame:
+        """The stored rows of some weeks. The folders of the others aren't even listed."""
+        return self._scan([f"week={week}" for week in sorted(self._weeks() & set(weeks))])
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The stored rows of one batch."""
+        return self._scan([f"week={week}/batch_id={batch_id}" for week in self._weeks_of(batch_id)])
 
     def around(self, batch_id: int) -> DataFrame:
         """The stored rows in and next to the weeks of a stored batch."""
-        names = Folder(self.spark, f"{self.path}/batch_id={batch_id}").names()
-        weeks = [int(name.removeprefix("week=")) for name in names if name[-1].isdigit()]
-        return self.in_weeks(week + offset for week in weeks for offset in (-1, 0, 1))
+        weeks = self._weeks_of(batch_id)
+        return self.in_weeks(week + step for week in weeks for step in (-1, 0, 1))
+
+    def _weeks(self) -> set[int]:
+        names = (name.partition("=") for name in self.folder.names())
+        return {int(number) for column, _, number in names if column == "week"}
+
+    def _weeks_of(self, batch_id: int) -> list[int]:
+        return [w for w in self._weeks() if self.folder.has(f"week={w}/batch_id={batch_id}")]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, week bigint, batch_id bigint"
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [f"{self.folder.path}/{name}" for name in folders]
+        return self.spark.read.load(paths, "parquet", schema, basePath=self.folder.path)

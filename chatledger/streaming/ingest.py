@@ -10,15 +10,14 @@ from chatledger.functions.fernet import FernetKey
 from chatledger.model.messages import MESSAGE_COLUMNS, message_table
 from chatledger.model.users import TEXT_COLUMNS, current_rows, user_versions
 from chatledger.operators.encryption import encrypt_columns
-from chatledger.plans.privacy.sample_keys import CURRENT_KEY
 from chatledger.runtime.folders import Folder
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch, work_folder
+from chatledger.samples import CURRENT_KEY
 from chatledger.sinks.archive import FOLDER_COLUMNS, Archive, archive_day, with_run_date
 from chatledger.sinks.keyed_table import KeyedTable
 from chatledger.sinks.outputs import Output
 from chatledger.sources.responses import MESSAGES, USABLE, classify, parse_records
-from chatledger.sources.tables import read_table
 from chatledger.streaming.history import History
 from chatledger.streaming.job import StreamJob, replay
 
@@ -31,6 +30,8 @@ class MessageIngest(StreamJob):
     archive already holds.
     """
 
+    inputs = ("api_responses",)
+
     def __init__(self, spark: SparkSession, config: Config, key: FernetKey):
         super().__init__(spark, f"{config.root}/message_stream")
         self.key = key
@@ -71,6 +72,8 @@ class MessageIngest(StreamJob):
 class LatestUsers(StreamJob):
     """Keeps the current rows of every id while versions arrive in any order."""
 
+    inputs = ("raw_users",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/users", ["user_id"])
@@ -108,8 +111,10 @@ class MessageDedupe(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         weeks = [week for (week,) in batch.select(self.output.week()).distinct().collect()]
         seen = self.output.in_weeks(weeks).where(F.col("batch_id") < batch_id)
-        content = F.struct("msg_id", F.unix_micros("created_at"), "sender_id", "receiver_id", "message")
-        messages = batch.distinct().withColumn("fingerprint", F.unhex(F.sha2(F.to_json(content), 256)))
+        content = F.struct(*MESSAGE_COLUMNS).withField("created_at", F.unix_micros("created_at"))
+        fingerprint = F.unhex(F.sha2(F.to_json(content), 256))
+        # Both steps go by the fingerprint, so they share one shuffle.
+        messages = batch.withColumn("fingerprint", fingerprint).dropDuplicates(["fingerprint"])
         self.output.append(messages.join(seen, "fingerprint", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
@@ -119,18 +124,27 @@ class MessageDedupe(StreamJob):
 def stream_messages_ingest(
     spark: SparkSession, data_dir: str, key: FernetKey = CURRENT_KEY
 ) -> DataFrame:
-    """Stream the message responses into the dated archive and its encrypted twin, exactly once."""
+    """Stream the message responses into the dated archive and its encrypted twin, exactly once.
+
+    Each record lies under the day of its pull and keeps the ``response_id`` that it came in.
+    Unusable responses are set aside with a reason. Returns the readable archive.
+    """
     job = MessageIngest(spark, Config.in_work_folder(spark, "stream-ingest"), key)
-    return replay(job, read_table(spark, data_dir, "api_responses"), arrival="pulled_at")
+    return replay(job, data_dir, arrival="pulled_at")
 
 
 def stream_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the current user table up to date from a stream of versions."""
-    job = LatestUsers(spark, work_folder(spark, "stream-users"))
-    return replay(job, read_table(spark, data_dir, "raw_users"))
+    """Keep the current user table up to date from a stream of versions.
+
+    A newer version replaces all rows of its id, a tied one joins them, and an older one that
+    arrives late changes nothing.
+    """
+    return replay(LatestUsers(spark, work_folder(spark, "stream-users")), data_dir)
 
 
 def stream_message_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into a table that holds each once; an edited text is no copy."""
-    job = MessageDedupe(spark, work_folder(spark, "stream-dedupe"))
-    return replay(job, read_table(spark, data_dir, "raw_messages"))
+    """Stream the messages into a table that holds each once, however late its copies come.
+
+    Copies agree in id, instant, parties and text. An edited text under the same id is no copy.
+    """
+    return replay(MessageDedupe(spark, work_folder(spark, "stream-dedupe")), data_dir)

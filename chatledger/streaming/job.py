@@ -1,26 +1,45 @@
 """What the streaming jobs have in common, and replaying stored tables through one."""
 
+import math
 from abc import ABC, abstractmethod
+from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chatledger.operators.profiling import stack
+from chatledger.operators.unions import stack
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch
+from chatledger.sources.tables import read_inbox, read_table
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps its progress and its tables under one ``folder``."""
+    """A streaming job that keeps its progress and its tables under one ``folder``.
+
+    ``inputs`` names the raw tables whose rows it takes, one stream each.
+    """
+
+    inputs = ("raw_messages",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def start(self, *inboxes: str, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job on folders in which Parquet files of its inputs arrive.
+
+        It ends when it has caught up, unless ``every`` gives an interval such as ``5 minutes``.
+        """
+        pairs = zip(inboxes, self.inputs, strict=True)
+        writer = self.writer(*(read_inbox(self.spark, inbox, name) for inbox, name in pairs))
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return writer.trigger(**trigger).start()
+
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job over streams of raw rows, ready to start or to resume."""
+        """The job over streams of raw rows from any source, ready to start or to resume."""
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
@@ -42,29 +61,28 @@ class StreamJob(ABC):
 
 
 def replay(
-    job: StreamJob, *tables: DataFrame, arrival: str = "pull_date", deliveries: int = 3
+    job: StreamJob, data_dir: str, arrival: str = "pull_date", deliveries: int = 3
 ) -> DataFrame:
-    """Feed stored tables through ``job`` in order of ``arrival`` day, and return its result.
+    """Feed the raw tables through a new ``job`` in order of ``arrival``, and return its result.
 
     The days are cut into ``deliveries`` equal stretches. The query is started for each one and
     ends after it, so all but the first resume from saved progress.
     """
-    spark = job.spark
+    tables = [read_table(job.spark, data_dir, name) for name in job.inputs]
     day = F.col(arrival).cast("date")
     first, last = stack(t.select(arrival) for t in tables).agg(F.min(day), F.max(day)).first()
-    day_cnt = (last - first).days + 1 if first else 1
-    delivery = F.floor(F.datediff(day, F.lit(first)) * deliveries / day_cnt)
-
-    with Scratch(spark) as scratch:
-        inboxes = {f"{scratch.path}/{number}": table for number, table in enumerate(tables)}
-        for number in range(deliveries):
-            run_together(
-                spark,
-                [
-                    partial(table.where(delivery == number).write.parquet, inbox, "append")
-                    for inbox, table in inboxes.items()
-                ],
-            )
-            streams = [spark.readStream.schema(t.schema).parquet(p) for p, t in inboxes.items()]
-            job.writer(*streams).trigger(availableNow=True).start().awaitTermination()
+    if first is None:
+        first = last = date.today()
+    stretch = ((last - first).days + 1) / deliveries
+    bounds = [first + timedelta(math.ceil(number * stretch)) for number in range(deliveries + 1)]
+
+    with Scratch(job.spark) as scratch:
+        inboxes = [f"{scratch.path}/{name}" for name in job.inputs]
+        for start, end in pairwise(bounds):
+            deliver = [
+                partial(table.where((day >= start) & (day < end)).write.parquet, inbox, "append")
+                for table, inbox in zip(tables, inboxes, strict=True)
+            ]
+            run_together(job.spark, deliver)
+            job.start(*inboxes).awaitTermination()
     return job.result()

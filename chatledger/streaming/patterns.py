@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, time_slot
-from chatledger.model.messages import PAIR, by_pair, message_table
-from chatledger.model.replies import first_replies, merge_instants, pair_instants
+from chatledger.model.messages import PAIR, by_pair, dated, message_table
+from chatledger.model.replies import first_replies
 from chatledger.operators.keys import matching
-from chatledger.runtime.scratch import work_folder
+from chatledger.operators.skew import HotKeys
+from chatledger.runtime.scratch import Scratch, work_folder
 from chatledger.sinks.keyed_table import REMOVED, KeyedTable
-from chatledger.sources.tables import read_table
-from chatledger.streaming.history import History
+from chatledger.streaming.history import WEEK, History
 from chatledger.streaming.job import StreamJob, replay
 
 _TRAFFIC_COLUMNS = ["sender_id", "receiver_id", "created_at"]
@@ -22,45 +22,53 @@ _TRAFFIC_COLUMNS = ["sender_id", "receiver_id", "created_at"]
 class SenderBursts(StreamJob):
     """Keeps an alert for each sender and sliding window with at least ``threshold`` messages.
 
-    Distinct receivers are counted from stored rows per receiver. Streaming state would have to
-    hold them as one set per sender, which has no bound.
+    Distinct receivers are counted from the stored traffic, and only for the few windows that reach
+    the threshold. Streaming state would have to hold a set for every window, which has no bound.
     """
 
-    _SCHEMA = """
-        sender_id bigint, window_start timestamp, window_end timestamp, receiver_id bigint,
-        count bigint
-    """
+    _SCHEMA = "sender_id bigint, receiver_id bigint, created_at timestamp"
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         threshold: int = 20,
-        duration: str = "10 minutes",
-        slide: str = "5 minutes",
+        window_seconds: int = 10 * MINUTE,
+        slide_seconds: int = 5 * MINUTE,
     ):
         super().__init__(spark, folder)
+        _check_reach(window_seconds)
         self.threshold = threshold
-        self.window = F.window("created_at", duration, slide)
-        self.traffic = History(spark, f"{folder}/traffic", self._SCHEMA, "window_start")
+        self.durations = f"{window_seconds} seconds", f"{slide_seconds} seconds"
+        self.traffic = History(spark, f"{folder}/traffic", self._SCHEMA, "created_at")
         self.alerts = KeyedTable(spark, f"{folder}/alerts", ["sender_id", "window_start"])
 
     def prepare(self, raw_messages: DataFrame) -> DataFrame:
-        return message_table(raw_messages).where(F.isnotnull("sender_id")).select(_TRAFFIC_COLUMNS)
+        sent = message_table(raw_messages).where(F.isnotnull("sender_id"))
+        return dated(sent.select(_TRAFFIC_COLUMNS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        cells = batch.groupBy("sender_id", self.window, "receiver_id").count()
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        self.traffic.append(cells.withColumns(bounds), batch_id)
-
-        nearby = self.traffic.around(batch_id)
-        windows = nearby.groupBy("sender_id", "window_start", "window_end").agg(
-            F.sum("count").alias("msg_cnt"),
-            F.count_distinct("receiver_id").alias("receiver_cnt"),
-            F.max(F.col("batch_id") == batch_id).alias("touched"),
+        self.traffic.append(batch, batch_id)
+        traffic = (
+            self.traffic.around(batch_id)
+            .withColumn("window", F.window("created_at", *self.durations))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
-        bursts = windows.where(F.col("touched") & (F.col("msg_cnt") >= self.threshold))
-        self.alerts.upsert(bursts.drop("touched"))
+        # If the batch is small, Spark moves the join before the aggregation and broadcasts it.
+        senders = self.traffic.batch(batch_id).select("sender_id").distinct()
+        changed_bursts = (
+            traffic.groupBy(*self.alerts.keys)
+            .agg(F.count("*").alias("msg_cnt"), F.max("batch_id").alias("last_batch"))
+            .where((F.col("msg_cnt") >= self.threshold) & (F.col("last_batch") == batch_id))
+            .join(senders, "sender_id", "left_semi")
+            .select(*self.alerts.keys)
+        )
+        with Scratch(self.spark) as scratch:
+            in_bursts = matching(traffic, scratch.save(changed_bursts))
+            alerts = in_bursts.groupBy(*self.alerts.keys, "window_end").agg(
+                F.count("*").alias("msg_cnt"), F.count_distinct("receiver_id").alias("receiver_cnt")
+            )
+            self.alerts.upsert(alerts)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -79,23 +87,16 @@ class ConversationSessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{folder}/sessions", [*PAIR, "first_at"])
 
     def prepare(self, raw_messages: DataFrame) -> DataFrame:
-        return by_pair(message_table(raw_messages))
+        return by_pair(dated(message_table(raw_messages)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = (
-            batch.where(F.isnotnull("created_at"))
-            .groupBy(*PAIR, time_slot("created_at", self.gap_seconds).alias("slot"))
-            .agg(
-                F.min("created_at").alias("first_at"),
-                F.max("created_at").alias("last_at"),
-                F.count("*").alias("msg_cnt"),
-                F.count_if("from_a").alias("from_a_cnt"),
-            )
-            .drop("slot")
+        pieces = batch.groupBy(*PAIR, time_slot("created_at", self.gap_seconds).alias("slot")).agg(
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+            F.count("*").alias("msg_cnt"),
+            F.count_if("from_a").alias("from_a_cnt"),
         )
-        stored = self.sessions.rows_like(pieces, PAIR).withColumn("stored_at", F.col("first_at"))
-        changes = self._fuse(stored.unionByName(pieces, allowMissingColumns=True))
-        self.sessions.upsert(changes, f"batch-{batch_id}")
+        self.sessions.merge(pieces, self._fuse, f"batch-{batch_id}", touched=batch.select(PAIR))
 
     def result(self) -> DataFrame:
         mutual = F.col("from_a_cnt").between(1, F.col("msg_cnt") - 1)
@@ -103,6 +104,8 @@ class ConversationSessions(StreamJob):
 
     def _fuse(self, parts: DataFrame) -> DataFrame:
         """The sessions that gained a new piece, and a removal for each stored one they absorb."""
+        # Only the new pieces have a slot.
+        parts = parts.withColumn("stored_at", F.when(F.isnull("slot"), F.col("first_at")))
         in_order = Window.partitionBy(*PAIR).orderBy("first_at", "stored_at")
         quiet_since = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_gap = micros_between(quiet_since, "first_at") > self.gap_seconds * MICROS_PER_SECOND
@@ -131,52 +134,66 @@ class ConversationSessions(StreamJob):
 class QuickReplies(StreamJob):
     """Keeps each message's first reply, if it came within ``limit_seconds``.
 
-    A join of the stream with itself would pair every message with every reply in reach. Here a new
-    message can only matter in its own slot of the limit's length and in the two beside it, and one
-    look ahead over these finds the replies.
+    A join of the stream with itself would pair every message with every reply in reach, and keep
+    both sides forever. Here one look ahead along the pairs that a batch touches finds the replies,
+    and only the answers that the batch may have changed are stored.
     """
 
-    _SCHEMA = "user_a bigint, user_b bigint, created_at timestamp, a_wrote boolean, b_wrote boolean"
+    _SCHEMA = "user_a bigint, user_b bigint, created_at timestamp, from_a boolean"
 
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = 60 * MINUTE):
         super().__init__(spark, folder)
+        _check_reach(limit_seconds)
         self.limit_seconds = limit_seconds
-        self.instants = History(spark, f"{folder}/instants", self._SCHEMA, "created_at")
+        self.traffic = History(spark, f"{folder}/traffic", self._SCHEMA, "created_at")
         self.replies = KeyedTable(spark, f"{folder}/replies", _TRAFFIC_COLUMNS)
 
     def prepare(self, raw_messages: DataFrame) -> DataFrame:
-        return message_table(raw_messages).select(_TRAFFIC_COLUMNS)
+        return by_pair(dated(message_table(raw_messages)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.instants.append(pair_instants(batch), batch_id)
-
-        slot = time_slot("created_at", self.limit_seconds)
-        nearby = self.instants.around(batch_id)
-        touched = nearby.where(F.col("batch_id") == batch_id).select(
-            *PAIR, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
+        self.traffic.append(batch, batch_id)
+        nearby = self.traffic.around(batch_id)
+        touched = self.traffic.batch(batch_id).select(PAIR).distinct()
+        replies = first_replies(
+            nearby.join(touched, PAIR, "left_semi"),
+            HotKeys.measure(nearby, PAIR),
+            is_new=F.col("batch_id") == batch_id,
         )
-        context = merge_instants(matching(nearby.withColumn("slot", slot), touched.distinct()))
         wait = micros_between("created_at", "replied_at")
-        quick = first_replies(context).where(wait <= self.limit_seconds * MICROS_PER_SECOND)
-        self.replies.upsert(quick)
+        quick = replies.where(F.col("affected") & (wait <= self.limit_seconds * MICROS_PER_SECOND))
+        self.replies.upsert(quick.drop("affected"))
 
     def result(self) -> DataFrame:
         return self.replies.read()
 
 
+def _check_reach(seconds: int) -> None:
+    if not 0 < seconds <= WEEK:
+        raise ValueError("a batch sees only the weeks next to its own, so a week is the limit")
+
+
 def stream_sender_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert whenever an account sends 20 messages or more within ten minutes."""
-    job = SenderBursts(spark, work_folder(spark, "stream-bursts"))
-    return replay(job, read_table(spark, data_dir, "raw_messages"))
+    """Raise an alert whenever an account sends 20 messages or more within ten minutes.
+
+    Windows start every five minutes. A late row corrects its alert or raises it after the fact,
+    and ``receiver_cnt`` tells a mass mailing from a lively chat.
+    """
+    return replay(SenderBursts(spark, work_folder(spark, "stream-bursts")), data_dir)
 
 
 def stream_conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the message stream into chat sessions per pair, ended by half an hour of silence."""
-    job = ConversationSessions(spark, work_folder(spark, "stream-sessions"))
-    return replay(job, read_table(spark, data_dir, "raw_messages"))
+    """Group the message stream into chat sessions per pair, ended by half an hour of silence.
+
+    A gap of exactly half an hour doesn't end a session, and a late message can fuse two stored
+    ones. A session is ``mutual`` if both users wrote in it.
+    """
+    return replay(ConversationSessions(spark, work_folder(spark, "stream-sessions")), data_dir)
 
 
 def stream_quick_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each message in the stream with its first reply, if that came within an hour."""
-    job = QuickReplies(spark, work_folder(spark, "stream-replies"))
-    return replay(job, read_table(spark, data_dir, "raw_messages"))
+    """Match each message in the stream with its first reply, if that came within an hour.
+
+    The reply may be delivered in any batch, even before the message that it answers.
+    """
+    return replay(QuickReplies(spark, work_folder(spark, "stream-replies")), data_dir)

@@ -14,7 +14,6 @@ from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch, materialize, work_folder
 from chatledger.sinks.keyed_table import REMOVED, KeyedTable
 from chatledger.sinks.outputs import Output
-from chatledger.sources.tables import read_table
 from chatledger.streaming.job import StreamJob, replay
 
 
@@ -44,7 +43,7 @@ class MessagesPerDay(StreamJob):
             self.spark,
             [
                 partial(add_counts, self.report, counts, f"batch-{batch_id}"),
-                partial(self.late_rows.child(f"batch_id={batch_id}").write, late),
+                partial(self.late_rows.partition("batch_id", batch_id).write, late),
             ],
         )
 
@@ -53,15 +52,15 @@ class MessagesPerDay(StreamJob):
 
 
 class FreemiumMessages(StreamJob):
-    """Tallies the messages of the users in ``freemium``, a table of distinct ``user_id``.
+    """Tallies the messages of those who are freemium users according to a table of ``versions``.
 
     The stream's state holds one small tally per sender. Only the changed tallies meet the user
     list, so a busy sender is one row in that join.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, freemium: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, versions: DataFrame):
         super().__init__(spark, folder)
-        self.freemium = freemium
+        self.freemium = materialize(freemium_ids(identified(versions)))
         self.tallies = KeyedTable(spark, f"{folder}/tallies", ["user_id"])
 
     def prepare(self, raw_messages: DataFrame) -> DataFrame:
@@ -88,6 +87,8 @@ class LonelyUsers(StreamJob):
     Both streams feed one small state row per id, so it doesn't matter which of them comes first.
     """
 
+    inputs = ("raw_users", "raw_messages")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.listed = KeyedTable(spark, f"{folder}/lonely", ["user_id"])
@@ -111,20 +112,28 @@ class LonelyUsers(StreamJob):
 
 
 def stream_messages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily counts live, closing each day after three days and diverting later rows."""
-    job = MessagesPerDay(spark, work_folder(spark, "stream-daily-counts"))
-    return replay(job, read_table(spark, data_dir, "raw_messages"))
+    """Keep the daily counts live, closing each day after three days and diverting later rows.
+
+    A closed day's ``msg_cnt`` never changes again. What comes for it afterwards goes to a side
+    table and into ``late_cnt``, so no row is lost.
+    """
+    return replay(MessagesPerDay(spark, work_folder(spark, "stream-daily-counts")), data_dir)
 
 
 def stream_freemium_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a running tally of the messages of users whose latest subscription is not active."""
-    freemium = materialize(freemium_ids(identified(load_versions(spark, data_dir))))
-    job = FreemiumMessages(spark, work_folder(spark, "stream-freemium"), freemium)
-    return replay(job, read_table(spark, data_dir, "raw_messages"))
+    """Keep a running tally of the messages of users whose latest subscription is not active.
+
+    The users are a fixed table; only the messages are streamed.
+    """
+    versions = load_versions(spark, data_dir)
+    job = FreemiumMessages(spark, work_folder(spark, "stream-freemium"), versions)
+    return replay(job, data_dir)
 
 
 def stream_lonely_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the list of users nobody wrote to, while users and messages keep arriving."""
-    job = LonelyUsers(spark, work_folder(spark, "stream-lonely"))
-    users, messages = (read_table(spark, data_dir, name) for name in ("raw_users", "raw_messages"))
-    return replay(job, users, messages)
+    """Maintain the list of users nobody wrote to, while users and messages keep arriving.
+
+    A user leaves the list with their first message, and never enters it if that message came
+    first. ``known_since`` is the first pull that delivered a valid version.
+    """
+    return replay(LonelyUsers(spark, work_folder(spark, "stream-lonely")), data_dir)

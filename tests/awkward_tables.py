@@ -49,12 +49,10 @@ def awkward_tables(seed):
     """The records of each raw table except the sealed messages, by table name."""
     maker = _Maker(seed)
     return {
-        "raw_users": maker.delivered([maker.user() for _ in range(260)]),
+        "raw_users": maker.delivered([maker.user() for _ in range(260)]) + _named_users(),
         "raw_messages": maker.delivered([maker.message() for _ in range(900)] + maker.burst()),
         "api_responses": maker.responses(),
-        "user_lines": list(
-            enumerate([*BAD_LINES, "{}", '{"ID": "x"}', *(maker.json(maker.user()) for _ in range(40))])
-        ),
+        "user_lines": list(enumerate([*BAD_LINES, "{}", '{"ID": "x"}', *maker.lines(40)])),
         "privacy_requests": [
             (number, user_id, kind, datetime(2024, 2, 1))
             for number, (user_id, kind) in enumerate(
@@ -65,6 +63,16 @@ def awkward_tables(seed):
     }
 
 
+def _named_users():
+    """Users whose addresses spell out both, one or neither of their names."""
+    emails = ["Zoë.Lind@x.test", "zoë1@x.test", "blinder", "z@lind.test"]
+    version = {"updated_at": "2024-02-01", "pull_date": date(2024, 2, 1)}
+    return [
+        {"id": user_id, "first_name": " ZOË", "last_name": "Lind ", "email": email, **version}
+        for user_id, email in enumerate(emails, 50)
+    ]
+
+
 class _Maker:
     def __init__(self, seed):
         self.random = random.Random(seed)
@@ -92,7 +100,7 @@ class _Maker:
     def subscription(self):
         if self.chance(0.1):
             return self.pick([None, {}])
-        times = {"start_date": self.time(offsets=OFFSETS[:4]), "end_date": self.time(offsets=OFFSETS[:4])}
+        times = {name: self.time(offsets=OFFSETS[:4]) for name in ("start_date", "end_date")}
         return {**times, "status": self.pick(STATUSES), "amount": self.pick(AMOUNTS)}
 
     def user(self):
@@ -123,8 +131,8 @@ class _Maker:
         }
 
     def burst(self):
-        sent = ({"sender_id": 2, "created_at": self.time(ANCHORS[:1], OFFSETS[:6])} for _ in range(45))
-        return [self.message() | fields for fields in sent]
+        times = (self.time(ANCHORS[:1], OFFSETS[:6]) for _ in range(45))
+        return [self.message() | {"sender_id": 2, "created_at": time} for time in times]
 
     def delivered(self, records):
         """Each record with a pull date, and some again in the same or in another pull."""
@@ -132,6 +140,9 @@ class _Maker:
         pulled = [{**record, "pull_date": self.pick(PULL_DATES)} for record in again]
         return pulled + self.random.sample(pulled, len(records) // 8)
 
+    def lines(self, count):
+        return [self.json(self.user()) for _ in range(count)]
+
     def json(self, value):
         return json.dumps(self.as_sent(value), ensure_ascii=self.chance(0.5))
 
@@ -141,7 +152,11 @@ class _Maker:
             return [self.as_sent(item) for item in value]
         if not isinstance(value, dict):
             return value
-        fields = {camel_case(k): self.as_sent(v) for k, v in value.items() if v is not None or self.chance(0.5)}
+        fields = {
+            camel_case(name): self.as_sent(inner)
+            for name, inner in value.items()
+            if inner is not None or self.chance(0.5)
+        }
         surprises = [{"zipCode": 501}, {"id": "u-1"}, {"id": 1.5}, {"new": [[1.5, {"deep": True}]]}]
         return fields | (self.pick(surprises) if "id" in value and self.chance(0.2) else {})
 

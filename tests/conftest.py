@@ -3,14 +3,17 @@ from pathlib import Path
 
 import pytest
 
-from chatledger.runtime.session import build_session
+from chatledger.runtime.session import MIN_HOT_KEY_ROWS, build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any reliance on the session time zone shows."""
+    """A session far from UTC, so that any reliance on the session time zone shows.
+
+    Keys count as hot by their share alone, so that small tables take the paths of large ones.
+    """
     session = build_session(
         "tests",
         {
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            MIN_HOT_KEY_ROWS: "0",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import csv
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -11,8 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chatledger.catalog import with_relations
 from chatledger.sources.schemas import TABLES
+from chatledger.statements import with_relations
 
 
 def arrow_table(schema, records):
@@ -66,6 +67,11 @@ def data_files(folder):
     }
 
 
+def csv_lines(folder):
+    """The lines of each CSV file in ``folder``, split into cells."""
+    return [list(csv.reader(path.read_text().splitlines())) for path in data_files(folder)]
+
+
 def executed_plan(frame):
     """The physical plan as it was after running the query."""
     frame.collect()

@@ -1,74 +1,43 @@
-"""The daily run from end to end. All accounts, messages and keys are made up for the tests."""
+"""The daily run from end to end."""
 
-import base64
-import csv
 import json
-from datetime import date, datetime
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from chatledger import cli
 from chatledger.config import Config, Report
-from chatledger.functions.fernet import FernetKey
 from chatledger.operators.encryption import decrypt_columns
 from chatledger.plans.ingest.bulk import load_user_lines
-from chatledger.plans.ingest.pulls import daily_run, output_counts
-from chatledger.plans.ingest.run import Run
+from chatledger.plans.ingest.pulls import daily_run
+from chatledger.plans.ingest.run import NoFinishedRun, Run, last_run_date
+from chatledger.plans.quality.published import audit_copies
 from chatledger.plans.reports.configured import long_table, write_sheet
 from chatledger.runtime.journal import Journal, RunStopped
 from chatledger.sinks.outputs import Output, UnknownFormat
 from chatledger.sources.responses import MESSAGES, NoHealthyResponse
-from chatledger.sources.schemas import API_RESPONSES, USER_LINES
-from tests.support import ask, bag, data_files, rows, table
-
-KEY = FernetKey(bytes(range(32)))
-DAY = date(2024, 4, 7)
-USERS = [
-    {"id": 1, "updatedAt": "2024-01-01", "firstName": "Old"},
-    {
-        "id": 1,
-        "updatedAt": "2024-02-01",
-        "firstName": "Zoë",
-        "zipCode": 501,
-        "profile": {"gender": "female"},
-        "subscription": [
-            {"startDate": "2024-01-01", "status": "Active", "amount": "5"},
-            {"startDate": "2024-02-01", "status": "Rejected"},
-        ],
-    },
-    {"id": 2, "updatedAt": "2024-02-01", "address": "1 Test Row\nFlat 2"},
-    {"id": 10, "updatedAt": "2024-02-01"},
-]
-TALK = [
-    {"id": 5, "createdAt": "2024-04-02T01:00:00Z", "senderId": 1, "receiverId": 2, "message": "hi"},
-    {"id": 5, "createdAt": "later", "senderId": 2, "receiverId": 2, "message": ""},
-]
-COUNTS = {"user": 3, "user_attributes": 3, "user_en": 3, "user_subscription": 4, "msg": 2, "msg_en": 2}
+from chatledger.sources.schemas import USER_LINES
+from tests.small_pull import DAY, KEY, USERS, pull
+from tests.support import ask, bag, csv_lines, data_files, rows, table
+
+COUNTS = {
+    "user": 3,
+    "user_attributes": 3,
+    "user_en": 3,
+    "user_subscription": 4,
+    "msg": 2,
+    "msg_en": 2,
+}
 EXPECTED_OUTPUTS = sorted(
     [(name, place, DAY, count) for name, count in COUNTS.items() for place in ("recent", "archive")]
     + [("analytics_op", "recent", DAY, 2), ("dq_op", "recent", DAY, 1)]
 )
 
 
-def pull(spark, message_status=200):
-    pages = [
-        ("users", 200, json.dumps(USERS, indent=2)),
-        ("messages", message_status, json.dumps(TALK)),
-        ("messages", 200, json.dumps(TALK)[:-3]),
-        ("messages", None, None),
-    ]
-    pulled_at = datetime(2024, 4, 7, 1, 2, 3, 456789)
-    return table(spark, API_RESPONSES, [(n, e, pulled_at, s, b) for n, (e, s, b) in enumerate(pages)])
-
-
 def configure(folder, **overrides):
     return Config.create(str(folder / "open"), str(folder / "closed"), overrides)
 
 
-def csv_lines(folder):
-    return [list(csv.reader(path.read_text().splitlines())) for path in data_files(folder)]
-
-
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("run")
@@ -82,13 +51,13 @@ def run(spark, folder):
 
 
 def test_running_twice_leaves_one_copy_of_everything(run):
-    assert sorted(rows(output_counts(run))) == EXPECTED_OUTPUTS
+    assert sorted(rows(run.output_counts())) == EXPECTED_OUTPUTS
 
 
 def test_each_sheet_is_one_ordered_file(run, folder):
     assert csv_lines(folder / "open/analytics_op/recent") == [
         [
-            ["row_no", "msg_cnt", "created_at_dt", "lonely_usr_id", "actv_sub_cnt", "freemium_user_id"],
+            "row_no msg_cnt created_at_dt lonely_usr_id actv_sub_cnt freemium_user_id".split(),
             ["1", "1", "2024-04-02", "1", "1", "1"],
             ["2", "1", "", "10", "", ""],
         ]
@@ -139,11 +108,25 @@ def test_a_restart_does_only_the_missing_steps(spark, tmp_path):
     with pytest.raises(RunStopped):
         Run(spark, config, DAY, "user_subscription_recent").everything(pull(spark), KEY)
     assert data_files(subscriptions / "archive") == first_day
+    with pytest.raises(NoFinishedRun):
+        last_run_date(spark, config)
     before_restart = data_files(subscriptions)
 
     restarted = Run(spark, config, DAY).everything(pull(spark), KEY)
-    assert sorted(rows(output_counts(restarted))) == EXPECTED_OUTPUTS
+    assert sorted(rows(restarted.output_counts())) == EXPECTED_OUTPUTS
     assert before_restart.items() < data_files(subscriptions).items()
+    assert last_run_date(spark, config) == DAY
+
+
+def test_the_audit_points_at_the_copy_with_a_changed_value(spark, tmp_path):
+    config = configure(tmp_path)
+    attributes = Run(spark, config, DAY).everything(pull(spark), KEY).tables["user_attributes"]
+    swapped = {"gender": F.col("income"), "income": F.col("gender")}
+    attributes.archive.write_day(attributes.read_recent().withColumns(swapped), DAY)
+
+    findings = rows(audit_copies(spark, config, [KEY]))
+    assert len(findings) == 12
+    assert [row for row in findings if not row[3]] == [("user_attributes", "archive", 3, False)]
 
 
 def test_a_stopped_run_starts_over_once_another_has_intervened(spark, tmp_path):
@@ -219,32 +202,3 @@ def test_the_sample_pull_fills_all_outputs(spark, sample_dir):
     assert counts.pop(("dq_op", "recent")) == repeats
     expected = dict(zip(COUNTS, [users] * 3 + [subscriptions] + [messages] * 2, strict=True))
     assert counts == {(n, place): expected[n] for n in COUNTS for place in ("recent", "archive")}
-
-
-def test_the_command_line_runs_from_json_documents(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    files = {
-        "users.json": json.dumps(USERS, indent=2),
-        "messages.json": json.dumps(TALK),
-        "key": base64.urlsafe_b64encode(KEY.secret).decode() + "\n",
-        "own.toml": '[quality.size]\nsql = "SELECT count(*) AS user_cnt FROM users"',
-    }
-    for name, text in files.items():
-        (tmp_path / name).write_text(text)
-    command = (
-        "daily-run --json {0}/users.json {0}/messages.json --date 2024-04-07 --root {0}/open"
-        " --protected-root {0}/closed --key-file {0}/key --config {0}/own.toml"
-    )
-    cli.main(command.format(tmp_path).split())
-    assert csv_lines(tmp_path / "open/dq_op/recent") == [[["row_no", "user_cnt"], ["1", "3"]]]
-
-
-def test_the_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["list"])
-    assert "messages_per_day" in capsys.readouterr().out
-
-    cli.main(f"job messages_per_day --data {tiny_dir} --out {tmp_path}/out --format csv".split())
-    written = [tuple(line) for lines in csv_lines(tmp_path / "out") for line in lines[1:]]
-    in_order = "FROM daily_counts ORDER BY msg_cnt DESC, created_at_dt NULLS LAST"
-    assert written == [(str(day or ""), str(count)) for day, count in ask(tiny_dir, in_order)]

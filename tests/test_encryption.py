@@ -8,9 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from chatledger.functions.fernet import FernetKey
-from chatledger.operators.encryption import decrypt_columns, encrypt_columns, with_decrypted
+from chatledger.operators.encryption import (
+    decrypt_columns,
+    encrypt_columns,
+    rotate_key,
+    with_decrypted,
+)
 from chatledger.plans.privacy import protection
-from chatledger.plans.privacy.sample_keys import CURRENT_KEY, NEXT_KEY, RETIRED_KEY
+from chatledger.samples import CURRENT_KEY, NEXT_KEY, RETIRED_KEY
 from chatledger.sinks.outputs import Output
 from tests.awkward_tables import TEXTS
 from tests.support import ask, bag, data_files, executed_plan, rows, settings, table
@@ -149,7 +154,8 @@ def test_exactly_the_signed_messages_are_decrypted(spark, sample_dir):
 def test_rotation_keeps_every_text_that_opens(spark, data_dir):
     before = rows(protection.messages_decrypt(spark, data_dir))
     after = rows(protection.sealed_key_rotation(spark, data_dir))
-    assert Counter(r[:4] + r[5:] for r in after) == Counter(r[:5] for r in before if r[5] != "failed")
+    kept = Counter(row[:5] for row in before if row[5] != "failed")
+    assert Counter(row[:4] + row[5:] for row in after) == kept
     for token in (row[4] for row in after if row[5] is not None):
         assert [is_signed(token, key) for key in (RETIRED_KEY, CURRENT_KEY, NEXT_KEY)] == [0, 0, 1]
 
@@ -158,7 +164,7 @@ def test_rotation_quarantines_bad_tokens_and_writes_no_text(spark, tmp_path):
     (good,) = sealed(spark, ["a very private remark"], KEY)
     stored = table(spark, "id int, text_en string", [(1, good), (2, None), (3, good[:-8]), (4, "")])
     root = Output(str(tmp_path), options={"compression": "none"})
-    rotated = protection.rotate_table(stored, "text", [KEY], OTHER_KEY, root)
+    rotated = protection.rotate_table(stored, ["text"], [KEY], OTHER_KEY, root)
 
     assert sorted(rows(decrypt_columns(rotated, ["text"], [OTHER_KEY]))) == [
         (1, "a very private remark"),
@@ -166,3 +172,9 @@ def test_rotation_quarantines_bad_tokens_and_writes_no_text(spark, tmp_path):
     ]
     assert sorted(rows(root.child("table=quarantine").read(spark))) == [(3, good[:-8]), (4, "")]
     assert not any(b"private" in path.read_bytes() for path in data_files(tmp_path))
+
+
+def test_one_bad_token_keeps_its_whole_row_under_the_old_key(spark):
+    (good,) = sealed(spark, ["a name"], KEY)
+    stored = table(spark, "a_en string, b_en string", [(good, "damaged")])
+    assert rows(rotate_key(stored, ["a", "b"], [KEY], OTHER_KEY)) == [(good, "damaged", True)]

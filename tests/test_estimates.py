@@ -60,7 +60,8 @@ def test_column_profile(spark, data_dir):
     result = rows(approx_column_profile(spark, data_dir))
     assert len({row[:2] for row in result}) == 16
     for dataset, c, *measures in result:
-        texts = "NULL, NULL" if c.endswith("id") else f"count(*) FILTER ({c} = ''), max(length({c}))"
+        text_measures = f"count(*) FILTER ({c} = ''), max(length({c}))"
+        texts = "NULL, NULL" if c.endswith("id") else text_measures
         counts = f"count(*), count(*) - count({c}), {texts}, count(DISTINCT {c})"
         [(*exact, distinct)] = ask(data_dir, f"SELECT {counts} FROM {dataset}")
         assert measures == [*exact, about(distinct)]

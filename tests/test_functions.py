@@ -1,4 +1,6 @@
-from datetime import date, datetime
+import itertools
+import re
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -39,6 +41,24 @@ def test_other_time_texts_are_null(spark):
     assert_maps(spark, parse_instant, dict.fromkeys(texts))
 
 
+def test_no_near_miss_of_the_usual_layout_is_misread(spark):
+    usual = "2024-11-13T14:15:16.789Z"
+    edits = list(itertools.product(range(len(usual)), " +-:.1TZN"))
+    texts = {
+        "".join(dict(pair).get(place, mark) for place, mark in enumerate(usual))
+        for pair in itertools.combinations_with_replacement(edits, 2)
+    }
+
+    def strictly(text):
+        zone = r"Z|[+-](0\d|1[0-8])([0-5]\d)?"
+        if not re.fullmatch(rf"\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?({zone})?", text):
+            return None
+        instant = datetime.fromisoformat(text)
+        return instant.replace(tzinfo=None) - (instant.utcoffset() or timedelta())
+
+    assert_maps(spark, parse_instant, {text: strictly(text) for text in texts})
+
+
 def test_calendar_units_are_utc_even_before_1970(spark):
     def units(instant):
         return F.array(utc_day(instant), utc_week(instant), utc_month(instant))
@@ -83,7 +103,8 @@ def test_only_plain_numbers_are_amounts(spark):
 
 def test_only_a_whole_array_of_objects_has_a_count(spark):
     good = {"[]": 0, " [ {} ,\n{} ] ": 2, '[{"a": 1, "a": [{}]}]': 1}
-    bad = [*BAD_BODIES, "[{}]]", "[{}],[{}]", "[{}],[]]", "[{},]", '[{"a": NaN}]', '[{"a": "x\ny"}]']
+    bad = [*BAD_BODIES, "[{}]]", "[{}],[{}]", "[{}],[]]", "[{},]"]
+    bad += ['[{"a": NaN}]', '[{"a": "x\ny"}]']
     assert_maps(spark, json_object_count, good | dict.fromkeys(bad))
 
 

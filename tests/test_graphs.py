@@ -110,6 +110,14 @@ def test_page_rank_down_a_long_chain_behind_a_hub(spark):
     assert_page_rank(rows(page_rank(graph(spark, edges * 2))), edges)
 
 
+def test_page_rank_of_closed_rings_and_dead_ends(spark):
+    rings = [range(start, start + size) for start, size in [(10, 2), (20, 3), (30, 13)]]
+    edges = [pair for ring in rings for pair in itertools.pairwise([*ring, ring[0]])]
+    edges += [(fan, 30) for fan in range(100, 400)]
+    for some in (edges, [(1, 2)]):
+        assert_page_rank(rows(page_rank(graph(spark, some))), some)
+
+
 def test_message_rank(spark, data_dir):
     assert_page_rank(rows(messaging.message_graph_rank(spark, data_dir)), ask(data_dir, EDGES))
 
@@ -176,5 +184,5 @@ def test_suggestions_beat_the_most_popular_ids_on_later_messages(spark, sample_d
     def hits(pairs):
         return sum(other in later.get(node, ()) for node, other in pairs)
 
-    assert sorted(row[:2] for row in result) == list(itertools.product(sorted(linked), range(1, 11)))
+    assert sorted(row[:2] for row in result) == sorted(itertools.product(linked, range(1, 11)))
     assert hits({(node, other) for node, _, other in result}) > 1.5 * hits(baseline)

@@ -1,38 +1,57 @@
 """Every job that has a SQL file returns exactly what DuckDB makes of that SQL."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from chatledger import catalog
 from chatledger.sources.responses import NoHealthyResponse
+from chatledger.statements import duckdb_sql
 from tests.support import bag, run_duckdb
 
-JOBS = {name: job for name, job in catalog.jobs().items() if catalog.duckdb_sql(job)}
-NEED_A_HEALTHY_PULL = ["users_ingest_publish", "messages_ingest_publish", "daily_run_restart"]
-
-
-def assert_matches_sql(spark, data_dir, job):
-    columns, expected = run_duckdb(data_dir, catalog.duckdb_sql(job))
-    result = job(spark, data_dir)
-    assert result.columns == columns
-    assert bag(result) == Counter(expected)
-    return expected
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(spark, sample_dir, JOBS[name])
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert assert_matches_sql(spark, awkward_dir, JOBS[name])
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_A_HEALTHY_PULL])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, empty_dir, JOBS[name])
+JOBS = {name: job for name, job in catalog.jobs().items() if duckdb_sql(job)}
+NEED_A_HEALTHY_PULL = [
+    "users_ingest_publish",
+    "messages_ingest_publish",
+    "daily_run_restart",
+    "daily_run_audit",
+]
+CASES = [
+    (name, tables)
+    for tables in ("sample_dir", "awkward_dir", "empty_dir")
+    for name in JOBS
+    if tables != "empty_dir" or name not in NEED_A_HEALTHY_PULL
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, run several at a time: one job on small tables leaves most cores idle."""
+
+    def run(name, tables, data_dir):
+        session = spark.newSession()
+        if tables == "awkward_dir":
+            # As at full scale, where no side of a join is small.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = JOBS[name](session, data_dir)
+        return result.columns, bag(result)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_job_equals_its_sql
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, tables", CASES)
+def test_job_equals_its_sql(request, outcomes, name, tables):
+    columns, expected = run_duckdb(request.getfixturevalue(tables), duckdb_sql(JOBS[name]))
+    assert outcomes[name, tables].result() == (columns, Counter(expected))
+    assert expected or tables == "empty_dir"
 
 
 @pytest.mark.parametrize("name", NEED_A_HEALTHY_PULL)

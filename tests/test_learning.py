@@ -35,7 +35,8 @@ def predictions(result):
 def test_every_user_gets_its_label_and_a_score(spark, data_dir):
     result = rows(paying_user_model(spark, data_dir))
     expected = """
-        SELECT user_id, bool_or(status IS NOT DISTINCT FROM 'Active') FILTER (start_date IS NOT NULL),
+        SELECT user_id,
+            bool_or(status IS NOT DISTINCT FROM 'Active') FILTER (start_date IS NOT NULL),
             user_id % 5 = 0
         FROM users LEFT JOIN latest_periods USING (user_id) GROUP BY user_id"""
     assert Counter(row[:3] for row in result) == Counter(ask(data_dir, expected))

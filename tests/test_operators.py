@@ -3,15 +3,14 @@
 import math
 import random
 from collections import Counter
-from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from chatledger.operators import columns, keys, running, versions
+from chatledger.operators import columns, keys, sketches, versions
+from chatledger.operators.profiling import null_profile, value_profile
 from chatledger.operators.quantiles import exact_quantiles
 from chatledger.operators.sheets import side_by_side
-from chatledger.operators.skew import Salting
 from chatledger.runtime.scratch import Scratch
 from tests.support import bag, rows, settings, table
 
@@ -22,7 +21,11 @@ def test_latest_per_key_keeps_ties_and_drops_unversioned_rows(spark):
     latest = versions.latest_per_key(source, ["k"], "v")
     assert bag(latest) == Counter([*records[:3], (None, 1, "f")])
     assert bag(versions.latest_per_key(latest, ["k"], "v")) == bag(latest)
-    assert bag(versions.count_latest(source, ["k"], "v")) == Counter([(1, 3, 3), (None, 1, 1)])
+
+    summaries = versions.aggregate_latest(source, ["k"], "v", last_text=F.max("t"))
+    assert bag(summaries) == Counter([(1, 3, 5, 3, "b"), (None, 1, 2, 1, "f")])
+    winners = versions.one_per_key(source, ["k"], "v", tie_break=[F.asc("t")])
+    assert bag(winners) == Counter([(1, 3, "a"), (None, 1, "f")])
 
 
 def test_null_is_a_key_in_set_operations(spark):
@@ -58,38 +61,6 @@ def test_renaming_reaches_nested_fields(spark):
     assert columns.rename_fields(renamed, columns.camel_case).dtypes == source.dtypes
 
 
-def test_running_values_cross_slices(spark):
-    chance = random.Random(1)
-    start = datetime(1969, 12, 31, 12)
-    records = [
-        (
-            chance.choice([1, 1, 2, None]),
-            start + timedelta(minutes=20 * chance.randrange(90)),
-            serial,
-            chance.choice([None, None, chance.randrange(1000)]),
-        )
-        for serial in range(300)
-    ]
-    source = table(spark, "k int, at timestamp, serial int, v int", records)
-
-    def brute(pick, is_seen):
-        def seen_from(row):
-            others = [r for r in records if r[0] == row[0] and is_seen(r[1:3], row[1:3])]
-            return pick((r[3] for r in others if r[3] is not None), default=None)
-
-        return Counter((*row, seen_from(row)) for row in records)
-
-    arguments = (source, ["k"], ["at", "serial"], {"found": F.col("v")})
-    assert bag(running.max_before(*arguments)) == brute(max, lambda other, own: other < own)
-    assert bag(running.min_after(*arguments)) == brute(min, lambda other, own: other > own)
-
-
-def test_row_numbers_cross_slices(spark):
-    source = spark.range(200).select((F.col("id") % 2).alias("k"), "id")
-    numbered = running.number_rows(source, ["k"], F.floor(F.col("id") / 17), ["id"], "n")
-    assert bag(numbered) == Counter((i % 2, i, i // 2 + 1) for i in range(200))
-
-
 def test_quantiles_are_exact(spark):
     chance = random.Random(2)
     groups = {
@@ -110,13 +81,18 @@ def test_quantiles_are_exact(spark):
     assert bag(exact_quantiles(source, "k", "v", percents)) == Counter(map(brute, groups))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_one(spark, how):
-    facts = table(spark, "k int, v int", [(k, v % 5) for v in range(40) for k in (1, 2, None, v)])
-    lookup = table(spark, "k int, name string", [(1, "hot"), (7, "cold"), (None, "null")])
-    salting = Salting.measure(facts, "k")
-    assert salting.hot_keys == (1, 2)
-    assert bag(salting.join(facts, lookup, "k", how)) == bag(facts.join(lookup, "k", how))
+def test_a_null_profile_takes_empty_texts_for_values(spark):
+    source = table(spark, "a string, b int", [("", None), (None, None), ("n/a", 0)])
+    assert rows(null_profile(source, ["a", "b"])) == [("a", 3, 1), ("b", 3, 2)]
+    assert rows(null_profile(source.limit(0), ["a"])) == [("a", 0, 0)]
+
+
+def test_sketches_merge_across_groups_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
+    source = spark.range(0, 3000, 1, 8).select(F.greatest("id", F.lit(999)).alias("v"))
+    assert rows(sketches.heavy_hitters(source, ["v"], 0.1)) == [("v", 999, 1000)]
+    distinct = pytest.approx(2001, rel=0.02)
+    assert rows(value_profile(source, ["v"])) == [("v", 3000, 0, None, None, distinct)]
 
 
 def test_a_sheet_keeps_each_order_across_many_tasks(spark):

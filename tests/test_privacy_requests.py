@@ -18,7 +18,8 @@ def test_erasure_reaches_the_files_of_emptied_and_expired_days(spark, tmp_path):
     gone = [(1, 2, first), (None, 1, first), (2, 3, second)]
     kept = [(3, None, second), (3, None, second), (None, None, third)]
     archive = Archive(spark, Output(str(tmp_path)))
-    archive.write_days(table(spark, "a bigint, b bigint, pulled date", gone + kept), F.col("pulled"))
+    messages = table(spark, "a bigint, b bigint, pulled date", gone + kept)
+    archive.write_days(messages, F.col("pulled"))
     archive.expire_before(second)
     untouched = data_files(tmp_path / "year=2024/month=01/day=03")
     ids = table(spark, "id bigint", [(1,), (2,), (99,)])
@@ -36,12 +37,17 @@ def test_erasure_reaches_the_files_of_emptied_and_expired_days(spark, tmp_path):
 
 def export(spark, data_dir, folder, **options):
     people = table(spark, "user_id bigint", [(HOT_ID,), (5,), (999,)])
-    raw = [read_table(spark, data_dir, name) for name in ("raw_users", "raw_messages")]
-    documents = export_people(people, *raw, str(folder), **options)
-
-    owned = {"versions": (raw[0], "id"), "sent": (raw[1], "sender_id"), "received": (raw[1], "receiver_id")}
+    users, messages = (read_table(spark, data_dir, name) for name in ("raw_users", "raw_messages"))
+    documents = export_people(people, users, messages, str(folder), **options)
+
+    owned = {
+        "versions": (users, "id"),
+        "sent": (messages, "sender_id"),
+        "received": (messages, "receiver_id"),
+    }
     for section, (source, owner) in owned.items():
-        expected = source.where(F.col(owner).isin(HOT_ID, 5)).select(F.col(owner).alias("owner"), "*")
+        theirs = source.where(F.col(owner).isin(HOT_ID, 5))
+        expected = theirs.select(F.col(owner).alias("owner"), "*")
         assert bag(documents.select("user_id", F.inline(section))) == bag(expected)
     lines = [line for path in data_files(folder) for line in path.read_bytes().splitlines()]
     return Counter(json.loads(line)["user_id"] for line in lines)

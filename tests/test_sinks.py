@@ -48,7 +48,8 @@ def test_publishing_replaces_recent_and_one_archive_day(spark, tmp_path, file_fo
     root = Output(str(tmp_path), file_format)
 
     def publish(size, day):
-        return Publication(spark.range(size), root.child("recent"), root.child("archive"), day).write()
+        outputs = root.child("recent"), root.child("archive")
+        return Publication(spark.range(size), *outputs, day).write()
 
     publish(1, DAYS[0])
     first_day = data_files(tmp_path / "archive")
@@ -58,7 +59,8 @@ def test_publishing_replaces_recent_and_one_archive_day(spark, tmp_path, file_fo
     expected = [(i, "20240201", "2024", "02", "01") for i in range(2)]
     assert sorted(rows(last.read_recent())) == sorted(rows(last.read_archive())) == expected
     assert data_files(tmp_path / "archive/year=2024/month=01/day=31") == first_day
-    assert root.child("archive/year=2024/month=02/day=01").read(spark).columns == ["id", "insert_date"]
+    second_day = root.child("archive/year=2024/month=02/day=01")
+    assert second_day.read(spark).columns == ["id", "insert_date"]
     assert publish(0, DAYS[1]).archive.read().count() == 1
 
 

@@ -6,14 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chatledger import catalog
 from chatledger.config import Config
 from chatledger.model.messages import lag_days, load_messages
-from chatledger.model.subscriptions import freemium_ids
-from chatledger.model.users import identified, load_versions
+from chatledger.model.users import load_versions
 from chatledger.operators.encryption import decrypt_columns
-from chatledger.plans.privacy.sample_keys import CURRENT_KEY
+from chatledger.samples import CURRENT_KEY
 from chatledger.sources.tables import read_table
+from chatledger.statements import duckdb_sql
 from chatledger.streaming import ingest, patterns, reports
 from chatledger.streaming.job import replay
 from tests.support import ask, bag, data_files, run_duckdb
@@ -54,7 +53,7 @@ def run_roughly(make_job, tables, inbox):
 
 
 def expected(data_dir, job):
-    return Counter(run_duckdb(data_dir, catalog.duckdb_sql(job))[1])
+    return Counter(run_duckdb(data_dir, duckdb_sql(job))[1])
 
 
 @pytest.mark.parametrize(
@@ -75,9 +74,9 @@ def test_disorder_and_crashes(spark, awkward_dir, tmp_path, job_class, sources,
 
 
 def test_tallies_survive_disorder_and_crashes(spark, awkward_dir, tmp_path):
-    freemium = freemium_ids(identified(load_versions(spark, awkward_dir)))
+    versions = load_versions(spark, awkward_dir)
     job = run_roughly(
-        lambda: reports.FreemiumMessages(spark, f"{tmp_path}/job", freemium),
+        lambda: reports.FreemiumMessages(spark, f"{tmp_path}/job", versions),
         [read_table(spark, awkward_dir, "raw_messages")],
         tmp_path,
     )
@@ -116,6 +115,6 @@ def test_a_half_committed_batch_is_completed(spark, awkward_dir, tmp_path):
 
 
 def test_tallies_keep_their_state_while_nobody_is_freemium(spark, awkward_dir, tmp_path):
-    nobody = spark.range(0).toDF("user_id")
+    nobody = load_versions(spark, awkward_dir).limit(0)
     job = reports.FreemiumMessages(spark, str(tmp_path), nobody)
-    assert replay(job, read_table(spark, awkward_dir, "raw_messages")).isEmpty()
+    assert replay(job, awkward_dir).isEmpty()
