@@ -33,7 +33,7 @@ def parse_instant(text: Column) -> Column:
         )
         .when(text.rlike(rf"\A{_DATE}{_MINUTES}{_ZONE}\z"), F.overlay(text, F.lit(":00"), 17, 0))
     )
-    return complete.try_cast("timestamp")
+    return F.try_to_timestamp(complete)
 
 
 def _has_usual_layout(text: Column) -> Column:
@@ -41,8 +41,10 @@ def _has_usual_layout(text: Column) -> Column:
 
     Between these marks the cast accepts nothing but ISO 8601, which spares the regular expression.
     """
-    marks = F.concat(*(F.substring(text, place, 1) for place in (5, 11, 20, -1)))
-    return (marks == "-T.Z") & F.substring(text, -2, 1).between("0", "9")
+    # A byte is found by its position, while a character has to be counted up to.
+    raw = text.cast("binary")
+    marks = F.concat(*(F.substring(raw, place, 1) for place in (5, 11, 20, -1)))
+    return (marks == F.lit(b"-T.Z")) & F.substring(raw, -2, 1).between(F.lit(b"0"), F.lit(b"9"))
 
 
 def from_utc_clock(clock: Column) -> Column:

@@ -2,8 +2,9 @@
 
 import re
 from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
@@ -43,7 +44,13 @@ def rename_fields(rows: DataFrame, rename: Callable[[str], str]) -> DataFrame:
 
 def parse_times(rows: DataFrame, *columns: str) -> DataFrame:
     """Turn time texts into instants, in place; unreadable text becomes null."""
-    return rows.withColumns({name: parse_instant(F.col(name)) for name in columns})
+    return rows.withColumns({name: _instant_of(name) for name in columns})
+
+
+@cache
+def _instant_of(column: str) -> Column:
+    """`parse_instant` of a named column; kept, as building it takes hundreds of JVM calls."""
+    return parse_instant(F.col(column))
 
 
 def computed_once(rows: DataFrame, column: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Encrypting and decrypting text columns. An encrypted column's name ends in ``_en``."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from chatledger.functions.fernet import FernetKey
 
 SUFFIX = "_en"
 
+_Cipher = Callable[[Column, Column], Column]
+
 
 def encrypt_columns(rows: DataFrame, columns: Sequence[str], key: FernetKey) -> DataFrame:
     """Replace each column ``c``, in its place, with ``c_en``: a Fernet token of its text."""
@@ -58,14 +61,14 @@ def rotate_key(
 
 
 def _apply(
-    rows: DataFrame,
-    cipher: Callable[[Column, Column], Column],
-    keys: Sequence[FernetKey],
-    sources: Mapping[str, str],
+    rows: DataFrame, cipher: _Cipher, keys: Sequence[FernetKey], sources: Mapping[str, str]
 ) -> DataFrame:
-    results = {
-        target: cipher(F.col(source).cast("string"), F.col("_ring"))
-        for target, source in sources.items()
-    }
+    results = {target: _expression(cipher, source) for target, source in sources.items()}
     ring = fernet.key_ring(rows.sparkSession, keys)
     return rows.withColumn("_ring", ring).withColumns(results).drop("_ring")
+
+
+@cache
+def _expression(cipher: _Cipher, source: str) -> Column:
+    """Kept, as building it takes hundreds of JVM calls. It names the keys' column, not the keys."""
+    return cipher(F.col(source).cast("string"), F.col("_ring"))

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.operators.skew import SALT, HotKeys
+from chatledger.operators.unions import stack_labelled
 from chatledger.runtime.scratch import Scratch, materialize
+from chatledger.runtime.session import shuffle_partitions
 
 _STEPS_PER_PASS = 6
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_PASS + 1)]
@@ -37,16 +39,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4)
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.save(edges.where(F.col("src") != F.col("dst")).distinct())
         nodes, node_cnt = scratch.save_measured(_degrees(edges), F.count("*"))
-        hot_keys = HotKeys.measure(edges, "src")
-        flows = scratch.save(hot_keys.scatter(_flows(edges, nodes, damping, hot_keys), "src"))
+        hubs = HotKeys.measure(edges, "src")
 
         ranks = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual"))
         reached = F.col("rank") + F.col("residual")
         largest_change = F.max(F.abs("residual") / F.greatest(reached, F.lit(1.0)))
         change = total = 1.0
-        while node_cnt and change > tolerance:
-            ranks = _improve(ranks, flows, hot_keys, scratch)
-            change, total = ranks.agg(largest_change, F.sum(reached)).first()
+        # The edges are shuffled and sorted once for all steps. Spark rebuilds any lost part.
+        flows = _flows(edges, nodes, damping, hubs).persist()
+        try:
+            while node_cnt and change > tolerance:
+                ranks = _best_mix(_take_steps(ranks, flows, hubs, scratch), scratch)
+                change, total = ranks.agg(largest_change, F.sum(reached)).first()
+        finally:
+            flows.unpersist()
         scores = ranks.select("node", (reached / F.lit(total)).alias("score"))
         return materialize(nodes.join(scores, "node"))
 
@@ -58,26 +64,42 @@ def _degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def _flows(edges: DataFrame, nodes: DataFrame, damping: float, hot_keys: HotKeys) -> DataFrame:
-    """Each edge's ``share`` of its source's rank, and an empty loop that keeps a node in view."""
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float, hubs: HotKeys) -> DataFrame:
+    """Each edge's ``share`` of what its source passes on, laid out for the join by source."""
     shares = nodes.where("out_degree > 0").select(
         F.col("node").alias("src"), (damping / F.col("out_degree")).alias("share")
     )
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    return hot_keys.join(edges, shares, "src").unionByName(loops.withColumn("share", F.lit(0.0)))
+    return (
+        hubs.scatter(hubs.join(edges, shares, "src"), "src")
+        .repartition(shuffle_partitions(edges.sparkSession), "src", SALT)
+        .sortWithinPartitions("src", SALT)
+    )
 
 
-def _improve(ranks: DataFrame, flows: DataFrame, hot_keys: HotKeys, scratch: Scratch) -> DataFrame:
-    """One pass: several steps, which share a single shuffle of the flows, and their best mix."""
-    for name in _RESIDUALS[:-1]:
-        ranks = _step(ranks.withColumnRenamed("residual", name), name, flows, hot_keys)
+def _take_steps(ranks: DataFrame, flows: DataFrame, hubs: HotKeys, scratch: Scratch) -> DataFrame:
+    """Each node's present ``rank``, with its residual now and after each of the next steps."""
+    latest = ranks.select("node", F.col("residual").alias("value"))
+    vectors = {"rank": ranks.select("node", F.col("rank").alias("value")), _RESIDUALS[0]: latest}
+    for name in _RESIDUALS[1:]:
+        sources = hubs.replicate(latest.withColumnRenamed("node", "src"), "src")
+        vectors[name] = latest = scratch.save(
+            flows.join(sources, ["src", SALT])
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("value") * F.col("share")).alias("value"))
+        )
+    columns = (F.sum(F.when(F.col("vector") == name, F.col("value"))) for name in vectors)
+    side_by_side = stack_labelled("vector", vectors).groupBy("node").agg(*columns)
+    return side_by_side.toDF("node", *vectors).fillna(0.0, list(vectors))
 
+
+def _best_mix(steps: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node``, ``rank`` and ``residual`` of the mix of steps that leaves the least residual."""
     # Dividing by the rank gives the norm in which every step is sure to shrink the residuals.
     rank = F.greatest(sum(map(F.col, _RESIDUALS), F.col("rank")), F.lit(1.0))
     pairs = list(combinations_with_replacement(range(len(_RESIDUALS)), 2))
     steps, *products = scratch.save_measured(
-        ranks.withColumnRenamed("residual", _RESIDUALS[-1]),
-        *(F.sum(F.col(_RESIDUALS[i]) * F.col(_RESIDUALS[j]) / rank) for i, j in pairs),
+        steps.withColumn("scale", rank),
+        *(F.expr(f"sum({_RESIDUALS[i]} * {_RESIDUALS[j]} / scale)") for i, j in pairs),
     )
     gram = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
     for (i, j), product in zip(pairs, products, strict=True):
@@ -89,21 +111,5 @@ def _improve(ranks: DataFrame, flows: DataFrame, hot_keys: HotKeys, scratch: Scr
         return sum(F.col(name) * float(w) for name, w in zip(_RESIDUALS, weights, strict=True))
 
     # A residual has been added to the ranks of all later steps.
-    added = weighted(1 - mix.cumsum())
-    return steps.select("node", F.col("rank") + added, weighted(mix)).toDF(
-        "node", "rank", "residual"
-    )
-
-
-def _step(ranks: DataFrame, passed_on: str, flows: DataFrame, hot_keys: HotKeys) -> DataFrame:
-    """Add the next ``residual``. A node's other columns come back to it along its own loop."""
-    sources = hot_keys.replicate(ranks.withColumnRenamed("node", "src"), "src")
-    is_loop = F.col("src") == F.col("dst")
-    return (
-        flows.join(sources, ["src", SALT])
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in ranks.columns[1:]),
-            F.sum(F.col(passed_on) * F.col("share")).alias("residual"),
-        )
-    )
+    mixed_rank = F.col("rank") + weighted(1 - mix.cumsum())
+    return steps.select("node", mixed_rank.alias("rank"), weighted(mix).alias("residual"))

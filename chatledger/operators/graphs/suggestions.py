@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatledger.operators.graphs.edges import both_ways
-from chatledger.operators.keys import all_equal
 from chatledger.operators.running import Running, along_keys
 from chatledger.operators.skew import HotKeys
 from chatledger.runtime.scratch import Scratch, materialize
-from chatledger.runtime.session import shuffle_partitions
 
 # Equal weights are ordered by a hash, whose leading bits cut a hub's list into 4096 slices.
 _SLICE_SHIFT = 52
-_ENTRIES_PER_BLOCK = 1000
+
+# Lists are stored and joined in blocks. Most visits need only the first one.
+_BLOCK_SIZE = 32
+_BLOCK = ["is_popular", "via", "block_no"]
 
 
 def suggest_links(edges: DataFrame, k: int) -> DataFrame:
@@ -39,61 +40,66 @@ def suggest_links(edges: DataFrame, k: int) -> DataFrame:
 
         hubs = HotKeys.measure(links.unionByName(popular, allowMissingColumns=True), "src")
         steps = hubs.join(links, nodes, "src").withColumn("chance", links.weight / nodes.volume)
-        lists = _ranked(steps.unionByName(popular, allowMissingColumns=True), hubs)
+        blocks = _in_blocks(steps.unionByName(popular, allowMissingColumns=True), hubs)
 
         lengths = nodes.select("src", "degree").toDF("dst", "length")
         visits = hubs.join(steps, lengths, "dst").unionByName(to_popular, allowMissingColumns=True)
+        wanted = scratch.save(_blocks_worth_reading(visits, k))
         paths = (
-            _entries_worth_reading(visits, k)
-            .join(scratch.save(lists), all_equal(["dst", "entry"], ["via", "position"]))
+            HotKeys.measure(wanted, _BLOCK)
+            .join(wanted, blocks, _BLOCK)
+            .select("src", "chance", F.inline(F.slice("entries", 1, F.col("entry_cnt"))))
             .select("src", "candidate", F.col("chance") * F.col("onward"))
         )
-        return materialize(_best_unlinked(paths.toDF("node", "candidate", "p"), links, k))
+        return materialize(_best_unlinked(paths.toDF("node", "candidate", "p"), links, k, hubs))
 
 
-def _ranked(steps: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Each node's list of neighbours, likeliest first."""
+def _in_blocks(steps: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Each node's list of neighbours, likeliest first, as blocks of ``entries``."""
     entries = steps.select(
-        F.col("src").alias("via"),
+        "src",
         F.col("dst").alias("candidate"),
         F.col("chance").alias("onward"),
         (-F.col("chance")).alias("odds_against"),
         F.xxhash64("dst").alias("lot"),
     )
-    order = ["odds_against", "lot"]
     slice_of = F.struct("odds_against", F.shiftright("lot", _SLICE_SHIFT))
 
-    def number(running: Running, rows: DataFrame) -> DataFrame:
-        return running.number(rows, order, slice_of, "position")
+    def cut(running: Running, rows: DataFrame) -> DataFrame:
+        numbered = running.number(rows, ["odds_against", "lot"], slice_of, "position")
+        block_no = F.floor((F.col("position") - 1) / _BLOCK_SIZE).alias("block_no")
+        in_order = F.sort_array(F.collect_list(F.struct("position", "candidate", "onward")))
+        return numbered.groupBy("src", block_no).agg(in_order.alias("entries"))
 
-    return along_keys(["via"], hubs, number, entries).drop(*order)
+    return _with_list_key(along_keys(["src"], hubs, cut, entries), "src")
 
 
-def _entries_worth_reading(visits: DataFrame, k: int) -> DataFrame:
-    """A row for each ``entry`` of ``dst``'s list that could be among ``src``'s best ``k``.
+def _blocks_worth_reading(visits: DataFrame, k: int) -> DataFrame:
+    """The blocks of ``dst``'s list whose first ``entry_cnt`` could be among ``src``'s best."""
+    depth = F.least("length", F.col("degree") + 1 + k)
+    block_no = F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _BLOCK_SIZE)))
+    entry_cnt = F.least(depth - F.col("block_no") * _BLOCK_SIZE, F.lit(_BLOCK_SIZE)).cast("int")
+    blocks = visits.withColumn("block_no", block_no).withColumn("entry_cnt", entry_cnt)
+    return _with_list_key(blocks.select("src", "dst", "chance", "block_no", "entry_cnt"), "dst")
 
-    Between two hubs these are many, so they are dealt out in blocks before they are listed.
-    """
-    depth = F.least("length", F.col("degree") + 1 + k).alias("depth")
-    first = F.explode(F.sequence(F.lit(1), "depth", F.lit(_ENTRIES_PER_BLOCK)))
-    last = F.least("depth", F.col("first") + _ENTRIES_PER_BLOCK - 1)
-    return (
-        visits.select("src", "dst", "chance", depth)
-        .withColumn("first", first)
-        .repartition(shuffle_partitions(visits.sparkSession), "src", "dst", "first")
-        .withColumn("entry", F.explode(F.sequence("first", last)))
-    )
 
+def _with_list_key(rows: DataFrame, owner: str) -> DataFrame:
+    """Replace a list's ``owner`` with a key that can be joined on, as it is never null."""
+    return rows.withColumns({"is_popular": F.isnull(owner), "via": F.zeroifnull(owner)}).drop(owner)
 
-def _best_unlinked(paths: DataFrame, links: DataFrame, k: int) -> DataFrame:
+
+def _best_unlinked(paths: DataFrame, links: DataFrame, k: int, hubs: HotKeys) -> DataFrame:
     known = links.select(F.col("src").alias("node"), F.col("dst").alias("candidate"))
     best_first = Window.partitionBy("node").orderBy(F.desc("score"), F.xxhash64("candidate"))
-    return (
-        paths.where(F.col("node") != F.col("candidate"))
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("node", "candidate")
-        .agg(F.max("p").alias("score"), F.max(F.isnull("p")).alias("linked"))
-        .where(~F.col("linked"))
-        .select("node", F.row_number().over(best_first).alias("rank_no"), "candidate", "score")
-        .where(F.col("rank_no") <= k)
-    )
+
+    def choose(running: Running, rows: DataFrame) -> DataFrame:
+        """For a hub, Spark keeps only each task's own leaders before the ranking's shuffle."""
+        return (
+            running.group_by(rows.where(F.col("node") != F.col("candidate")), "candidate")
+            .agg(F.max("p").alias("score"), F.max(F.isnull("p")).alias("linked"))
+            .where(~F.col("linked"))
+            .select("node", F.row_number().over(best_first).alias("rank_no"), "candidate", "score")
+            .where(F.col("rank_no") <= k)
+        )
+
+    return along_keys(["node"], hubs, choose, paths.unionByName(known, allowMissingColumns=True))

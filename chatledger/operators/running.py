@@ -92,7 +92,7 @@ def along_keys(
     """
     if not hot_keys:
         return work(Running(keys, sliced=False), *tables)
-    is_hot = hot_keys.holds(*keys)
+    is_hot = hot_keys.holds(keys)
     ordinary = work(Running(keys, sliced=False), *(table.where(~is_hot) for table in tables))
     hot = work(Running(keys, sliced=True), *(table.where(is_hot) for table in tables))
     return ordinary.unionByName(hot)

@@ -10,6 +10,9 @@ from chatledger.runtime.session import min_hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
 
+# The name of one column, or those of several.
+Key = str | Sequence[str]
+
 # A key that is just large enough to be hot is expected this often among the probed rows.
 _SIGHTINGS = 100
 _MAX_HOT_KEYS = 2000
@@ -23,12 +26,12 @@ class HotKeys:
     keys are taken for hot.
     """
 
-    hashes: tuple[int, ...]
-    salts: int
+    hashes: tuple[int, ...] = ()
+    salts: int = 1
 
     @classmethod
-    def measure(cls, rows: DataFrame, *keys: str | Sequence[str]) -> "HotKeys":
-        """Probe ``rows`` for values of ``keys``, each one column or several, that are hot.
+    def measure(cls, rows: DataFrame, *keys: Key) -> "HotKeys":
+        """Probe ``rows`` for values that are hot in any of the ``keys``.
 
         A value is hot from half a shuffle partition's share of the rows, provided it has at least
         ``spark.chatledger.minHotKeyRows``. Only the key columns are read.
@@ -36,7 +39,7 @@ class HotKeys:
         partitions = shuffle_partitions(rows.sparkSession)
         min_rows = min_hot_key_rows(rows.sparkSession)
         fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
-        hashes = [F.xxhash64(key) if isinstance(key, str) else F.xxhash64(*key) for key in keys]
+        hashes = [F.xxhash64(*_columns(key)) for key in keys]
         # The rollup adds the total of all sightings, under the hash null.
         sightings = dict(
             rows.select(F.explode(F.array(*hashes)).alias("hash"))
@@ -54,23 +57,23 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def holds(self, *columns: str) -> Column:
-        """Whether the key in ``columns`` is a hot one; never null."""
-        return F.xxhash64(*columns).isin(*self.hashes)
+    def holds(self, key: Key) -> Column:
+        """Whether a row's ``key`` is a hot one; never null."""
+        return F.xxhash64(*_columns(key)).isin(*self.hashes)
 
-    def scatter(self, rows: DataFrame, key: str) -> DataFrame:
+    def scatter(self, rows: DataFrame, key: Key) -> DataFrame:
         """Add a salt that deals the rows of each hot key out to ``salts`` tasks."""
         # Content and input partition are the same when a lost task is redone, unlike a random
         # number, and the partition tells exact copies apart.
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.salts))
         return rows.withColumn(SALT, F.when(self.holds(key), salt).otherwise(0))
 
-    def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
+    def replicate(self, lookup: DataFrame, key: Key) -> DataFrame:
         """Add the salt to a lookup table, with a row per salt for each hot key."""
         last = F.when(self.holds(key), self.salts - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to a ``lookup`` with one row per key.
 
         There is no broadcast hint: Spark broadcasts the lookup table only if it finds it small.
@@ -78,8 +81,13 @@ class HotKeys:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied lookup rows")
         if self:
-            joined = self.scatter(rows, key).join(self.replicate(lookup, key), [key, SALT], how)
+            salted_key = [*_columns(key), SALT]
+            joined = self.scatter(rows, key).join(self.replicate(lookup, key), salted_key, how)
         else:
-            joined = rows.join(lookup, key, how)
+            joined = rows.join(lookup, _columns(key), how)
         added = [name for name in joined.columns if name not in (*rows.columns, SALT)]
         return joined.select(*rows.columns, *added)
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

@@ -7,6 +7,7 @@ from chatledger.functions.times import MICROS_PER_SECOND, micros_between, utc_da
 from chatledger.model.messages import PAIR, by_pair, dated, load_messages
 from chatledger.model.replies import first_replies
 from chatledger.model.users import least_current, load_versions, per_user
+from chatledger.operators.lookups import Lookup
 from chatledger.operators.margins import group_by_grains
 from chatledger.operators.quantiles import exact_quantiles
 from chatledger.operators.skew import HotKeys
@@ -59,16 +60,16 @@ def message_flows_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     ``grain`` says which of the two genders a row is split by. A party that is no user, or states
     no gender, has the gender null, so each grain accounts for every message.
     """
-    genders = per_user(load_versions(spark, data_dir), gender=least_current("profile.gender"))
+    users = per_user(load_versions(spark, data_dir), gender=least_current("profile.gender"))
     parties = load_messages(spark, data_dir).select("sender_id", "receiver_id")
+    genders = Lookup.prepare(users, parties, ["receiver_id"])
     # Once summed per gender of the receiver, even the busiest sender is only a few rows.
-    flows = (
-        HotKeys.measure(parties, "receiver_id")
-        .join(parties, genders.toDF("receiver_id", "receiver_gender"), "receiver_id", "left")
+    senders = (
+        genders.join(parties, "receiver_id", "left", prefix="receiver_")
         .groupBy("sender_id", "receiver_gender")
         .count()
-        .join(genders.toDF("sender_id", "sender_gender"), "sender_id", "left")
     )
+    flows = genders.join(senders, "sender_id", "left", prefix="sender_")
     grains = {
         "both": ["sender_gender", "receiver_gender"],
         "sender": ["sender_gender"],

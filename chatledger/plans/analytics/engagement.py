@@ -7,8 +7,7 @@ from chatledger.functions.times import parse_instant, utc_day, utc_month, utc_we
 from chatledger.model.messages import dated, load_messages, with_activity
 from chatledger.model.subscriptions import ACTIVE, is_paying
 from chatledger.model.users import greatest_current, least_current, load_versions, per_user
-from chatledger.operators.skew import HotKeys
-from chatledger.runtime.scratch import materialize
+from chatledger.operators.lookups import Lookup
 
 WINDOW_DAYS = (1, 7, 28)
 
@@ -69,17 +68,15 @@ def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         signed_up_at=least_current("created_at"),
         last_paid_start=greatest_current(F.array_max(paid_starts)),
     )
-    users = materialize(users.where(F.isnotnull("signed_up_at")))
-
     sent = load_messages(spark, data_dir).select(F.col("sender_id").alias("user_id"), "created_at")
+    signups = Lookup.prepare(users.where(F.isnotnull("signed_up_at")), sent, ["user_id"])
     first_messages = (
-        HotKeys.measure(sent, "user_id")
-        .join(dated(sent), users, "user_id")
+        signups.join(dated(sent), "user_id", "inner")
         .where(F.col("created_at") >= F.col("signed_up_at"))
         .groupBy("user_id")
         .agg(F.min("created_at").alias("first_message_at"))
     )
-    journeys = users.join(first_messages, "user_id", "left")
+    journeys = signups.table.join(first_messages, "user_id", "left")
     return journeys.groupBy(utc_month("signed_up_at").alias("signup_month")).agg(
         F.count("*").alias("signup_cnt"),
         F.count("first_message_at").alias("messaged_cnt"),

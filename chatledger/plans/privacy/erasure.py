@@ -1,18 +1,18 @@
 """Erasing people from every day of the stored archives."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.config import Config
-from chatledger.operators.skew import HotKeys
+from chatledger.operators.lookups import Lookup
 from chatledger.operators.unions import stack_labelled
 from chatledger.plans.ingest.run import last_run_date
 from chatledger.plans.privacy.requests import load_requesters
 from chatledger.runtime.parallel import run_together
-from chatledger.runtime.scratch import materialize, work_folder
+from chatledger.runtime.scratch import Scratch, materialize, work_folder
 from chatledger.sinks.archive import FOLDER_COLUMNS, Archive, archive_day
 from chatledger.sinks.outputs import Output
 from chatledger.sources.tables import read_table
@@ -34,25 +34,29 @@ def erase(archive: Archive, ids: DataFrame, person_columns: Sequence[str]) -> Da
     Returns ``rows_before``, ``rows_erased`` and ``rows_after`` (read back) per ``archive_day``.
     """
     stored = archive.read(include_expired=True)
-    hot_keys = HotKeys.measure(stored, *person_columns)
-
-    def flagged(rows: DataFrame) -> DataFrame:
-        def look_up(joined: DataFrame, column: str) -> DataFrame:
-            listed = ids.toDF(column).withColumn(f"_listed_{column}", F.lit(True))
-            return hot_keys.join(joined, listed, column, "left")
-
-        erased = F.coalesce(*(f"_listed_{column}" for column in person_columns), F.lit(False))
-        return reduce(look_up, person_columns, rows).select(*rows.columns, erased.alias("_erased"))
-
     day = archive_day().alias("archive_day")
-    account = materialize(
-        flagged(stored.select(day, *person_columns))
-        .groupBy("archive_day")
-        .agg(F.count("*").alias("rows_before"), F.count_if("_erased").alias("rows_erased"))
-    )
-    touched = [row.archive_day for row in account.where("rows_erased > 0").collect()]
-    remaining = flagged(stored.where(archive_day().isin(touched))).where(~F.col("_erased"))
-    archive.rewrite(touched, remaining.drop("_erased").hint("rebalance", *FOLDER_COLUMNS))
+    with Scratch(archive.spark) as scratch:
+        listed = Lookup.prepare(ids, stored, person_columns, scratch)
+
+        people = stored.select(day, *person_columns)
+        for column in person_columns:
+            people = listed.flag(people, column, f"erase_{column}")
+        is_erased = F.greatest(F.lit(False), *(f"erase_{column}" for column in person_columns))
+        account = materialize(
+            people.groupBy("archive_day").agg(
+                F.count("*").alias("rows_before"), F.count_if(is_erased).alias("rows_erased")
+            )
+        )
+
+        # The account has one row per day.
+        touched = [row.archive_day for row in account.where("rows_erased > 0").collect()]
+        remaining = stored.where(archive_day().isin(touched))
+        for column in person_columns:
+            remaining = listed.join(remaining, column, "left_anti")
+        if not listed.is_small:
+            # The joins have scattered each day over all tasks, each of which would write a file.
+            remaining = remaining.hint("rebalance", *FOLDER_COLUMNS)
+        archive.rewrite(touched, remaining)
 
     after = archive.read(include_expired=True).groupBy(day).agg(F.count("*").alias("rows_after"))
     return account.join(after, "archive_day", "left").fillna(0, "rows_after")

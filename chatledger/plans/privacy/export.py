@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.operators.skew import HotKeys
+from chatledger.operators.lookups import Lookup
 from chatledger.operators.unions import stack
 from chatledger.plans.privacy.requests import load_requesters
 from chatledger.runtime.scratch import Scratch, work_folder
@@ -31,27 +31,26 @@ def export_people(
         "sent": (raw_messages, "sender_id"),
         "received": (raw_messages, "receiver_id"),
     }
-    hot_keys = HotKeys.measure(
-        stack(rows.select(F.col(owner).alias("user_id")) for rows, owner in sources.values()),
-        "user_id",
-    )
-    # The row of each person itself gives a document to those about whom nothing is held.
-    items = people
-    for section, (rows, owner) in sources.items():
-        owned = hot_keys.join(rows, people.toDF(owner), owner, "left_semi")
-        nested = owned.select(F.col(owner).alias("user_id"), F.struct("*").alias(section))
-        items = items.unionByName(nested, allowMissingColumns=True)
-
+    owners = stack(rows.select(F.col(owner).alias("user_id")) for rows, owner in sources.values())
     with Scratch(spark) as scratch:
+        wanted = Lookup.prepare(people, owners, ["user_id"], scratch)
+        # The row of each person itself gives a document to those about whom nothing is held.
+        items = wanted.table
+        for section, (rows, owner) in sources.items():
+            owned = wanted.join(rows, owner, "left_semi")
+            nested = owned.select(F.col(owner).alias("user_id"), F.struct("*").alias(section))
+            items = items.unionByName(nested, allowMissingColumns=True)
+
         # Storing the serial numbers fixes them, so a redone task deals its rows out the same way.
         size = F.octet_length(F.to_json(F.struct(*sources)))
         items = scratch.save(
             items.withColumns({"size": size, "serial": F.monotonically_increasing_id()})
         )
         parts = items.groupBy("user_id").agg(F.ceil(F.sum("size") / document_bytes).alias("parts"))
+        oversized = Lookup.prepare(parts.where("parts > 1"), items, ["user_id"], scratch)
         part_no = F.coalesce(F.pmod(F.xxhash64("serial"), "parts"), F.lit(0)) + 1
         documents = (
-            hot_keys.join(items, parts.where("parts > 1"), "user_id", "left")
+            oversized.join(items, "user_id", "left")
             .groupBy("user_id", part_no.alias("part_no"))
             .agg(*(F.sort_array(F.collect_list(section)).alias(section) for section in sources))
         )

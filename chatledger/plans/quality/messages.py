@@ -10,8 +10,8 @@ from chatledger.functions.times import parse_instant
 from chatledger.model.messages import by_party, lag_days, load_messages, message_table
 from chatledger.model.users import identified, load_versions
 from chatledger.operators.keys import duplicate_keys
+from chatledger.operators.lookups import Lookup
 from chatledger.operators.running import cumulative_share
-from chatledger.operators.skew import HotKeys
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch, work_folder
 from chatledger.sinks.outputs import Output
@@ -96,11 +96,27 @@ def orphan_message_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_messages(
     raw: DataFrame, versions: DataFrame, accepted: Output, quarantine: Output
 ) -> None:
-    """Write the sound raw messages as a message table, and the others unchanged with a verdict."""
+    """Write the sound raw messages as a message table, and the others unchanged with a verdict.
+
+    Rows are checked against the offending ids rather than the sound ones. While these are few, the
+    messages aren't shuffled at all.
+    """
     spark = raw.sparkSession
-    passes = F.col("verdict") == ACCEPTED
+    repeated_ids = duplicate_keys(raw, "id").select("id")
+    unknown_ids = unknown_parties(raw, versions).select("user_id")
     with Scratch(spark) as scratch:
-        judged = scratch.save(_with_verdict(raw, versions, scratch))
+        repeated, unknown = run_together(
+            spark,
+            [
+                partial(Lookup.prepare, repeated_ids, raw, ["id"], scratch),
+                partial(Lookup.prepare, unknown_ids, raw, ["sender_id", "receiver_id"], scratch),
+            ],
+        )
+        judged = _with_verdict(raw, repeated, unknown)
+        if not (repeated.is_small and unknown.is_small):
+            judged = scratch.save(judged)
+
+        passes = F.col("verdict") == ACCEPTED
         run_together(
             spark,
             [
@@ -110,30 +126,17 @@ def validate_messages(
         )
 
 
-def _with_verdict(raw: DataFrame, versions: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add the first rule that each row breaks, or `ACCEPTED`.
-
-    Rows are joined to the offending ids rather than to the sound ones. These lists are stored
-    first, so that Spark knows their size and leaves the messages unshuffled when they are small.
-    """
-    repeated, unknown, hot_keys = run_together(
-        raw.sparkSession,
-        [
-            partial(scratch.save, duplicate_keys(raw, "id").select("id")),
-            partial(scratch.save, unknown_parties(raw, versions).select("user_id")),
-            partial(HotKeys.measure, raw, "id", "sender_id", "receiver_id"),
-        ],
-    )
-    flagged = raw
-    for column, ids in {"id": repeated, "sender_id": unknown, "receiver_id": unknown}.items():
-        offenders = ids.toDF(column).withColumn(f"bad_{column}", F.lit(True))
-        flagged = hot_keys.join(flagged, offenders, column, "left")
+def _with_verdict(raw: DataFrame, repeated: Lookup, unknown: Lookup) -> DataFrame:
+    """Add the first rule that each row breaks, or `ACCEPTED`."""
+    flagged = repeated.flag(raw, "id", "is_repeated")
+    flagged = unknown.flag(flagged, "sender_id", "from_unknown")
+    flagged = unknown.flag(flagged, "receiver_id", "to_unknown")
     verdict = (
         F.when(F.isnull("id"), "null_id")
-        .when(F.col("bad_id"), "duplicate_id")
+        .when(F.col("is_repeated"), "duplicate_id")
         .when(parse_instant(F.col("created_at")).isNull(), "bad_time")
-        .when(F.isnull("sender_id") | F.col("bad_sender_id"), "unknown_sender")
-        .when(F.isnull("receiver_id") | F.col("bad_receiver_id"), "unknown_receiver")
+        .when(F.isnull("sender_id") | F.col("from_unknown"), "unknown_sender")
+        .when(F.isnull("receiver_id") | F.col("to_unknown"), "unknown_receiver")
         .otherwise(ACCEPTED)
     )
     return flagged.select(*raw.columns, verdict.alias("verdict"))

@@ -6,12 +6,12 @@ from pyspark.sql import SparkSession
 
 # A key with fewer rows than this is never worth splitting, whatever its share of the table.
 MIN_HOT_KEY_ROWS = "spark.chatledger.minHotKeyRows"
+# A lookup table that would take more memory than this is shuffled instead of broadcast.
+MAX_BROADCAST_BYTES = "spark.chatledger.maxBroadcastBytes"
 
+# These apply unless the cluster or the caller has set them.
 RECOMMENDED_SETTINGS = {
-    MIN_HOT_KEY_ROWS: "20000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -20,6 +20,12 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These can only be given before the session starts.
+_STARTUP_SETTINGS = {
+    # A daily run has more than the default 100 generated classes, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,8 +33,13 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` add to and override the recommended ones."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.conf.getAll
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        if setting not in given:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -38,4 +49,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def min_hot_key_rows(spark: SparkSession) -> int:
     """The session's value of `MIN_HOT_KEY_ROWS`."""
-    return int(spark.conf.get(MIN_HOT_KEY_ROWS, RECOMMENDED_SETTINGS[MIN_HOT_KEY_ROWS]))
+    return int(spark.conf.get(MIN_HOT_KEY_ROWS, "20000"))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The session's value of `MAX_BROADCAST_BYTES`."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))

@@ -47,14 +47,15 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows: for each key, those of the last change that touched it."""
         numbers = self._live_numbers()
-        rows = self._scan(numbers)
-        if len(numbers) > 1:
-            changed_keys = [f"_changed_{key}" for key in self.keys]
-            changes = self._last_commits(self._scan(numbers[1:])).toDF(*changed_keys, "_last")
-            replaced = all_equal(self.keys, changed_keys) & (F.col(_COMMIT) < F.col("_last"))
-            earlier = self._scan(numbers[:-1]).join(changes, replaced, "left_anti")
-            rows = earlier.unionByName(self._scan(numbers[-1:]))
-        return _visible(rows)
+        if len(numbers) <= 1:
+            return _visible(self._scan(numbers))
+        changed_keys = [f"_changed_{key}" for key in self.keys]
+        last_changes = self._scan(numbers[1:]).groupBy(*self.keys).agg(F.max(_COMMIT))
+        replaced = all_equal(self.keys, changed_keys) & (F.col(_COMMIT) < F.col("_last_change"))
+        earlier = self._scan(numbers[:-1]).join(
+            last_changes.toDF(*changed_keys, "_last_change"), replaced, "left_anti"
+        )
+        return _visible(earlier.unionByName(self._scan(numbers[-1:])))
 
     def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Make ``rows``, which may be read from this table, its whole content."""
@@ -82,19 +83,15 @@ class KeyedTable:
     ) -> None:
         """`upsert` what ``combine`` makes of ``changes`` and the stored rows of their keys.
 
-        ``touched`` picks the stored rows by some of the key columns instead. They are located from
-        the key columns alone. When few are found, as for a batch of mostly new keys, Spark fetches
-        them with a broadcast, and the table's other columns are never shuffled.
+        ``touched`` picks the stored rows by some of the key columns instead. ``combine`` may also
+        be given a stored key that has no change, and must then return it as it is or not at all.
         """
         if self.has_applied(delivery):
             return
         with Scratch(self.spark) as scratch:
             if self.exists():
-                wanted = (changes.select(*self.keys) if touched is None else touched).distinct()
-                rows = self._scan(self._live_numbers())
-                places = scratch.save(self._last_commits(matching(rows, wanted)))
-                stored = _visible(matching(rows, places))
-                changes = changes.unionByName(stored, allowMissingColumns=True)
+                wanted = changes.select(*self.keys) if touched is None else touched
+                changes = changes.unionByName(self._find(wanted, scratch), allowMissingColumns=True)
             self.upsert(combine(changes), delivery)
 
     def has_applied(self, delivery: str | None) -> bool:
@@ -112,6 +109,22 @@ class KeyedTable:
         live = self._live_numbers()
         return [self._folder(c.number) for c in self._commits() if c.number not in live]
 
+    def _find(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+        """The current rows whose hash over the columns of ``wanted`` occurs there.
+
+        They are located from the key columns alone. When few are found, as for a batch of mostly
+        new keys, Spark fetches them with a broadcast, and the other columns are never shuffled.
+        """
+        rows = self._scan(self._live_numbers())
+        hashed = F.xxhash64(*wanted.columns).alias("_hash")
+        places = (
+            rows.select(hashed, *self.keys, _COMMIT)
+            .groupBy("_hash", *self.keys)
+            .agg(F.max(_COMMIT).alias(_COMMIT))
+            .join(wanted.select(hashed).distinct(), "_hash", "left_semi")
+        )
+        return _visible(matching(rows, scratch.save(places.drop("_hash"))))
+
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
@@ -120,9 +133,6 @@ class KeyedTable:
         self._schema = rows.schema
         return rows
 
-    def _last_commits(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(F.max(_COMMIT).alias(_COMMIT))
-
     def _commit(self, rows: DataFrame, is_full: bool, delivery: str | None) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))

@@ -30,7 +30,7 @@ class MessageIngest(StreamJob):
     archive already holds.
     """
 
-    inputs = ("api_responses",)
+    inputs = {"api_responses": ["*"]}
 
     def __init__(self, spark: SparkSession, config: Config, key: FernetKey):
         super().__init__(spark, f"{config.root}/message_stream")
@@ -72,7 +72,7 @@ class MessageIngest(StreamJob):
 class LatestUsers(StreamJob):
     """Keeps the current rows of every id while versions arrive in any order."""
 
-    inputs = ("raw_users",)
+    inputs = {"raw_users": ["id", "updated_at", *TEXT_COLUMNS]}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -2,6 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
@@ -19,10 +20,10 @@ from chatledger.sources.tables import read_inbox, read_table
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its tables under one ``folder``.
 
-    ``inputs`` names the raw tables whose rows it takes, one stream each.
+    ``inputs`` names the raw tables whose rows it takes, one stream each, and the columns it needs.
     """
 
-    inputs = ("raw_messages",)
+    inputs: Mapping[str, Sequence[str]] = {"raw_messages": ["*"]}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -79,9 +80,10 @@ def replay(
     with Scratch(job.spark) as scratch:
         inboxes = [f"{scratch.path}/{name}" for name in job.inputs]
         for start, end in pairwise(bounds):
+            is_due = (day >= start) & (day < end)
             deliver = [
-                partial(table.where((day >= start) & (day < end)).write.parquet, inbox, "append")
-                for table, inbox in zip(tables, inboxes, strict=True)
+                partial(table.where(is_due).select(*columns).write.parquet, inbox, "append")
+                for table, columns, inbox in zip(tables, job.inputs.values(), inboxes, strict=True)
             ]
             run_together(job.spark, deliver)
             job.start(*inboxes).awaitTermination()

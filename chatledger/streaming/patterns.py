@@ -26,6 +26,7 @@ class SenderBursts(StreamJob):
     the threshold. Streaming state would have to hold a set for every window, which has no bound.
     """
 
+    inputs = {"raw_messages": _TRAFFIC_COLUMNS}
     _SCHEMA = "sender_id bigint, receiver_id bigint, created_at timestamp"
 
     def __init__(
@@ -81,6 +82,8 @@ class ConversationSessions(StreamJob):
     piece per pair and slot. Even the busiest pair then has only a few dozen rows a day to merge.
     """
 
+    inputs = {"raw_messages": _TRAFFIC_COLUMNS}
+
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30 * MINUTE):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
@@ -139,6 +142,7 @@ class QuickReplies(StreamJob):
     and only the answers that the batch may have changed are stored.
     """
 
+    inputs = {"raw_messages": _TRAFFIC_COLUMNS}
     _SCHEMA = "user_a bigint, user_b bigint, created_at timestamp, from_a boolean"
 
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = 60 * MINUTE):

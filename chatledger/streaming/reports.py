@@ -58,6 +58,8 @@ class FreemiumMessages(StreamJob):
     list, so a busy sender is one row in that join.
     """
 
+    inputs = {"raw_messages": ["sender_id", "created_at"]}
+
     def __init__(self, spark: SparkSession, folder: str, versions: DataFrame):
         super().__init__(spark, folder)
         self.freemium = materialize(freemium_ids(identified(versions)))
@@ -87,7 +89,7 @@ class LonelyUsers(StreamJob):
     Both streams feed one small state row per id, so it doesn't matter which of them comes first.
     """
 
-    inputs = ("raw_users", "raw_messages")
+    inputs = {"raw_users": ["id", "updated_at", "pull_date"], "raw_messages": ["receiver_id"]}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from chatledger import catalog
+from chatledger.runtime.session import MAX_BROADCAST_BYTES
 from chatledger.sources.responses import NoHealthyResponse
 from chatledger.statements import duckdb_sql
 from tests.support import bag, run_duckdb
@@ -34,6 +35,7 @@ def outcomes(request, spark):
         if tables == "awkward_dir":
             # As at full scale, where no side of a join is small.
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            session.conf.set(MAX_BROADCAST_BYTES, "-1")
         result = JOBS[name](session, data_dir)
         return result.columns, bag(result)
 

@@ -77,7 +77,7 @@ def test_no_sort_or_join_parses_times_again(plan_of, name):
 
 
 def test_a_filter_on_the_time_does_not_parse_it_twice(plan_of):
-    assert plan_of("rolling_active_senders").count("try_cast(") == 1
+    assert plan_of("rolling_active_senders").count("T00:00:00") == 1
 
 
 def test_without_hot_keys_a_history_takes_one_shuffle(plan_of):

@@ -8,17 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatledger.operators.as_of import greatest_as_of
+from chatledger.operators.lookups import Lookup
 from chatledger.operators.running import Running, along_keys
 from chatledger.operators.skew import SALT, HotKeys
-from chatledger.runtime.session import MIN_HOT_KEY_ROWS
-from tests.support import bag, rows, settings, table
+from chatledger.runtime.session import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
+from tests.support import bag, executed_plan, rows, settings, table
 
 START = datetime(1969, 12, 31, 23, 50)
-NOTHING_HOT = HotKeys((), salts=8)
+NOTHING_HOT = HotKeys()
 
 
 def hot_among(frame, hot_keys, *columns):
-    return set(rows(frame.where(hot_keys.holds(*columns)).select(*columns).distinct()))
+    return set(rows(frame.where(hot_keys.holds(columns)).select(*columns).distinct()))
 
 
 def test_a_key_is_hot_only_with_both_a_large_share_and_many_rows(spark):
@@ -60,6 +61,20 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(spark):
         NOTHING_HOT.join(spark.range(1), spark.range(1), "id", "full")
 
 
+@pytest.mark.parametrize("length, is_small", [(5, True), (5000, False)])
+def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, length, is_small):
+    name = "x" * length
+    facts = table(spark, "k int", [(1,)] * 50 + [(2,), (None,)])
+    limits = {MAX_BROADCAST_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        lookup = Lookup.prepare(table(spark, "id int, name string", [(1, name)]), facts, ["k"])
+        joined = lookup.flag(lookup.join(facts, "k", "left", "its_"), "k", "listed")
+        plan = executed_plan(joined)
+    assert ("Broadcast" in plan, SALT in plan) == (is_small, not is_small)
+    assert joined.columns == ["k", "its_name", "listed"]
+    assert bag(joined) == {(1, name, True): 50, (2, None, False): 1, (None, None, False): 1}
+
+
 def timeline(seed, size):
     """Rows of (key, instant, serial, value), a few to a minute, with ties and nulls."""
     chance = random.Random(seed)
