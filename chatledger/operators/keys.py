@@ -6,14 +6,49 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.operators.columns import computed_once
+from chatledger.operators.skew import SALT, HotKeys, require_same_types
+from chatledger.runtime.parallel import would_be_broadcast
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+
+def matching(rows: DataFrame, wanted: DataFrame, costly: str | None = None) -> DataFrame:
     """The rows that agree with some row of ``wanted`` in all of its columns.
 
-    Both sides are shuffled for this join itself, so adaptive execution can split a hot key.
+    ``costly`` names one of these that ``rows`` has yet to compute, and should compute only once.
     """
-    renamed = wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns))
-    return rows.join(renamed, all_equal(wanted.columns, renamed.columns), "left_semi")
+    hot_keys = _hot_unless_broadcast(rows, wanted, wanted.columns)
+    rows = computed_once(rows, costly) if costly else rows
+    return _filter(rows, wanted, wanted.columns, hot_keys, "left_semi", F.lit(True))
+
+
+def not_matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], condition: Column
+) -> DataFrame:
+    """The rows for which no row of ``others`` has the same ``keys`` and meets ``condition``."""
+    hot_keys = _hot_unless_broadcast(rows, others, keys)
+    return _filter(rows, others, keys, hot_keys, "left_anti", condition)
+
+
+def _hot_unless_broadcast(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> HotKeys:
+    # Adaptive execution finds skew by compressed size, and so overlooks a flood of exact copies.
+    return HotKeys() if would_be_broadcast(others) else HotKeys.measure(rows, keys)
+
+
+def _filter(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    hot_keys: HotKeys,
+    how: str,
+    condition: Column,
+) -> DataFrame:
+    require_same_types(keys, rows, others)
+    if hot_keys:
+        rows = hot_keys.scatter(rows, keys, by_content=False)
+        others, keys = hot_keys.replicate(others, keys), [*keys, SALT]
+    renamed = {key: f"_other_{key}" for key in keys}
+    same_key = all_equal(list(renamed), list(renamed.values()))
+    return rows.join(others.withColumnsRenamed(renamed), same_key & condition, how).drop(SALT)
 
 
 def all_equal(left: Sequence[str], right: Sequence[str]) -> Column:

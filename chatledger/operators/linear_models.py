@@ -49,11 +49,12 @@ def _fit_and_score(
         constant = uninformed if least is None else least
         return stored.select(*rows.columns, F.lit(constant).alias("prediction"))
 
-    vectors = stored.withColumn("features", _feature_vector(stored, features))
+    is_training = F.isnotnull("_label")
+    vectors = stored.withColumn("features", _feature_vector(stored.where(is_training), features))
     estimator = GeneralizedLinearRegression(
         family=family, labelCol="_label", regParam=penalty / label_cnt, tol=0.01
     )
-    model = estimator.fit(vectors.where(F.isnotnull("_label")))
+    model = estimator.fit(vectors.where(is_training))
     return model.transform(vectors).select(*rows.columns, "prediction")
 
 

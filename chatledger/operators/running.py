@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import MINUTE, time_slot
-from chatledger.operators.skew import HotKeys
+from chatledger.operators.skew import HotKeys, require_same_types
 
 _SLICE = "_slice"
 _INHERITED = "_inherited"
@@ -90,6 +90,7 @@ def along_keys(
 
     ``work`` must treat each key on its own.
     """
+    require_same_types(keys, *tables)
     if not hot_keys:
         return work(Running(keys, sliced=False), *tables)
     is_hot = hot_keys.holds(keys)

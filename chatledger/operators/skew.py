@@ -17,6 +17,9 @@ Key = str | Sequence[str]
 _SIGHTINGS = 100
 _MAX_HOT_KEYS = 2000
 
+# Salts fall on partitions at random; with several for each, they fall more evenly.
+_SALTS_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -42,8 +45,8 @@ class HotKeys:
         hashes = [F.xxhash64(*_columns(key)) for key in keys]
         # The rollup adds the total of all sightings, under the hash null.
         sightings = dict(
-            rows.select(F.explode(F.array(*hashes)).alias("hash"))
-            .sample(fraction, seed=0)
+            rows.sample(fraction, seed=0)
+            .select(F.explode(F.array(*hashes)).alias("hash"))
             .rollup("hash")
             .count()
             .where(F.col("count") >= min_rows * fraction)
@@ -52,7 +55,7 @@ class HotKeys:
         )
         partition_share = sightings.pop(None, 0) / len(keys) / partitions
         hot = sorted(key for key, count in sightings.items() if 2 * count >= partition_share)
-        return cls(tuple(hot), partitions)
+        return cls(tuple(hot), _SALTS_PER_PARTITION * partitions)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -61,11 +64,15 @@ class HotKeys:
         """Whether a row's ``key`` is a hot one; never null."""
         return F.xxhash64(*_columns(key)).isin(*self.hashes)
 
-    def scatter(self, rows: DataFrame, key: Key) -> DataFrame:
-        """Add a salt that deals the rows of each hot key out to ``salts`` tasks."""
-        # Content and input partition are the same when a lost task is redone, unlike a random
-        # number, and the partition tells exact copies apart.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.salts))
+    def scatter(self, rows: DataFrame, key: Key, by_content: bool = True) -> DataFrame:
+        """Add a salt that deals the rows of each hot key out to many tasks.
+
+        It comes from the row's input partition and, if ``by_content``, from all its columns, which
+        is more even but keeps Spark from pruning them. Unlike a random number, both are the same
+        when a lost task is redone.
+        """
+        source = F.hash(F.spark_partition_id(), *(rows.columns if by_content else []))
+        salt = F.pmod(source, F.lit(self.salts))
         return rows.withColumn(SALT, F.when(self.holds(key), salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame, key: Key) -> DataFrame:
@@ -80,6 +87,7 @@ class HotKeys:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied lookup rows")
+        require_same_types(key, rows, lookup)
         if self:
             salted_key = [*_columns(key), SALT]
             joined = self.scatter(rows, key).join(self.replicate(lookup, key), salted_key, how)
@@ -89,5 +97,12 @@ class HotKeys:
         return joined.select(*rows.columns, *added)
 
 
+def require_same_types(key: Key, *tables: DataFrame) -> None:
+    """Equal values of different types hash differently, and would be hot in one table only."""
+    types = {tuple(dict(table.dtypes)[name] for name in _columns(key)) for table in tables}
+    if len(types) > 1:
+        raise TypeError(f"{key} must have the same type in all tables, but has {sorted(types)}")
+
+
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatledger.operators.columns import computed_once
 from chatledger.operators.keys import matching
 
 
@@ -16,7 +15,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     this never needs a key's tied rows in one task, however many copies there are.
     """
     newest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return matching(computed_once(rows, version), newest.where(F.isnotnull(version)))
+    return matching(rows, newest.where(F.isnotnull(version)), costly=version)
 
 
 def one_per_key(

@@ -19,6 +19,7 @@ from chatledger.model.users import (
 )
 from chatledger.operators.as_of import greatest_as_of
 from chatledger.operators.columns import computed_once, parse_times
+from chatledger.operators.lookups import Lookup
 from chatledger.operators.margins import group_by_grains
 from chatledger.operators.running import Running, along_keys
 
@@ -123,10 +124,12 @@ def subscription_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     nothing twice. An amount that is no plain number still is a sale, but adds no revenue.
     """
     versions = identified(load_versions(spark, data_dir))
-    users = per_user(versions, updated_at=F.max("updated_at"), country=least_current("country"))
+    users = per_user(versions, latest=F.max("updated_at"), country=least_current("country"))
+    histories = versions.select("user_id", "updated_at", "subscription")
     sales = (
-        computed_once(versions.select("user_id", "updated_at", "subscription"), "updated_at")
-        .join(users, ["user_id", "updated_at"])
+        Lookup.prepare(users, versions, ["user_id"])
+        .join(computed_once(histories, "updated_at"), "user_id", "inner")
+        .where(F.col("updated_at") == F.col("latest"))
         .select("user_id", "country", F.inline("subscription"))
         .where(F.col("status") == ACTIVE)
         .distinct()

@@ -64,7 +64,7 @@ def messages_archive_backfill(
     """
     messages = load_messages(spark, data_dir)
     archive = (config or Config.in_work_folder(spark, "archive-backfill")).archive(spark, "msg")
-    archive.write_days(messages, F.col("pull_date"))
+    archive.backfill(messages, F.col("pull_date"))
 
     last_day = messages.agg(F.max("pull_date")).first()[0]
     if last_day is not None:

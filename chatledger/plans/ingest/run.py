@@ -25,6 +25,13 @@ from chatledger.runtime.scratch import Scratch
 from chatledger.sinks.publication import Publication
 from chatledger.sources.responses import MESSAGES, USERS, Feed, Landing
 
+# The tables that the current user rows are split into.
+_USER_TABLES = {
+    "user": user_table,
+    "user_attributes": attribute_table,
+    "user_subscription": subscription_table,
+}
+
 
 class NoFinishedRun(RuntimeError):
     """The published tables are missing, or a stopped run has left them half replaced."""
@@ -111,14 +118,14 @@ class Run:
         run_together(self.spark, [partial(publishers[feed], journal) for feed in feeds])
 
     def _publish_users(self, journal: Journal) -> None:
+        current = current_rows(user_versions(self.landing(USERS).records()))
         with Scratch(self.spark) as scratch:
-            current = scratch.save(current_rows(user_versions(self.landing(USERS).records())))
-            tables = {
-                "user": user_table(current),
-                "user_attributes": attribute_table(current),
-                "user_subscription": subscription_table(current),
-            }
-            writes = [partial(self._publish, journal, *entry) for entry in tables.items()]
+            if not all(journal.has_done(f"{dataset}_recent") for dataset in _USER_TABLES):
+                current = scratch.save(current)
+            writes = [
+                partial(self._publish, journal, dataset, derive(current))
+                for dataset, derive in _USER_TABLES.items()
+            ]
             expose_users(self.config, *run_together(self.spark, writes))
 
     def _publish_messages(self, journal: Journal) -> None:

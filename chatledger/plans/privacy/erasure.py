@@ -33,8 +33,11 @@ def erase(archive: Archive, ids: DataFrame, person_columns: Sequence[str]) -> Da
     Expired days count too, since their files still exist. Only days with such a row are rewritten.
     Returns ``rows_before``, ``rows_erased`` and ``rows_after`` (read back) per ``archive_day``.
     """
+    archive.finish_rewrites()
     stored = archive.read(include_expired=True)
     day = archive_day().alias("archive_day")
+    # An archive in CSV format is read as text.
+    ids = ids.select(ids[0].cast(stored.schema[person_columns[0]].dataType))
     with Scratch(archive.spark) as scratch:
         listed = Lookup.prepare(ids, stored, person_columns, scratch)
 
@@ -96,7 +99,7 @@ def user_erasure(spark: SparkSession, data_dir: str, folder: str | None = None)
     def store_and_erase(dataset: str) -> DataFrame:
         table, person_columns = PERSONAL_DATASETS[dataset]
         archive = Archive(spark, root.child(dataset))
-        archive.write_days(read_table(spark, data_dir, table), F.col("pull_date"))
+        archive.backfill(read_table(spark, data_dir, table), F.col("pull_date"))
         return erase(archive, ids, person_columns).withColumnRenamed("archive_day", "pull_date")
 
     accounts = run_together(spark, [partial(store_and_erase, name) for name in PERSONAL_DATASETS])

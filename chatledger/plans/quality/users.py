@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from chatledger.model.subscriptions import count_elements
 from chatledger.model.users import TEXT_COLUMNS, aggregate_current, identified, load_versions
-from chatledger.operators.columns import computed_once
 from chatledger.operators.keys import matching
 from chatledger.operators.profiling import per_column
 from chatledger.runtime.scratch import materialize
@@ -89,7 +88,7 @@ def user_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = identified(load_versions(spark, data_dir))
     # Stored first, the few ties have a known size, which spares the versions a shuffle.
     ties = materialize(_tied_versions(versions).select("user_id", "updated_at"))
-    tied_rows = matching(computed_once(versions, "updated_at"), ties)
+    tied_rows = matching(versions, ties, costly="updated_at")
     values = (
         tied_rows.select("*", "profile.*")
         .unpivot("user_id", [*TEXT_COLUMNS, *PROFILE_CHECKS], "column_name", "value")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.model.subscriptions import latest_subscriptions, subscription_table
 from chatledger.model.users import (
     TEXT_COLUMNS,
     TIME_COLUMNS,
@@ -13,6 +12,8 @@ from chatledger.model.users import (
     load_versions,
     user_table,
 )
+from chatledger.operators.columns import parse_times
+from chatledger.operators.keys import matching
 from chatledger.operators.versions import one_per_key
 
 
@@ -49,7 +50,13 @@ def subscriptions_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     Starts are compared as instants, since their texts come in several zones and spellings. An id
     without a dated subscription has no row.
     """
-    return latest_subscriptions(subscription_table(current_rows(load_versions(spark, data_dir))))
+    versions = load_versions(spark, data_dir)
+    elements = versions.select("user_id", "updated_at", F.inline_outer("subscription"))
+    elements = parse_times(elements, "start_date", "end_date")
+    # One join picks both the latest version and, within it, the latest start.
+    latest = aggregate_current(elements, start_date=F.max("start_date"))
+    wanted = latest.select("user_id", "updated_at", "start_date").where(F.isnotnull("start_date"))
+    return matching(elements, wanted, costly="start_date").drop("updated_at")
 
 
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:

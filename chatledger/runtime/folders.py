@@ -19,8 +19,12 @@ class Folder:
         """The names of the entries, sorted; none if the folder doesn't exist."""
         if not self._system.exists(self._location):
             return []
+        # Joined in the JVM, a long listing takes one call instead of several per entry.
+        jvm = self.spark._jvm
         entries = self._system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def has(self, name: str) -> bool:
         """Whether an entry of that name exists."""

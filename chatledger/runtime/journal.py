@@ -50,7 +50,7 @@ class Journal:
     def step(self, name: str, action: Callable[[], object]) -> None:
         """Run ``action``, which must be safe to repeat, unless this attempt already finished it."""
         self._raise_if_stopped()
-        if self._folder.has(f"{name}.done"):
+        if self.has_done(name):
             log.info("skipping %s, which finished before the restart", name)
         else:
             action()
@@ -60,6 +60,10 @@ class Journal:
             self._stopped = True
         self._raise_if_stopped()
 
+    def has_done(self, name: str) -> bool:
+        """Whether this attempt has finished a step."""
+        return self._folder.has(f"{name}.done")
+
     def finish(self) -> None:
         """Close the attempt: the next run of this name starts afresh."""
         self._folder.mark("finished")

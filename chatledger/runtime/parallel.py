@@ -26,3 +26,10 @@ def across_cores(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def would_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark estimates ``table`` to be small enough to broadcast of its own accord."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimate <= settings.autoBroadcastJoinThreshold()

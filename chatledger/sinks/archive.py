@@ -59,10 +59,22 @@ class Archive:
 
         Rebalancing gives a small day one file and spreads a large day over many tasks.
         """
-        self.finish_rewrites()
         dated = self._dated(rows, day).hint("rebalance", *FOLDER_COLUMNS)
-        mode = "append" if append else "overwrite"
-        self.output.write(dated, mode, _ONLY_WRITTEN_DAYS, FOLDER_COLUMNS)
+        self._write_folders(dated, "append" if append else "overwrite")
+
+    def backfill(self, scan: DataFrame, day: Column) -> None:
+        """`write_days` for a plain file scan, without a shuffle if it is already in order of day.
+
+        A table that grew pull by pull usually is, and each task then writes only a file or two. A
+        scan too small to keep the cores busy is dealt out to them day by day.
+        """
+        tasks, cores = scan.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism
+        dated = self._dated(scan, day)
+        if 2 * tasks <= cores:
+            dated = dated.repartitionById(cores, F.unix_date(day))
+        elif not _is_in_order(scan, day, tasks):
+            dated = dated.hint("rebalance", *FOLDER_COLUMNS)
+        self._write_folders(dated, "overwrite")
 
     def read(self, include_expired: bool = False, with_files: bool = False) -> DataFrame:
         """The archived rows; ``with_files`` adds each row's ``file_path`` and ``file_size``."""
@@ -134,6 +146,10 @@ class Archive:
         self.schema = dated.schema
         return dated
 
+    def _write_folders(self, dated: DataFrame, mode: str) -> None:
+        self.finish_rewrites()
+        self.output.write(dated, mode, _ONLY_WRITTEN_DAYS, FOLDER_COLUMNS)
+
     def _write_folder(self, dated: DataFrame, day: date) -> None:
         self.output.child(day_folder(day)).write(dated.drop(*FOLDER_COLUMNS), "overwrite")
 
@@ -152,3 +168,10 @@ class Archive:
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.output.path}/{name}")
+
+
+def _is_in_order(scan: DataFrame, day: Column, tasks: int) -> bool:
+    """Whether writing the scan as it is gives at most twice the files of a perfectly sorted one."""
+    pieces = scan.select(F.spark_partition_id(), day.alias("day")).distinct()
+    files, days = pieces.agg(F.count("*"), F.approx_count_distinct("day")).first()
+    return files <= 2 * (tasks + days)

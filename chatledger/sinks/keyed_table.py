@@ -7,7 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.operators.keys import all_equal, matching
+from chatledger.operators.keys import matching, not_matching
 from chatledger.runtime.folders import Folder
 from chatledger.runtime.scratch import Scratch
 
@@ -49,12 +49,9 @@ class KeyedTable:
         numbers = self._live_numbers()
         if len(numbers) <= 1:
             return _visible(self._scan(numbers))
-        changed_keys = [f"_changed_{key}" for key in self.keys]
-        last_changes = self._scan(numbers[1:]).groupBy(*self.keys).agg(F.max(_COMMIT))
-        replaced = all_equal(self.keys, changed_keys) & (F.col(_COMMIT) < F.col("_last_change"))
-        earlier = self._scan(numbers[:-1]).join(
-            last_changes.toDF(*changed_keys, "_last_change"), replaced, "left_anti"
-        )
+        changed = self._scan(numbers[1:]).groupBy(*self.keys).agg(F.max(_COMMIT).alias("_last"))
+        is_replaced = F.col(_COMMIT) < F.col("_last")
+        earlier = not_matching(self._scan(numbers[:-1]), changed, self.keys, is_replaced)
         return _visible(earlier.unionByName(self._scan(numbers[-1:])))
 
     def replace(self, rows: DataFrame, delivery: str | None = None) -> None:

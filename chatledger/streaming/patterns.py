@@ -159,11 +159,9 @@ class QuickReplies(StreamJob):
         self.traffic.append(batch, batch_id)
         nearby = self.traffic.around(batch_id)
         touched = self.traffic.batch(batch_id).select(PAIR).distinct()
-        replies = first_replies(
-            nearby.join(touched, PAIR, "left_semi"),
-            HotKeys.measure(nearby, PAIR),
-            is_new=F.col("batch_id") == batch_id,
-        )
+        hot_pairs = HotKeys.measure(nearby, PAIR)
+        context = hot_pairs.join(nearby, touched, PAIR, "left_semi")
+        replies = first_replies(context, hot_pairs, is_new=F.col("batch_id") == batch_id)
         wait = micros_between("created_at", "replied_at")
         quick = replies.where(F.col("affected") & (wait <= self.limit_seconds * MICROS_PER_SECOND))
         self.replies.upsert(quick.drop("affected"))

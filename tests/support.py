@@ -80,14 +80,17 @@ def executed_plan(frame):
 
 @contextmanager
 def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
+    before = spark.conf.getAll
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in values:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
 
 
 class Crash(BaseException):

@@ -2,6 +2,7 @@ import json
 from collections import Counter
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatledger.plans.privacy.erasure import erase
@@ -10,7 +11,7 @@ from chatledger.sinks.archive import Archive
 from chatledger.sinks.outputs import Output
 from chatledger.sources.tables import read_table
 from tests.awkward_tables import HOT_ID
-from tests.support import bag, data_files, rows, table
+from tests.support import Crash, bag, crash, data_files, rows, table
 
 
 def test_erasure_reaches_the_files_of_emptied_and_expired_days(spark, tmp_path):
@@ -35,6 +36,18 @@ def test_erasure_reaches_the_files_of_emptied_and_expired_days(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_an_erasure_that_stopped_after_staging_is_completed(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, Output(str(tmp_path)))
+    archive.write_day(spark.range(3), date(2024, 1, 1))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Archive, "_copy_in", crash)
+        erase(archive, spark.range(2), ["id"])
+    assert archive.output.read(spark).count() == 3
+
+    erase(archive, spark.range(2), ["id"])
+    assert rows(archive.output.read(spark).select("id")) == [(2,)]
+
+
 def export(spark, data_dir, folder, **options):
     people = table(spark, "user_id bigint", [(HOT_ID,), (5,), (999,)])
     users, messages = (read_table(spark, data_dir, name) for name in ("raw_users", "raw_messages"))

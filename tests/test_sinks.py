@@ -64,6 +64,19 @@ def test_publishing_replaces_recent_and_one_archive_day(spark, tmp_path, file_fo
     assert publish(0, DAYS[1]).archive.read().count() == 1
 
 
+@pytest.mark.parametrize(
+    "tasks, day_number",
+    [(8, "id div 200"), (8, "id % 4"), (1, "id % 4")],
+    ids=["in order", "scattered", "small"],
+)
+def test_a_backfill_leaves_few_files_per_day(spark, tmp_path, tasks, day_number):
+    archive = Archive(spark, Output(str(tmp_path)))
+    day = F.date_add(F.lit(DAYS[0]), F.expr(day_number).cast("int"))
+    archive.backfill(spark.range(0, 800, 1, tasks), day)
+    assert list(bag(archive.read().select("insert_date")).values()) == [200] * 4
+    assert len(data_files(tmp_path)) <= 8
+
+
 @pytest.fixture
 def fragmented(spark, tmp_path):
     """Three days of twelve rows in four files each."""

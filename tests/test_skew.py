@@ -11,6 +11,7 @@ from chatledger.operators.as_of import greatest_as_of
 from chatledger.operators.lookups import Lookup
 from chatledger.operators.running import Running, along_keys
 from chatledger.operators.skew import SALT, HotKeys
+from chatledger.operators.versions import latest_per_key
 from chatledger.runtime.session import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 from tests.support import bag, executed_plan, rows, settings, table
 
@@ -43,7 +44,19 @@ def test_an_empty_table_has_no_hot_key(spark):
 def test_the_rows_of_a_hot_key_are_dealt_out(spark, payload):
     source = spark.range(0, 6400, 1, 64).selectExpr("7 AS k", f"{payload} AS v")
     sizes = bag(HotKeys.measure(source, "k").scatter(source, "k").select(SALT))
-    assert len(sizes) == 8 and max(sizes.values()) < 6400 / 4
+    assert len(sizes) >= 8 and max(sizes.values()) < 6400 / 4
+
+
+def test_a_flood_of_copies_of_the_latest_version_is_shared_among_tasks(spark):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
+    source = spark.range(0, 6400, 1, 64).select(key.alias("k"), F.abs(key).alias("version"))
+    as_at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_at_scale):
+        sizes = bag(latest_per_key(source, ["k"], "version").select(F.spark_partition_id()))
+    assert sizes.total() == 6400 and max(sizes.values()) < 6400 / 4
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -61,6 +74,11 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(spark):
         NOTHING_HOT.join(spark.range(1), spark.range(1), "id", "full")
 
 
+def test_keys_of_different_types_are_refused_even_before_one_is_hot(spark):
+    with pytest.raises(TypeError, match="same type"):
+        NOTHING_HOT.join(spark.range(1), table(spark, "id int", [(0,)]), "id")
+
+
 @pytest.mark.parametrize("length, is_small", [(5, True), (5000, False)])
 def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, length, is_small):
     name = "x" * length
