@@ -5,6 +5,9 @@ import logging
 from collections.abc import Sequence
 
 from chatledger.cli import jobs, operations
+from chatledger.plans.ingest.run import NoFinishedRun
+from chatledger.sinks.outputs import UnknownFormat
+from chatledger.sources.responses import NoHealthyResponse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -17,4 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chatledger").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (NoFinishedRun, NoHealthyResponse, UnknownFormat) as refusal:
+        raise SystemExit(f"chatledger: {refusal}") from refusal

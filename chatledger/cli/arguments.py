@@ -1,6 +1,6 @@
 """Arguments that several commands share."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from pathlib import Path
 
@@ -32,7 +32,10 @@ def config_from(options: Namespace) -> Config:
 
 def key_file(path: str) -> FernetKey:
     """The key in a local file. Keys are never arguments, which other users of a host can see."""
-    return FernetKey.from_text(Path(path).read_text())
+    try:
+        return FernetKey.from_text(Path(path).read_text())
+    except (OSError, ValueError):
+        raise ArgumentTypeError(f"cannot read a Fernet key from {path}") from None
 
 
 def key_files(paths: str) -> list[FernetKey]:

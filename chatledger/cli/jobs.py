@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
@@ -77,7 +77,7 @@ def _arguments(job: catalog.Job, options: Namespace) -> dict[str, Any]:
             raise SystemExit(f"cannot set {name!r}; see: describe {options.name}")
         try:
             arguments[name] = read(text)
-        except (OSError, ValueError) as error:
+        except (ArgumentTypeError, ValueError) as error:
             raise SystemExit(f"cannot set {name!r}: {error}") from error
 
     if options.root or options.protected_root or options.config:

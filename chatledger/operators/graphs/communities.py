@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatledger.operators.graphs.edges import both_ways
 from chatledger.operators.keys import all_equal
+from chatledger.operators.lookups import Lookup
 from chatledger.operators.skew import HotKeys
 from chatledger.runtime.scratch import Scratch, materialize
 
@@ -36,8 +37,11 @@ def find_communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.05)
                 members = _relabel(members, "community", moved, hubs)
 
         members = scratch.save(members)
-        names = members.groupBy("community").agg(F.min("node"), F.count("*"))
-        named = HotKeys.measure(members, "community").join(members, names, "community")
+        summaries = members.groupBy("community").agg(
+            F.min("node").alias("least_node"), F.count("*").alias("size")
+        )
+        names = Lookup.prepare(summaries, members, ["community"], scratch)
+        named = names.join(members, "community", "inner")
         return materialize(named.drop("community").toDF("node", "community", "size"))
 
 

@@ -4,14 +4,13 @@ Every node is hooked to its least smaller neighbour, each resulting tree is coll
 and the edges that still join different trees form the next, much smaller graph. The number of
 passes grows with the logarithm of the graph's size, not with the length of its longest chain.
 
-All joins here are between stored tables, so adaptive execution splits the rows of a hub.
+Both sides of each hop are shuffled for that join alone, so adaptive execution splits a hub's rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.operators.skew import HotKeys
-from chatledger.operators.unions import stack
+from chatledger.operators.lookups import Lookup
 from chatledger.runtime.scratch import Scratch, materialize
 
 _HOPS_PER_PASS = 3
@@ -21,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its least node) and ``size`` for each node linked to another."""
     with Scratch(edges.sparkSession) as scratch:
         links, remaining = scratch.save_measured(_undirected(edges, "src", "dst"), F.count("*"))
-        forests = [links.limit(0)]
+        forests = []
         while remaining:
             roots = _flatten(links.groupBy("node").agg(F.min("parent").alias("parent")), scratch)
             forests.append(roots)
@@ -29,11 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
             links, remaining = scratch.save_measured(
                 _undirected(contracted, "node", "parent"), F.count("*")
             )
-        children = _flatten(stack(forests), scratch).toDF("node", "component")
 
-        sizes = children.groupBy("component").agg((F.count("*") + 1).alias("size"))
-        sized = HotKeys.measure(children, "component").join(children, sizes, "component")
-        return materialize(sized.unionByName(sizes.withColumn("node", F.col("component"))))
+        # The root of a tree in one forest may be a child in a later one.
+        children = forests.pop() if forests else links
+        for forest in reversed(forests):
+            lifted = _hop(forest, "parent", children).drop("moved")
+            children = scratch.save(lifted.unionByName(children))
+        children = children.toDF("node", "component")
+
+        counts = children.groupBy("component").agg((F.count("*") + 1).alias("size"))
+        sizes = Lookup.prepare(counts, children, ["component"], scratch)
+        roots = sizes.table.withColumn("node", F.col("component"))
+        return materialize(sizes.join(children, "component", "inner").unionByName(roots))
 
 
 def _undirected(edges: DataFrame, one: Column | str, other: Column | str) -> DataFrame:

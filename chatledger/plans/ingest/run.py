@@ -19,7 +19,7 @@ from chatledger.model.users import attribute_table, current_rows, user_table, us
 from chatledger.operators.encryption import SUFFIX, encrypt_columns
 from chatledger.operators.unions import stack
 from chatledger.plans.reports.configured import expose_messages, expose_users, write_sheet
-from chatledger.runtime.journal import Journal, last_attempt
+from chatledger.runtime.journal import Journal, attempts
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch
 from chatledger.sinks.publication import Publication
@@ -39,7 +39,8 @@ class NoFinishedRun(RuntimeError):
 
 def last_run_date(spark: SparkSession, config: Config) -> date:
     """The date of the run that filled the recent folders."""
-    attempt = last_attempt(spark, config.folders["runs"])
+    # An attempt that didn't get past landing has left the published tables as they were.
+    attempt = next((a for a in attempts(spark, config.folders["runs"]) if a.steps_done), None)
     if attempt is None or not attempt.finished:
         raise NoFinishedRun(f"finish a daily run under {config.root} first")
     return date.fromisoformat(attempt.name.partition("_")[0])

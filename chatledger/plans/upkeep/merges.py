@@ -49,6 +49,7 @@ def merge_messages(table: KeyedTable, raw: DataFrame, set_aside: Output) -> None
         *MESSAGE_COLUMNS,
         F.col("pull_date").alias("first_pull_date"),
         F.col("pull_date").alias("last_pull_date"),
+        F.lit(True).alias("is_new"),
     )
     run_together(
         raw.sparkSession,
@@ -60,11 +61,20 @@ def merge_messages(table: KeyedTable, raw: DataFrame, set_aside: Output) -> None
 
 
 def _winning_deliveries(rows: DataFrame) -> DataFrame:
-    precedence = F.struct("last_pull_date", "created_at", "message", "sender_id", "receiver_id")
+    """The row to store for each id, unless that is the one already stored."""
+    is_stored = F.isnull("is_new").alias("is_stored")
+    precedence = ["last_pull_date", "created_at", "message", "sender_id", "receiver_id", is_stored]
     winners = rows.groupBy("msg_id").agg(
-        F.max(precedence).alias("winner"), F.min("first_pull_date").alias("first_pull_date")
+        F.max(F.struct(*precedence)).alias("winner"),
+        F.min("first_pull_date").alias("first_pull_date"),
+        F.min(F.when(is_stored, F.col("first_pull_date"))).alias("stored_first_pull_date"),
+    )
+    changed = ~F.col("winner.is_stored") | F.expr("first_pull_date < stored_first_pull_date")
+    return (
+        winners.where(changed)
+        .select("*", "winner.*")
+        .select(*MESSAGE_COLUMNS, "first_pull_date", "last_pull_date")
     )
-    return winners.select("*", "winner.*").select(*rows.columns)
 
 
 def add_counts(table: KeyedTable, counts: DataFrame, delivery: str) -> None:

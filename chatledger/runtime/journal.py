@@ -1,7 +1,7 @@
 """A record of finished steps, so that a stopped run resumes instead of starting over."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,16 +20,17 @@ class Attempt(NamedTuple):
 
     number: int
     name: str
+    steps_done: list[str]
     finished: bool
 
 
-def last_attempt(spark: SparkSession, path: str) -> Attempt | None:
-    """The latest attempt recorded under ``path``, if there is any."""
-    folders = Folder(spark, path).names()
-    if not folders:
-        return None
-    number, _, name = folders[-1].partition("-")
-    return Attempt(int(number), name, Folder(spark, f"{path}/{folders[-1]}").has("finished"))
+def attempts(spark: SparkSession, path: str) -> Iterator[Attempt]:
+    """The attempts recorded under ``path``, the latest first."""
+    for folder in reversed(Folder(spark, path).names()):
+        number, _, name = folder.partition("-")
+        marks = Folder(spark, f"{path}/{folder}").names()
+        steps_done = [mark.removesuffix(".done") for mark in marks if mark.endswith(".done")]
+        yield Attempt(int(number), name, steps_done, "finished" in marks)
 
 
 class Journal:
@@ -40,7 +41,7 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str, stop_after: str | None = None):
-        last = last_attempt(spark, path) or Attempt(0, "", True)
+        last = next(attempts(spark, path), Attempt(0, "", [], True))
         number = last.number if last.name == name and not last.finished else last.number + 1
         self._folder = Folder(spark, f"{path}/{number:08}-{name}")
         self._folder.mark("started")

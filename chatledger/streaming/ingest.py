@@ -21,6 +21,9 @@ from chatledger.sources.responses import MESSAGES, USABLE, classify, parse_recor
 from chatledger.streaming.history import History
 from chatledger.streaming.job import StreamJob, replay
 
+# Among a trillion messages, the chance that any two share a fingerprint is about 1 in 10**15.
+_FINGERPRINT_BYTES = 16
+
 
 class MessageIngest(StreamJob):
     """Appends the records of message responses to the archive and to its encrypted twin.
@@ -112,7 +115,7 @@ class MessageDedupe(StreamJob):
         weeks = [week for (week,) in batch.select(self.output.week()).distinct().collect()]
         seen = self.output.in_weeks(weeks).where(F.col("batch_id") < batch_id)
         content = F.struct(*MESSAGE_COLUMNS).withField("created_at", F.unix_micros("created_at"))
-        fingerprint = F.unhex(F.sha2(F.to_json(content), 256))
+        fingerprint = F.substring(F.unhex(F.sha2(F.to_json(content), 256)), 1, _FINGERPRINT_BYTES)
         # Both steps go by the fingerprint, so they share one shuffle.
         messages = batch.withColumn("fingerprint", fingerprint).dropDuplicates(["fingerprint"])
         self.output.append(messages.join(seen, "fingerprint", "left_anti"), batch_id)

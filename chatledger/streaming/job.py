@@ -14,8 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from chatledger.operators.unions import stack
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch
+from chatledger.sinks.outputs import Output
 from chatledger.sources.tables import read_inbox, read_table
 
+# A stretch of days comes from few tasks, and so in few files. This lets many tasks read them.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024 * 1024)}
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its tables under one ``folder``.
@@ -78,13 +82,14 @@ def replay(
     bounds = [first + timedelta(math.ceil(number * stretch)) for number in range(deliveries + 1)]
 
     with Scratch(job.spark) as scratch:
-        inboxes = [f"{scratch.path}/{name}" for name in job.inputs]
+        root = Output(scratch.path, mode="append", options=_SMALL_ROW_GROUPS)
+        inboxes = [root.child(name) for name in job.inputs]
         for start, end in pairwise(bounds):
             is_due = (day >= start) & (day < end)
             deliver = [
-                partial(table.where(is_due).select(*columns).write.parquet, inbox, "append")
+                partial(inbox.write, table.where(is_due).select(*columns))
                 for table, columns, inbox in zip(tables, job.inputs.values(), inboxes, strict=True)
             ]
             run_together(job.spark, deliver)
-            job.start(*inboxes).awaitTermination()
+            job.start(*(inbox.path for inbox in inboxes)).awaitTermination()
     return job.result()

@@ -68,6 +68,8 @@ def test_a_job_warns_of_the_sample_key(command, tiny_dir, caplog):
         ("job top_senders_by_country --data x --set colour=red", "colour"),
         ("job top_senders_by_country --data x --set places=many", "places"),
         (f"job lonely_users --data x {ROOTS}", "no configuration"),
+        ("job messages_decrypt --data x --set keys={0}/users.json", "Fernet key"),
+        (f"audit --key-file {{0}}/key {ROOTS}", "finish a daily run"),
         ("stream lonely-users --inbox a --folder {0}/job", "raw_users, raw_messages"),
         ("stream quick-replies --inbox a", "--folder"),
     ],

@@ -89,6 +89,16 @@ def test_nothing_is_published_if_one_feed_is_unhealthy(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("*/*")) == ["landing", "runs"]
 
 
+def test_an_unhealthy_pull_leaves_the_last_run_standing(spark, tmp_path):
+    config = configure(tmp_path)
+    Run(spark, config, DAY).tables_only(pull(spark), [MESSAGES])
+    published = data_files(tmp_path / "open/msg")
+    with pytest.raises(NoHealthyResponse):
+        Run(spark, config, date(2024, 4, 8)).tables_only(pull(spark, 503), [MESSAGES])
+    assert data_files(tmp_path / "open/msg") == published
+    assert last_run_date(spark, config) == DAY
+
+
 def test_a_bad_configuration_is_refused_before_any_work(spark, tmp_path):
     config = configure(tmp_path, outputs={"dq_op_recent": {"path": "{root}/x", "format": "scroll"}})
     with pytest.raises(UnknownFormat):

@@ -50,6 +50,13 @@ def test_messages_without_an_id_are_set_aside_unchanged(spark, awkward_dir, tmp_
     assert bag(aside.read(spark)) == bag(raw.where("id IS NULL"))
 
 
+def test_a_replayed_delivery_of_messages_writes_no_row(spark, awkward_dir, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path / "msg"), ["msg_id"])
+    for _ in range(2):
+        merge_messages(stored, read_table(spark, awkward_dir, "raw_messages"))
+    assert spark.read.parquet(stored.path).count() == stored.read().count()
+
+
 def test_a_late_version_cannot_bring_deleted_subscriptions_back(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["user_id"])
     older = {"id": 1, "updated_at": "2024-01-01", "subscription": [{"status": "Active"}]}
