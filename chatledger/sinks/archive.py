@@ -41,7 +41,7 @@ class Archive:
     """A dated archive with one writer at a time.
 
     ``schema`` is that of the rows with their date columns. It is remembered from the last write,
-    and otherwise taken from the files.
+    and otherwise merged from all files, so that a rewrite keeps the columns that only some have.
     """
 
     def __init__(self, spark: SparkSession, output: Output, schema: StructType | None = None):
@@ -78,18 +78,26 @@ class Archive:
 
     def read(self, include_expired: bool = False, with_files: bool = False) -> DataFrame:
         """The archived rows; ``with_files`` adds each row's ``file_path`` and ``file_size``."""
-        rows = self._scan(self.output, with_files)
+        files = ["_metadata.file_path", "_metadata.file_size"] if with_files else []
+        rows = self._scan(self.output).select("*", *files)
         for stage, days in self._unfinished_rewrites():
-            staged = self._scan(self._staged(stage), with_files)
+            staged = self._scan(self._staged(stage)).select("*", *files)
             rows = rows.where(~archive_day().isin(days)).unionByName(staged)
-        cutoffs = self._folder(_EXPIRY).names()
-        if cutoffs and not include_expired:
-            rows = rows.where(archive_day() >= date.fromisoformat(cutoffs[-1]))
-        return rows
+        cutoff = None if include_expired else self._cutoff()
+        return rows.where(archive_day() >= cutoff) if cutoff else rows
 
     def read_day(self, day: date) -> DataFrame:
-        """The rows of one day."""
-        return self.read().where(archive_day() == day)
+        """The rows of one day. As a rule, the files of the other days aren't even listed."""
+        is_in_its_folder = (
+            day >= (self._cutoff() or day)
+            and not any(day in days for _, days in self._unfinished_rewrites())
+            and Folder(self.spark, self.output.path).has(day_folder(day))
+        )
+        if not is_in_its_folder:
+            return self.read().where(archive_day() == day)
+        folder = self.output.child(day_folder(day))
+        schema = self.schema or self._schema_of(folder)
+        return folder.read(self.spark, schema, {"basePath": self.output.path})
 
     def expire_before(self, cutoff: date) -> None:
         """Hide the days before ``cutoff`` from `read`, all at once.
@@ -153,15 +161,17 @@ class Archive:
     def _write_folder(self, dated: DataFrame, day: date) -> None:
         self.output.child(day_folder(day)).write(dated.drop(*FOLDER_COLUMNS), "overwrite")
 
-    def _scan(self, output: Output, with_files: bool = False) -> DataFrame:
-        if self.schema is None:
-            # Left to itself, Spark would read the folder name 'month=04' as the number 4.
-            stored = self.output.read(self.spark).drop(*FOLDER_COLUMNS)
-            self.schema = with_run_date(stored, F.current_date()).schema
-        rows = output.read(self.spark, self.schema)
-        if with_files:
-            return rows.select("*", "_metadata.file_path", "_metadata.file_size")
-        return rows
+    def _cutoff(self) -> date | None:
+        return max(map(date.fromisoformat, self._folder(_EXPIRY).names()), default=None)
+
+    def _scan(self, output: Output) -> DataFrame:
+        self.schema = self.schema or self._schema_of(self.output)
+        return output.read(self.spark, self.schema)
+
+    def _schema_of(self, output: Output) -> StructType:
+        # Left to itself, Spark would read the folder name 'month=04' as the number 4.
+        stored = output.read(self.spark, options={"mergeSchema": "true"}).drop(*FOLDER_COLUMNS)
+        return with_run_date(stored, F.current_date()).schema
 
     def _staged(self, stage: Folder) -> Output:
         return replace(self.output, path=f"{stage.path}/rows")

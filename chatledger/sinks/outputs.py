@@ -66,15 +66,20 @@ class Output:
         writer.save(self.path, self.format, mode or self.mode, partition_by)
         log.info("wrote %s", self.path)
 
-    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        schema: StructType | str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """Read the table back. Without a schema, Parquet supplies its own and CSV is all text."""
-        options = self._options()
+        options = self._options(options)
         if self.format == "csv":
             # A null is written as nothing and '' as "". The reader keeps them apart only if its
             # word for null is something that occurs nowhere.
             options.setdefault("nullValue", uuid4().hex)
         return spark.read.options(**options).load(self.path, self.format, schema)
 
-    def _options(self, extra: Mapping[str, str] | None = None) -> dict[str, str]:
+    def _options(self, extra: Mapping[str, str] | None) -> dict[str, str]:
         self.check()
         return {**FORMAT_OPTIONS[self.format], **self.options, **(extra or {})}

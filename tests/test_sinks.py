@@ -104,6 +104,19 @@ def test_maintenance_expires_and_compacts(fragmented):
     assert data_files(fragmented.output.path) == files
 
 
+def test_an_expired_or_missing_day_is_empty(fragmented):
+    fragmented.expire_before(DAYS[1])
+    days = [DAYS[0], DAYS[1], date(2030, 1, 1)]
+    assert [reopened(fragmented).read_day(day).count() for day in days] == [0, 12, 0]
+
+
+def test_compaction_keeps_a_column_that_only_some_files_have(spark, fragmented):
+    noted = spark.range(1).withColumn("note", F.lit("added later"))
+    fragmented.write_days(noted, F.lit(DAYS[1]), append=True)
+    maintain_archive(reopened(fragmented), DAYS[0])
+    assert bag(reopened(fragmented).read().select("note")) == {(None,): 36, ("added later",): 1}
+
+
 def test_a_stop_while_staging_changes_nothing(fragmented, monkeypatch):
     files, everything = data_files(fragmented.output.path), bag(fragmented.read())
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -124,6 +137,7 @@ def test_a_stop_with_a_day_half_replaced_loses_nothing(spark, fragmented, monkey
         patch.setattr(Archive, "_copy_in", damage_a_day_and_crash)
         maintain_archive(fragmented, DAYS[0])
     assert fragmented.output.read(spark).count() == 24
+    assert reopened(fragmented).read_day(DAYS[0]).count() == 12
     assert bag(reopened(fragmented).read()) == everything
 
     maintain_archive(reopened(fragmented), DAYS[0])
