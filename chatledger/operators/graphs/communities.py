@@ -27,7 +27,7 @@ def find_communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.05)
         members = nodes.select("node", F.col("node").alias("community"))
         gain = min_gain
         while total and gain >= min_gain:
-            hubs = HotKeys.measure(links, "src")
+            hubs = HotKeys.for_join(links, nodes, "src")
             moved = _move_nodes(links, nodes, total, sweeps, hubs, scratch)
             merged = _relabel(_relabel(links, "src", moved, hubs), "dst", moved, hubs)
             links = scratch.save(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))

@@ -4,13 +4,16 @@ Every node is hooked to its least smaller neighbour, each resulting tree is coll
 and the edges that still join different trees form the next, much smaller graph. The number of
 passes grows with the logarithm of the graph's size, not with the length of its longest chain.
 
-Both sides of each hop are shuffled for that join alone, so adaptive execution splits a hub's rows.
+A *forest* here is a table of ``node`` and ``parent``, in which the roots have no row. The root of a
+giant component is a hot key, which the joins split like any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.operators.lookups import Lookup
+from chatledger.operators.lookups import Lookup, bytes_in_memory
 from chatledger.runtime.scratch import Scratch, materialize
 
 _HOPS_PER_PASS = 3
@@ -19,49 +22,59 @@ _HOPS_PER_PASS = 3
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its least node) and ``size`` for each node linked to another."""
     with Scratch(edges.sparkSession) as scratch:
-        links, remaining = scratch.save_measured(_undirected(edges, "src", "dst"), F.count("*"))
-        forests = []
-        while remaining:
-            roots = _flatten(links.groupBy("node").agg(F.min("parent").alias("parent")), scratch)
-            forests.append(roots)
-            contracted = _hop(_hop(links, "node", roots), "parent", roots)
-            links, remaining = scratch.save_measured(
-                _undirected(contracted, "node", "parent"), F.count("*")
-            )
-
-        # The root of a tree in one forest may be a child in a later one.
-        children = forests.pop() if forests else links
-        for forest in reversed(forests):
-            lifted = _hop(forest, "parent", children).drop("moved")
-            children = scratch.save(lifted.unionByName(children))
-        children = children.toDF("node", "component")
-
+        children = _roots_of(edges.select("src", "dst"), scratch).toDF("node", "component")
         counts = children.groupBy("component").agg((F.count("*") + 1).alias("size"))
         sizes = Lookup.prepare(counts, children, ["component"], scratch)
         roots = sizes.table.withColumn("node", F.col("component"))
         return materialize(sizes.join(children, "component", "inner").unionByName(roots))
 
 
-def _undirected(edges: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
+def _roots_of(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """A stored forest in which every node points straight at the least node of its component."""
+    forests = []
+    while True:
+        links, link_cnt = scratch.save_measured(_undirected(edges), F.count("*"))
+        if not link_cnt:
+            break
+        forest, size = _flatten(links.groupBy("node").agg(F.min("parent").alias("parent")), scratch)
+        forests.append(forest)
+        roots = Lookup.of_size(forest, size, links, ["node", "parent"])
+        edges = _lift(_lift(links, "node", roots), "parent", roots)
+
+    # The root of a tree in one forest may be a child in a later one.
+    children, size = (forests.pop(), size) if forests else (links, 0)
+    for forest in reversed(forests):
+        lifted = _lift(forest, "parent", Lookup.of_size(children, size, forest, ["parent"]))
+        children, size = scratch.save_measured(lifted.union(children), bytes_in_memory(children))
+    return children
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
     """Each link between two nodes once, from the greater ``node`` to a possible ``parent``."""
-    ends = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("node", "parent")
     return ends.where(F.col("node") != F.col("parent")).distinct()
 
 
-def _hop(rows: DataFrame, column: str, forest: DataFrame) -> DataFrame:
-    """Replace ``column`` with its parent where it has one, which sets ``moved``."""
-    joined = rows.join(forest.toDF(column, "_parent"), column, "left")
-    hopped = {column: F.coalesce("_parent", column), "moved": F.isnotnull("_parent")}
-    return joined.withColumns(hopped).select("node", "parent", "moved")
+def _lift(rows: DataFrame, column: str, forest: Lookup) -> DataFrame:
+    """Replace the node in ``column`` with its parent, where it has one."""
+    joined = forest.join(rows, column, "left", prefix="its_")
+    return joined.withColumn(column, F.coalesce("its_parent", column)).select(rows.columns)
 
 
-def _flatten(forest: DataFrame, scratch: Scratch) -> DataFrame:
-    """Point every node straight at its tree's root; each pass divides the depth by four."""
-    forest, unsettled = scratch.save_measured(forest, F.count("*"))
+def _flatten(forest: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Point every node at its tree's root, and measure the result. A pass quarters the depth."""
+    forest, size = scratch.save_measured(forest, bytes_in_memory(forest))
+    unsettled = True
     while unsettled:
-        jumped = forest
+        above = Lookup.of_size(forest.withColumn("deeper", F.lit(True)), size, forest, ["parent"])
+        # Each hop starts from the stored forest again, so all of them have the same hot keys.
         for _ in range(_HOPS_PER_PASS):
-            jumped = _hop(jumped, "parent", forest)
-        jumped, unsettled = scratch.save_measured(jumped, F.count_if("moved"))
-        forest = jumped.drop("moved")
-    return forest
+            hopped = above.join(forest, "parent", "left", prefix="its_").select(
+                "node",
+                F.coalesce("its_parent", "parent").alias("parent"),
+                F.col("its_deeper").alias("deeper"),
+            )
+            above = replace(above, table=hopped)
+        stored, unsettled = scratch.save_measured(above.table, F.count("deeper"))
+        forest = stored.drop("deeper")
+    return forest, size

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from chatledger.operators.columns import computed_once
 from chatledger.operators.skew import SALT, HotKeys, require_same_types
-from chatledger.runtime.parallel import would_be_broadcast
 
 
 def matching(rows: DataFrame, wanted: DataFrame, costly: str | None = None) -> DataFrame:
@@ -16,7 +15,7 @@ def matching(rows: DataFrame, wanted: DataFrame, costly: str | None = None) -> D
 
     ``costly`` names one of these that ``rows`` has yet to compute, and should compute only once.
     """
-    hot_keys = _hot_unless_broadcast(rows, wanted, wanted.columns)
+    hot_keys = HotKeys.for_join(rows, wanted, wanted.columns)
     rows = computed_once(rows, costly) if costly else rows
     return _filter(rows, wanted, wanted.columns, hot_keys, "left_semi", F.lit(True))
 
@@ -25,15 +24,10 @@ def not_matching(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], condition: Column
 ) -> DataFrame:
     """The rows for which no row of ``others`` has the same ``keys`` and meets ``condition``."""
-    hot_keys = _hot_unless_broadcast(rows, others, keys)
+    hot_keys = HotKeys.for_join(rows, others, keys)
     return _filter(rows, others, keys, hot_keys, "left_anti", condition)
 
 
-def _hot_unless_broadcast(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> HotKeys:
-    # Adaptive execution finds skew by compressed size, and so overlooks a flood of exact copies.
-    return HotKeys() if would_be_broadcast(others) else HotKeys.measure(rows, keys)
-
-
 def _filter(
     rows: DataFrame,
     others: DataFrame,

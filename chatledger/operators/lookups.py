@@ -37,8 +37,14 @@ class Lookup:
     ) -> "Lookup":
         """Store and measure ``table``, for joins to any of the ``columns`` of ``large``."""
         save = scratch.save_measured if scratch else materialize_measured
-        stored, size = save(table, F.zeroifnull(F.sum(_row_bytes(table))))
-        if size <= max_broadcast_bytes(table.sparkSession):
+        return cls.of_size(*save(table, bytes_in_memory(table)), large, columns)
+
+    @classmethod
+    def of_size(
+        cls, stored: DataFrame, size: int, large: DataFrame, columns: Sequence[str]
+    ) -> "Lookup":
+        """`prepare` for a table that is already stored, and whose `bytes_in_memory` are known."""
+        if size <= max_broadcast_bytes(stored.sparkSession):
             return cls(stored, is_small=True)
         return cls(stored, is_small=False, hot_keys=HotKeys.measure(large, *columns))
 
@@ -57,11 +63,12 @@ class Lookup:
         return replace(self, table=marked).join(rows, column, "left").fillna(False, name)
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def bytes_in_memory(table: DataFrame) -> Column:
+    """Aggregate: about how much memory ``table`` would take if it were broadcast."""
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
     for name, kind in table.dtypes:
         if kind.startswith(("array", "map", "struct")):
             raise ValueError(f"cannot tell the size of the nested column {name!r}")
         if kind in ("string", "binary"):
             size += F.zeroifnull(F.octet_length(name))
-    return size
+    return F.zeroifnull(F.sum(size))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.runtime.parallel import would_be_broadcast
 from chatledger.runtime.session import min_hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
@@ -57,6 +58,15 @@ class HotKeys:
         hot = sorted(key for key, count in sightings.items() if 2 * count >= partition_share)
         return cls(tuple(hot), _SALTS_PER_PARTITION * partitions)
 
+    @classmethod
+    def for_join(cls, rows: DataFrame, other: DataFrame, key: Key) -> "HotKeys":
+        """`measure`, unless Spark will broadcast ``other`` and so leave ``rows`` where they are.
+
+        Adaptive execution alone isn't enough: it finds skew by compressed size, and so overlooks a
+        flood of exact copies.
+        """
+        return cls() if would_be_broadcast(other) else cls.measure(rows, key)
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 

@@ -12,9 +12,13 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatledger.runtime.session import MAX_BROADCAST_BYTES
 from chatledger.sources.schemas import TABLES
 from chatledger.statements import with_relations
 
+# As at full scale, where no side of a join is small.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_BYTES: "-1"}
+
 
 def arrow_table(schema, records):
     """Records are tuples, or dicts in which a missing field is null. Naive times mean UTC."""

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from chatledger.operators.graphs.communities import find_communities
@@ -13,11 +14,17 @@ from chatledger.operators.graphs.page_rank import page_rank
 from chatledger.operators.graphs.suggestions import suggest_links
 from chatledger.plans.network import messaging
 from chatledger.plans.network.accounts import duplicate_account_clusters
-from tests.support import ask, rows, table, write_tables
+from tests.support import NO_BROADCASTS, ask, rows, settings, table, write_tables
 
 EDGES = "SELECT sender_id, receiver_id FROM messages WHERE sender_id <> receiver_id"
 
 
+@pytest.fixture(params=[{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def either_join(request, spark):
+    with settings(spark, request.param):
+        yield
+
+
 def graph(spark, edges):
     return table(spark, "src bigint, dst bigint", [*edges, (None, 1), (1, None), (-77, -77)])
 
@@ -66,7 +73,7 @@ def modularity(edges, community):
     return inside - sum((volume / (2 * len(edges))) ** 2 for volume in volumes.values())
 
 
-def test_components_of_long_chains_and_a_star(spark):
+def test_components_of_long_chains_and_a_star(spark, either_join):
     shuffled = random.Random(1).sample(range(-300, 300), 600)
     edges = [
         *itertools.pairwise(shuffled),
@@ -118,11 +125,17 @@ def test_page_rank_of_closed_rings_and_dead_ends(spark):
         assert_page_rank(rows(page_rank(graph(spark, some))), some)
 
 
+def test_page_rank_with_a_hub_and_no_broadcast(spark):
+    edges = [(0, reader) for reader in range(1, 200)] + [(1, 0), (2, 1)]
+    with settings(spark, NO_BROADCASTS):
+        assert_page_rank(rows(page_rank(graph(spark, edges))), edges)
+
+
 def test_message_rank(spark, data_dir):
     assert_page_rank(rows(messaging.message_graph_rank(spark, data_dir)), ask(data_dir, EDGES))
 
 
-def test_planted_communities_survive_an_account_that_writes_to_all(spark):
+def test_planted_communities_survive_an_account_that_writes_to_all(spark, either_join):
     circles = [range(start, start + 8) for start in range(10, 90, 10)]
     edges = [pair for circle in circles for pair in itertools.permutations(circle, 2)]
     edges += [(0, member) for circle in circles for member in circle]
@@ -146,7 +159,7 @@ def test_sample_communities_mostly_write_among_themselves(spark, sample_dir):
     assert modularity(ask(sample_dir, EDGES), community) > 0.65
 
 
-def test_suggestions_equal_the_top_of_all_two_step_paths(spark):
+def test_suggestions_equal_the_top_of_all_two_step_paths(spark, either_join):
     chance = random.Random(3)
     edges = [(int(chance.paretovariate(0.7)) % 90, chance.randrange(90)) for _ in range(500)]
     edges = [(a, b) for a, b in edges if a != b] + [(200, 201)]

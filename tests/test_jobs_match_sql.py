@@ -6,10 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from chatledger import catalog
-from chatledger.runtime.session import MAX_BROADCAST_BYTES
 from chatledger.sources.responses import NoHealthyResponse
 from chatledger.statements import duckdb_sql
-from tests.support import bag, run_duckdb
+from tests.support import NO_BROADCASTS, bag, run_duckdb, settings
 
 JOBS = {name: job for name, job in catalog.jobs().items() if duckdb_sql(job)}
 NEED_A_HEALTHY_PULL = [
@@ -32,12 +31,9 @@ def outcomes(request, spark):
 
     def run(name, tables, data_dir):
         session = spark.newSession()
-        if tables == "awkward_dir":
-            # As at full scale, where no side of a join is small.
-            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-            session.conf.set(MAX_BROADCAST_BYTES, "-1")
-        result = JOBS[name](session, data_dir)
-        return result.columns, bag(result)
+        with settings(session, NO_BROADCASTS if tables == "awkward_dir" else {}):
+            result = JOBS[name](session, data_dir)
+            return result.columns, bag(result)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])

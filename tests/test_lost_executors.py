@@ -8,16 +8,14 @@ from threading import Event
 import pytest
 
 from chatledger import catalog
-from chatledger.runtime.session import MAX_BROADCAST_BYTES
 from chatledger.statements import duckdb_sql
-from tests.support import bag, run_duckdb, settings
+from tests.support import NO_BROADCASTS, bag, run_duckdb, settings
 
 # More tasks than cores, so that a loss finds some tasks of a stage done and some still to run.
 MANY_SHUFFLES = {
     "spark.sql.shuffle.partitions": "40",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    MAX_BROADCAST_BYTES: "-1",
+    **NO_BROADCASTS,
 }
 
 
