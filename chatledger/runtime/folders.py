@@ -30,6 +30,10 @@ class Folder:
         """Whether an entry of that name exists."""
         return self._system.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def mark(self, name: str) -> bool:
         """Create an empty file, which is either there or not; false if it already was."""
         return self._system.createNewFile(self._child(name))

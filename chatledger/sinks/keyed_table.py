@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.operators.keys import matching, not_matching
+from chatledger.operators.versions import latest_per_key
 from chatledger.runtime.folders import Folder
 from chatledger.runtime.scratch import Scratch
 
 REMOVED = "_removed"
 _COMMIT = "commit_no"
 
+# A commit holds the full table, one change, or all changes since the last full one folded together.
+_FULL, _CHANGE, _FOLDED = "full", "change", "folded"
+
+# The full copy is rewritten once the changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 class _Commit(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     delivery: str
 
 
@@ -27,7 +34,7 @@ class KeyedTable:
     Each change is a new folder with the complete rows of just the keys that it touches, so a merge
     writes in proportion to its batch, not to the table. The folder counts once its marker file
     exists: a failed merge leaves the previous table readable, and a DataFrame that was read earlier
-    keeps its content. After ``max_changes`` changes the table is folded into one full copy.
+    keeps its content. After ``max_changes`` changes these are folded together, to keep reads quick.
 
     A write that names its ``delivery`` is applied at most once.
     """
@@ -57,7 +64,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Make ``rows``, which may be read from this table, its whole content."""
         if not self.has_applied(delivery):
-            self._commit(rows, True, delivery)
+            self._commit(rows, _FULL, delivery)
 
     def upsert(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``.
@@ -67,9 +74,9 @@ class KeyedTable:
         if self.has_applied(delivery):
             return
         live = self._live_numbers()
-        self._commit(rows, not live, delivery)
+        self._commit(rows, _CHANGE if live else _FULL, delivery)
         if len(live) >= self.max_changes:
-            self.compact()
+            self._fold_changes()
 
     def merge(
         self,
@@ -106,6 +113,15 @@ class KeyedTable:
         live = self._live_numbers()
         return [self._folder(c.number) for c in self._commits() if c.number not in live]
 
+    def _fold_changes(self) -> None:
+        full, *changes = self._live_numbers()
+        sizes = [Folder(self.spark, self._folder(number)).size() for number in (full, *changes)]
+        if sum(sizes[1:]) >= _REWRITE_SHARE * sizes[0]:
+            self.compact()
+        else:
+            folded = latest_per_key(self._scan(changes), self.keys, _COMMIT)
+            self._commit(folded.drop(_COMMIT), _FOLDED, None)
+
     def _find(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
         """The current rows whose hash over the columns of ``wanted`` occurs there.
 
@@ -130,23 +146,24 @@ class KeyedTable:
         self._schema = rows.schema
         return rows
 
-    def _commit(self, rows: DataFrame, is_full: bool, delivery: str | None) -> None:
+    def _commit(self, rows: DataFrame, kind: str, delivery: str | None) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         number = max((commit.number for commit in self._commits()), default=0) + 1
         rows.write.mode("overwrite").parquet(self._folder(number))
-        kind = "full" if is_full else "change"
         self._markers.mark(f"{number:010}.{kind}.{quote(delivery or '', safe='')}.done")
         self._schema = rows.schema
 
     def _commits(self) -> list[_Commit]:
         parts = (name.removesuffix(".done").split(".", 2) for name in self._markers.names())
-        return [_Commit(int(number), kind == "full", delivery) for number, kind, delivery in parts]
+        return [_Commit(int(number), kind, delivery) for number, kind, delivery in parts]
 
     def _live_numbers(self) -> list[int]:
-        commits = self._commits()
-        last_full = max((commit.number for commit in commits if commit.is_full), default=0)
-        return [commit.number for commit in commits if commit.number >= last_full]
+        live = []
+        for commit in self._commits():
+            still_needed = {_FULL: [], _FOLDED: live[:1], _CHANGE: live}[commit.kind]
+            live = [*still_needed, commit.number]
+        return live
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_COMMIT}={number}"

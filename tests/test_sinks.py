@@ -169,6 +169,17 @@ def test_a_keyed_table_replaces_and_removes_whole_keys(spark, tmp_path, max_chan
     assert len(stored.superseded_folders()) == (4 if max_changes == 1 else 0)
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"], max_changes=2)
+    stored.upsert(spark.range(50_000).withColumn("v", F.lit("old")))
+    for change in [(1, "first", False), (2, None, True), (1, "second", False), (3, None, True)]:
+        stored.upsert(table(spark, f"id bigint, v string, {REMOVED} boolean", [change]))
+
+    assert sorted(rows(stored.read().where("id < 5"))) == [(0, "old"), (1, "second"), (4, "old")]
+    needed = {str(path) for path in tmp_path.glob("commit_no=*")} - set(stored.superseded_folders())
+    assert len(needed) == 2 and f"{tmp_path}/commit_no=1" in needed
+
+
 def test_a_failed_change_leaves_the_previous_table(spark, tmp_path, monkeypatch):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     stored.upsert(spark.range(2))
