@@ -62,7 +62,7 @@ def run_job(options: Namespace) -> None:
     arguments = _arguments(job, options)
     result = job(session.build_session(options.name), options.data, **arguments)
     if options.out:
-        Output(options.out, options.format, "errorifexists").write(result)
+        Output.new_folder(options.out, options.format).write(result)
     else:
         result.show()
 

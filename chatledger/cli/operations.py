@@ -130,7 +130,7 @@ def merge(options: Namespace) -> None:
         counts = daily_counts(message_table(delivery.read(spark, RAW_MESSAGES)))
         merges.add_counts(table, counts, options.name)
     if options.out:
-        _new_folder(options.out).write(table.read())
+        Output.new_folder(options.out).write(table.read())
 
 
 def stream(options: Namespace) -> None:
@@ -140,7 +140,7 @@ def stream(options: Namespace) -> None:
         raise SystemExit(f"{options.name} needs an inbox for each of: {', '.join(job.inputs)}")
     job.start(*options.inbox, every=options.every).awaitTermination()
     if options.out:
-        _new_folder(options.out).write(job.result())
+        Output.new_folder(options.out).write(job.result())
 
 
 def maintain(options: Namespace) -> None:
@@ -159,18 +159,15 @@ def erase(options: Namespace) -> None:
 def decrypt(options: Namespace) -> None:
     """Write a readable copy of an encrypted table. Fails on a token that no key opens."""
     sealed = Output(options.table).read(session.build_session("decrypt"))
-    _new_folder(options.out).write(decrypt_columns(sealed, options.columns, options.key_files))
+    opened = decrypt_columns(sealed, options.columns, options.key_files)
+    Output.new_folder(options.out).write(opened)
 
 
 def rotate_key(options: Namespace) -> None:
     """Write an encrypted table under a new key, and quarantine the rows that no old key opens."""
     sealed = Output(options.table).read(session.build_session("rotate-key"))
     keys = options.key_files, options.new_key_file
-    rotate_table(sealed, options.columns, *keys, _new_folder(options.out))
-
-
-def _new_folder(path: str) -> Output:
-    return Output(path, mode="errorifexists")
+    rotate_table(sealed, options.columns, *keys, Output.new_folder(options.out))
 
 
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -29,7 +29,11 @@ subscriptions AS (
     FROM current_rows
 ),
 periods AS (
-    SELECT user_id, instant(s.start_date) AS start_date, instant(s.end_date) AS end_date, status, amount
+    SELECT
+        user_id,
+        instant(s.start_date) AS start_date,
+        instant(s.end_date) AS end_date,
+        status, amount
     FROM subscriptions AS s
 ),
 latest_periods AS (
@@ -41,7 +45,10 @@ paid_periods AS (
     WHERE status = 'Active' AND user_id IS NOT NULL AND start_date IS NOT NULL
 ),
 messages AS (
-    SELECT id AS msg_id, instant(raw.created_at) AS created_at, sender_id, receiver_id, message, pull_date
+    SELECT
+        id AS msg_id,
+        instant(raw.created_at) AS created_at,
+        sender_id, receiver_id, message, pull_date
     FROM raw_messages AS raw
 ),
 daily_counts AS (

@@ -21,6 +21,7 @@ from chatledger.operators.unions import stack_labelled
 from chatledger.runtime.scratch import Scratch, materialize
 from chatledger.runtime.session import shuffle_partitions
 
+_MIN_EDGES_PER_TASK = 50_000
 _STEPS_PER_PASS = 6
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_PASS + 1)]
 
@@ -38,7 +39,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4)
         raise ValueError("damping must be at least 0 and less than 1")
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.save(edges.where(F.col("src") != F.col("dst")).distinct())
-        nodes, node_cnt = scratch.save_measured(_degrees(edges), F.count("*"))
+        nodes, edge_cnt = scratch.save_measured(_degrees(edges), F.zeroifnull(F.sum("out_degree")))
+        tasks = min(shuffle_partitions(edges.sparkSession), 1 + edge_cnt // _MIN_EDGES_PER_TASK)
         hubs = HotKeys.measure(edges, "src")
 
         ranks = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual"))
@@ -46,9 +48,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4)
         largest_change = F.max(F.abs("residual") / F.greatest(reached, F.lit(1.0)))
         change = total = 1.0
         # The edges are shuffled and sorted once for all steps. Spark rebuilds any lost part.
-        flows = _flows(edges, nodes, damping, hubs).persist()
+        flows = _flows(edges, nodes, damping, hubs).repartition(tasks, "src", SALT)
+        flows = flows.sortWithinPartitions("src", SALT).persist()
         try:
-            while node_cnt and change > tolerance:
+            while edge_cnt and change > tolerance:
                 ranks = _best_mix(_take_steps(ranks, flows, hubs, scratch), scratch)
                 change, total = ranks.agg(largest_change, F.sum(reached)).first()
         finally:
@@ -65,15 +68,11 @@ def _degrees(edges: DataFrame) -> DataFrame:
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, damping: float, hubs: HotKeys) -> DataFrame:
-    """Each edge's ``share`` of what its source passes on, laid out for the join by source."""
+    """Each edge's ``share`` of what its source passes on, salted for the join by source."""
     shares = nodes.where("out_degree > 0").select(
         F.col("node").alias("src"), (damping / F.col("out_degree")).alias("share")
     )
-    return (
-        hubs.scatter(hubs.join(edges, shares, "src"), "src")
-        .repartition(shuffle_partitions(edges.sparkSession), "src", SALT)
-        .sortWithinPartitions("src", SALT)
-    )
+    return hubs.scatter(hubs.join(edges, shares, "src"), "src")
 
 
 def _take_steps(ranks: DataFrame, flows: DataFrame, hubs: HotKeys, scratch: Scratch) -> DataFrame:

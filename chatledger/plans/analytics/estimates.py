@@ -48,7 +48,7 @@ def approx_distinct_parties(
     other period needs no second look at the messages. The estimates are good to about 2%.
     """
     sketches = daily_party_sketches(load_messages(spark, data_dir))
-    store = Output(folder or work_folder(spark, "party-sketches"))
+    store = Output.new_folder(folder or work_folder(spark, "party-sketches"))
     store.write(sketches)
     return roll_up_sketches(store.read(spark, sketches.schema))
 

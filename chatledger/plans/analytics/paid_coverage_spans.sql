@@ -15,5 +15,6 @@ SELECT
     span_start,
     nullif(max(end_date), TIMESTAMP 'infinity') AS span_end,
     count(*) AS period_cnt
-FROM real_periods AS p ASOF JOIN openings ON p.user_id = openings.user_id AND start_date >= span_start
+FROM real_periods AS p
+ASOF JOIN openings ON p.user_id = openings.user_id AND start_date >= span_start
 GROUP BY p.user_id, span_start

@@ -1,5 +1,8 @@
 WITH copies (location, run_date) AS (
-    VALUES ('archive', DATE '2024-04-06'), ('archive', DATE '2024-04-07'), ('recent', DATE '2024-04-07')
+    VALUES
+        ('archive', DATE '2024-04-06'),
+        ('archive', DATE '2024-04-07'),
+        ('recent', DATE '2024-04-07')
 ),
 kept AS (
     SELECT *

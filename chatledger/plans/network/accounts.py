@@ -7,7 +7,8 @@ from chatledger.functions.text import normalized
 from chatledger.functions.times import utc_day
 from chatledger.model.users import identified, load_versions
 from chatledger.operators.graphs.components import connected_components
-from chatledger.operators.skew import HotKeys
+from chatledger.operators.lookups import Lookup
+from chatledger.runtime.scratch import Scratch
 
 
 def identity_marks(versions: DataFrame) -> DataFrame:
@@ -27,7 +28,13 @@ def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     linking every pair would.
     """
     marks = identity_marks(load_versions(spark, data_dir))
-    least_holders = marks.groupBy("mark").agg(F.min("user_id").alias("dst"))
-    edges = HotKeys.measure(marks, "mark").join(marks, least_holders, "mark")
-    clusters = connected_components(edges.select(F.col("user_id").alias("src"), "dst"))
+    shared_marks = (
+        marks.groupBy("mark")
+        .agg(F.min("user_id").alias("dst"), F.max("user_id").alias("greatest"))
+        .where(F.col("dst") < F.col("greatest"))
+        .drop("greatest")
+    )
+    with Scratch(spark) as scratch:
+        edges = Lookup.prepare(shared_marks, marks, ["mark"], scratch).join(marks, "mark", "inner")
+        clusters = connected_components(edges.withColumnRenamed("user_id", "src"))
     return clusters.toDF("user_id", "cluster_id", "cluster_size")

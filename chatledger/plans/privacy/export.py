@@ -23,7 +23,8 @@ def export_people(
 
     A document nests the person's ``versions``, ``sent`` and ``received`` rows as delivered. No
     task and no reader can hold a line of unbounded size, so a person with more than
-    ``document_bytes`` of data continues on further lines, told apart by ``part_no``.
+    ``document_bytes`` of data continues on further lines, told apart by ``part_no``. ``path``
+    must not exist yet.
     """
     spark = people.sparkSession
     sources = {
@@ -54,7 +55,7 @@ def export_people(
             .groupBy("user_id", part_no.alias("part_no"))
             .agg(*(F.sort_array(F.collect_list(section)).alias(section) for section in sources))
         )
-        documents.write.mode("overwrite").json(path, ignoreNullFields=False)
+        documents.write.json(path, ignoreNullFields=False)
     return spark.read.schema(documents.schema).json(path, mode="FAILFAST")
 
 

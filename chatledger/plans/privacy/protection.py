@@ -124,7 +124,7 @@ def sealed_key_rotation(
     Rows that no old key opens are quarantined unchanged, in case their key turns up. Returns the
     rotated rows with the text that the new key decrypts from them.
     """
-    root = Output(folder or work_folder(spark, "key-rotation"))
+    root = Output.new_folder(folder or work_folder(spark, "key-rotation"))
     rotated = rotate_table(_load_sealed(spark, data_dir), ["message"], old_keys, new_key, root)
     return with_decrypted(rotated, ["message"], [new_key])
 

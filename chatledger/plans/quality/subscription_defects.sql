@@ -10,7 +10,8 @@ defects (defect, user_id) AS (
     UNION ALL
     SELECT 'ends_before_start', user_id FROM parsed WHERE ends < starts
     UNION ALL
-    SELECT 'unknown_status', user_id FROM parsed WHERE status NOT IN ('Active', 'Inactive', 'Rejected')
+    SELECT 'unknown_status', user_id FROM parsed
+    WHERE status NOT IN ('Active', 'Inactive', 'Rejected')
     UNION ALL
     SELECT 'unreadable_amount', user_id FROM parsed WHERE amount IS NOT NULL AND price IS NULL
     UNION ALL

@@ -1,4 +1,8 @@
-SELECT 'msgs_sent_per_day' AS report, created_at_dt AS report_day, NULL::BIGINT AS user_id, msg_cnt AS n
+SELECT
+    'msgs_sent_per_day' AS report,
+    created_at_dt AS report_day,
+    NULL::BIGINT AS user_id,
+    msg_cnt AS n
 FROM daily_counts
 UNION ALL
 SELECT 'lonely_users', NULL, user_id, NULL FROM lonely

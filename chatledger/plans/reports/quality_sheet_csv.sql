@@ -10,7 +10,10 @@ WITH user_nulls AS (
     FROM current_rows
 ),
 subscription_nulls AS (
-    SELECT 1::BIGINT AS row_no, count(*) - count(amount) AS amount, count(*) - count(status) AS status
+    SELECT
+        1::BIGINT AS row_no,
+        count(*) - count(amount) AS amount,
+        count(*) - count(status) AS status
     FROM subscriptions
 ),
 repeated_messages AS (

@@ -9,7 +9,8 @@ kept AS (
     QUALIFY updated_at = max(updated_at) OVER (PARTITION BY state, user_id)
 )
 SELECT
-    user_id, e.start_date AS start_date, e.end_date AS end_date, e.status AS status, e.amount AS amount,
+    user_id, e.start_date AS start_date, e.end_date AS end_date,
+    e.status AS status, e.amount AS amount,
     CASE
         WHEN bool_and(state = 'before') THEN 'deleted'
         WHEN bool_and(state = 'after') THEN 'inserted'

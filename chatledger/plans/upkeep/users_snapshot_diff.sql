@@ -8,7 +8,9 @@ WITH snapshots AS (
 cells AS (
     SELECT DISTINCT
         run_date, user_id, updated_at,
-        unnest(['address', 'city', 'country', 'email', 'first_name', 'last_name', 'zip_code']) AS name,
+        unnest(
+            ['address', 'city', 'country', 'email', 'first_name', 'last_name', 'zip_code']
+        ) AS name,
         unnest([address, city, country, email, first_name, last_name, zip_code]) AS cell
     FROM snapshots
 ),

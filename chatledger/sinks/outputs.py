@@ -40,6 +40,11 @@ class Output:
     mode: str = "overwrite"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def new_folder(cls, path: str, format: str = "parquet") -> "Output":
+        """An output that fails rather than replace what is already at ``path``."""
+        return cls(path, format, "errorifexists")
+
     def check(self) -> None:
         """Raise `UnknownFormat` unless the format is Parquet or CSV."""
         if self.format not in FORMAT_OPTIONS:

@@ -67,9 +67,9 @@ def export(spark, data_dir, folder, **options):
 
 
 def test_each_person_gets_one_complete_document(spark, awkward_dir, tmp_path):
-    assert export(spark, awkward_dir, tmp_path) == {HOT_ID: 1, 5: 1, 999: 1}
+    assert export(spark, awkward_dir, tmp_path / "export") == {HOT_ID: 1, 5: 1, 999: 1}
 
 
 def test_an_oversized_document_continues_on_further_lines(spark, awkward_dir, tmp_path):
-    lines = export(spark, awkward_dir, tmp_path, document_bytes=30_000)
+    lines = export(spark, awkward_dir, tmp_path / "export", document_bytes=30_000)
     assert lines[HOT_ID] > 3 and lines[5] == lines[999] == 1

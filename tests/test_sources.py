@@ -1,4 +1,4 @@
-"""JSON that is well-formed but doesn't fit the declared schema. All records are made up."""
+"""JSON that is damaged or doesn't fit the declared schema. All of it is made up for the tests."""
 
 import json
 from collections import Counter
@@ -7,11 +7,31 @@ from datetime import datetime
 import pytest
 
 from chatledger.operators.json_fields import count_json_fields
+from chatledger.sources.json_lines import parse_lines
 from chatledger.sources.responses import USERS, Landing, classify, parse_records
-from chatledger.sources.schemas import API_RESPONSES
+from chatledger.sources.schemas import API_RESPONSES, USER_RECORD
 from tests.support import bag, rows, table
 
 MISFITS = [7, 1.5, True, "", "text", [], [7, {"status": "x"}], [[{}], {}], {}, {"a": [{"b": 1}]}]
+RECORD = (
+    '{"id": 10, "profile": {"income": 1.5}, "other": [true, "\\u00e9\\n"],'
+    ' "subscription": [null, {"status": "a"}]}'
+)
+
+
+def with_one_fault(text):
+    """The text cut off anywhere, and with any one character dropped, replaced or put in."""
+    marks = ["", *'{}[]",:\\/\' \t\n0-.e']
+    places = range(len(text) + 1)
+    edits = {text[:at] + mark + text[at + n :] for at in places for mark in marks for n in (0, 1)}
+    return sorted(edits | {text[:at] for at in places})
+
+
+def strictly_parsed(text):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
 
 
 def landed(spark, responses, folder):
@@ -40,6 +60,36 @@ def test_a_field_of_the_wrong_type_costs_no_record_and_no_other_field(spark, tmp
     )
 
 
+def test_a_damaged_body_is_usable_exactly_if_it_is_still_an_array_of_objects(spark, tmp_path):
+    def record_cnt(body):
+        value = strictly_parsed(body)
+        is_usable = isinstance(value, list) and all(isinstance(item, dict) for item in value)
+        return len(value) if is_usable else None
+
+    expected = {body: record_cnt(body) for body in with_one_fault(f"[{RECORD}, {{}}]")}
+    pages = [(n, "users", datetime(2024, 4, 1), 200, body) for n, body in enumerate(expected)]
+    responses = table(spark, API_RESPONSES, pages)
+    assert dict(rows(classify(responses).select("body", "record_cnt"))) == expected
+    assert len(rows(landed(spark, responses, tmp_path))) == sum(filter(None, expected.values()))
+
+
+def test_a_damaged_line_gets_the_outcome_that_a_strict_parser_gives_it(spark):
+    def outcome(line):
+        value = strictly_parsed(line)
+        if not isinstance(value, dict):
+            return "malformed" if line.strip() else "blank"
+        fits = (
+            type(value.get("id", 0)) is int
+            and isinstance(value.get("profile"), dict | None)
+            and all(isinstance(item, dict | None) for item in value.get("subscription", []))
+        )
+        return "ok" if fits else "wrong_type"
+
+    lines = with_one_fault(RECORD)
+    parsed = parse_lines(table(spark, "text string", zip(lines)), "text", USER_RECORD)
+    assert dict(rows(parsed.select("text", "outcome"))) == {line: outcome(line) for line in lines}
+
+
 def test_fields_are_counted_at_any_depth(spark):
     body = '[{"a": [[1, "1"], {"b": null}], "": true}, {"a": %s}]' % ("9" * 5000)
     counts = count_json_fields(table(spark, "body string, label string", [(body, None)]), "body")
