@@ -1,7 +1,7 @@
 """Commands for running the service's data from day to day."""
 
 from argparse import Namespace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +52,7 @@ def register(commands) -> None:
     pull = parser.add_mutually_exclusive_group(required=True)
     pull.add_argument("--responses", help="a Parquet table of pulled responses")
     pull.add_argument("--json", nargs=2, metavar=("USERS", "MESSAGES"), help="JSON documents")
-    parser.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
+    parser.add_argument("--date", type=date.fromisoformat, help="the run date; default: today, UTC")
     parser.add_argument("--key-file", required=True, type=key_file, help="holds a Fernet key")
     add_config(parser)
 
@@ -99,7 +99,8 @@ def daily_run(options: Namespace) -> None:
     """Publish a pull with its report sheets and encrypted copies, or finish a stopped run."""
     config = config_from(options)
     spark = session.build_session("daily-run")
-    run = Run(spark, config, options.date).everything(_responses(spark, options), options.key_file)
+    run = Run(spark, config, options.date or datetime.now(UTC).date())
+    run.everything(_responses(spark, options), options.key_file)
     run.output_counts().show(truncate=False)
 
 

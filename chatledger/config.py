@@ -49,24 +49,20 @@ class Config:
         if readable.startswith(protected) or protected.startswith(readable):
             raise ValueError("encrypted copies need a root apart from the readable tables")
 
-        settings = tomllib.loads((resources.files(__package__) / "defaults.toml").read_text())
-        for section, values in (overrides or {}).items():
-            if section not in settings:
-                raise ValueError(f"unknown configuration section {section!r}")
-            kept = {} if section in _REPORT_SECTIONS else settings[section]
-            settings[section] = {**kept, **values}
+        settings = _overlaid_defaults(overrides or {})
 
         def place(path: str) -> str:
             return path.format(root=readable[:-1], protected_root=protected[:-1])
 
+        def output(entry: Mapping[str, Any]) -> Output:
+            options = {**settings["writer_options"], **entry.get("options", {})}
+            return Output(**{**entry, "path": place(entry["path"]), "options": options})
+
         return cls(
             root=readable[:-1],
             folders={name: place(path) for name, path in settings["folders"].items()},
             encrypted=settings["encrypted"],
-            outputs={
-                name: Output(**{**entry, "path": place(entry["path"])})
-                for name, entry in settings["outputs"].items()
-            },
+            outputs={name: output(entry) for name, entry in settings["outputs"].items()},
             views=settings["views"],
             analytics={name: Report(**entry) for name, entry in settings["analytics"].items()},
             quality={name: Report(**entry) for name, entry in settings["quality"].items()},
@@ -99,3 +95,19 @@ class Config:
     def archive(self, spark: SparkSession, dataset: str) -> Archive:
         """The dated archive of a dataset."""
         return Archive(spark, self.outputs[f"{dataset}_archive"])
+
+
+def _overlaid_defaults(overrides: Mapping[str, Any]) -> dict[str, Any]:
+    settings = tomllib.loads((resources.files(__package__) / "defaults.toml").read_text())
+    for section, values in overrides.items():
+        if section not in settings:
+            raise ValueError(f"unknown configuration section {section!r}")
+        is_list_of_reports = section in _REPORT_SECTIONS
+        settings[section] = values if is_list_of_reports else _merged(settings[section], values)
+    return settings
+
+
+def _merged(default: Any, own: Any) -> Any:
+    if not (isinstance(default, Mapping) and isinstance(own, Mapping)):
+        return own
+    return {**default, **{name: _merged(default.get(name), value) for name, value in own.items()}}

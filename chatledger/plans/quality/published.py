@@ -35,7 +35,10 @@ def audit_copies(spark: SparkSession, config: Config, keys: Sequence[FernetKey])
         if secret := config.encrypted.get(dataset):
             for place, rows in copies(dataset + SUFFIX).items():
                 tables[f"encrypted_{place}"] = decrypt_columns(rows, secret, keys, strict=False)
-        checksum = F.sum(row_hash(*tables["recent"].columns).cast("decimal(38,0)"))
+        # A copy in CSV format is read as text, and takes its types from the others.
+        types = {c: kind for rows in tables.values() for c, kind in rows.dtypes if kind != "string"}
+        values = [F.col(c).try_cast(types.get(c, "string")) for c in tables["recent"].columns]
+        checksum = F.sum(row_hash(*values).cast("decimal(38,0)"))
         totals = [F.count("*").alias("row_cnt"), checksum.alias("checksum")]
         return stack_labelled("copy", {name: rows.agg(*totals) for name, rows in tables.items()})
 

@@ -129,7 +129,7 @@ def test_a_restart_does_only_the_missing_steps(spark, tmp_path):
 
 
 def test_the_audit_points_at_the_copy_with_a_changed_value(spark, tmp_path):
-    config = configure(tmp_path)
+    config = configure(tmp_path, outputs={"msg_recent": {"format": "csv"}})
     attributes = Run(spark, config, DAY).everything(pull(spark), KEY).tables["user_attributes"]
     swapped = {"gender": F.col("income"), "income": F.col("gender")}
     attributes.archive.write_day(attributes.read_recent().withColumns(swapped), DAY)
