@@ -9,7 +9,7 @@ from chatledger import catalog
 from chatledger.runtime.scratch import work_folder
 from chatledger.runtime.session import MIN_HOT_KEY_ROWS
 from chatledger.samples import LAST_RAW_DATE
-from chatledger.sinks.archive import Archive
+from chatledger.sinks.archive import Archive, archive_day
 from chatledger.sinks.outputs import Output
 from tests.support import settings
 
@@ -87,5 +87,7 @@ def test_without_hot_keys_a_history_takes_one_shuffle(plan_of):
 def test_reading_one_archive_day_skips_the_other_folders(spark):
     archive = Archive(spark, Output(work_folder(spark, "archive")))
     archive.write_days(spark.range(3), F.date_sub(F.lit(LAST_RAW_DATE), F.col("id").cast("int")))
-    plan = physical_plan(archive.read_day(LAST_RAW_DATE))
+    plan = physical_plan(archive.read().where(archive_day() == LAST_RAW_DATE))
     assert re.search(r"PartitionFilters: \[.*make_date", plan)
+    [listed] = archive.read_day(LAST_RAW_DATE).inputFiles()
+    assert "/year=2024/month=03/day=31/" in listed
