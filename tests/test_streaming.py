@@ -118,3 +118,18 @@ def test_tallies_keep_their_state_while_nobody_is_freemium(spark, awkward_dir, t
     nobody = load_versions(spark, awkward_dir).limit(0)
     job = reports.FreemiumMessages(spark, str(tmp_path), nobody)
     assert replay(job, awkward_dir).isEmpty()
+
+
+def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
+    raw, inbox = read_table(spark, awkward_dir, "raw_messages"), tmp_path / "inbox"
+    inbox.mkdir()
+    job = patterns.ConversationSessions(spark, f"{tmp_path}/job")
+    job.sessions.max_changes = 2
+    query = job.start(str(inbox), every="1 second")
+    try:
+        for month in (2, 3, 1):
+            raw.where(F.month("pull_date") == month).write.parquet(str(inbox), "append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.result()) == expected(awkward_dir, patterns.stream_conversation_sessions)
