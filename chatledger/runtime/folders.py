@@ -15,6 +15,11 @@ class Folder:
             spark._jsparkSession.sessionState().newHadoopConf()
         )
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for code that doesn't know Spark's default."""
+        return self._system.makeQualified(self._location).toUri().toString()
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder doesn't exist."""
         if not self._system.exists(self._location):
@@ -40,9 +45,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file."""
         stream = self._system.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
