@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from chatledger.llm.arrays import covered, list_array, run_heads
 from chatledger.llm.blocks import BLOCK_BYTES, Blocks, HasEarlierOwner, IsShared
-from chatledger.llm.columns import put_back, set_aside
+from chatledger.llm.columns import name_aside, put_back, set_aside
 from chatledger.llm.words import NON_BLANK, Words
 
 _RESULTS = (
