@@ -1,5 +1,6 @@
 """Finding hot keys, and joining so that no task receives all rows of one."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ _MAX_HOT_KEYS = 2000
 # Salts fall on partitions at random; with several for each, they fall more evenly.
 _SALTS_PER_PARTITION = 4
 
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -81,7 +84,8 @@ class HotKeys:
         is more even but keeps Spark from pruning them. Unlike a random number, both are the same
         when a lost task is redone.
         """
-        source = F.hash(F.spark_partition_id(), *(rows.columns if by_content else []))
+        hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        source = F.hash(F.spark_partition_id(), *(hashable if by_content else []))
         salt = F.pmod(source, F.lit(self.salts))
         return rows.withColumn(SALT, F.when(self.holds(key), salt).otherwise(0))
 
