@@ -28,18 +28,34 @@ _SLICE_BYTES = 128 << 10
 
 @dataclass(frozen=True)
 class Subwords:
-    """The features of a text: its words, and the n-grams of each word between two spaces."""
+    """The features of a text: its words, and the n-grams of each word between two spaces.
+
+    An average cannot see that a text stutters. So a word that *echoes* one of the few before it
+    also counts as a marker, one for each distance, whose vector is learned like any other.
+    """
 
     hash_bits: int = 19
     shortest: int = 3
     longest: int = 5
+    echo_distance: int = 3
 
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of feature: the text of every occurrence, and its row in the table."""
         yield np.arange(len(texts)), np.full(len(texts), _END_OF_TEXT)
         words = Words.split(texts, NON_BLANK)
-        yield rows_of(words.bounds), (words.hashes >> (64 - self.hash_bits)).view(np.int64)
+        owners, hashes = rows_of(words.bounds), words.hashes
+        yield owners, (hashes >> (64 - self.hash_bits)).view(np.int64)
+        for gap in range(1, self.echo_distance + 1):
+            echoes = owners[gap:][(hashes[gap:] == hashes[:-gap]) & (owners[gap:] == owners[:-gap])]
+            yield echoes, np.full(len(echoes), _END_OF_TEXT + gap)
+        yield from self._ngrams(texts)
+
+    def shares(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows of a single text, and the share of its features that each one has."""
+        rows, counts = np.unique(np.concatenate([r for _, r in self.of(text)]), return_counts=True)
+        return rows.astype(np.int32), (counts / counts.sum()).astype(np.float32)
 
+    def _ngrams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         spaced = (b" %b " % text.translate(_BLANKS_TO_SPACES) for text in utf8(texts))
         codes, bounds = code_points([text.decode(errors="replace") for text in spaced])
         owners, is_letter = rows_of(bounds), codes != _SPACE
@@ -52,11 +68,6 @@ class Subwords:
                 starts = np.flatnonzero(in_one_word)
                 yield owners[starts], hashes[starts] >> (32 - self.hash_bits)
 
-    def shares(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct rows of a single text, and the share of its features that each one has."""
-        rows, counts = np.unique(np.concatenate([r for _, r in self.of(text)]), return_counts=True)
-        return rows.astype(np.int32), (counts / counts.sum()).astype(np.float32)
-
 
 @dataclass(frozen=True)
 class Training:
@@ -69,7 +80,7 @@ class Training:
     max_examples: int = 5000
     max_bytes: int = 16 << 20
     dimensions: int = 8
-    epochs: int = 5
+    epochs: int = 4
     learning_rate: float = 0.1
     seed: int = 0
 
