@@ -1,22 +1,23 @@
 """Fit a linear model on some rows of a table and score all of them.
 
-Text features are one-hot encoded over their common values, a list of bounded size; a rare or unseen
-value gets the baseline. A null number counts as 0, so centre the numeric features. Fitting solves
-normal equations, which takes one pass over the rows, or a handful for a yes-or-no label.
+A text feature is target encoded: each of its values, however rare, becomes the amount by which the
+labels of its training rows exceed the average, shrunk towards 0 if they are few. A null number
+counts as 0, so centre the numeric features. Fitting solves normal equations, which takes one pass
+over the rows, or a handful for a yes-or-no label.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.operators.sketches import heavy_hitters
+from chatledger.operators.lookups import Lookup
+from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import materialize_measured
 
-_COMMON_SHARE = 0.001
-
 
 def predict_chance(
     rows: DataFrame, features: Sequence[str], label: Column, penalty: float = 10.0
@@ -42,29 +43,39 @@ def _fit_and_score(
 ) -> DataFrame:
     """The ridge ``penalty`` weighs as much as that many rows, so it fades as the data grows."""
     labelled = rows.withColumn("_label", label.cast("double"))
-    stored, label_cnt, least, greatest = materialize_measured(
-        labelled, F.count("_label"), F.min("_label"), F.max("_label")
+    stored, label_cnt, least, mean, greatest = materialize_measured(
+        labelled, F.count("_label"), F.min("_label"), F.avg("_label"), F.max("_label")
     )
     if least == greatest:
         constant = uninformed if least is None else least
         return stored.select(*rows.columns, F.lit(constant).alias("prediction"))
 
-    is_training = F.isnotnull("_label")
-    vectors = stored.withColumn("features", _feature_vector(stored.where(is_training), features))
+    vectors = _with_features(stored, features, F.col("_label") - mean, penalty)
     estimator = GeneralizedLinearRegression(
         family=family, labelCol="_label", regParam=penalty / label_cnt, tol=0.01
     )
-    model = estimator.fit(vectors.where(is_training))
+    model = estimator.fit(vectors.where(F.isnotnull("_label")))
     return model.transform(vectors).select(*rows.columns, "prediction")
 
 
-def _feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
+def _with_features(
+    rows: DataFrame, features: Sequence[str], excess: Column, smoothing: float
+) -> DataFrame:
+    """Add the vector ``features``; ``excess`` is a training row's label less the average one."""
     texts = [name for name, kind in rows.dtypes if name in features and kind == "string"]
-    common = heavy_hitters(rows, texts, _COMMON_SHARE).collect() if texts else []
-
-    def one_hot(name: str) -> Column:
-        values = F.lit(sorted(row.value for row in common if row.column_name == name))
-        return F.transform(values, lambda value: value.eqNullSafe(F.col(name)).cast("double"))
-
-    numbers = [F.zeroifnull(F.col(name).cast("double")) for name in features if name not in texts]
-    return array_to_vector(F.concat(F.array(*numbers), *map(one_hot, texts)))
+    # By its hash, null is a value like any other.
+    rows = rows.withColumns({f"_{name}": F.xxhash64(name) for name in texts})
+
+    def tally(key: str) -> Lookup:
+        sums = rows.groupBy(key).agg(F.zeroifnull(F.sum(excess)), F.count(excess))
+        return Lookup.prepare(sums.toDF(key, "_sum", "_count"), rows, [key])
+
+    values = [F.zeroifnull(F.col(name).cast("double")) for name in features if name not in texts]
+    keys, joined = [f"_{name}" for name in texts], rows
+    lookups = run_together(rows.sparkSession, [partial(tally, key) for key in keys])
+    for key, lookup in zip(keys, lookups, strict=True):
+        joined = lookup.join(joined, key, "inner", prefix=key)
+        # A training row's own label is left out, or a rare value would give it away.
+        others = F.col(f"{key}_count") - excess.isNotNull().cast("int")
+        values.append((F.col(f"{key}_sum") - F.zeroifnull(excess)) / (others + smoothing))
+    return joined.withColumn("features", array_to_vector(F.array(*values)))

@@ -2,22 +2,22 @@
 
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatledger.functions.times import utc_day
 from chatledger.model.messages import by_party, dated, load_messages
 from chatledger.operators.linear_models import predict_chance
-from chatledger.runtime.scratch import materialize
+from chatledger.runtime.scratch import materialize_measured
 
 CUTOFF = date(2024, 3, 18)
 HORIZON_DAYS = 14
 
 _RECENT_SPANS = (3, 7, 14, 28)
-_HISTORY_DAYS = 84
+# Days older than this have most of their late messages, and show how late messages come.
 _SETTLED_AFTER_DAYS = 21
-_DAYS_NEEDED_FOR_TREND = 21
+# The spread, in days squared, of three weeks of history: from that many, half the trend counts.
+_TREND_SHRINKAGE = 770.0
 
 
 def sender_churn_model(
@@ -57,7 +57,7 @@ def _senders_as_of(messages: DataFrame, days: list[date], horizon_days: int) ->
     senders = history.groupBy("user_id", "as_of").agg(
         (F.count_if(sent & days_ago.between(1 - horizon_days, 0)) == 0).alias("churned"),
         F.log(F.min(sent_days_ago)).alias("log_silence"),
-        F.log(F.least(F.max(sent_days_ago), F.lit(_HISTORY_DAYS))).alias("log_tenure"),
+        F.log(F.max(sent_days_ago)).alias("log_tenure"),
         F.log1p(F.count(sent_days_ago)).alias("log_active_days"),
         *(log_messages(sent, span).alias(f"log_sent_{span}d") for span in _RECENT_SPANS),
         *(log_messages(~sent, span).alias(f"log_received_{span}d") for span in _RECENT_SPANS),
@@ -66,58 +66,78 @@ def _senders_as_of(messages: DataFrame, days: list[date], horizon_days: int) ->
 
 
 def message_volume_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon_days: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    horizon_days: int = HORIZON_DAYS,
+    half_weight_days: float = 56.0,
 ) -> DataFrame:
     """Forecast the daily message counts from the pulls before the cutoff, beside the actual ones.
 
-    A day that falls well short of its forecast points to an incomplete pull.
+    A day that falls well short of its forecast points to an incomplete pull. Every day since the
+    first pull counts; one that is ``half_weight_days`` old counts half as much as the newest.
     """
     messages = dated(load_messages(spark, data_dir)).withColumn("report_day", utc_day("created_at"))
-    deliveries = materialize(messages.groupBy("report_day", "pull_date").count())
-    forecast = _trend_times_weekday(_completed_counts(deliveries, cutoff), horizon_days)
-    days = spark.range(0, horizon_days, 1, 1).select(
-        F.date_add(F.lit(cutoff), F.col("id").cast("int")).alias("report_day"),
-        F.get(F.lit(forecast.tolist()), F.col("id").cast("int")).alias("forecast_cnt"),
+    deliveries, first_pull = materialize_measured(
+        messages.groupBy("report_day", "pull_date").count(), F.min("pull_date")
+    )
+    history_days = max((cutoff - (first_pull or cutoff)).days, 0)
+    # One row per day, by its age at the cutoff. The days to forecast have an age of 0 or less.
+    calendar = spark.range(1 - horizon_days, history_days + 1, 1, 1).toDF("age")
+    days = _trend_times_weekday(_completed_counts(calendar, deliveries, cutoff), half_weight_days)
+    return days.where(F.col("age") <= 0).select(
+        F.date_sub(F.lit(cutoff), F.col("age").cast("int")).alias("report_day"),
+        "actual_cnt",
+        "forecast_cnt",
     )
-    actual = deliveries.groupBy("report_day").agg(F.sum("count").alias("actual_cnt"))
-    compared = days.join(actual, "report_day", "left").fillna(0, "actual_cnt")
-    return compared.select("report_day", "actual_cnt", "forecast_cnt")
 
 
-def _completed_counts(deliveries: DataFrame, cutoff: date) -> np.ndarray:
-    """The last weeks' daily counts, oldest first, raised by what is still to arrive late.
+def _completed_counts(calendar: DataFrame, deliveries: DataFrame, cutoff: date) -> DataFrame:
+    """Add ``actual_cnt``, and for a past day ``completed``: what is known plus what will come late.
 
-    Only a grid of days by delays, of fixed size, leaves the cluster. Times after their pull and
-    days before the first pull, which come from wrong clocks, are no part of it.
+    Times after their pull, which come from wrong clocks, are no part of what is known.
     """
-    cells = (
-        deliveries.where(F.col("pull_date") < cutoff)
-        .withColumn("age", F.datediff(F.lit(cutoff), "report_day"))
-        .withColumn("lag", F.datediff("pull_date", "report_day"))
-        .where((F.col("lag") >= 0) & (F.col("age") <= _HISTORY_DAYS))
-        .select("age", "lag", "count")
-        .collect()
+    age, lag = F.datediff(F.lit(cutoff), "report_day"), F.datediff("pull_date", "report_day")
+    known = F.when((F.col("pull_date") < cutoff) & (lag >= 0), F.col("count"))
+    cells = deliveries.withColumn("age", age).join(calendar, "age", "left_semi")
+    by_day = cells.groupBy("age").agg(
+        F.sum("count").alias("actual_cnt"), F.sum(known).alias("known")
     )
-    arrivals = np.zeros((_HISTORY_DAYS, _HISTORY_DAYS))
-    for age, lag, count in cells:
-        arrivals[age - 1, lag] = count
-    arrivals = arrivals[: max((age - lag for age, lag, _ in cells), default=0)]
-
-    arrived = np.cumsum(arrivals[_SETTLED_AFTER_DAYS:].sum(axis=0))[: len(arrivals)]
-    settled = arrived.max(initial=0)
-    growth = np.divide(settled, arrived, out=np.ones_like(arrived), where=arrived > 0)
-    return (arrivals.sum(axis=1) * growth)[::-1]
-
-
-def _trend_times_weekday(counts: np.ndarray, horizon_days: int) -> np.ndarray:
-    """Continue a daily series as a straight line times a factor for each day of the week."""
-    if not counts.any():
-        return np.zeros(horizon_days)
-    past = np.arange(len(counts))
-    future = len(counts) + np.arange(horizon_days)
+    # A day of age n has had the pulls of its first n days.
+    by_lag = (
+        cells.where(F.col("age") > _SETTLED_AFTER_DAYS)
+        .groupBy((lag + 1).alias("age"))
+        .agg(F.sum(known).alias("arriving"))
+    )
+    arrived = F.sum("arriving").over(Window.orderBy("age"))
+    growth = F.coalesce(F.try_divide(_total(F.col("arriving")), arrived), F.lit(1.0))
+    days = calendar.join(by_day, "age", "left").join(by_lag, "age", "left").fillna(0)
+    return days.withColumn("completed", F.when(F.col("age") > 0, F.col("known") * growth))
+
+
+def _trend_times_weekday(days: DataFrame, half_weight_days: float) -> DataFrame:
+    """Add ``forecast_cnt``: a weighted straight line times a factor for each day of the week."""
+    age, completed = F.col("age"), F.col("completed")
+    weight = F.when(age > 0, 1 / (1 + (age / half_weight_days) ** 2))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(_total(weight * value), _total(weight))
+
     # One imagined average day per weekday keeps the factors calm while there is little history.
-    totals = np.bincount(past % 7, counts / counts.mean(), 7)
-    factors = (totals + 1) / (np.bincount(past % 7, minlength=7) + 1)
-    degree = int(len(counts) >= _DAYS_NEEDED_FOR_TREND)
-    line = np.polyfit(past, counts / factors[past % 7], degree)
-    return np.maximum(np.polyval(line, future) * factors[future % 7], 0)
+    days = days.withColumn("relative", F.try_divide(completed, mean(completed)))
+    sums = (_total(each, F.pmod(age, F.lit(7))) for each in (weight * F.col("relative"), weight))
+    seen, expected = (F.zeroifnull(each) + 1 for each in sums)
+    days = days.withColumn("factor", seen / expected)
+
+    level = completed / F.col("factor")
+    days = days.withColumns({"offset": age - mean(age), "level": mean(level)})
+    offset = F.col("offset")
+    slope = _total(weight * offset * level) / (_total(weight * offset**2) + _TREND_SHRINKAGE)
+    forecast = (F.col("level") + slope * offset) * F.col("factor")
+    return days.withColumn("forecast_cnt", F.greatest(forecast, F.lit(0.0)))
+
+
+def _total(value: Column, *groups: Column) -> Column:
+    """The sum over the calendar's days, added up in a fixed order."""
+    days = Window.partitionBy(*groups).orderBy("age")
+    return F.sum(value).over(days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -7,8 +7,10 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pytest import approx
 
+from chatledger.operators.linear_models import predict_value
 from chatledger.plans.learning.traffic import message_volume_forecast, sender_churn_model
 from chatledger.plans.learning.users import (
     income_imputation,
@@ -142,3 +144,25 @@ def test_later_pulls_do_not_affect_the_forecast(spark, sample_dir, tmp_path):
     earlier = ask(sample_dir, "FROM raw_messages WHERE pull_date < '2024-03-18'")
     blind = message_volume_forecast(spark, write_tables(tmp_path, raw_messages=earlier))
     assert predictions(blind) == predictions(message_volume_forecast(spark, sample_dir))
+
+
+def test_traffic_of_half_a_year_ago_still_counts_in_the_forecast(spark, tmp_path):
+    def forecast(old_count):
+        days = {
+            date(2024, 3, 18) - timedelta(age): old_count if age > 150 else 10
+            for age in range(1, 200)
+        }
+        sent = [
+            {"created_at": str(day), "pull_date": day} for day, n in days.items() for _ in range(n)
+        ]
+        result = message_volume_forecast(spark, write_tables(tmp_path, raw_messages=sent))
+        return list(predictions(result).values())
+
+    assert forecast(10) == approx([10] * 14)
+    assert min(forecast(1)) > 10.3
+
+
+def test_a_rare_category_with_enough_rows_gets_its_own_prediction(spark):
+    people = spark.range(100_000).selectExpr("id", "if(id < 60, 'rare', string(id % 3)) AS country")
+    label = F.when(F.col("id") > 0, F.expr("if(country = 'rare', 10, id % 3)"))
+    assert predict_value(people, ["country"], label).where("id = 0").first().prediction > 8
