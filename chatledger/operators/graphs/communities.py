@@ -1,107 +1,117 @@
-"""Communities by modularity: the Louvain method (Blondel et al., 2008), all nodes moving at once.
+"""Communities by modularity: the Louvain method (Blondel et al., 2008), many nodes moving at once.
 
-In a sweep each node joins the neighbouring community that raises modularity most. After a few
-sweeps the communities become the nodes of a smaller graph, and so on while that still pays.
-Modularity charges for a community's size, so an account that writes to everyone cannot pull the
-whole network together, as it would under plain label propagation.
+In a sweep each node joins the neighbouring community that raises modularity most. When sweeps no
+longer pay, each community is split into its connected parts, as in the Leiden method (Traag et al.,
+2019), and these become the nodes of a smaller graph; and so on while that still pays. Modularity
+charges for a community's size, so an account that writes to everyone cannot pull the whole network
+together, as it would under plain label propagation.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.operators.graphs.components import component_roots, lift
 from chatledger.operators.graphs.edges import both_ways
-from chatledger.operators.keys import all_equal
 from chatledger.operators.lookups import Lookup
 from chatledger.operators.skew import HotKeys
 from chatledger.runtime.scratch import Scratch, materialize
 
+# After the first sweep, one node in this many rests in each, or neighbours would keep swapping.
+_RESTING_ONE_IN = 4
+
 
-def find_communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.05) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """``node``, ``community`` (its least node) and ``size``; repeated edges weigh more.
 
-    Stops after the first level that adds less than ``min_gain`` to the modularity.
+    Every community is connected. Sweeps and levels go on until one adds less than ``tolerance`` to
+    the modularity.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     with Scratch(edges.sparkSession) as scratch:
         links, total = scratch.save_measured(both_ways(edges), F.sum("weight"))
-        nodes, modularity = _nodes(links, total, scratch)
-        members = nodes.select("node", F.col("node").alias("community"))
-        gain = min_gain
-        while total and gain >= min_gain:
-            hubs = HotKeys.for_join(links, nodes, "src")
-            moved = _move_nodes(links, nodes, total, sweeps, hubs, scratch)
-            merged = _relabel(_relabel(links, "src", moved, hubs), "dst", moved, hubs)
-            links = scratch.save(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-            nodes, reached = _nodes(links, total, scratch)
-            gain, modularity = reached - modularity, reached
+        members = links.select("src", "src").toDF("node", "community").distinct()
+        gain = tolerance
+        while total and gain >= tolerance:
+            moved, gain = _move_nodes(links, total, tolerance, scratch)
             if gain > 0:
-                members = _relabel(members, "community", moved, hubs)
-
-        members = scratch.save(members)
-        summaries = members.groupBy("community").agg(
-            F.min("node").alias("least_node"), F.count("*").alias("size")
-        )
-        names = Lookup.prepare(summaries, members, ["community"], scratch)
-        named = names.join(members, "community", "inner")
-        return materialize(named.drop("community").toDF("node", "community", "size"))
-
-
-def _nodes(links: DataFrame, total: int, scratch: Scratch) -> tuple[DataFrame, float]:
-    """Each node's ``strength``, and the modularity if every node is a community of its own."""
-    nodes = links.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("strength"),
-        F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)).alias("inside"),
-    )
-    modularity = F.sum(F.col("inside") / F.lit(total) - (F.col("strength") / F.lit(total)) ** 2)
-    stored, value = scratch.save_measured(nodes, modularity)
-    return stored.drop("inside"), value
+                parts = _connected_parts(links, moved, scratch)
+                merged = _relabelled(links, ["src", "dst"], parts).groupBy("src", "dst")
+                links = scratch.save(merged.agg(F.sum("weight").alias("weight")))
+                members = scratch.save(_relabelled(members, ["community"], parts))
 
-
-def _relabel(rows: DataFrame, column: str, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Replace the nodes in ``column`` with their communities."""
-    labels = nodes.select(F.col("node").alias(column), F.col("community").alias("_label"))
-    return hubs.join(rows, labels, column).withColumn(column, F.col("_label")).drop("_label")
+        sizes = members.groupBy("community").agg(F.count("*").alias("size"))
+        lookup = Lookup.prepare(sizes, members, ["community"], scratch)
+        return materialize(lookup.join(members, "community", "inner"))
 
 
 def _move_nodes(
-    links: DataFrame, nodes: DataFrame, total: int, sweeps: int, hubs: HotKeys, scratch: Scratch
-) -> DataFrame:
-    """Each node's ``community`` after some sweeps, which begin with every node on its own."""
-    strengths = nodes.withColumnRenamed("node", "src")
-    # A loop without weight offers a node its present community.
-    loops = strengths.withColumns({"dst": F.col("src"), "weight": F.lit(0)})
-    arcs = hubs.join(links.where(F.col("src") != F.col("dst")), strengths, "src").unionByName(loops)
-
-    alone = {"option": F.col("node"), "volume": F.col("strength"), "single": F.lit(True)}
-    moved = scratch.save(_sweep(arcs, nodes.withColumns(alone), total, hubs))
-    for _ in range(sweeps - 1):
-        communities = moved.groupBy(F.col("community").alias("option")).agg(
-            F.sum("strength").alias("volume"), (F.count("*") == 1).alias("single")
-        )
-        placed = moved.join(communities, all_equal(["community"], ["option"]))
-        moved = scratch.save(_sweep(arcs, placed, total, hubs))
-    return moved
-
-
-def _sweep(arcs: DataFrame, placed: DataFrame, total: int, hubs: HotKeys) -> DataFrame:
-    """Move every node to its best neighbouring community, or leave it where it is.
-
-    ``placed`` gives each node's community as ``option``, with its ``volume`` (the summed strength
-    of its members) and whether it has a ``single`` member.
+    links: DataFrame, total: int, tolerance: float, scratch: Scratch
+) -> tuple[Lookup, float]:
+    """The best communities that sweeps find from every node on its own, and the modularity gained.
+
+    They are a lookup by node, for either end of a link.
     """
-    offers = placed.select(F.col("node").alias("dst"), "option", "volume", "single")
-    options = (
-        hubs.join(arcs, offers, "dst")
-        .groupBy("src", "strength", "option", "volume", "single")
-        .agg(F.sum("weight").alias("weight"), F.max(F.col("src") == F.col("dst")).alias("own"))
+    nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    nodes = scratch.save(nodes.withColumn("community", F.col("node")))
+    # A loop offers a node its present community, also if no neighbour is in it.
+    arcs = links.union(nodes.select("node", "node", F.lit(0)))
+    tried = []
+    for sweep in count():
+        placed = Lookup.prepare(_with_volumes(nodes, scratch), arcs, ["src"], scratch)
+        modularity = F.sum(F.col("inside") - F.col("strength") * (F.col("volume") / total)) / total
+        nodes, reached = scratch.save_measured(_sweep(arcs, placed, total, sweep), modularity)
+        nodes = nodes.select("node", "strength", "community")
+        tried.append((reached, placed))
+        if sweep and reached - tried[-2][0] < tolerance:
+            best, placed = max(tried, key=lambda each: each[0])
+            return placed, best - tried[0][0]
+
+
+def _with_volumes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the community's ``volume``, the sum of its strengths, and whether it is ``single``."""
+    communities = nodes.groupBy("community").agg(
+        F.sum("strength").alias("volume"), (F.count("*") == 1).alias("single")
+    )
+    return HotKeys.for_join(nodes, communities, "community").join(nodes, communities, "community")
+
+
+def _sweep(arcs: DataFrame, placed: Lookup, total: int, number: int) -> DataFrame:
+    """Each node's next ``community``; of its present one, the ``volume`` and weight ``inside``."""
+    is_loop = F.col("src") == F.col("dst")
+    offers = (
+        placed.join(arcs, "dst", "inner", prefix="its_")
+        .groupBy("src", "its_community", "its_volume", "its_single")
+        .agg(F.sum("weight").alias("weight"), F.sum(F.when(is_loop, F.col("weight"))).alias("loop"))
     )
-    others = F.col("volume") - F.when(F.col("own"), F.col("strength")).otherwise(0)
-    benefit = F.col("weight") - F.col("strength") * (others / F.lit(total))
-    choices = options.groupBy(F.col("src").alias("node"), "strength").agg(
-        F.max(F.struct(benefit, "own", F.bitwise_not("option"), "option", "single")).alias("best"),
-        F.max(F.when(F.col("own"), F.col("option"))).alias("present"),
-        F.max(F.col("own") & F.col("single")).alias("alone"),
+    own = F.col("community") == F.col("its_community")
+    others = F.col("its_volume") - F.when(own, F.col("strength")).otherwise(0)
+    benefit = F.col("weight") - F.zeroifnull("loop") - F.col("strength") * (others / total)
+    ranked = F.struct(benefit, own, F.bitwise_not("its_community"), "its_community", "its_single")
+    choices = (
+        placed.join(offers, "src", "inner")
+        .groupBy(F.col("src").alias("node"), "strength", "community", "volume", "single")
+        .agg(F.max(ranked).alias("best"), F.sum(F.when(own, F.col("weight"))).alias("inside"))
     )
     # Two lone nodes that choose each other would only swap places, so the lesser one stays.
-    waits = F.col("alone") & F.col("best.single") & (F.col("best.option") > F.col("present"))
-    chosen = F.when(waits, F.col("present")).otherwise(F.col("best.option"))
-    return choices.select("node", "strength", chosen.alias("community"))
+    best = F.col("best.its_community")
+    waits = F.col("single") & F.col("best.its_single") & (best > F.col("community"))
+    rests = ~F.col("single") & (F.xxhash64("node", F.lit(number)) % _RESTING_ONE_IN == 0)
+    chosen = F.when(waits | rests, F.col("community")).otherwise(best)
+    return choices.select("node", "strength", chosen.alias("community"), "volume", "inside")
+
+
+def _connected_parts(links: DataFrame, placed: Lookup, scratch: Scratch) -> tuple[DataFrame, int]:
+    """`component_roots` of the links inside communities."""
+    ends = placed.join(placed.join(links, "src", "inner"), "dst", "inner", prefix="its_")
+    return component_roots(ends.where(F.col("community") == F.col("its_community")), scratch)
+
+
+def _relabelled(rows: DataFrame, columns: list[str], parts: tuple[DataFrame, int]) -> DataFrame:
+    """Replace the nodes in ``columns`` with the least nodes of their parts."""
+    roots = Lookup.of_size(*parts, rows, columns)
+    for column in columns:
+        rows = lift(rows, column, roots)
+    return rows

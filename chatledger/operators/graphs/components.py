@@ -22,16 +22,19 @@ _HOPS_PER_PASS = 3
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its least node) and ``size`` for each node linked to another."""
     with Scratch(edges.sparkSession) as scratch:
-        children = _roots_of(edges.select("src", "dst"), scratch).toDF("node", "component")
+        children = component_roots(edges, scratch)[0].toDF("node", "component")
         counts = children.groupBy("component").agg((F.count("*") + 1).alias("size"))
         sizes = Lookup.prepare(counts, children, ["component"], scratch)
         roots = sizes.table.withColumn("node", F.col("component"))
         return materialize(sizes.join(children, "component", "inner").unionByName(roots))
 
 
-def _roots_of(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """A stored forest in which every node points straight at the least node of its component."""
-    forests = []
+def component_roots(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """A stored forest in which every node points straight at the least node of its component.
+
+    It comes with its `bytes_in_memory`.
+    """
+    edges, forests = edges.select("src", "dst"), []
     while True:
         links, link_cnt = scratch.save_measured(_undirected(edges), F.count("*"))
         if not link_cnt:
@@ -39,14 +42,14 @@ def _roots_of(edges: DataFrame, scratch: Scratch) -> DataFrame:
         forest, size = _flatten(links.groupBy("node").agg(F.min("parent").alias("parent")), scratch)
         forests.append(forest)
         roots = Lookup.of_size(forest, size, links, ["node", "parent"])
-        edges = _lift(_lift(links, "node", roots), "parent", roots)
+        edges = lift(lift(links, "node", roots), "parent", roots)
 
     # The root of a tree in one forest may be a child in a later one.
     children, size = (forests.pop(), size) if forests else (links, 0)
     for forest in reversed(forests):
-        lifted = _lift(forest, "parent", Lookup.of_size(children, size, forest, ["parent"]))
+        lifted = lift(forest, "parent", Lookup.of_size(children, size, forest, ["parent"]))
         children, size = scratch.save_measured(lifted.union(children), bytes_in_memory(children))
-    return children
+    return children, size
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ends.where(F.col("node") != F.col("parent")).distinct()
 
 
-def _lift(rows: DataFrame, column: str, forest: Lookup) -> DataFrame:
+def lift(rows: DataFrame, column: str, forest: Lookup) -> DataFrame:
     """Replace the node in ``column`` with its parent, where it has one."""
     joined = forest.join(rows, column, "left", prefix="its_")
     return joined.withColumn(column, F.coalesce("its_parent", column)).select(rows.columns)

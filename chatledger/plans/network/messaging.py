@@ -37,13 +37,14 @@ def message_graph_rank(spark: SparkSession, data_dir: str, damping: float = 0.85
     return ranks.withColumnRenamed("node", "user_id")
 
 
-def message_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_communities(spark: SparkSession, data_dir: str, tolerance: float = 0.002) -> DataFrame:
     """Divide the network into communities whose members mostly write to each other.
 
     A link weighs as much as the number of its messages. Every id with a link is in exactly one
-    community, which is named after its least id.
+    community, which is connected and named after its least id. The search goes on until a step
+    adds less than ``tolerance`` to the modularity.
     """
-    communities = find_communities(message_edges(load_messages(spark, data_dir)))
+    communities = find_communities(message_edges(load_messages(spark, data_dir)), tolerance)
     return communities.toDF("user_id", "community_id", "community_size")
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -97,6 +98,30 @@ def settings(spark, values):
                 spark.conf.unset(name)
 
 
+@contextmanager
+def stages_run(spark):
+    """Gives a list that afterwards holds Spark's records of the stages run in the block."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages += map(inner.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+
+
+def most_rows_shuffled_to_a_task(spark, stages):
+    store = spark.sparkContext._jsc.sc().statusStore()
+    lists = (
+        store.taskList(s.stageId(), s.attemptId(), 10_000) for s in stages if s.shuffleReadRecords()
+    )
+    tasks = (tasks.apply(n).taskMetrics().get() for tasks in lists for n in range(tasks.size()))
+    return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
+
+
 class Crash(BaseException):
     """Stands in for the death of the process: no ``except Exception`` gets to clean up."""
 

@@ -14,7 +14,16 @@ from chatledger.operators.graphs.page_rank import page_rank
 from chatledger.operators.graphs.suggestions import suggest_links
 from chatledger.plans.network import messaging
 from chatledger.plans.network.accounts import duplicate_account_clusters
-from tests.support import NO_BROADCASTS, ask, rows, settings, table, write_tables
+from tests.support import (
+    NO_BROADCASTS,
+    ask,
+    most_rows_shuffled_to_a_task,
+    rows,
+    settings,
+    stages_run,
+    table,
+    write_tables,
+)
 
 EDGES = "SELECT sender_id, receiver_id FROM messages WHERE sender_id <> receiver_id"
 
@@ -156,7 +165,20 @@ def test_every_linked_id_is_in_one_community_named_after_its_least(spark, data_d
 
 def test_sample_communities_mostly_write_among_themselves(spark, sample_dir):
     community = {row[0]: row[1] for row in rows(messaging.message_communities(spark, sample_dir))}
-    assert modularity(ask(sample_dir, EDGES), community) > 0.65
+    edges = ask(sample_dir, EDGES)
+    assert modularity(edges, community) > 0.7
+    parts = brute_components([(a, b) for a, b in edges if community[a] == community[b]])
+    assert {node: least for node, least, _ in parts} == community
+
+
+def test_no_task_gets_the_whole_community_of_a_star(spark):
+    star = spark.range(1, 40_000).selectExpr("0L AS src", "id AS dst")
+    uncoalesced = NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, uncoalesced), stages_run(spark) as stages:
+        found = find_communities(star)
+    assert rows(found.select("community", "size").distinct()) == [(0, 40_000)]
+    # The largest join has four rows for each node, and each of eight tasks should get an eighth.
+    assert most_rows_shuffled_to_a_task(spark, stages) < 35_000
 
 
 def test_suggestions_equal_the_top_of_all_two_step_paths(spark, either_join):
