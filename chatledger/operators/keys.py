@@ -20,6 +20,14 @@ def matching(rows: DataFrame, wanted: DataFrame, costly: str | None = None) -> D
     return _filter(rows, wanted, wanted.columns, hot_keys, "left_semi", F.lit(True))
 
 
+def matching_where(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], condition: Column
+) -> DataFrame:
+    """The rows for which some row of ``others`` has the same ``keys`` and meets ``condition``."""
+    hot_keys = HotKeys.for_join(rows, others, keys)
+    return _filter(rows, others, keys, hot_keys, "left_semi", condition)
+
+
 def not_matching(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], condition: Column
 ) -> DataFrame:

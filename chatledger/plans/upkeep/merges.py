@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chatledger.model.messages import MESSAGE_COLUMNS, daily_counts, load_messages, message_table
 from chatledger.model.users import current_rows, identified, load_versions, user_versions
 from chatledger.operators.keys import all_equal, compare_rows
+from chatledger.operators.skew import HotKeys
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch, work_folder
 from chatledger.sinks.keyed_table import KeyedTable
@@ -104,15 +105,16 @@ def users_upsert(spark: SparkSession, data_dir: str, folder: str | None = None)
                 partial(scratch.save, user_versions(records).select(CONTACT_COLUMNS)),
             ],
         )
-        before = table.read().groupBy("user_id").agg(F.max("updated_at")).toDF("old_id", "old_at")
+        before = table.read().groupBy("user_id").agg(F.max("updated_at")).toDF("user_id", "old_at")
         merge_users(table, pulled)
 
     action = (
-        F.when(F.isnull("old_id"), "inserted")
+        F.when(F.isnull("old_at"), "inserted")
         .when(F.col("updated_at") > F.col("old_at"), "updated")
         .otherwise("kept")
     )
-    compared = table.read().join(before, all_equal(["user_id"], ["old_id"]), "left")
+    after = table.read()
+    compared = HotKeys.for_join(after, before, "user_id").join(after, before, "user_id", "left")
     return compared.select(*CONTACT_COLUMNS, action.alias("merge_action"))
 
 

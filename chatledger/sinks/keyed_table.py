@@ -4,10 +4,12 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from chatledger.operators.keys import matching, not_matching
+from chatledger.operators.keys import matching_where, not_matching
+from chatledger.operators.ranges import within_ranges_of
 from chatledger.operators.versions import latest_per_key
 from chatledger.runtime.folders import Folder
 from chatledger.runtime.scratch import Scratch
@@ -36,6 +38,7 @@ class KeyedTable:
     exists: a failed merge leaves the previous table readable, and a DataFrame that was read earlier
     keeps its content. After ``max_changes`` changes these are folded together, to keep reads quick.
 
+    Files are sorted by the first key, so a merge also reads only the parts near its batch's keys.
     A write that names its ``delivery`` is applied at most once.
     """
 
@@ -84,20 +87,41 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         delivery: str | None = None,
         touched: DataFrame | None = None,
+        condition: Column | None = None,
     ) -> None:
         """`upsert` what ``combine`` makes of ``changes`` and the stored rows of their keys.
 
-        ``touched`` picks the stored rows by some of the key columns instead. ``combine`` may also
-        be given a stored key that has no change, and must then return it as it is or not at all.
+        ``touched`` and ``condition`` pick the stored rows instead, as in `find`. ``combine`` may
+        then be given a stored key that has no change, and must return it as it is or not at all.
         """
         if self.has_applied(delivery):
             return
         with Scratch(self.spark) as scratch:
             if self.exists():
-                wanted = changes.select(*self.keys) if touched is None else touched
-                changes = changes.unionByName(self._find(wanted, scratch), allowMissingColumns=True)
+                wanted = changes.select(*self.keys).distinct() if touched is None else touched
+                stored = self.find(wanted, scratch, condition)
+                changes = changes.unionByName(stored, allowMissingColumns=True)
             self.upsert(combine(changes), delivery)
 
+    def find(
+        self, wanted: DataFrame, scratch: Scratch, condition: Column | None = None
+    ) -> DataFrame:
+        """The current rows that match a row of ``wanted`` in the leading key columns that it has.
+
+        One scan fetches them, and skips the files and pages outside the wanted ranges of an integer
+        first key. Only the fetched rows are compared for which commit is their key's last. So a
+        further join ``condition`` that holds for a key's row must hold for its later rows too.
+        """
+        numbers, first = self._live_numbers(), self.keys[0]
+        rows = self._scan(numbers)
+        wanted, *span = scratch.save_measured(wanted, F.min(first), F.max(first))
+        if isinstance(rows.schema[first].dataType, IntegralType):
+            rows = rows.where(within_ranges_of(wanted, first, *span))
+        keys = [key for key in self.keys if key in wanted.columns]
+        condition = F.lit(True) if condition is None else condition
+        found = scratch.save(matching_where(rows, wanted, keys, condition))
+        return _visible(latest_per_key(found, self.keys, _COMMIT) if len(numbers) > 1 else found)
+
     def has_applied(self, delivery: str | None) -> bool:
         """Whether a write under this name has been stored."""
         if not delivery:
@@ -122,22 +146,6 @@ class KeyedTable:
             folded = latest_per_key(self._scan(changes), self.keys, _COMMIT)
             self._commit(folded.drop(_COMMIT), _FOLDED, None)
 
-    def _find(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
-        """The current rows whose hash over the columns of ``wanted`` occurs there.
-
-        They are located from the key columns alone. When few are found, as for a batch of mostly
-        new keys, Spark fetches them with a broadcast, and the other columns are never shuffled.
-        """
-        rows = self._scan(self._live_numbers())
-        hashed = F.xxhash64(*wanted.columns).alias("_hash")
-        places = (
-            rows.select(hashed, *self.keys, _COMMIT)
-            .groupBy("_hash", *self.keys)
-            .agg(F.max(_COMMIT).alias(_COMMIT))
-            .join(wanted.select(hashed).distinct(), "_hash", "left_semi")
-        )
-        return _visible(matching(rows, scratch.save(places.drop("_hash"))))
-
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
@@ -150,7 +158,7 @@ class KeyedTable:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         number = max((commit.number for commit in self._commits()), default=0) + 1
-        rows.write.mode("overwrite").parquet(self._folder(number))
+        rows.sortWithinPartitions(self.keys[0]).write.parquet(self._folder(number), "overwrite")
         self._markers.mark(f"{number:010}.{kind}.{quote(delivery or '', safe='')}.done")
         self._schema = rows.schema
 
