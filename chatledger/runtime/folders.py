@@ -22,7 +22,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder doesn't exist."""
-        if not self._system.exists(self._location):
+        if not self.exists():
             return []
         # Joined in the JVM, a long listing takes one call instead of several per entry.
         jvm = self.spark._jvm
@@ -31,6 +31,10 @@ class Folder:
         listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._system.exists(self._location)
+
     def has(self, name: str) -> bool:
         """Whether an entry of that name exists."""
         return self._system.exists(self._child(name))

@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatledger.runtime.folders import Folder
+from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch
 from chatledger.sinks.outputs import Output
 
@@ -18,6 +20,7 @@ FOLDER_COLUMNS = ["year", "month", "day"]
 
 _EXPIRY = "_expired_before"
 _REWRITES = "_rewrites"
+_FINISHED = ".finished"
 _ONLY_WRITTEN_DAYS = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -86,25 +89,32 @@ class Archive:
         cutoff = None if include_expired else self._cutoff()
         return rows.where(archive_day() >= cutoff) if cutoff else rows
 
+    def has_day(self, day: date) -> bool:
+        """Whether ``day`` was written, if only without rows, and hasn't expired."""
+        is_written = self.output.child(day_folder(day)).exists(self.spark)
+        return is_written and day >= (self._cutoff() or day)
+
+    def is_empty(self) -> bool:
+        """Whether no day was ever written."""
+        return not any(name.startswith("year=") for name in self._folder("").names())
+
     def read_day(self, day: date) -> DataFrame:
         """The rows of one day. As a rule, the files of the other days aren't even listed."""
-        is_in_its_folder = (
-            day >= (self._cutoff() or day)
-            and not any(day in days for _, days in self._unfinished_rewrites())
-            and Folder(self.spark, self.output.path).has(day_folder(day))
-        )
-        if not is_in_its_folder:
+        if not self.has_day(day) or any(day in days for _, days in self._unfinished_rewrites()):
             return self.read().where(archive_day() == day)
         folder = self.output.child(day_folder(day))
         schema = self.schema or self._schema_of(folder)
         return folder.read(self.spark, schema, {"basePath": self.output.path})
 
     def expire_before(self, cutoff: date) -> None:
-        """Hide the days before ``cutoff`` from `read`, all at once.
+        """Empty the days before ``cutoff``, for any reader of the files.
 
-        Their files are left to the storage's lifecycle rules; nothing is deleted here.
+        A marker first hides them from `read` all at once, also if the emptying should stop midway.
         """
+        self.finish_rewrites()
         self._folder(_EXPIRY).mark(cutoff.isoformat())
+        expired = self.read(include_expired=True).where(archive_day() < cutoff)
+        self._empty([day for (day,) in expired.select(archive_day()).distinct().collect()])
 
     def rewrite(self, days: Iterable[date], rows: DataFrame) -> None:
         """Make ``rows``, which may be read from this archive, the content of ``days``.
@@ -123,31 +133,43 @@ class Archive:
         except Exception:
             stage.discard()
             raise
-        self.finish_rewrites()
+        self._finish([other for other in self._open_stages() if other.path != stage.path])
         stage.mark("staged")
         self._copy_in(stage, days)
         stage.discard()
 
     def finish_rewrites(self) -> None:
-        """Complete any `rewrite` that stopped after staging."""
+        """Complete any `rewrite` that stopped after staging, and leave no row in any stage."""
+        self._finish(self._open_stages())
+
+    def _finish(self, stages: list[Folder]) -> None:
         for stage, days in self._unfinished_rewrites():
             self._copy_in(stage, days)
+        for stage in stages:
+            # Erasure and expiry work on the day folders, so no second copy of a row may stay here.
+            self._staged(stage).write(self.spark.range(0), "overwrite")
+            stage.mark("emptied")
 
     def _copy_in(self, stage: Folder, days: list[date]) -> None:
         rows = self._scan(self._staged(stage))
         self.output.write(rows, "overwrite", _ONLY_WRITTEN_DAYS, FOLDER_COLUMNS)
-        for day in days:
-            if not stage.has(f"rows/{day_folder(day)}"):
-                self._write_folder(rows.limit(0), day)
-        self._folder(_REWRITES).mark(f"{stage.path.rpartition('/')[2]}.finished")
+        self._empty([day for day in days if not stage.has(f"rows/{day_folder(day)}")])
+        self._folder(_REWRITES).mark(_finished_mark(stage))
+
+    def _empty(self, days: list[date]) -> None:
+        nothing = self._scan(self.output).limit(0)
+        run_together(self.spark, [partial(self._write_folder, nothing, day) for day in days])
+
+    def _open_stages(self) -> list[Folder]:
+        """The stages that may hold rows."""
+        names = (name for name in self._folder(_REWRITES).names() if not name.endswith(_FINISHED))
+        stages = (self._folder(f"{_REWRITES}/{name}") for name in names)
+        return [stage for stage in stages if not stage.has("emptied")]
 
     def _unfinished_rewrites(self) -> Iterator[tuple[Folder, list[date]]]:
-        names = self._folder(_REWRITES).names()
-        for name in names:
-            if not name.endswith(".finished") and f"{name}.finished" not in names:
-                stage = self._folder(f"{_REWRITES}/{name}")
-                if stage.has("staged"):
-                    yield stage, list(map(date.fromisoformat, stage.read_text("days").split()))
+        for stage in self._open_stages():
+            if stage.has("staged") and not self._folder(_REWRITES).has(_finished_mark(stage)):
+                yield stage, list(map(date.fromisoformat, stage.read_text("days").split()))
 
     def _dated(self, rows: DataFrame, day: date | Column) -> DataFrame:
         dated = with_run_date(rows, day)
@@ -180,6 +202,10 @@ class Archive:
         return Folder(self.spark, f"{self.output.path}/{name}")
 
 
+def _finished_mark(stage: Folder) -> str:
+    return stage.path.rpartition("/")[2] + _FINISHED
+
+
 def _is_in_order(scan: DataFrame, day: Column, tasks: int) -> bool:
     """Whether writing the scan as it is gives at most twice the files of a perfectly sorted one."""
     pieces = scan.select(F.spark_partition_id(), day.alias("day")).distinct()

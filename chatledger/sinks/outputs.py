@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chatledger.runtime.folders import Folder
+
 log = logging.getLogger(__name__)
 
 # Spark's CSV defaults trim text, drop microseconds and cannot read back their own line breaks.
@@ -51,6 +53,10 @@ class Output:
             known = " or ".join(FORMAT_OPTIONS)
             raise UnknownFormat(f"{self.path}: unknown format {self.format!r}, expected {known}")
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the folder is there."""
+        return Folder(spark, self.path).exists()
+
     def child(self, name: str) -> "Output":
         """A subfolder with the same settings."""
         return replace(self, path=f"{self.path}/{name}")

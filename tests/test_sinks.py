@@ -14,7 +14,17 @@ from chatledger.sinks.archive import Archive, archive_day
 from chatledger.sinks.keyed_table import REMOVED, KeyedTable
 from chatledger.sinks.outputs import Output, UnknownFormat
 from chatledger.sinks.publication import Publication
-from tests.support import Crash, bag, crash, data_files, rows, table
+from tests.support import (
+    NO_BROADCASTS,
+    Crash,
+    bag,
+    crash,
+    data_files,
+    rows,
+    settings,
+    stages_run,
+    table,
+)
 
 DAYS = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 2)]
 
@@ -98,6 +108,8 @@ def test_maintenance_expires_and_compacts(fragmented):
         (DAYS[2], "kept", 12, 12, 4, 1),
     ]
     assert bag(reopened(fragmented).read()) == kept
+    plain_reader = fragmented.spark.read.schema(fragmented.schema)
+    assert bag(plain_reader.parquet(fragmented.output.path)) == kept
 
     files = data_files(fragmented.output.path)
     maintain_archive(reopened(fragmented), DAYS[1])
@@ -180,6 +192,17 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_pat
     assert len(needed) == 2 and f"{tmp_path}/commit_no=1" in needed
 
 
+def test_finding_a_few_keys_reads_only_the_pages_around_them(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    stored.upsert(spark.range(1_000_000).repartition(2).withColumn("v", F.lit("old")))
+    stored.upsert(table(spark, "id bigint, v string", [(7, "new"), (None, "new")]))
+    wanted = table(spark, "id bigint", [(7,), (8,), (999_999,), (None,)])
+    with settings(spark, NO_BROADCASTS), Scratch(spark) as scratch, stages_run(spark) as stages:
+        found = bag(stored.find(wanted, scratch))
+    assert found == Counter([(7, "new"), (8, "old"), (999_999, "old"), (None, "new")])
+    assert sum(stage.inputRecords() for stage in stages) < 150_000
+
+
 def test_a_failed_change_leaves_the_previous_table(spark, tmp_path, monkeypatch):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     stored.upsert(spark.range(2))
