@@ -5,13 +5,17 @@ the first element of an array whose second element is a marker: if exactly these
 back, the text was one complete value. Fields are skipped by the parser, not converted.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatledger.functions.binding import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = '{"_end_of_text":"x"}'
+# Random, so that no text can bring a marker of its own.
+_END = uuid4().hex
+_MARKER = f'{{"_end_of_text":"{_END}"}}'
 _OBJECT = "struct<_end_of_text: string>"
 
 
@@ -23,7 +27,7 @@ def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object; never null."""
 
     def complete(pair: Column) -> Column:
-        ended = F.get(pair, 1)["_end_of_text"].isNotNull()
+        ended = F.get(pair, 1)["_end_of_text"].eqNullSafe(_END)
         return ended & (F.size(pair) == 2) & F.get(pair, 0).isNotNull()
 
     return let(_parse_with_marker(text, _MARKER, _OBJECT), complete)
@@ -33,7 +37,7 @@ def json_object_count(text: Column) -> Column:
     """The length of a well-formed JSON array of objects; null for any other text."""
 
     def length(pair: Column) -> Column:
-        ended = F.get(F.get(pair, 1), 0)["_end_of_text"].isNotNull()
+        ended = F.get(F.get(pair, 1), 0)["_end_of_text"].eqNullSafe(_END)
         objects = F.get(pair, 0)
         complete = ended & (F.size(pair) == 2) & F.forall(objects, lambda item: item.isNotNull())
         return F.when(complete, F.size(objects))

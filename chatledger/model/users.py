@@ -55,10 +55,10 @@ def hot_users(versions: DataFrame, messages: DataFrame | None = None) -> HotKeys
     return HotKeys.measure(ids, "user_id")
 
 
-def user_table(current: DataFrame) -> DataFrame:
+def user_table(current: DataFrame, *extra_columns: str) -> DataFrame:
     """The published user table: no nested columns, and the email's domain label."""
     domain = email_domain(F.col("email")).alias("email_domain")
-    return current.select("user_id", *TIME_COLUMNS, *TEXT_COLUMNS, domain)
+    return current.select("user_id", *TIME_COLUMNS, *TEXT_COLUMNS, domain, *extra_columns)
 
 
 def attribute_table(current: DataFrame) -> DataFrame:

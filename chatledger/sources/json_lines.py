@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.functions.json_parsing import parse_json
 from chatledger.functions.json_shape import is_json_object
 
 _MISFIT = "_misfit"
@@ -15,7 +16,7 @@ def parse_lines(lines: DataFrame, text_column: str, record_schema: str) -> DataF
     (a field doesn't fit its declared type). A text field takes any value as written.
     """
     text = F.col(text_column)
-    parsed = F.from_json(
+    parsed = parse_json(
         text, f"{record_schema}, {_MISFIT} string", {"columnNameOfCorruptRecord": _MISFIT}
     )
     outcome = (

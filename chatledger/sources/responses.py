@@ -4,16 +4,19 @@ A response is ``unhealthy`` unless its status is 200, ``malformed`` unless its w
 array of objects, and otherwise ``usable``. Only usable responses give records.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from chatledger.functions.json_parsing import parse_json
 from chatledger.functions.json_shape import json_object_count
 from chatledger.operators.columns import computed_once, rename_fields, snake_case
 from chatledger.runtime.folders import Folder
 from chatledger.sources import schemas
+from chatledger.sources.extra_fields import ExtraFields
 
 HEALTHY_STATUS = 200
 USABLE = "usable"
@@ -25,20 +28,41 @@ class NoHealthyResponse(RuntimeError):
 
 @dataclass(frozen=True)
 class Feed:
-    """An endpoint of the API and the schema of its records."""
+    """An endpoint of the API, the schema of its records, and any further fields to keep."""
 
     endpoint: str
     record_schema: str
+    extras: ExtraFields = field(default_factory=ExtraFields, compare=False)
 
     def select(self, responses: DataFrame) -> DataFrame:
         """The responses of this endpoint."""
         return responses.where(F.col("endpoint") == self.endpoint)
 
+    def records(self, usable: DataFrame, *carried: str) -> DataFrame:
+        """A row for each record in a ``body``, named like the raw tables, after ``carried``.
+
+        A field of the wrong type is null.
+        """
+        declared = StructType.fromDDL(self.record_schema)
+        parsed = parse_json(F.col("body"), ArrayType(self.extras.widen(declared)))
+        records = usable.select(*carried, F.explode(parsed).alias("record"))
+        fields = self.extras.typed_fields(F.col("record"), declared)
+        return rename_fields(records.select(*carried, *fields), snake_case)
+
+    def extra_columns(self) -> list[str]:
+        """The columns that `records` has beyond the declared ones."""
+        return self.extras.columns(StructType.fromDDL(self.record_schema))
+
 
 USERS = Feed("users", schemas.USER_RECORD)
 MESSAGES = Feed("messages", schemas.MESSAGE_RECORD)
 
 
+def pulled_through(responses: DataFrame, day: date) -> DataFrame:
+    """The responses that a run on ``day`` could have had."""
+    return responses.where(F.col("pulled_at").cast("date") <= day)
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome``, and ``record_cnt`` for the usable ones."""
     healthy = F.col("status_code").eqNullSafe(HEALTHY_STATUS)
@@ -49,9 +73,7 @@ def classify(responses: DataFrame) -> DataFrame:
 
 def parse_records(classified: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """One row per record of the usable responses, after the response's ``carried`` columns."""
-    records = F.from_json("body", ArrayType(StructType.fromDDL(feed.record_schema)))
-    usable = feed.select(classified).where(F.col("outcome") == USABLE)
-    return rename_fields(usable.select(*carried, F.inline(records)), snake_case)
+    return feed.records(feed.select(classified).where(F.col("outcome") == USABLE), *carried)
 
 
 class Landing:
@@ -86,9 +108,8 @@ class Landing:
             raise NoHealthyResponse(f"no healthy response from endpoint {self.feed.endpoint!r}")
 
     def records(self) -> DataFrame:
-        """The landed records, named like the raw tables. A field of the wrong type is null."""
-        reader = self.spark.read.schema(self.feed.record_schema)
-        return rename_fields(reader.json(f"{self.path}/outcome={USABLE}"), snake_case)
+        """The landed records."""
+        return self.feed.records(self.spark.read.text(f"{self.path}/outcome={USABLE}").toDF("body"))
 
     def rejected(self) -> DataFrame:
         """The responses that were set aside, each with its ``reason``."""

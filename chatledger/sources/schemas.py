@@ -31,6 +31,11 @@ USER_LINES = "line_id bigint, json_text string"
 SEALED_MESSAGES = """
     msg_id bigint, created_at timestamp_ntz, sender_id bigint, receiver_id bigint, message_en string
 """
+SEALED_USERS = """
+    user_id bigint, created_at timestamp_ntz, updated_at timestamp_ntz, birth_date timestamp_ntz,
+    city string, country string, zip_code string, email string,
+    first_name_en string, last_name_en string, address_en string
+"""
 PRIVACY_REQUESTS = "request_id bigint, user_id bigint, kind string, requested_at timestamp_ntz"
 
 TABLES = {
@@ -39,5 +44,6 @@ TABLES = {
     "api_responses": API_RESPONSES,
     "user_lines": USER_LINES,
     "sealed_messages": SEALED_MESSAGES,
+    "sealed_users": SEALED_USERS,
     "privacy_requests": PRIVACY_REQUESTS,
 }

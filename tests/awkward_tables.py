@@ -46,7 +46,7 @@ BAD_LINES = [
 
 
 def awkward_tables(seed):
-    """The records of each raw table except the sealed messages, by table name."""
+    """The records of each raw table except the sealed ones, by table name."""
     maker = _Maker(seed)
     return {
         "raw_users": maker.delivered([maker.user() for _ in range(260)]) + _named_users(),

@@ -60,6 +60,26 @@ def test_a_field_of_the_wrong_type_costs_no_record_and_no_other_field(spark, tmp
     )
 
 
+def from_lines(spark, responses, folder):
+    lines = responses.selectExpr("substring(body, 2, length(body) - 2) AS text")
+    return parse_lines(lines, "text", USER_RECORD).select("record.*")
+
+
+@pytest.mark.parametrize("read", [landed, parsed_in_place, from_lines])
+def test_every_loader_keeps_the_digits_of_a_number(spark, tmp_path, read):
+    numbers = ["12345678.90", "52000.50", "-0.10", "1E5", "1.5e-7", "7", "9" * 30]
+    city = '": 1.50 \\' * 20_000
+    records = (f'{{"city": {json.dumps(city)}, "profile": {{"income": {n}}}}}' for n in numbers)
+    pages = [(0, "users", datetime(2024, 4, 1), 200, f"[{record}]") for record in records]
+    result = read(spark, table(spark, API_RESPONSES, pages), tmp_path)
+    assert bag(result.select("profile.income", "city")) == Counter((n, city) for n in numbers)
+
+
+def test_a_body_cannot_fake_its_own_end(spark):
+    page = (0, "users", datetime(2024, 4, 1), 200, '[{"id":1}],[{"_end_of_text":"x"}]] garbage')
+    assert classify(table(spark, API_RESPONSES, [page])).first().outcome == "malformed"
+
+
 def test_a_damaged_body_is_usable_exactly_if_it_is_still_an_array_of_objects(spark, tmp_path):
     def record_cnt(body):
         value = strictly_parsed(body)
