@@ -2,7 +2,7 @@
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from importlib import resources
 from pathlib import Path
@@ -14,6 +14,8 @@ from chatledger.runtime.scratch import work_folder
 from chatledger.sinks.archive import Archive
 from chatledger.sinks.outputs import Output
 from chatledger.sinks.publication import Publication
+from chatledger.sources.extra_fields import ExtraFields
+from chatledger.sources.responses import Feed
 
 _REPORT_SECTIONS = ("analytics", "quality")
 
@@ -33,12 +35,13 @@ class Config:
     root: str
     folders: Mapping[str, str]
     encrypted: Mapping[str, Sequence[str]]
+    extra_fields: Mapping[str, ExtraFields]
     outputs: Mapping[str, Output]
     views: Mapping[str, str]
     analytics: Mapping[str, Report]
     quality: Mapping[str, Report]
     camel_case_columns: bool
-    rows_per_sheet_file: int
+    row_numbers: bool
 
     @classmethod
     def create(
@@ -62,6 +65,7 @@ class Config:
             root=readable[:-1],
             folders={name: place(path) for name, path in settings["folders"].items()},
             encrypted=settings["encrypted"],
+            extra_fields={feed: ExtraFields(own) for feed, own in settings["extra_fields"].items()},
             outputs={name: output(entry) for name, entry in settings["outputs"].items()},
             views=settings["views"],
             analytics={name: Report(**entry) for name, entry in settings["analytics"].items()},
@@ -82,10 +86,22 @@ class Config:
         folder = work_folder(spark, purpose)
         return cls.create(f"{folder}/readable", f"{folder}/protected", overrides)
 
+    @property
+    def sheets(self) -> dict[str, Mapping[str, Report]]:
+        """The reports of each sheet, by the name of its dataset."""
+        return {"analytics_op": self.analytics, "dq_op": self.quality}
+
+    def feed(self, feed: Feed) -> Feed:
+        """A feed with the extra fields that are configured for it."""
+        return replace(feed, extras=self.extra_fields[feed.endpoint])
+
+    def archived_datasets(self) -> list[str]:
+        """The datasets that have an archive: those of the daily run, and those of the stream."""
+        return [name.removesuffix("_archive") for name in self.outputs if name.endswith("_archive")]
+
     def published_datasets(self) -> list[str]:
         """The datasets that have both a recent folder and an archive."""
-        archived = (name.removesuffix("_archive") for name in self.outputs)
-        return [name for name in archived if f"{name}_recent" in self.outputs]
+        return [name for name in self.archived_datasets() if f"{name}_recent" in self.outputs]
 
     def publication(self, dataset: str, table: DataFrame, run_date: date) -> Publication:
         """``table``, bound for the outputs ``<dataset>_recent`` and ``<dataset>_archive``."""

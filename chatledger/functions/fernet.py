@@ -5,15 +5,16 @@ any Fernet library opens what is written here, and the other way round.
 """
 
 import base64
+import hmac
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.functions.binding import let
+from chatledger.functions.keyed_hash import hmac_sha256, padded_key, secret_value
 
 # The token layout of the Fernet specification, in bytes.
 _VERSION = b"\x80"
@@ -25,11 +26,6 @@ _SHORTEST_TOKEN = _HEADER_SIZE + 2 * _BLOCK_SIZE + _SIGNATURE_SIZE
 # Spelled out, the alphabet becomes a lookup table in Java, several times faster than ranges.
 _URL_SAFE_BASE64 = rf"\A[{string.ascii_letters}{string.digits}_-]++={{0,2}}\z"
 
-# The block size and pad bytes of HMAC-SHA-256 (RFC 2104).
-_HMAC_BLOCK_SIZE = 64
-_INNER_PAD = 0x36
-_OUTER_PAD = 0x5C
-
 
 @dataclass(frozen=True)
 class FernetKey:
@@ -46,26 +42,17 @@ class FernetKey:
         """A key in its usual written form, URL-safe base64."""
         return cls(base64.urlsafe_b64decode(text.strip()))
 
+    def check_value(self) -> str:
+        """A text that tells keys apart without giving one away."""
+        return hmac.digest(self.secret, b"key check", "sha256").hex()[:16]
 
-def key_ring(spark: SparkSession, keys: Sequence[FernetKey]) -> Column:
-    """The keys as an array column for `encrypt` and `decrypt`.
 
-    Literals are printed in query plans and event logs, so the keys travel as the data of a
-    one-row subquery instead.
-    """
+def key_ring(spark: SparkSession, keys: Sequence[FernetKey]) -> Column:
+    """The keys as an array column for `encrypt` and `decrypt`, which no plan or log prints."""
     if not keys:
         raise ValueError("at least one key is needed")
-    ring = []
-    for key in keys:
-        signing = key.secret[:16].ljust(_HMAC_BLOCK_SIZE, b"\0")
-        ring.append(
-            {
-                "inner": bytes(byte ^ _INNER_PAD for byte in signing),
-                "outer": bytes(byte ^ _OUTER_PAD for byte in signing),
-                "cipher": key.secret[16:],
-            }
-        )
-    return spark.createDataFrame(pa.table({"ring": [ring]})).scalar()
+    ring = [padded_key(key.secret[:16]) | {"cipher": key.secret[16:]} for key in keys]
+    return secret_value(spark, ring)
 
 
 def encrypt(text: Column, ring: Column) -> Column:
@@ -99,8 +86,7 @@ def decrypt(token: Column, ring: Column) -> Column:
 
 
 def _sign(body: Column, key: Column) -> Column:
-    inner = F.unhex(F.sha2(F.concat(key["inner"], body), 256))
-    return F.unhex(F.sha2(F.concat(key["outer"], inner), 256))
+    return F.unhex(hmac_sha256(body, key))
 
 
 def _replace_all(text: Column, replacements: dict[str, str]) -> Column:

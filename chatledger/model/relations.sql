@@ -96,6 +96,7 @@ records AS (
 user_records AS (
     SELECT
         pull_day,
+        record,
         json_id(record, 'id') AS user_id,
         record ->> 'createdAt' AS created_text,
         record ->> 'updatedAt' AS updated_text,
@@ -123,6 +124,7 @@ pulled_messages AS (
     SELECT
         response_id,
         pull_day,
+        record,
         json_id(record, 'id') AS msg_id,
         instant(created_text) AS created_at,
         json_id(record, 'senderId') AS sender_id,

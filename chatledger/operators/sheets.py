@@ -11,9 +11,11 @@ from chatledger.runtime.scratch import Scratch
 
 ROW_NO = "row_no"
 
+_ROWS_PER_STRETCH = 4096
 
-def side_by_side(reports: Sequence[DataFrame], scratch: Scratch) -> tuple[DataFrame, int]:
-    """A sheet whose row ``row_no`` holds that row of each report as text, and its length.
+
+def side_by_side(reports: Sequence[DataFrame], scratch: Scratch) -> DataFrame:
+    """A sheet whose row ``row_no`` holds that row of each report as text.
 
     Each report keeps its own sort order; nulls and padding are ``''``. Rows are numbered inside
     the task that produced them and shifted by the sizes of the earlier tasks, so no report passes
@@ -24,7 +26,7 @@ def side_by_side(reports: Sequence[DataFrame], scratch: Scratch) -> tuple[DataFr
         raise ValueError(f"a sheet needs distinct column names, but these repeat: {repeated}")
 
     belongs = [F.col("report") == number for number in range(len(reports))]
-    lines, length = scratch.save_measured(
+    lines = scratch.save(
         stack(
             report.select(
                 F.lit(number).alias("report"),
@@ -33,8 +35,7 @@ def side_by_side(reports: Sequence[DataFrame], scratch: Scratch) -> tuple[DataFr
                 F.array(*(F.col(quoted(c)).cast("string") for c in report.columns)).alias("cells"),
             )
             for number, report in enumerate(reports)
-        ),
-        F.array_max(F.array(*map(F.count_if, belongs))),
+        )
     )
     rows_so_far = F.sum("size").over(Window.partitionBy("report").orderBy("task"))
     shifts = (
@@ -49,4 +50,15 @@ def side_by_side(reports: Sequence[DataFrame], scratch: Scratch) -> tuple[DataFr
     ]
     # The shifts are one row per task, whatever the size of the reports.
     numbered = lines.join(F.broadcast(shifts), ["report", "task"])
-    return numbered.groupBy((F.col("serial") + F.col("shift")).alias(ROW_NO)).agg(*cells), length
+    return numbered.groupBy((F.col("serial") + F.col("shift")).alias(ROW_NO)).agg(*cells)
+
+
+def in_one_partition(sheet: DataFrame) -> DataFrame:
+    """A sheet in order in a single partition, as one file needs it.
+
+    All tasks sort stretches of consecutive rows. The last one only lines these up and unpacks them.
+    """
+    stretch = F.floor(F.col(ROW_NO) / _ROWS_PER_STRETCH).alias("stretch")
+    in_order = F.sort_array(F.collect_list(F.struct("*")))
+    stretches = sheet.groupBy(stretch).agg(in_order.alias("rows"))
+    return stretches.repartition(1).sortWithinPartitions("stretch").select(F.inline("rows"))

@@ -1,6 +1,7 @@
 """Jobs that start from the pulled API responses."""
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,22 @@ from pyspark.sql import functions as F
 
 from chatledger.config import Config
 from chatledger.functions.fernet import FernetKey
-from chatledger.operators.unions import stack
+from chatledger.keys import configured_key
+from chatledger.operators.unions import stack, stack_labelled
 from chatledger.plans.ingest.run import Run
 from chatledger.runtime.journal import RunStopped
-from chatledger.samples import CURRENT_KEY, LAST_PULL_DATE
-from chatledger.sources.responses import MESSAGES, USERS
+from chatledger.samples import LAST_PULL_DATE
+from chatledger.sources.extra_fields import ExtraFields
+from chatledger.sources.responses import MESSAGES, USERS, pulled_through
 from chatledger.sources.tables import read_table
 
+# The fields that both feeds have gained since their schemas were declared.
+GAINED_FIELDS = {
+    "appVersion": "text",
+    "verified": "boolean",
+    "device": {"kind": "text", "build": "integer"},
+}
+
 
 def users_ingest_publish(
     spark: SparkSession,
@@ -52,7 +62,7 @@ def daily_run(
     spark: SparkSession,
     data_dir: str,
     run_date: date = LAST_PULL_DATE,
-    key: FernetKey = CURRENT_KEY,
+    key: FernetKey | None = None,
     config: Config | None = None,
 ) -> DataFrame:
     """Do the whole daily run, and count the rows that each of its outputs now holds.
@@ -60,6 +70,7 @@ def daily_run(
     It publishes four readable tables and two encrypted copies, each to a recent folder and a dated
     archive, and writes the analytics and quality sheets. Running a date again replaces it.
     """
+    key = key or configured_key()
     run = Run(spark, config or Config.in_work_folder(spark, "daily-run"), run_date)
     return run.everything(read_table(spark, data_dir, "api_responses"), key).output_counts()
 
@@ -79,8 +90,7 @@ def daily_run_restart(
     responses = read_table(spark, data_dir, "api_responses")
 
     def run_for(day: date, stop: str | None = None) -> Run:
-        pulled = responses.where(F.col("pulled_at").cast("date") <= day)
-        return Run(spark, config, day, stop).tables_only(pulled)
+        return Run(spark, config, day, stop).tables_only(pulled_through(responses, day))
 
     run_for(run_date - timedelta(days=1))
     with suppress(RunStopped):
@@ -93,3 +103,41 @@ def daily_run_restart(
         for location, rows in [("recent", table.read_recent()), ("archive", table.archive.read())]
     )
     return stored.groupBy(*stored.columns).agg(F.count("*").alias("row_cnt"))
+
+
+def extra_fields_publish(
+    spark: SparkSession,
+    data_dir: str,
+    plain_date: date = LAST_PULL_DATE - timedelta(days=2),
+    run_date: date = LAST_PULL_DATE,
+) -> DataFrame:
+    """Publish one day as before and a later one with the feeds' new fields, and read both together.
+
+    The second run differs only in its configuration. The first day's files stay as they are, and
+    its rows are null in the new columns. Returns those columns of the user and message archives.
+    """
+    config = Config.in_work_folder(spark, "extra-fields")
+    responses = read_table(spark, data_dir, "api_responses")
+    Run(spark, config, plain_date).tables_only(pulled_through(responses, plain_date))
+    gained = dict.fromkeys(config.extra_fields, ExtraFields(GAINED_FIELDS))
+    config = replace(config, extra_fields=gained)
+    run = Run(spark, config, run_date).tables_only(pulled_through(responses, run_date))
+
+    extras = config.feed(USERS).extra_columns()
+    archives = {name: run.tables[name].archive.read() for name in ("user", "msg")}
+    return stack_labelled(
+        "dataset",
+        {
+            name: rows.select("insert_date", F.col(f"{name}_id").alias("record_id"), *extras)
+            for name, rows in archives.items()
+        },
+    )
+
+
+def run_two_days(
+    spark: SparkSession, data_dir: str, config: Config, run_date: date, key: FernetKey | None
+) -> None:
+    """Do the daily runs of the day before ``run_date`` and of that day, each on its own pulls."""
+    key, responses = key or configured_key(), read_table(spark, data_dir, "api_responses")
+    for day in (run_date - timedelta(days=1), run_date):
+        Run(spark, config, day).everything(pulled_through(responses, day), key)

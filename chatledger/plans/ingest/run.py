@@ -1,37 +1,37 @@
 """The daily run: land the pull, publish its tables, then write sheets and encrypted copies.
 
 Every step overwrites only what belongs to the run date, so a run can be repeated, and a stopped
-run is completed by starting it again.
+run is completed by starting it again. If its responses, settings or key have changed meanwhile, it
+starts over instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.config import Config, Report
+from chatledger.config import Config
 from chatledger.functions.fernet import FernetKey
+from chatledger.functions.hashing import row_hash
 from chatledger.model.messages import message_table
-from chatledger.model.subscriptions import subscription_table
-from chatledger.model.users import attribute_table, current_rows, user_table, user_versions
+from chatledger.model.users import current_rows, user_versions
 from chatledger.operators.encryption import SUFFIX, encrypt_columns
 from chatledger.operators.unions import stack
-from chatledger.plans.reports.configured import expose_messages, expose_users, write_sheet
+from chatledger.plans.reports.configured import (
+    expose_messages,
+    expose_users,
+    split_users,
+    write_sheet,
+)
 from chatledger.runtime.journal import Journal, attempts
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch
 from chatledger.sinks.publication import Publication
 from chatledger.sources.responses import MESSAGES, USERS, Feed, Landing
 
-# The tables that the current user rows are split into.
-_USER_TABLES = {
-    "user": user_table,
-    "user_attributes": attribute_table,
-    "user_subscription": subscription_table,
-}
-
 
 class NoFinishedRun(RuntimeError):
     """The published tables are missing, or a stopped run has left them half replaced."""
@@ -64,16 +64,15 @@ class Run:
         self.stop_after = stop_after
         self.tables: dict[str, Publication] = {}
         self.sheets: dict[str, DataFrame] = {}
+        self._attempt = 0
 
     def everything(self, responses: DataFrame, key: FernetKey) -> "Run":
         """Publish both feeds' tables, both report sheets and the encrypted copies."""
-        journal = self._journal("everything")
-        self._ingest(journal, responses, [USERS, MESSAGES])
+        journal = self._ingest("everything", responses, [USERS, MESSAGES], key.check_value())
         run_together(
             self.spark,
             [
-                partial(self._sheet, journal, "analytics_op", self.config.analytics),
-                partial(self._sheet, journal, "dq_op", self.config.quality),
+                *(partial(self._sheet, journal, name) for name in self.config.sheets),
                 *(partial(self._protect, journal, name, key) for name in self.config.encrypted),
             ],
         )
@@ -82,9 +81,7 @@ class Run:
 
     def tables_only(self, responses: DataFrame, feeds: Sequence[Feed] = (USERS, MESSAGES)) -> "Run":
         """Publish the readable tables of ``feeds``, and expose them to SQL."""
-        journal = self._journal("-".join(feed.endpoint for feed in feeds))
-        self._ingest(journal, responses, feeds)
-        journal.finish()
+        self._ingest("-".join(feed.endpoint for feed in feeds), responses, feeds).finish()
         return self
 
     def output_counts(self) -> DataFrame:
@@ -104,30 +101,45 @@ class Run:
         )
 
     def landing(self, feed: Feed) -> Landing:
-        """Where this run date's responses of a feed are landed or set aside."""
+        """Where this attempt lands a feed's responses, apart from those of earlier attempts."""
         folder = f"{self.config.folders['landing']}/{feed.endpoint}/{self.run_date}"
-        return Landing(self.spark, folder, feed)
+        return Landing(self.spark, f"{folder}/attempt-{self._attempt}", self.config.feed(feed))
+
+    def _ingest(
+        self, kind: str, responses: DataFrame, feeds: Sequence[Feed], key_check: str = ""
+    ) -> Journal:
+        """Open or resume the journal, land the responses and publish the readable tables."""
+        inputs = cache(partial(_fingerprint, responses, self.config, key_check))
+        journal = Journal(
+            self.spark,
+            self.config.folders["runs"],
+            f"{self.run_date}_{kind}",
+            self.stop_after,
+            resume=lambda steps_done: inputs() in steps_done,
+        )
+        self._attempt = journal.number
 
-    def _journal(self, kind: str) -> Journal:
-        name = f"{self.run_date}_{kind}"
-        return Journal(self.spark, self.config.folders["runs"], name, self.stop_after)
+        def land() -> None:
+            landings = (partial(self.landing(feed).write, responses) for feed in feeds)
+            run_together(self.spark, [*landings, inputs])
+            journal.note(inputs())
 
-    def _ingest(self, journal: Journal, responses: DataFrame, feeds: Sequence[Feed]) -> None:
-        landings = [partial(self.landing(feed).write, responses) for feed in feeds]
-        journal.step("landing", partial(run_together, self.spark, landings))
+        journal.step("landing", land)
         publishers = {USERS: self._publish_users, MESSAGES: self._publish_messages}
         run_together(self.spark, [partial(publishers[feed], journal) for feed in feeds])
+        return journal
 
     def _publish_users(self, journal: Journal) -> None:
-        current = current_rows(user_versions(self.landing(USERS).records()))
+        versions = user_versions(self.landing(USERS).records())
+        # Tables that are already written need only their columns, which any versions give.
+        tables = split_users(self.config, versions)
         with Scratch(self.spark) as scratch:
-            if not all(journal.has_done(f"{dataset}_recent") for dataset in _USER_TABLES):
-                current = scratch.save(current)
-            writes = [
-                partial(self._publish, journal, dataset, derive(current))
-                for dataset, derive in _USER_TABLES.items()
-            ]
-            expose_users(self.config, *run_together(self.spark, writes))
+            if not all(journal.has_done(f"{dataset}_recent") for dataset in tables):
+                # Choosing the current rows takes several passes, and JSON is parsed only once.
+                current = scratch.save(current_rows(scratch.save(versions)))
+                tables = split_users(self.config, current)
+            writes = [partial(self._publish, journal, *table) for table in tables.items()]
+            expose_users(self.config, dict(zip(tables, run_together(self.spark, writes))))
 
     def _publish_messages(self, journal: Journal) -> None:
         messages = message_table(self.landing(MESSAGES).records())
@@ -145,8 +157,13 @@ class Run:
         self.tables[dataset] = publication
         return publication.read_recent()
 
-    def _sheet(self, journal: Journal, dataset: str, reports: Mapping[str, Report]) -> None:
-        output = self.config.outputs[f"{dataset}_recent"]
-        write = partial(write_sheet, self.spark, reports, output, self.config.rows_per_sheet_file)
-        journal.step(f"{dataset}_recent", write)
-        self.sheets[dataset] = output.read(self.spark)
+    def _sheet(self, journal: Journal, dataset: str) -> None:
+        journal.step(f"{dataset}_recent", partial(write_sheet, self.spark, self.config, dataset))
+        self.sheets[dataset] = self.config.outputs[f"{dataset}_recent"].read(self.spark)
+
+
+def _fingerprint(responses: DataFrame, config: Config, key_check: str) -> str:
+    """A name that changes with any response, setting or key, and gives none of them away."""
+    checksum = F.sum(row_hash(*responses.columns).cast("decimal(38,0)"))
+    facts = (*responses.agg(F.count("*"), checksum).first(), config, key_check)
+    return f"inputs-{sha256(repr(facts).encode()).hexdigest()[:32]}"

@@ -1,19 +1,23 @@
 """Erasing people from every day of the stored archives."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.config import Config
+from chatledger.functions.fernet import FernetKey
 from chatledger.operators.lookups import Lookup
 from chatledger.operators.unions import stack_labelled
+from chatledger.plans.ingest.pulls import run_two_days
 from chatledger.plans.ingest.run import last_run_date
 from chatledger.plans.privacy.requests import load_requesters
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch, materialize, work_folder
-from chatledger.sinks.archive import FOLDER_COLUMNS, Archive, archive_day
+from chatledger.samples import LAST_PULL_DATE
+from chatledger.sinks.archive import DATE_COLUMNS, FOLDER_COLUMNS, Archive, archive_day
 from chatledger.sinks.outputs import Output
 from chatledger.sources.tables import read_table
 
@@ -30,7 +34,7 @@ PUBLISHED_PERSON_COLUMNS = ["user_id", "sender_id", "receiver_id"]
 def erase(archive: Archive, ids: DataFrame, person_columns: Sequence[str]) -> DataFrame:
     """Remove the rows that name one of the distinct ``ids`` in any of ``person_columns``.
 
-    Expired days count too, since their files still exist. Only days with such a row are rewritten.
+    Days whose expiry stopped midway count too. Only days with such a row are rewritten.
     Returns ``rows_before``, ``rows_erased`` and ``rows_after`` (read back) per ``archive_day``.
     """
     archive.finish_rewrites()
@@ -66,25 +70,59 @@ def erase(archive: Archive, ids: DataFrame, person_columns: Sequence[str]) -> Da
 
 
 def erase_published(config: Config, ids: DataFrame) -> DataFrame:
-    """`erase` from the archive and the recent folder of every table of the daily run.
+    """`erase` from the archives and recent folders of the daily run and of the message stream.
 
-    Encrypted copies need no key for this. The landed JSON and the sheets are not touched: let the
-    first expire by a storage rule, and the next run replaces the second.
+    Returns the account by ``dataset``, ``location`` and ``insert_date``. Encrypted copies need no
+    key for this. The landed JSON and the sheets are not touched: let the first expire by a storage
+    rule, and the next run replaces the second.
     """
     spark = ids.sparkSession
-    run_date = last_run_date(spark, config)
+    archives = {name: config.archive(spark, name) for name in config.archived_datasets()}
+    datasets = [name for name, archive in archives.items() if not archive.is_empty()]
+    is_stream_only = datasets and not set(datasets) & set(config.published_datasets())
+    run_date = None if is_stream_only else last_run_date(spark, config)
 
     def erase_from(dataset: str) -> DataFrame:
-        archive = config.archive(spark, dataset)
+        archive, recent = archives[dataset], config.outputs.get(f"{dataset}_recent")
         columns = [name for name in archive.read().columns if name in PUBLISHED_PERSON_COLUMNS]
-        account = erase(archive, ids, columns)
-        last_day = archive.read(include_expired=True).where(archive_day() == run_date)
-        config.outputs[f"{dataset}_recent"].write(last_day, "overwrite")
-        return account
+        accounts = {"archive": erase(archive, ids, columns)}
+        if recent:
+            accounts["recent"] = _copy_to_recent(archive, run_date, recent)
+        return stack_labelled("location", accounts)
 
-    datasets = config.published_datasets()
     accounts = run_together(spark, [partial(erase_from, name) for name in datasets])
-    return stack_labelled("dataset", dict(zip(datasets, accounts, strict=True)))
+    day = F.date_format("archive_day", DATE_COLUMNS["insert_date"])
+    return (
+        stack_labelled("dataset", dict(zip(datasets, accounts, strict=True)))
+        .withColumn("archive_day", day)
+        .withColumnRenamed("archive_day", "insert_date")
+    )
+
+
+def _copy_to_recent(archive: Archive, day: date, recent: Output) -> DataFrame:
+    """Replace a recent table with its cleaned archive day, and account for it as `erase` does."""
+    read = partial(recent.read, archive.spark, archive.schema)
+    before = F.lit(read().count() if recent.exists(archive.spark) else 0).cast("bigint")
+    recent.write(archive.read_day(day), "overwrite")
+    account = read().agg(F.lit(day), before, before - F.count("*"), F.count("*"))
+    named = account.toDF("archive_day", "rows_before", "rows_erased", "rows_after")
+    return named.where(F.col("rows_before") > 0)
+
+
+def published_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = LAST_PULL_DATE,
+    key: FernetKey | None = None,
+) -> DataFrame:
+    """Do two daily runs, erase all who asked for it from every published table, and account for it.
+
+    Recent, archived and encrypted tables all lose the person's rows and messages; every other row
+    stays as it is, tokens included. The key serves only the runs, which go to a new work folder.
+    """
+    config = Config.in_work_folder(spark, "published-erasure")
+    run_two_days(spark, data_dir, config, run_date, key)
+    return erase_published(config, load_requesters(spark, data_dir, "erase"))
 
 
 def user_erasure(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -9,22 +9,15 @@ from chatledger.plans.privacy.requests import load_requesters
 from chatledger.runtime.scratch import Scratch, work_folder
 from chatledger.sources.tables import read_table
 
-DOCUMENT_BYTES = 128 * 1024 * 1024
-
 
 def export_people(
-    people: DataFrame,
-    raw_users: DataFrame,
-    raw_messages: DataFrame,
-    path: str,
-    document_bytes: int = DOCUMENT_BYTES,
+    people: DataFrame, raw_users: DataFrame, raw_messages: DataFrame, path: str
 ) -> DataFrame:
     """Write a JSON line for each distinct ``user_id`` of ``people``, and return them as read back.
 
-    A document nests the person's ``versions``, ``sent`` and ``received`` rows as delivered. No
-    task and no reader can hold a line of unbounded size, so a person with more than
-    ``document_bytes`` of data continues on further lines, told apart by ``part_no``. ``path``
-    must not exist yet.
+    A document nests the person's ``versions``, ``sent`` and ``received`` rows as delivered. It is
+    never split or cut: one that a task cannot hold (2 GiB at most) fails the job, and then nothing
+    is written. ``path`` must not exist yet.
     """
     spark = people.sparkSession
     sources = {
@@ -42,19 +35,8 @@ def export_people(
             nested = owned.select(F.col(owner).alias("user_id"), F.struct("*").alias(section))
             items = items.unionByName(nested, allowMissingColumns=True)
 
-        # Storing the serial numbers fixes them, so a redone task deals its rows out the same way.
-        size = F.octet_length(F.to_json(F.struct(*sources)))
-        items = scratch.save(
-            items.withColumns({"size": size, "serial": F.monotonically_increasing_id()})
-        )
-        parts = items.groupBy("user_id").agg(F.ceil(F.sum("size") / document_bytes).alias("parts"))
-        oversized = Lookup.prepare(parts.where("parts > 1"), items, ["user_id"], scratch)
-        part_no = F.coalesce(F.pmod(F.xxhash64("serial"), "parts"), F.lit(0)) + 1
-        documents = (
-            oversized.join(items, "user_id", "left")
-            .groupBy("user_id", part_no.alias("part_no"))
-            .agg(*(F.sort_array(F.collect_list(section)).alias(section) for section in sources))
-        )
+        sections = (F.sort_array(F.collect_list(name)).alias(name) for name in sources)
+        documents = items.groupBy("user_id").agg(*sections)
         documents.write.json(path, ignoreNullFields=False)
     return spark.read.schema(documents.schema).json(path, mode="FAILFAST")
 
@@ -72,14 +54,17 @@ def user_data_export(spark: SparkSession, data_dir: str, folder: str | None = No
         folder or work_folder(spark, "data-export"),
     )
 
+    def count(section: str) -> Column:
+        return F.array_size(section).cast("bigint")
+
     def distinct_values(field: str) -> Column:
-        values = F.flatten(F.collect_list(F.array_distinct(F.array_compact(field))))
-        return F.sort_array(F.array_distinct(values))
+        return F.sort_array(F.array_distinct(F.array_compact(field)))
 
-    return documents.groupBy("user_id").agg(
-        F.sum(F.array_size("versions")).alias("version_cnt"),
-        F.sum(F.array_size("sent")).alias("sent_cnt"),
-        F.sum(F.array_size("received")).alias("received_cnt"),
+    return documents.select(
+        "user_id",
+        count("versions").alias("version_cnt"),
+        count("sent").alias("sent_cnt"),
+        count("received").alias("received_cnt"),
         distinct_values("versions.email").alias("emails"),
         distinct_values("sent.id").alias("sent_ids"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chatledger.config import Config
 from chatledger.functions.fernet import FernetKey
 from chatledger.functions.times import from_utc_clock
+from chatledger.keys import NEXT, configured_key, opening_keys
 from chatledger.model.messages import MESSAGE_COLUMNS, load_messages
 from chatledger.model.users import current_rows, load_versions, user_table
 from chatledger.operators.encryption import (
@@ -20,7 +21,7 @@ from chatledger.operators.encryption import (
 )
 from chatledger.runtime.parallel import across_cores
 from chatledger.runtime.scratch import work_folder
-from chatledger.samples import CURRENT_KEY, LAST_RAW_DATE, NEXT_KEY, RETIRED_KEY
+from chatledger.samples import LAST_RAW_DATE
 from chatledger.sinks.outputs import Output
 from chatledger.sources.tables import read_table
 
@@ -31,7 +32,7 @@ def users_encrypt_publish(
     spark: SparkSession,
     data_dir: str,
     run_date: date = LAST_RAW_DATE,
-    key: FernetKey = CURRENT_KEY,
+    key: FernetKey | None = None,
     config: Config | None = None,
 ) -> DataFrame:
     """Publish the current users with names and address encrypted, under the protected root.
@@ -49,7 +50,7 @@ def messages_encrypt_publish(
     spark: SparkSession,
     data_dir: str,
     run_date: date = LAST_RAW_DATE,
-    key: FernetKey = CURRENT_KEY,
+    key: FernetKey | None = None,
     config: Config | None = None,
 ) -> DataFrame:
     """Publish the messages with their text encrypted, under the protected root.
@@ -68,10 +69,10 @@ def _publish_and_open(
     table: DataFrame,
     shown: Sequence[str],
     run_date: date,
-    key: FernetKey,
+    key: FernetKey | None,
 ) -> DataFrame:
     """Publish a dataset's encrypted copy and decrypt what was stored, proving that it opens."""
-    secret = config.encrypted[dataset]
+    key, secret = key or configured_key(), config.encrypted[dataset]
     copy = config.publication(dataset + SUFFIX, encrypt_columns(table, secret, key), run_date)
     readable = [name for name in [*shown, "insert_date"] if name not in secret]
     stored = copy.write().read_recent().select(*readable, *(name + SUFFIX for name in secret))
@@ -79,14 +80,15 @@ def _publish_and_open(
 
 
 def messages_decrypt(
-    spark: SparkSession, data_dir: str, keys: Sequence[FernetKey] = (CURRENT_KEY, RETIRED_KEY)
+    spark: SparkSession, data_dir: str, keys: Sequence[FernetKey] = ()
 ) -> DataFrame:
     """Open the sealed messages with whichever key fits, and flag the tokens that none does.
 
     ``outcome`` is ``ok``, ``absent`` for a null token, or ``failed``. Signatures are checked before
     anything is decrypted, so a damaged or forged token never yields text, and never stops the job.
     """
-    opened = with_decrypted(_load_sealed(spark, data_dir), ["message"], keys)
+    sealed = _load_sealed(spark, data_dir, "sealed_messages")
+    opened = with_decrypted(sealed, ["message"], keys or opening_keys())
     outcome = F.when(F.isnull("message_en"), "absent").when(is_bad_token("message"), "failed")
     return opened.select(*MESSAGE_COLUMNS, outcome.otherwise("ok").alias("outcome"))
 
@@ -98,7 +100,7 @@ def rotate_table(
     new_key: FernetKey,
     root: Output,
 ) -> DataFrame:
-    """Write ``sealed`` under the new key, and return the rotated table as read back.
+    """Write ``sealed`` under the new key, and return all rows as read back, with their ``table``.
 
     One pass fills two tables under ``root``: ``table=rotated``, and ``table=quarantine`` with the
     unchanged rows that have a token which no old key opens.
@@ -108,15 +110,14 @@ def rotate_table(
         *sealed.columns, destination.alias("table")
     )
     root.write(routed, options={"partitionOverwriteMode": "static"}, partition_by=["table"])
-    stored = root.read(sealed.sparkSession, routed.schema)
-    return stored.where(F.col("table") == "rotated").drop("table")
+    return root.read(sealed.sparkSession, routed.schema)
 
 
 def sealed_key_rotation(
     spark: SparkSession,
     data_dir: str,
-    old_keys: Sequence[FernetKey] = (CURRENT_KEY, RETIRED_KEY),
-    new_key: FernetKey = NEXT_KEY,
+    old_keys: Sequence[FernetKey] = (),
+    new_key: FernetKey | None = None,
     folder: str | None = None,
 ) -> DataFrame:
     """Re-encrypt the sealed messages under a new key without writing any readable text.
@@ -124,11 +125,50 @@ def sealed_key_rotation(
     Rows that no old key opens are quarantined unchanged, in case their key turns up. Returns the
     rotated rows with the text that the new key decrypts from them.
     """
-    root = Output.new_folder(folder or work_folder(spark, "key-rotation"))
-    rotated = rotate_table(_load_sealed(spark, data_dir), ["message"], old_keys, new_key, root)
-    return with_decrypted(rotated, ["message"], [new_key])
+    sealed = _load_sealed(spark, data_dir, "sealed_messages")
+    stored = _rotate_and_open(sealed, ["message"], old_keys, new_key, folder)
+    return stored.where(F.col("table") == "rotated").drop("table")
+
+
+def users_key_rotation(
+    spark: SparkSession,
+    data_dir: str,
+    old_keys: Sequence[FernetKey] = (),
+    new_key: FernetKey | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Re-encrypt the sealed users' names and address under a new key, a whole row or none of it.
+
+    The tokens of one row may be under different old keys. If any of them opens with none, the row
+    is ``quarantined`` unchanged. Returns both tables, with the texts of the ``rotated`` rows.
+    """
+    secret = ["first_name", "last_name", "address"]
+    tokens = [name + SUFFIX for name in secret]
+    sealed = _load_sealed(spark, data_dir, "sealed_users")
+    is_rotated = F.col("table") == "rotated"
+    return _rotate_and_open(sealed, secret, old_keys, new_key, folder).select(
+        *sealed.drop(*tokens).columns,
+        F.when(is_rotated, "rotated").otherwise("quarantined").alias("outcome"),
+        *tokens,
+        *(F.when(is_rotated, F.col(name)).alias(name) for name in secret),
+    )
+
+
+def _rotate_and_open(
+    sealed: DataFrame,
+    columns: Sequence[str],
+    old_keys: Sequence[FernetKey],
+    new_key: FernetKey | None,
+    folder: str | None,
+) -> DataFrame:
+    """`rotate_table` into a new folder, with the texts that the new key decrypts from it."""
+    old_keys, new_key = old_keys or opening_keys(), new_key or configured_key(NEXT)
+    root = Output.new_folder(folder or work_folder(sealed.sparkSession, "key-rotation"))
+    stored = rotate_table(sealed, columns, old_keys, new_key, root)
+    return with_decrypted(stored, columns, [new_key])
 
 
-def _load_sealed(spark: SparkSession, data_dir: str) -> DataFrame:
-    sealed = across_cores(read_table(spark, data_dir, "sealed_messages"))
-    return sealed.withColumn("created_at", from_utc_clock(F.col("created_at")))
+def _load_sealed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    sealed = across_cores(read_table(spark, data_dir, name))
+    clocks = [column for column, kind in sealed.dtypes if kind == "timestamp_ntz"]
+    return sealed.withColumns({column: from_utc_clock(F.col(column)) for column in clocks})

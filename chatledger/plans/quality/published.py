@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from chatledger.config import Config
 from chatledger.functions.fernet import FernetKey
 from chatledger.functions.hashing import row_hash
+from chatledger.keys import configured_key
 from chatledger.operators.encryption import SUFFIX, decrypt_columns
 from chatledger.operators.unions import stack_labelled
 from chatledger.plans.ingest.run import Run, last_run_date
-from chatledger.samples import CURRENT_KEY, LAST_PULL_DATE
+from chatledger.samples import LAST_PULL_DATE
 from chatledger.sources.tables import read_table
 
 
@@ -54,13 +55,13 @@ def daily_run_audit(
     spark: SparkSession,
     data_dir: str,
     run_date: date = LAST_PULL_DATE,
-    key: FernetKey = CURRENT_KEY,
+    key: FernetKey | None = None,
     config: Config | None = None,
 ) -> DataFrame:
     """Do the daily run, then check its archived and encrypted copies against the recent tables.
 
     Equal row counts don't show a changed value or a token that no longer opens; this does.
     """
-    config = config or Config.in_work_folder(spark, "audited-run")
+    key, config = key or configured_key(), config or Config.in_work_folder(spark, "audited-run")
     Run(spark, config, run_date).everything(read_table(spark, data_dir, "api_responses"), key)
     return audit_copies(spark, config, [key])

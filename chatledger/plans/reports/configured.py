@@ -1,7 +1,7 @@
 """Reports that are given as SQL in the configuration, and the two forms they are stored in."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +12,38 @@ from chatledger.model.messages import load_messages
 from chatledger.model.subscriptions import latest_subscriptions, subscription_table
 from chatledger.model.users import attribute_table, current_rows, load_versions, user_table
 from chatledger.operators.columns import camel_case, quoted, rename_fields
-from chatledger.operators.sheets import ROW_NO, side_by_side
+from chatledger.operators.sheets import ROW_NO, in_one_partition, side_by_side
 from chatledger.operators.unions import stack_labelled
-from chatledger.runtime.scratch import Scratch, materialize
-from chatledger.sinks.outputs import Output
+from chatledger.runtime.scratch import Scratch
+from chatledger.sources.responses import USERS
 
 LONG_COLUMNS = {"report_day": "date", "user_id": "bigint", "n": "bigint"}
 
 
+def split_users(config: Config, current: DataFrame) -> dict[str, DataFrame]:
+    """The three tables that the current user rows are published as, by dataset."""
+    extras = [name for name in config.feed(USERS).extra_columns() if name in current.columns]
+    return {
+        "user": user_table(current, *extras),
+        "user_attributes": attribute_table(current),
+        "user_subscription": subscription_table(current),
+    }
+
+
 def expose_users(
-    config: Config, users: DataFrame, attributes: DataFrame, subscriptions: DataFrame
+    config: Config, tables: Mapping[str, DataFrame], reports: Iterable[Report] | None = None
 ) -> None:
-    """Make the three user tables and the latest subscriptions available to SQL."""
-    _expose(config, "users", users)
-    _expose(config, "user_attributes", attributes)
-    _expose(config, "subscriptions", subscriptions)
-    _expose(config, "latest_subscriptions", latest_subscriptions(subscriptions))
+    """Make the tables of `split_users` available to SQL.
+
+    The latest subscriptions take a pass over the data to plan, so they are added only if one of the
+    ``reports``, by default all configured ones, names them.
+    """
+    _expose(config, "users", tables["user"])
+    _expose(config, "user_attributes", tables["user_attributes"])
+    _expose(config, "subscriptions", tables["user_subscription"])
+    reports = reports or [*config.analytics.values(), *config.quality.values()]
+    if any(config.views["latest_subscriptions"].lower() in each.sql.lower() for each in reports):
+        _expose(config, "latest_subscriptions", latest_subscriptions(tables["user_subscription"]))
 
 
 def expose_messages(config: Config, messages: DataFrame) -> None:
@@ -35,18 +51,13 @@ def expose_messages(config: Config, messages: DataFrame) -> None:
     _expose(config, "messages", messages.withColumn("created_day", utc_day("created_at")))
 
 
-def write_sheet(
-    spark: SparkSession, reports: Mapping[str, Report], output: Output, rows_per_file: int
-) -> DataFrame:
-    """Run the reports, write them side by side with rows in order, and return what was written.
-
-    One file means one writing task, so a sheet of more than ``rows_per_file`` rows is cut into
-    files that follow each other by name.
-    """
+def write_sheet(spark: SparkSession, config: Config, dataset: str) -> DataFrame:
+    """Write a sheet's reports side by side into one ordered file, and read it back."""
+    output, reports = config.outputs[f"{dataset}_recent"], config.sheets[dataset].values()
     with Scratch(spark) as scratch:
-        sheet, length = side_by_side([spark.sql(each.sql) for each in reports.values()], scratch)
-        files = max(1, math.ceil(length / rows_per_file))
-        output.write(sheet.repartitionByRange(files, ROW_NO).sortWithinPartitions(ROW_NO))
+        sheet = in_one_partition(side_by_side([spark.sql(each.sql) for each in reports], scratch))
+        sheet = sheet if config.row_numbers else sheet.drop(ROW_NO)
+        output.write(sheet, options={"maxRecordsPerFile": "0"})
     return output.read(spark, sheet.schema)
 
 
@@ -76,9 +87,8 @@ def analytics_sheet_csv(
     n-th row of each report, so cells of different reports have nothing to do with each other.
     """
     config = config or Config.in_work_folder(spark, "analytics-sheet")
-    _expose_raw_tables(spark, data_dir, config)
-    output = config.outputs["analytics_op_recent"]
-    return write_sheet(spark, config.analytics, output, config.rows_per_sheet_file)
+    with _raw_tables_exposed(spark, data_dir, config, config.analytics):
+        return write_sheet(spark, config, "analytics_op")
 
 
 def quality_sheet_csv(
@@ -90,9 +100,8 @@ def quality_sheet_csv(
     the full lists of repeated message ids and user ids.
     """
     config = config or Config.in_work_folder(spark, "quality-sheet")
-    _expose_raw_tables(spark, data_dir, config)
-    output = config.outputs["dq_op_recent"]
-    return write_sheet(spark, config.quality, output, config.rows_per_sheet_file)
+    with _raw_tables_exposed(spark, data_dir, config, config.quality):
+        return write_sheet(spark, config, "dq_op")
 
 
 def configured_sql_reports(
@@ -104,10 +113,10 @@ def configured_sql_reports(
     only a name and its SQL in the configuration.
     """
     config = config or Config.in_work_folder(spark, "long-reports")
-    _expose_raw_tables(spark, data_dir, config)
-    table = long_table(spark, config.analytics)
     output = config.outputs["reports"]
-    output.write(table)
+    with _raw_tables_exposed(spark, data_dir, config, config.analytics):
+        table = long_table(spark, config.analytics)
+        output.write(table)
     return output.read(spark, table.schema)
 
 
@@ -116,8 +125,13 @@ def _expose(config: Config, relation: str, rows: DataFrame) -> None:
     spelled.createOrReplaceTempView(config.views[relation])
 
 
-def _expose_raw_tables(spark: SparkSession, data_dir: str, config: Config) -> None:
-    """Expose the five relations, with the current users selected once for all reports."""
-    current = materialize(current_rows(load_versions(spark, data_dir)))
-    expose_users(config, user_table(current), attribute_table(current), subscription_table(current))
-    expose_messages(config, load_messages(spark, data_dir))
+@contextmanager
+def _raw_tables_exposed(
+    spark: SparkSession, data_dir: str, config: Config, reports: Mapping[str, Report]
+) -> Iterator[None]:
+    """Expose the relations for one block. The current users are selected once, and not kept."""
+    with Scratch(spark) as scratch:
+        current = scratch.save(current_rows(load_versions(spark, data_dir)))
+        expose_users(config, split_users(config, current), reports.values())
+        expose_messages(config, load_messages(spark, data_dir))
+        yield

@@ -36,14 +36,24 @@ def attempts(spark: SparkSession, path: str) -> Iterator[Attempt]:
 class Journal:
     """One attempt at a named run, with a marker file for each finished step.
 
-    The latest attempt under ``path`` is resumed if it has this name and is unfinished. Otherwise a
-    new one begins, since another run may have replaced what the old steps wrote.
+    The latest attempt under ``path`` is resumed if it has this name, is unfinished and passes the
+    test ``resume``, which is given its finished steps. Otherwise a new one begins, since another
+    run may have replaced what the old steps wrote.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str, stop_after: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        name: str,
+        stop_after: str | None = None,
+        resume: bool | Callable[[list[str]], bool] = True,
+    ):
         last = next(attempts(spark, path), Attempt(0, "", [], True))
-        number = last.number if last.name == name and not last.finished else last.number + 1
-        self._folder = Folder(spark, f"{path}/{number:08}-{name}")
+        is_open = last.name == name and not last.finished
+        goes_on = is_open and (resume(last.steps_done) if callable(resume) else resume)
+        self.number = last.number if goes_on else last.number + 1
+        self._folder = Folder(spark, f"{path}/{self.number:08}-{name}")
         self._folder.mark("started")
         self._stop_after = stop_after
         self._stopped = False
@@ -55,12 +65,16 @@ class Journal:
             log.info("skipping %s, which finished before the restart", name)
         else:
             action()
-            self._folder.mark(f"{name}.done")
+            self.note(name)
             log.info("finished %s", name)
         if name == self._stop_after:
             self._stopped = True
         self._raise_if_stopped()
 
+    def note(self, name: str) -> None:
+        """Record something as done."""
+        self._folder.mark(f"{name}.done")
+
     def has_done(self, name: str) -> bool:
         """Whether this attempt has finished a step."""
         return self._folder.has(f"{name}.done")

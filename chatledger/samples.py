@@ -1,15 +1,7 @@
-"""The run dates and keys of the sample tables, which jobs use unless they are given others."""
+"""The run dates of the sample tables, which jobs use unless they are given others."""
 
 from datetime import date
-from hashlib import sha256
-
-from chatledger.functions.fernet import FernetKey
 
 # The last day in the accumulated raw tables, and the last day of the pulled responses.
 LAST_RAW_DATE = date(2024, 3, 31)
 LAST_PULL_DATE = date(2024, 4, 7)
-
-# Anyone can derive these keys: give real data keys of its own.
-RETIRED_KEY = FernetKey(sha256(b"test-key-1").digest())
-CURRENT_KEY = FernetKey(sha256(b"test-key-2").digest())
-NEXT_KEY = FernetKey(sha256(b"test-key-3").digest())

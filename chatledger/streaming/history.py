@@ -1,19 +1,25 @@
-"""Earlier batches, kept by week so that a new batch reads only the weeks that it touches."""
+"""Earlier batches, kept in order of time so that a new batch reads only the hours near its rows."""
 
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatledger.functions.times import DAY, time_slot
+from chatledger.functions.times import MINUTE, time_slot
 from chatledger.runtime.folders import Folder
 
-WEEK = 7 * DAY
+_HOUR = 60 * MINUTE
+_HOURS_PER_WEEK = 7 * 24
 
 
 class History:
-    """An append-only table in ``week=/batch_id=`` folders. A repeated batch replaces its own."""
+    """An append-only table in ``week=/batch_id=`` folders. A repeated batch replaces its own.
+
+    Each file is sorted by ``hour``, so a filter on that skips row groups and pages. Folders by the
+    hour would prune no better, and give every late row a file of its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
         self.spark = spark
@@ -21,16 +27,14 @@ class History:
         self.schema = schema
         self.time_column = time_column
 
-    def week(self) -> Column:
-        """The number of a row's week, counted from 1970. Rows without a time are kept in week 0."""
-        return F.coalesce(time_slot(self.time_column, WEEK), F.lit(0))
-
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
         (
-            rows.select(StructType.fromDDL(self.schema).names)
-            .withColumns({"week": self.week(), "batch_id": F.lit(batch_id)})
+            rows.select(*StructType.fromDDL(self.schema).names, self._hour().alias("hour"))
+            .withColumn("week", F.floor(F.col("hour") / _HOURS_PER_WEEK))
+            .withColumn("batch_id", F.lit(batch_id))
             .hint("rebalance", "week")
+            .sortWithinPartitions("week", "batch_id", "hour")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week", "batch_id")
@@ -38,32 +42,38 @@ class History:
         )
 
     def read(self) -> DataFrame:
-        """All stored rows, with their ``week`` and ``batch_id``."""
-        return self.in_weeks(self._weeks())
-
-    def in_weeks(self, weeks: Iterable[int]) -> DataFrame:
-        """The stored rows of some weeks. The folders of the others aren't even listed."""
-        return self._scan([f"week={week}" for week in sorted(self._weeks() & set(weeks))])
+        """All stored rows, with their ``hour``, ``week`` and ``batch_id``."""
+        return self._scan(f"week={week}" for week in self._weeks())
 
     def batch(self, batch_id: int) -> DataFrame:
         """The stored rows of one batch."""
-        return self._scan([f"week={week}/batch_id={batch_id}" for week in self._weeks_of(batch_id)])
-
-    def around(self, batch_id: int) -> DataFrame:
-        """The stored rows in and next to the weeks of a stored batch."""
-        weeks = self._weeks_of(batch_id)
-        return self.in_weeks(week + step for week in weeks for step in (-1, 0, 1))
+        folders = (f"week={week}/batch_id={batch_id}" for week in self._weeks())
+        return self._scan(filter(self.folder.has, folders))
+
+    def near(self, rows: DataFrame, reach_seconds: int = 0) -> DataFrame:
+        """The stored rows of the hours within reach of any of ``rows``.
+
+        The folders of other weeks aren't even listed. The list of hours is bounded by the calendar.
+        """
+        steps = ceil(reach_seconds / _HOUR)
+        own = rows.select(self._hour()).distinct().collect()
+        hours = sorted({hour + step for (hour,) in own for step in range(-steps, steps + 1)})
+        weeks = self._weeks() & {hour // _HOURS_PER_WEEK for hour in hours}
+        stored = self._scan(f"week={week}" for week in weeks)
+        listed = ", ".join(f"{hour}L" for hour in hours)
+        return stored.where(f"hour IN ({listed})") if weeks else stored
+
+    def _hour(self) -> Column:
+        """The number of a row's hour, counted from 1970. Rows without a time are kept in hour 0."""
+        return F.coalesce(time_slot(self.time_column, _HOUR), F.lit(0))
 
     def _weeks(self) -> set[int]:
         names = (name.partition("=") for name in self.folder.names())
         return {int(number) for column, _, number in names if column == "week"}
 
-    def _weeks_of(self, batch_id: int) -> list[int]:
-        return [w for w in self._weeks() if self.folder.has(f"week={w}/batch_id={batch_id}")]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema}, week bigint, batch_id bigint"
-        if not folders:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = f"{self.schema}, hour bigint, week bigint, batch_id bigint"
+        paths = sorted(f"{self.folder.path}/{name}" for name in folders)
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.folder.path}/{name}" for name in folders]
         return self.spark.read.load(paths, "parquet", schema, basePath=self.folder.path)

@@ -1,5 +1,6 @@
 """Streams that keep the published tables filled."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from chatledger.config import Config
 from chatledger.functions.fernet import FernetKey
+from chatledger.keys import configured_key
 from chatledger.model.messages import MESSAGE_COLUMNS, message_table
 from chatledger.model.users import TEXT_COLUMNS, current_rows, user_versions
 from chatledger.operators.encryption import encrypt_columns
+from chatledger.operators.unions import stack
 from chatledger.runtime.folders import Folder
 from chatledger.runtime.parallel import run_together
 from chatledger.runtime.scratch import Scratch, work_folder
-from chatledger.samples import CURRENT_KEY
 from chatledger.sinks.archive import FOLDER_COLUMNS, Archive, archive_day, with_run_date
 from chatledger.sinks.keyed_table import KeyedTable
 from chatledger.sinks.outputs import Output
@@ -26,11 +28,11 @@ _FINGERPRINT_BYTES = 16
 
 
 class MessageIngest(StreamJob):
-    """Appends the records of message responses to the archive and to its encrypted twin.
+    """Appends the records of message responses to an archive and to its encrypted twin.
 
-    The archives stay plain Parquet folders, which compaction and erasure can rewrite; a file sink's
-    own log would forbid that. Instead, a batch that is offered again skips the responses that an
-    archive already holds.
+    These lie apart from the daily run's, which replaces whole days. They are plain Parquet folders,
+    which compaction and erasure can rewrite; a file sink's own log would forbid that. Instead, a
+    batch that is offered again skips the responses that its days already hold.
     """
 
     inputs = {"api_responses": ["*"]}
@@ -38,9 +40,10 @@ class MessageIngest(StreamJob):
     def __init__(self, spark: SparkSession, config: Config, key: FernetKey):
         super().__init__(spark, f"{config.root}/message_stream")
         self.key = key
+        self.feed = config.feed(MESSAGES)
         self.secret_columns = config.encrypted["msg"]
-        self.readable = config.archive(spark, "msg")
-        self.encrypted = config.archive(spark, "msg_en")
+        self.readable = config.archive(spark, "msg_stream")
+        self.encrypted = config.archive(spark, "msg_stream_en")
         self.rejected = Archive(spark, Output(f"{self.folder}/rejected"))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
@@ -51,24 +54,27 @@ class MessageIngest(StreamJob):
         with Scratch(self.spark) as scratch:
             responses = scratch.save(with_run_date(batch, F.col("pulled_at").cast("date")))
             records = message_table(
-                parse_records(responses, MESSAGES, "response_id", *FOLDER_COLUMNS)
-            ).select("response_id", *MESSAGE_COLUMNS, *FOLDER_COLUMNS)
+                parse_records(responses, self.feed, "response_id", *FOLDER_COLUMNS)
+            ).select("response_id", *MESSAGE_COLUMNS, *self.feed.extra_columns(), *FOLDER_COLUMNS)
             unusable = responses.where(F.col("outcome") != USABLE).drop("record_cnt")
             appends = [
                 (self.readable, records),
                 (self.encrypted, encrypt_columns(records, self.secret_columns, self.key)),
                 (self.rejected, unusable.withColumnRenamed("outcome", "reason")),
             ]
-            run_together(self.spark, [partial(self._append, *each, is_repeat) for each in appends])
+            repeated = responses.select(archive_day()).distinct().collect() if is_repeat else []
+            days = [day for (day,) in repeated]
+            run_together(self.spark, [partial(self._append, *each, days) for each in appends])
 
     def result(self) -> DataFrame:
         return self.readable.read().drop(*FOLDER_COLUMNS)
 
-    def _append(self, archive: Archive, rows: DataFrame, is_repeat: bool) -> None:
+    def _append(self, archive: Archive, rows: DataFrame, repeated_days: list[date]) -> None:
         """A response's rows come from one task and go to one file, so it is there whole or not."""
-        if is_repeat and Folder(self.spark, archive.output.path).names():
-            held = archive.output.read(self.spark, rows.schema).select("response_id").distinct()
-            rows = rows.join(held, "response_id", "left_anti")
+        stored = Archive(self.spark, archive.output, rows.schema)
+        if held := [stored.read_day(day) for day in repeated_days if stored.has_day(day)]:
+            responses = stack(held).select("response_id").distinct()
+            rows = rows.join(responses, "response_id", "left_anti")
         archive.write_days(rows, archive_day(), append=True)
 
 
@@ -95,7 +101,7 @@ class MessageDedupe(StreamJob):
     """Passes on each distinct message once, however far apart its copies arrive.
 
     The output is its own memory: copies share their time, so a batch is checked against the stored
-    fingerprints of its own weeks only. Unlike a streaming ``dropDuplicates``, this needs no state
+    fingerprints of its own hours only. Unlike a streaming ``dropDuplicates``, this needs no state
     that grows forever, and it merges a flood of copies before the shuffle.
     """
 
@@ -112,8 +118,7 @@ class MessageDedupe(StreamJob):
         return message_table(raw_messages).select(MESSAGE_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = [week for (week,) in batch.select(self.output.week()).distinct().collect()]
-        seen = self.output.in_weeks(weeks).where(F.col("batch_id") < batch_id)
+        seen = self.output.near(batch).where(F.col("batch_id") < batch_id)
         content = F.struct(*MESSAGE_COLUMNS).withField("created_at", F.unix_micros("created_at"))
         fingerprint = F.substring(F.unhex(F.sha2(F.to_json(content), 256)), 1, _FINGERPRINT_BYTES)
         # Both steps go by the fingerprint, so they share one shuffle.
@@ -125,14 +130,15 @@ class MessageDedupe(StreamJob):
 
 
 def stream_messages_ingest(
-    spark: SparkSession, data_dir: str, key: FernetKey = CURRENT_KEY
+    spark: SparkSession, data_dir: str, key: FernetKey | None = None
 ) -> DataFrame:
     """Stream the message responses into the dated archive and its encrypted twin, exactly once.
 
     Each record lies under the day of its pull and keeps the ``response_id`` that it came in.
     Unusable responses are set aside with a reason. Returns the readable archive.
     """
-    job = MessageIngest(spark, Config.in_work_folder(spark, "stream-ingest"), key)
+    config = Config.in_work_folder(spark, "stream-ingest")
+    job = MessageIngest(spark, config, key or configured_key())
     return replay(job, data_dir, arrival="pulled_at")
 
 

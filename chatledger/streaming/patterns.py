@@ -13,7 +13,7 @@ from chatledger.operators.keys import matching
 from chatledger.operators.skew import HotKeys
 from chatledger.runtime.scratch import Scratch, work_folder
 from chatledger.sinks.keyed_table import REMOVED, KeyedTable
-from chatledger.streaming.history import WEEK, History
+from chatledger.streaming.history import History
 from chatledger.streaming.job import StreamJob, replay
 
 _TRAFFIC_COLUMNS = ["sender_id", "receiver_id", "created_at"]
@@ -38,8 +38,8 @@ class SenderBursts(StreamJob):
         slide_seconds: int = 5 * MINUTE,
     ):
         super().__init__(spark, folder)
-        _check_reach(window_seconds)
         self.threshold = threshold
+        self.window_seconds = window_seconds
         self.durations = f"{window_seconds} seconds", f"{slide_seconds} seconds"
         self.traffic = History(spark, f"{folder}/traffic", self._SCHEMA, "created_at")
         self.alerts = KeyedTable(spark, f"{folder}/alerts", ["sender_id", "window_start"])
@@ -50,13 +50,14 @@ class SenderBursts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.traffic.append(batch, batch_id)
+        new = self.traffic.batch(batch_id)
         traffic = (
-            self.traffic.around(batch_id)
+            self.traffic.near(new, self.window_seconds)
             .withColumn("window", F.window("created_at", *self.durations))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
         # If the batch is small, Spark moves the join before the aggregation and broadcasts it.
-        senders = self.traffic.batch(batch_id).select("sender_id").distinct()
+        senders = new.select("sender_id").distinct()
         changed_bursts = (
             traffic.groupBy(*self.alerts.keys)
             .agg(F.count("*").alias("msg_cnt"), F.max("batch_id").alias("last_batch"))
@@ -99,7 +100,13 @@ class ConversationSessions(StreamJob):
             F.count("*").alias("msg_cnt"),
             F.count_if("from_a").alias("from_a_cnt"),
         )
-        self.sessions.merge(pieces, self._fuse, f"batch-{batch_id}", touched=batch.select(PAIR))
+        gap = F.make_dt_interval(secs=F.lit(self.gap_seconds))
+        reach = batch.groupBy(*PAIR).agg(
+            (F.min("created_at") - gap).alias("reach_from"),
+            (F.max("created_at") + gap).alias("reach_to"),
+        )
+        is_near = F.expr("last_at >= reach_from AND first_at <= reach_to")
+        self.sessions.merge(pieces, self._fuse, f"batch-{batch_id}", reach, is_near)
 
     def result(self) -> DataFrame:
         mutual = F.col("from_a_cnt").between(1, F.col("msg_cnt") - 1)
@@ -147,7 +154,6 @@ class QuickReplies(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = 60 * MINUTE):
         super().__init__(spark, folder)
-        _check_reach(limit_seconds)
         self.limit_seconds = limit_seconds
         self.traffic = History(spark, f"{folder}/traffic", self._SCHEMA, "created_at")
         self.replies = KeyedTable(spark, f"{folder}/replies", _TRAFFIC_COLUMNS)
@@ -157,8 +163,9 @@ class QuickReplies(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.traffic.append(batch, batch_id)
-        nearby = self.traffic.around(batch_id)
-        touched = self.traffic.batch(batch_id).select(PAIR).distinct()
+        new = self.traffic.batch(batch_id)
+        nearby = self.traffic.near(new, self.limit_seconds)
+        touched = new.select(PAIR).distinct()
         hot_pairs = HotKeys.measure(nearby, PAIR)
         context = hot_pairs.join(nearby, touched, PAIR, "left_semi")
         replies = first_replies(context, hot_pairs, is_new=F.col("batch_id") == batch_id)
@@ -170,11 +177,6 @@ class QuickReplies(StreamJob):
         return self.replies.read()
 
 
-def _check_reach(seconds: int) -> None:
-    if not 0 < seconds <= WEEK:
-        raise ValueError("a batch sees only the weeks next to its own, so a week is the limit")
-
-
 def stream_sender_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever an account sends 20 messages or more within ten minutes.
 

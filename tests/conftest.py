@@ -5,6 +5,7 @@ import pytest
 
 from chatledger.runtime.session import MIN_HOT_KEY_ROWS, build_session
 from tests.awkward_tables import awkward_tables
+from tests.sample_keys import ENVIRONMENT
 from tests.support import write_tables
 
 
@@ -31,19 +32,33 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_keys():
+    with pytest.MonkeyPatch.context() as patch:
+        for variable, key in ENVIRONMENT.items():
+            patch.setenv(variable, key)
+        yield
+
+
+def sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -12,13 +12,13 @@ from chatledger.plans.ingest.bulk import load_user_lines
 from chatledger.plans.ingest.pulls import daily_run
 from chatledger.plans.ingest.run import NoFinishedRun, Run, last_run_date
 from chatledger.plans.quality.published import audit_copies
-from chatledger.plans.reports.configured import long_table, write_sheet
+from chatledger.plans.reports.configured import long_table, quality_sheet_csv, write_sheet
 from chatledger.runtime.journal import Journal, RunStopped
-from chatledger.sinks.outputs import Output, UnknownFormat
+from chatledger.sinks.outputs import UnknownFormat
 from chatledger.sources.responses import MESSAGES, NoHealthyResponse
 from chatledger.sources.schemas import USER_LINES
-from tests.small_pull import DAY, KEY, USERS, pull
-from tests.support import ask, bag, csv_lines, data_files, rows, table
+from tests.small_pull import DAY, KEY, USERS, configure, pull
+from tests.support import ask, bag, csv_lines, data_files, rows, settings, table
 
 COUNTS = {
     "user": 3,
@@ -34,10 +34,6 @@ EXPECTED_OUTPUTS = sorted(
 )
 
 
-def configure(folder, **overrides):
-    return Config.create(str(folder / "open"), str(folder / "closed"), overrides)
-
-
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("run")
@@ -171,14 +167,20 @@ def test_the_long_table_drops_no_column_silently(spark):
         long_table(spark, {"odd": Report("SELECT 1 AS n, 'red' AS colour")})
 
 
-def test_an_oversized_sheet_continues_in_further_files(spark, tmp_path):
-    reports = {"ids": Report("SELECT id FROM range(250) ORDER BY id DESC")}
-    write_sheet(spark, reports, Output(str(tmp_path), "csv"), rows_per_file=100)
-    files = csv_lines(tmp_path)
-    assert len(files) == 3
-    assert [line for lines in files for line in lines[1:]] == [
-        [str(n), str(250 - n)] for n in range(1, 251)
-    ]
+def test_a_long_sheet_from_many_tasks_is_still_one_ordered_file(spark, tmp_path):
+    reports = {"ids": {"sql": "SELECT id FROM range(50000) ORDER BY id DESC"}}
+    config = configure(tmp_path, quality=reports, writer_options={"maxRecordsPerFile": "100"})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_sheet(spark, config, "dq_op")
+    [[_, *lines]] = csv_lines(tmp_path / "open/dq_op/recent")
+    assert lines == [[str(n), str(50_000 - n)] for n in range(1, 50_001)]
+
+
+def test_a_report_job_leaves_no_copy_of_the_users(spark, tiny_dir, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):
+            quality_sheet_csv(spark, tiny_dir, configure(tmp_path))
+    assert [path.suffix for path in data_files(tmp_path)] == [".csv"]
 
 
 def test_bulk_lines_are_accepted_or_rejected_unchanged(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from chatledger.functions.fernet import FernetKey
+from chatledger.keys import CURRENT, MissingKey
 from chatledger.operators.encryption import (
     decrypt_columns,
     encrypt_columns,
@@ -15,10 +16,10 @@ from chatledger.operators.encryption import (
     with_decrypted,
 )
 from chatledger.plans.privacy import protection
-from chatledger.samples import CURRENT_KEY, NEXT_KEY, RETIRED_KEY
 from chatledger.sinks.outputs import Output
 from tests.awkward_tables import TEXTS
-from tests.support import ask, bag, data_files, executed_plan, rows, settings, table
+from tests.sample_keys import CURRENT_KEY, NEXT_KEY, RETIRED_KEY
+from tests.support import ask, bag, data_files, executed_plan, rows, settings, table, write_tables
 
 KEY = FernetKey(b"signing-half-16b" + b"ciphering-half16")
 OTHER_KEY = FernetKey(bytes(range(32)))
@@ -164,7 +165,8 @@ def test_rotation_quarantines_bad_tokens_and_writes_no_text(spark, tmp_path):
     (good,) = sealed(spark, ["a very private remark"], KEY)
     stored = table(spark, "id int, text_en string", [(1, good), (2, None), (3, good[:-8]), (4, "")])
     root = Output(str(tmp_path), options={"compression": "none"})
-    rotated = protection.rotate_table(stored, ["text"], [KEY], OTHER_KEY, root)
+    both = protection.rotate_table(stored, ["text"], [KEY], OTHER_KEY, root)
+    rotated = both.where("table = 'rotated'").drop("table")
 
     assert sorted(rows(decrypt_columns(rotated, ["text"], [OTHER_KEY]))) == [
         (1, "a very private remark"),
@@ -178,3 +180,36 @@ def test_one_bad_token_keeps_its_whole_row_under_the_old_key(spark):
     (good,) = sealed(spark, ["a name"], KEY)
     stored = table(spark, "a_en string, b_en string", [(good, "damaged")])
     assert rows(rotate_key(stored, ["a", "b"], [KEY], OTHER_KEY)) == [(good, "damaged", True)]
+
+
+def test_a_users_tokens_are_rotated_together_or_not_at_all(spark, tmp_path):
+    (old,) = sealed(spark, ["Zoë"], RETIRED_KEY)
+    newer, empty = sealed(spark, ["Zoë", ""], CURRENT_KEY)
+    (foreign,) = sealed(spark, ["already rotated"], NEXT_KEY)
+    tokens = [(old, newer, empty), (None, None, None), (old, "", None), (old, newer, foreign)]
+    records = [(n, *[None] * 7, *row) for n, row in enumerate(tokens)]
+    result = protection.users_key_rotation(spark, write_tables(tmp_path, sealed_users=records))
+    mixed, blank, *bad = (row[8:] for row in sorted(rows(result)))
+
+    assert (mixed[0], *mixed[4:]) == ("rotated", "Zoë", "Zoë", "") and mixed[1] != mixed[2]
+    assert all(is_signed(token, NEXT_KEY) for token in mixed[1:4])
+    assert blank == ("rotated", *[None] * 6)
+    assert bad == [("quarantined", *row, None, None, None) for row in tokens[2:]]
+
+
+def test_every_sealed_user_comes_back_with_the_outcome_of_its_tokens(spark, sample_dir):
+    def outcome(tokens):
+        opens = (
+            t is None or is_signed(t, RETIRED_KEY) or is_signed(t, CURRENT_KEY) for t in tokens
+        )
+        return "rotated" if all(opens) else "quarantined"
+
+    expected = [(*row[:8], outcome(row[8:])) for row in ask(sample_dir, "FROM sealed_users")]
+    result = rows(protection.users_key_rotation(spark, sample_dir))
+    assert Counter(row[:9] for row in result) == Counter(expected)
+
+
+def test_nothing_is_encrypted_without_a_key(spark, tiny_dir, monkeypatch):
+    monkeypatch.delenv(CURRENT)
+    with pytest.raises(MissingKey, match=CURRENT):
+        protection.messages_encrypt_publish(spark, tiny_dir)

@@ -16,6 +16,8 @@ NEED_A_HEALTHY_PULL = [
     "messages_ingest_publish",
     "daily_run_restart",
     "daily_run_audit",
+    "extra_fields_publish",
+    "published_erasure",
 ]
 CASES = [
     (name, tables)

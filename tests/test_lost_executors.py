@@ -21,9 +21,12 @@ MANY_SHUFFLES = {
 
 @contextmanager
 def losing_shuffle_output(spark):
-    """Make Spark forget all map output whenever a large stage is half done, and see it recover."""
+    """Make Spark forget all map output whenever a large stage is half done.
+
+    Gives a list that afterwards holds the stages which Spark had to run again.
+    """
     status, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
-    stop, struck = Event(), set()
+    stop, struck, redone = Event(), set(), []
 
     def strike():
         while not stop.wait(0.01):
@@ -36,12 +39,21 @@ def losing_shuffle_output(spark):
     with settings(spark, MANY_SHUFFLES), ThreadPoolExecutor(1) as pool:
         striking = pool.submit(strike)
         try:
-            yield
+            yield redone
         finally:
             stop.set()
         striking.result()
-    if not any(stage.currentAttemptId for stage in filter(None, map(status.getStageInfo, struck))):
-        pytest.skip("the stages ran too fast for any loss to hit them")
+    redone += [s for s in filter(None, map(status.getStageInfo, struck)) if s.currentAttemptId]
+
+
+def assert_survives_losses(spark, job, expected):
+    """Run ``job`` until a loss has hit it; its stages may be too fast for that at first."""
+    for _ in range(10):
+        with losing_shuffle_output(spark) as redone:
+            assert bag(job()) == expected
+        if redone:
+            return
+    pytest.fail("no loss hit any stage")
 
 
 @pytest.mark.parametrize(
@@ -56,5 +68,5 @@ def losing_shuffle_output(spark):
 )
 def test_redone_tasks_lose_and_double_no_row(spark, awkward_dir, name):
     job = catalog.jobs()[name]
-    with losing_shuffle_output(spark):
-        assert bag(job(spark, awkward_dir)) == Counter(run_duckdb(awkward_dir, duckdb_sql(job))[1])
+    expected = Counter(run_duckdb(awkward_dir, duckdb_sql(job))[1])
+    assert_survives_losses(spark, lambda: job(spark, awkward_dir), expected)

@@ -103,9 +103,7 @@ def test_a_sheet_keeps_each_order_across_many_tasks(spark):
     ]
     uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, uncoalesced), Scratch(spark) as scratch:
-        sheet, length = side_by_side(reports, scratch)
-        result = sorted(rows(sheet))
-    assert length == 500
+        result = sorted(rows(side_by_side(reports, scratch)))
     assert result[:2] == [(1, "499", "", "1", ""), (2, "498", "", "", "x")]
     assert result[2:] == [(n, str(500 - n), "", "", "") for n in range(3, 501)]
 

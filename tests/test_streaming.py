@@ -1,6 +1,7 @@
 """Streams reach the right result when rows come in any order and batches are offered twice."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,12 +11,14 @@ from chatledger.config import Config
 from chatledger.model.messages import lag_days, load_messages
 from chatledger.model.users import load_versions
 from chatledger.operators.encryption import decrypt_columns
-from chatledger.samples import CURRENT_KEY
 from chatledger.sources.tables import read_table
 from chatledger.statements import duckdb_sql
 from chatledger.streaming import ingest, patterns, reports
+from chatledger.streaming.history import History
 from chatledger.streaming.job import replay
-from tests.support import ask, bag, data_files, run_duckdb
+from tests.sample_keys import CURRENT_KEY
+from tests.small_pull import pull
+from tests.support import ask, bag, data_files, run_duckdb, stages_run
 
 
 def message_ingest(spark, folder):
@@ -114,6 +117,28 @@ def test_a_half_committed_batch_is_completed(spark, awkward_dir, tmp_path):
     assert bag(job.result()) == expected(awkward_dir, ingest.stream_messages_ingest)
 
 
+def test_a_repeated_batch_reads_only_its_own_days(spark, tmp_path):
+    job = message_ingest(spark, tmp_path)
+    job.store(job.prepare(pull(spark)), 0)
+    # A file that is corrupt on purpose: reading it would fail the batch.
+    other_day = Path(job.readable.output.path, "year=2024/month=01/day=01")
+    other_day.mkdir(parents=True)
+    (other_day / "part-0.parquet").write_text("not a Parquet file")
+    job.store(job.prepare(pull(spark)), 0)
+    assert job.readable.read().where("month = '04'").count() == 2
+
+
+def test_one_late_row_reads_only_the_hours_around_it(spark, tmp_path):
+    history = History(spark, str(tmp_path), "at timestamp", "at")
+    every_second = spark.range(-700_000, 700_000).select(F.timestamp_seconds("id").alias("at"))
+    history.append(every_second, 0)
+    nearby = history.near(spark.sql("SELECT timestamp_seconds(5) AS at"), reach_seconds=600)
+    with stages_run(spark) as stages:
+        assert bag(nearby.select("hour")) == {(hour,): 3600 for hour in (-1, 0, 1)}
+    assert len(nearby.inputFiles()) == 2
+    assert sum(stage.inputRecords() for stage in stages) < 60_000
+
+
 def test_tallies_keep_their_state_while_nobody_is_freemium(spark, awkward_dir, tmp_path):
     nobody = load_versions(spark, awkward_dir).limit(0)
     job = reports.FreemiumMessages(spark, str(tmp_path), nobody)
