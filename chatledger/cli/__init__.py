@@ -5,7 +5,9 @@ import logging
 from collections.abc import Sequence
 
 from chatledger.cli import jobs, operations
+from chatledger.keys import MissingKey
 from chatledger.plans.ingest.run import NoFinishedRun
+from chatledger.plans.upkeep.rollback import NeverPublished
 from chatledger.sinks.outputs import UnknownFormat
 from chatledger.sources.responses import NoHealthyResponse
 
@@ -22,5 +24,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("chatledger").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (NoFinishedRun, NoHealthyResponse, UnknownFormat) as refusal:
+    except (MissingKey, NeverPublished, NoFinishedRun, NoHealthyResponse, UnknownFormat) as refusal:
         raise SystemExit(f"chatledger: {refusal}") from refusal

@@ -1,7 +1,6 @@
 """Commands that list, explain and run the jobs over the raw tables."""
 
 import inspect
-import logging
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -13,10 +12,8 @@ from chatledger.functions.fernet import FernetKey
 from chatledger.runtime import session
 from chatledger.sinks.outputs import FORMAT_OPTIONS, Output
 
-log = logging.getLogger(__name__)
-
 # How the text of a --set becomes a parameter of each type.
-_KEY_READERS = {FernetKey: key_file, Sequence[FernetKey]: key_files}
+_KEY_READERS = {FernetKey | None: key_file, Sequence[FernetKey]: key_files}
 _READERS = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
 
 
@@ -51,7 +48,7 @@ def describe_job(options: Namespace) -> None:
         elif name == "folder":
             print("--set folder=PATH  (default: a new work folder)")
         elif parameter.annotation in _KEY_READERS:
-            print(f"--set {name}=FILE  (default: the sample tables' key)")
+            print(f"--set {name}=FILE  (default: from the environment)")
         else:
             print(f"--set {name}={parameter.default}")
 
@@ -84,7 +81,4 @@ def _arguments(job: catalog.Job, options: Namespace) -> dict[str, Any]:
         if "config" not in kinds:
             raise SystemExit(f"{options.name} takes no configuration")
         arguments["config"] = config_from(options)
-    for name, kind in kinds.items():
-        if kind in _KEY_READERS and name not in arguments:
-            log.warning("%s is not set: using the sample tables' key, which is public", name)
     return arguments

@@ -16,6 +16,7 @@ from chatledger.plans.privacy.requests import load_requesters
 from chatledger.plans.quality.published import audit_copies
 from chatledger.plans.upkeep import merges
 from chatledger.plans.upkeep.archives import maintain_archive
+from chatledger.plans.upkeep.rollback import roll_back
 from chatledger.runtime import session
 from chatledger.runtime.scratch import Scratch
 from chatledger.sinks.archive import Archive
@@ -60,6 +61,10 @@ def register(commands) -> None:
     parser.add_argument("--key-file", required=True, type=key_file, help="holds a Fernet key")
     add_config(parser)
 
+    parser = add_command(commands, "rollback", rollback)
+    parser.add_argument("--to", required=True, type=date.fromisoformat, help="an archived run date")
+    add_config(parser)
+
     parser = add_command(commands, "merge", merge)
     parser.add_argument("kind", choices=_MERGE_KEYS)
     parser.add_argument("--delivery", required=True, help="a Parquet table of new raw rows")
@@ -115,6 +120,12 @@ def audit(options: Namespace) -> None:
             raise SystemExit("some copies differ from their recent table")
 
 
+def rollback(options: Namespace) -> None:
+    """Restore the recent tables from an earlier archive day, and rebuild both sheets."""
+    config = config_from(options)
+    roll_back(session.build_session("rollback"), config, options.to)
+
+
 def merge(options: Namespace) -> None:
     """Merge one delivery of raw rows into a stored table. A repeated one changes nothing."""
     spark = session.build_session(f"merge-{options.kind}")

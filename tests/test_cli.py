@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatledger import catalog, cli
 from chatledger.functions.fernet import FernetKey
+from chatledger.keys import CURRENT
 from chatledger.runtime import session
 from chatledger.sources.tables import read_table
 from chatledger.statements import duckdb_sql
@@ -47,19 +48,19 @@ def test_a_job_writes_its_rows_in_order(command, tiny_dir, tmp_path):
     assert written == [(str(day or ""), str(count)) for day, count in ask(tiny_dir, in_order)]
 
 
-def test_a_job_takes_its_date_key_and_folders(spark, command, tiny_dir, tmp_path, caplog):
+def test_a_job_takes_its_date_key_and_folders(spark, command, tiny_dir, tmp_path):
     settings = "--set run_date=2025-01-02 --set key={0}/key"
     command(f"job messages_encrypt_publish --data {tiny_dir} {settings} {ROOTS}")
     day = "{0}/closed/msg_en/archive/year=2025/month=01/day=02"
     command(f"decrypt {day} --columns message --key-files {{0}}/key --out {{0}}/plain")
     texts = spark.read.parquet(str(tmp_path / "plain")).select("message")
     assert bag(texts) == Counter(ask(tiny_dir, "SELECT message FROM messages"))
-    assert "public" not in caplog.text
 
 
-def test_a_job_warns_of_the_sample_key(command, tiny_dir, caplog):
-    command(f"job messages_decrypt --data {tiny_dir}")
-    assert "public" in caplog.text
+def test_a_job_asks_for_its_key(command, tiny_dir, monkeypatch):
+    monkeypatch.delenv(CURRENT)
+    with pytest.raises(SystemExit, match=CURRENT):
+        command(f"job messages_decrypt --data {tiny_dir}")
 
 
 @pytest.mark.parametrize(
@@ -70,6 +71,7 @@ def test_a_job_warns_of_the_sample_key(command, tiny_dir, caplog):
         (f"job lonely_users --data x {ROOTS}", "no configuration"),
         ("job messages_decrypt --data x --set keys={0}/users.json", "Fernet key"),
         (f"audit --key-file {{0}}/key {ROOTS}", "finish a daily run"),
+        (f"rollback --to 2024-04-06 {ROOTS}", "not in the archives"),
         ("stream lonely-users --inbox a --folder {0}/job", "raw_users, raw_messages"),
         ("stream quick-replies --inbox a", "--folder"),
     ],

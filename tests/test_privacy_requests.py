@@ -1,27 +1,34 @@
+import hmac
 import json
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from chatledger.plans.privacy.erasure import erase
 from chatledger.plans.privacy.export import export_people
+from chatledger.plans.privacy.pseudonyms import pseudonymous_publish
+from chatledger.runtime.folders import Folder
 from chatledger.sinks.archive import Archive
 from chatledger.sinks.outputs import Output
 from chatledger.sources.tables import read_table
 from tests.awkward_tables import HOT_ID
-from tests.support import Crash, bag, crash, data_files, rows, table
+from tests.sample_keys import PSEUDONYM_KEY
+from tests.support import Crash, ask, bag, crash, data_files, rows, table
 
 
-def test_erasure_reaches_the_files_of_emptied_and_expired_days(spark, tmp_path):
+def test_erasure_reaches_the_files_of_emptied_and_half_expired_days(spark, tmp_path, monkeypatch):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
     gone = [(1, 2, first), (None, 1, first), (2, 3, second)]
     kept = [(3, None, second), (3, None, second), (None, None, third)]
     archive = Archive(spark, Output(str(tmp_path)))
     messages = table(spark, "a bigint, b bigint, pulled date", gone + kept)
     archive.write_days(messages, F.col("pulled"))
-    archive.expire_before(second)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Archive, "_empty", crash)
+        archive.expire_before(second)
     untouched = data_files(tmp_path / "year=2024/month=01/day=03")
     ids = table(spark, "id bigint", [(1,), (2,), (99,)])
 
@@ -48,10 +55,23 @@ def test_an_erasure_that_stopped_after_staging_is_completed(spark, tmp_path, mon
     assert rows(archive.output.read(spark).select("id")) == [(2,)]
 
 
-def export(spark, data_dir, folder, **options):
+@pytest.mark.parametrize("step", [(Archive, "_copy_in"), (Folder, "write_text")], ids=str)
+def test_a_stopped_rewrite_keeps_no_copy_of_an_erased_row(spark, tmp_path, monkeypatch, step):
+    archive = Archive(spark, Output(str(tmp_path)))
+    archive.write_day(spark.range(3), date(2024, 1, 1))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(*step, crash)
+        archive.rewrite([date(2024, 1, 1)], archive.read())
+
+    erase(archive, spark.range(2), ["id"])
+    files = (pq.ParquetFile(path).read(["id"]) for path in tmp_path.rglob("part-*.parquet"))
+    assert [value for file in files for value in file["id"].to_pylist()] == [2]
+
+
+def export(spark, data_dir, folder):
     people = table(spark, "user_id bigint", [(HOT_ID,), (5,), (999,)])
     users, messages = (read_table(spark, data_dir, name) for name in ("raw_users", "raw_messages"))
-    documents = export_people(people, users, messages, str(folder), **options)
+    documents = export_people(people, users, messages, str(folder))
 
     owned = {
         "versions": (users, "id"),
@@ -70,6 +90,24 @@ def test_each_person_gets_one_complete_document(spark, awkward_dir, tmp_path):
     assert export(spark, awkward_dir, tmp_path / "export") == {HOT_ID: 1, 5: 1, 999: 1}
 
 
-def test_an_oversized_document_continues_on_further_lines(spark, awkward_dir, tmp_path):
-    lines = export(spark, awkward_dir, tmp_path / "export", document_bytes=30_000)
-    assert lines[HOT_ID] > 3 and lines[5] == lines[999] == 1
+def test_pseudonyms_are_keyed_hashes_and_still_join(spark, data_dir, tmp_path):
+    def pseudonym(user_id):
+        return hmac.digest(PSEUDONYM_KEY.secret, str(user_id).encode(), "sha256").hex()
+
+    expected = """
+        SELECT id, user_id IS NOT NULL, country,
+            (SELECT year(min(birth_date)) FROM current_rows WHERE current_rows.user_id = id),
+            (SELECT count(*) FROM messages WHERE sender_id = id),
+            (SELECT count(*) FROM messages WHERE receiver_id = id),
+            (SELECT max(created_at)::DATE FROM messages WHERE sender_id = id)
+        FROM (
+            SELECT user_id AS id FROM users
+            UNION SELECT unnest([sender_id, receiver_id]) FROM messages
+        ) LEFT JOIN users ON user_id = id
+        WHERE id IS NOT NULL"""
+    result = pseudonymous_publish(spark, data_dir, folder=str(tmp_path))
+    assert bag(result) == Counter((pseudonym(n), *rest) for n, *rest in ask(data_dir, expected))
+    assert [spark.read.parquet(str(tmp_path / name)).columns for name in ("user", "msg")] == [
+        ["pseudonym", "country", "birth_year"],
+        ["sender", "receiver", "created_day"],
+    ]
