@@ -21,7 +21,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is judged as the empty one. Without any label, every document stays.
     """
-    scored = train_quality_classifier(docs, sf_dir).score(set_aside(across_cores(docs), text="text"))
+    classifier = train_quality_classifier(docs, sf_dir)
+    scored = classifier.score(set_aside(across_cores(docs), text="text"))
     return put_back(scored.where(F.col("predicted") == 1), docs)
 
 
@@ -36,7 +37,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop the documents that lose every word.
 
-    ``n_chars`` follows a text that was cut. Other documents, those without words too, are unchanged.
+    ``n_chars`` follows a text that was cut. Other documents, those without words too, are
+    unchanged.
     """
     lengths = {"n_chars": "n_chars"} if "n_chars" in docs.columns else {}
     cut = remove_repeated_passages(set_aside(docs, doc_id="doc_id", text="text", **lengths))
