@@ -61,7 +61,8 @@ class _Terms:
         one[0] = ~np.uint64(0)
         signed = np.concatenate([extended, _add(~extended, one)], axis=1)
         # With zero slices below, a product with 2 ** n is the same column read n slices lower.
-        self._bitmaps = np.concatenate([np.zeros_like(signed), signed]).reshape(-1, slices.shape[-1])
+        padded = np.concatenate([np.zeros_like(signed), signed])
+        self._bitmaps = padded.reshape(-1, slices.shape[-1])
 
     def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
         """The slices of all rows' inner products with each row of ``weights``.

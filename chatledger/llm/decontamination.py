@@ -119,7 +119,7 @@ class _Windows:
 
 
 class _BenchmarkIndex:
-    """Search tables for some items; one for each window length, since the shortest limits shifts."""
+    """Search tables for some items: one per window length, as the shortest would limit shifts."""
 
     def __init__(self, items: pa.Table, window: int):
         source = Words.split(items["text"], ALPHANUMERIC, lower=True)
@@ -129,7 +129,8 @@ class _BenchmarkIndex:
         self._windows = []
         for length in np.unique(lengths[lengths > 0]).tolist():
             counts = np.where(lengths == length, source.counts - length + 1, 0)
-            self._windows.append(_Windows(source, ranges(source.bounds[:-1], counts), length, codes))
+            starts = ranges(source.bounds[:-1], counts)
+            self._windows.append(_Windows(source, starts, length, codes))
 
     def findings(self, texts: pa.Array) -> list:
         """The number of words, the hit words and the items of each text."""
@@ -146,8 +147,9 @@ class _BenchmarkIndex:
             pairs.append((np.repeat(owners, counts) << 32 | items)[items >= 0])
         owners, items = np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
         hits = np.flatnonzero(is_hit)
+        places = hits - words.bounds[words.text_of(hits)]
         return [
             words.counts,
-            list_array(np.searchsorted(hits, words.bounds), hits - words.bounds[words.text_of(hits)]),
+            list_array(np.searchsorted(hits, words.bounds), places),
             list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), self._ids.take(items)),
         ]

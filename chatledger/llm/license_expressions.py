@@ -34,7 +34,9 @@ OPENNESS = {
 }
 
 # Exceptions that allow linking, and so make a copyleft licence as open as its lesser form.
-_LINKING_EXCEPTIONS = ("autoconf-", "bison-", "classpath-", "font-", "gcc-", "linux-syscall-", "llvm-")
+_LINKING_EXCEPTIONS = (
+    "autoconf-", "bison-", "classpath-", "font-", "gcc-", "linux-syscall-", "llvm-"
+)
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?\+?|\S")

@@ -64,8 +64,9 @@ def scan_licenses(
     in its expression, or one labelled ``malformed-tag``.
 
     The openness is the least of all notices and tags, apart from notices that are only part of a
-    longer one or of a tag; 0.5 if there is none. Null and empty texts have no words and no findings,
-    and long ones are read whole. Every row comes back, and an empty table gives an empty one.
+    longer one or of a tag; 0.5 if there is none. Null and empty texts have no words and no
+    findings, and long ones are read whole. Every row comes back, and an empty table gives an empty
+    one.
     """
     return with_computed(docs, text_column, _Scanner(notices).scan, _RESULTS)
 

@@ -70,7 +70,8 @@ class PrefixTableEncoder:
     def _learn(self, before: int, token: int) -> bool:
         if len(self._answers) >= _REMEMBERED_PAIRS:
             self._answers.clear()
-        fits = bool(self._history(token)) if before == _START else self.are_compatible(before, token)
+        is_first = before == _START
+        fits = bool(self._history(token)) if is_first else self.are_compatible(before, token)
         self._answers[before << 32 | token] = fits
         return fits
 

@@ -77,8 +77,8 @@ class Training:
     ``max_bytes`` in all. The driver needs about ten times those bytes.
     """
 
-    max_examples: int = 5000
-    max_bytes: int = 16 << 20
+    max_examples: int = 4000
+    max_bytes: int = 8 << 20
     dimensions: int = 8
     epochs: int = 4
     learning_rate: float = 0.1
@@ -150,7 +150,8 @@ class QualityClassifier:
         """
         # The layer is linear, so it can be applied to each vector before these are averaged; and
         # a softmax of two classes depends only on the difference between them.
-        leanings = docs.sparkSession.sparkContext.broadcast(self.vectors @ np.diff(self.output)[:, 0])
+        difference = self.output[:, 1] - self.output[:, 0]
+        leanings = docs.sparkSession.sparkContext.broadcast(self.vectors @ difference)
         subwords, bias = self.subwords, self.bias
 
         def probabilities(texts: pa.Array) -> list[np.ndarray]:
@@ -170,7 +171,8 @@ def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> DataFram
     draw = F.xxhash64(F.lit(training.seed), "id")
     present = labels.join(texts.select("id"), "id", "left_semi")
     chosen = present.orderBy(draw, "label").limit(training.max_examples)
-    examples = texts.where(F.octet_length("text") <= training.max_bytes).join(F.broadcast(chosen), "id")
+    fitting = texts.where(F.octet_length("text") <= training.max_bytes)
+    examples = fitting.join(F.broadcast(chosen), "id")
     so_far = Window.orderBy(draw, "label", "text").rowsBetween(Window.unboundedPreceding, 0)
     return (
         examples.orderBy(draw, "label", "text")

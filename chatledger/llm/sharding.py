@@ -118,8 +118,9 @@ def _range_starts(weighed: DataFrame, slack: Sequence[float]) -> tuple[list[int]
         ideal = histogram.bytes_below[-1] / len(slack)
         chosen, probes, settled = [], set(), True
         for number, share in enumerate(slack):
-            below, above = histogram.around(number * ideal)
-            miss, best = min((abs(histogram.bytes_below[n] - number * ideal), n) for n in (below, above))
+            target = number * ideal
+            below, above = histogram.around(target)
+            miss, best = min((abs(histogram.bytes_below[n] - target), n) for n in (below, above))
             low, high = histogram.probes[below], histogram.probes[above]
             chosen.append(best)
             probes |= {low, high}

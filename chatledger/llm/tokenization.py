@@ -69,7 +69,8 @@ def encode_and_decode(
         ids = shared.value.encode(texts, add_end)
         return [ids, shared.value.decode(ids)]
 
-    return with_computed(docs, text_column, both_ways, "ids array<int>, decoded string", _SLICE_SIZE)
+    results = "ids array<int>, decoded string"
+    return with_computed(docs, text_column, both_ways, results, _SLICE_SIZE)
 
 
 @dataclass(frozen=True, eq=False)
@@ -162,8 +163,11 @@ class PieceModel:
 
     def _learn(self, fragment: bytes) -> bytes:
         text = fragment.decode()
-        # A character that no piece holds is always a fragment of its own.
-        ids = self._encoder.encode(text) if text[0] in self.ids else [self.byte_ids[b] for b in fragment]
+        if text[0] in self.ids:
+            ids = self._encoder.encode(text)
+        else:
+            # A character that no piece holds is always a fragment of its own.
+            ids = [self.byte_ids[byte] for byte in fragment]
         packed = array("i", ids).tobytes()
         if len(self._known) >= _REMEMBERED_FRAGMENTS:
             self._known.clear()

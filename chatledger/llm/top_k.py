@@ -1,8 +1,8 @@
 """Exact top-k search by integer inner product, on bit-sliced indexes.
 
-Vectors and queries are each dealt into blocks of bounded size, and every block of vectors is indexed
-once. A task searches one index for one block of queries and passes on only each query's best rows,
-so neither side is broadcast and no score beyond those leaves a task.
+Vectors and queries are each dealt into blocks of bounded size, and every block of vectors is
+indexed once. A task searches one index for one block of queries and passes on only each query's
+best rows, so neither side is broadcast and no score beyond those leaves a task.
 """
 
 from functools import partial
@@ -39,8 +39,9 @@ def top_k_inner_product(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
-    Each component ``x`` becomes ``floor(scale * x)``, and the score is the exact inner product. Ties
-    go to the smaller id. A query never finds its own id, and gets fewer rows if there are no more.
+    Each component ``x`` becomes ``floor(scale * x)``, and the score is the exact inner product.
+    Ties go to the smaller id. A query never finds its own id, and gets fewer rows if there are no
+    more.
 
     A row takes no part if its id, its vector or a component is null, if a component isn't finite,
     or if the vector is so long (1.5e9 after scaling) that a score could overflow. Shorter vectors,
@@ -95,7 +96,8 @@ def _quantised(
     # The square is null, infinite or not a number if any component is.
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     usable = rows.where(F.isnotnull("id") & (square < _GREATEST_SQUARE))
-    unique = usable.groupBy("id").agg(F.max(F.transform("vector", lambda x: F.floor(x))).alias("vector"))
+    floored = F.transform("vector", lambda x: F.floor(x))
+    unique = usable.groupBy("id").agg(F.max(floored).alias("vector"))
     stored, count, dimensions = materialize_measured(unique, F.count("*"), F.max(F.size("vector")))
     return stored, count, dimensions or 1
 

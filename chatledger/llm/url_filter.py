@@ -1,4 +1,4 @@
-"""Allowing or blocking URLs by a few site rules and a blocklist of any size, in DataFrame functions.
+"""Allowing or blocking URLs by site rules and a blocklist of any size, in DataFrame functions.
 
 The blocklist is summed up in a blocked Bloom filter of bounded size, which is broadcast. A URL that
 the filter rules out is allowed where it lies. Only the possible hits are shuffled into a hash join
@@ -38,6 +38,11 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        """The host and the path, as in ``example.org/private/``."""
+        return self.host + self.path
+
 
 def judge_urls(
     pages: DataFrame,
@@ -46,7 +51,7 @@ def judge_urls(
     url_column: str = "url",
     max_blocks: int = MAX_BLOCKS,
 ) -> DataFrame:
-    """Add each URL's ``host``, ``path``, fitting ``rule``, whether it is ``listed``, and ``verdict``.
+    """Add each URL's ``host``, ``path`` and ``rule``, whether it is ``listed``, and a ``verdict``.
 
     The longest fitting rule decides; of equally long ones, the first. Without one, a URL is blocked
     if its `canonical_url` equals that of a ``url`` in ``blocklist``, and otherwise allowed. A list
@@ -104,7 +109,7 @@ class BlockedBloomFilter:
 
 
 def url_host(url: Column | str) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered; never null."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lowered; never null."""
     host = _part(url, r"://([^/?#]*)")
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
@@ -149,8 +154,8 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+        for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))

@@ -146,12 +146,12 @@ class WarcArchive:
         )
 
     def pages(self, entries: DataFrame | None = None) -> DataFrame:
-        """`records`, each revisit with the payload of its response and its page as ``refers_to``."""
+        """`records`, each revisit with its response's payload, and page as ``refers_to``."""
         entries = self.index() if entries is None else entries
         revisits = entries.where(F.isnotnull("original_id"))
         wanted = revisits.select(F.col("original_id").alias("record_id")).distinct()
-        originals = self.records(self.index().join(wanted, "record_id").dropDuplicates(["record_id"]))
-        payloads = originals.select("record_id", "page_id", "payload")
+        originals = self.index().join(wanted, "record_id").dropDuplicates(["record_id"])
+        payloads = self.records(originals).select("record_id", "page_id", "payload")
         filled = HotKeys.measure(revisits, "original_id").join(
             self.records(revisits).drop("payload"),
             payloads.toDF("original_id", "refers_to", "payload").hint("merge"),

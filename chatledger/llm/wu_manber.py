@@ -1,7 +1,6 @@
 """Searching for many word sequences at once (Wu and Manber, 1994), with words as the alphabet."""
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from chatledger.llm.arrays import ranges

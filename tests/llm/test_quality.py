@@ -13,7 +13,7 @@ LABELS = "doc_id bigint, quality int"
 
 
 def shouted(seed):
-    """Junk that is made up for the test. No word of it comes twice, so only subwords give it away."""
+    """Junk made up for the test. No word comes twice, so only subwords give it away."""
     return prose(seed, 30, vocabulary=10**9).replace(" ", "!!! ")
 
 
@@ -21,7 +21,9 @@ def shouted(seed):
 def classifier(spark):
     texts = [prose(n, 30, vocabulary=10**9) if n % 2 else shouted(n) for n in range(80)]
     labels = [*((n, n % 2) for n in range(80)), (1, 1), (80, None), (81, 7), (None, 0), (999, 1)]
-    return QualityClassifier.train(documents(spark, texts + ODD_TEXTS), table(spark, LABELS, labels))
+    return QualityClassifier.train(
+        documents(spark, texts + ODD_TEXTS), table(spark, LABELS, labels)
+    )
 
 
 def test_features_are_words_and_the_ngrams_inside_them():
@@ -56,21 +58,27 @@ def test_without_examples_every_text_scores_a_half(spark):
     assert rows(blank.score(documents(spark, []))) == []
 
 
-@pytest.mark.parametrize("training, count", [(Training(max_examples=7), 7), (Training(max_bytes=55), 5)])
+@pytest.mark.parametrize(
+    "training, count", [(Training(max_examples=7), 7), (Training(max_bytes=55), 5)]
+)
 def test_the_sample_keeps_its_bounds(spark, training, count):
     texts = documents(spark, ["0123456789"] * 50).toDF("id", "text")
-    assert quality._sample(texts, texts.select("id", F.lit(1).alias("label")), training).count() == count
+    labels = texts.select("id", F.lit(1).alias("label"))
+    assert quality._sample(texts, labels, training).count() == count
 
 
 def test_held_out_documents_are_classified_well(spark, large_dir):
-    labelled = quality_scores(spark, large_dir).join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
+    labelled = quality_scores(spark, large_dir).join(labels, "doc_id")
     right = F.avg((F.col("predicted") == F.col("quality")).cast("int"))
     recalls = dict(rows(labelled.where("held_out").groupBy("quality").agg(right)))
     assert recalls[0] > 0.9 and recalls[1] > 0.98
 
 
 def test_held_out_labels_teach_nothing(spark, tiny_dir, tmp_path):
-    docs, labels = (spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in ("documents", "labels")
+    )
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     one, other = (train_quality_classifier(docs, folder) for folder in (tiny_dir, str(tmp_path)))
