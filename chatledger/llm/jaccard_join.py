@@ -1,39 +1,29 @@
 """Grouping near-duplicate documents by an exact Jaccard join of their word shingles.
 
 Equal texts are reduced to one *node*. Nodes get PartEnum signatures, which lose no similar pair,
-and only those that share one go on. Nodes that have a signature in common form a *group*.
-
-The result is the components, so a pair inside one component needs no comparison, and a group is
-never expanded into all its pairs. First each node is compared with the least one of each of its
-groups, which settles a flood of near copies at a cost in proportion to its size. Groups that still
-span several components are then worked off a few *pivots* at a time, after dropping the nodes that
-have too few shingles in common with all other components together.
+and only those that share one are compared, by `set_links`. The result is the connected components,
+so a group of near copies is never expanded into its pairs.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.arrays import bounds_of, list_array
 from chatledger.llm.blocks import BLOCK_BYTES, Blocks, IsShared
 from chatledger.llm.columns import fingerprint, put_back, set_aside
 from chatledger.llm.partenum import ShingleSets, Signatures
-from chatledger.operators.graphs.components import connected_components
+from chatledger.llm.set_links import find_links
+from chatledger.operators.graphs.components import component_roots, lift
 from chatledger.operators.lookups import Lookup
 from chatledger.operators.skew import HotKeys
 from chatledger.runtime.scratch import Scratch, materialize
 
-_NODES = (
-    "fingerprint binary, node bigint, size bigint, signatures array<bigint>, shingles array<bigint>"
-)
-
-# Each pass takes this many times more pivots from a group than the one before, up to a number
-# that Spark still selects ahead of the shuffle. Passes go on until no group is left.
-_PIVOT_GROWTH = 8
-_MOST_PIVOTS = 512
+_NODES = """
+    fingerprint binary, node bigint, size bigint, oddity double,
+    signatures array<bigint>, shingles array<bigint>
+"""
 
 
 def jaccard_components(
@@ -62,10 +52,12 @@ def jaccard_components(
         rows = scratch.save(texts.drop("text"))
         distinct = Blocks.deal(_without_copies(texts, rows, scratch), block_bytes)
         nodes = scratch.save(_signed(distinct, shingle_words, percent))
-        labels = _Linker(percent, scratch).components(nodes.where(F.size("signatures") > 0))
-        labelled = nodes.select("fingerprint", "node", "size").distinct().join(labels, "node", "left")
+        links = find_links(nodes.where(F.size("signatures") > 0), percent, scratch)
+        roots = Lookup.of_size(*component_roots(links, scratch), nodes, ["node"])
+        labelled = lift(nodes.select("fingerprint", "node", "size"), "node", roots)
+        labelled = labelled.dropDuplicates(["fingerprint"])
         joined = HotKeys.measure(rows, "fingerprint").join(rows, labelled, "fingerprint", "left")
-        component = F.when(F.col("size") > 0, F.coalesce("component", "node")).otherwise(F.col("id"))
+        component = F.when(F.col("size") > 0, F.col("node")).otherwise(F.col("id"))
         result = joined.select("id", "size", component)
         return materialize(result.toDF(id_column, "n_shingles", "component_id"))
 
@@ -91,7 +83,8 @@ def _without_copies(texts: DataFrame, rows: DataFrame, scratch: Scratch) -> Data
     """Each text under its least id only."""
     counted = rows.groupBy("fingerprint").agg(F.min("id").alias("least"), F.count("id").alias("n"))
     copied = counted.where(F.col("n") > 1).drop("n")
-    marked = Lookup.prepare(copied, rows, ["fingerprint"], scratch).join(texts, "fingerprint", "left")
+    lookup = Lookup.prepare(copied, rows, ["fingerprint"], scratch)
+    marked = lookup.join(texts, "fingerprint", "left")
     return marked.where(F.col("id") == F.coalesce("least", "id")).drop("least")
 
 
@@ -105,145 +98,21 @@ def _signed(blocks: Blocks, shingle_words: int, percent: int) -> DataFrame:
 
     def describe(block: pa.Table, reply: np.ndarray) -> pa.Table:
         sets, signatures, question = sign(block)
-        promising = signatures.promising(question.resolve(reply))
+        shared = question.resolve(reply)
+        promising = signatures.promising(shared)
         owners = signatures.owners[promising]
         hashes = signatures.hashes[promising][np.argsort(owners, kind="stable")]
         counts = np.bincount(owners, minlength=len(block))
-        shingles = sets.hashes[np.repeat(counts > 0, sets.sizes)]
+        shingles = sets.hashes[np.repeat(counts > 0, sets.sizes)].view(np.int64)
         return pa.table(
             {
                 "fingerprint": block["fingerprint"],
                 "node": block["id"],
                 "size": sets.sizes,
+                "oddity": signatures.oddities(shared),
                 "signatures": list_array(bounds_of(counts), hashes.view(np.int64)),
-                "shingles": list_array(bounds_of(sets.sizes * (counts > 0)), shingles.view(np.int64)),
+                "shingles": list_array(bounds_of(sets.sizes * (counts > 0)), shingles),
             }
         )
 
     return blocks.apply(describe, _NODES, blocks.ask(lambda block: sign(block)[2], IsShared.answer))
-
-
-@dataclass(frozen=True)
-class _Linker:
-    """Finds the components of signed nodes. *Members* are rows of a signature and a node."""
-
-    percent: int
-    scratch: Scratch
-
-    def components(self, nodes: DataFrame) -> DataFrame:
-        """``node`` and ``component`` for every node that links to another."""
-        members = nodes.select(F.explode("signatures").alias("signature"), "node")
-        sets = nodes.select("node", "size", "shingles")
-        hot = HotKeys.measure(members, "signature")
-        least = members.groupBy("signature").agg(F.min("node").alias("pivot"))
-        labels = self._merged(None, self._links(hot.join(members, least, "signature"), sets))
-
-        quota = 1
-        while True:
-            members, count = self._counted(self._unsettled(members, labels, hot))
-            if not count:
-                return labels
-            sets = self.scratch.save(self._within_reach(sets, members))
-            quota = min(quota * _PIVOT_GROWTH, _MOST_PIVOTS)
-            members, most_outsiders = self.scratch.save_measured(
-                self._sided(members, sets, hot), F.max("outsiders")
-            )
-            if not most_outsiders:
-                return labels
-            pivots = self._pivots(members, quota)
-            links, count = self._counted(self._links(self._pairs(members, pivots, hot), sets))
-            labels = self._merged(labels, links) if count else labels
-            if most_outsiders <= quota:
-                return labels
-            members = members.where(F.col("outsiders") > quota).select("signature", "node")
-            members = members.join(pivots, ["signature", "node"], "left_anti")
-
-    def _links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs of a ``node`` and a ``pivot`` whose sets are similar, as edges."""
-        pairs = pairs.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
-        pairs = self.scratch.save(pairs)
-        sets = sets.select("node", "size", "shingles")
-        both = HotKeys.measure(pairs, "pivot").join(
-            pairs.join(sets, "node"), sets.toDF("pivot", "pivot_size", "pivot_shingles"), "pivot"
-        )
-        common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
-        total = F.col("size") + F.col("pivot_size")
-        similar = both.where(common * (100 + self.percent) >= total * self.percent)
-        return similar.select("node", "pivot").toDF("src", "dst")
-
-    def _merged(self, labels: DataFrame | None, links: DataFrame) -> DataFrame:
-        edges = links if labels is None else links.union(labels)
-        return connected_components(edges).select("node", "component")
-
-    def _unsettled(self, members: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
-        """The members, with their ``component``, of the groups that span several components."""
-        labelled = members.join(labels, "node", "left")
-        labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-        return hot.join(labelled, _spanning(labelled, "signature"), "signature", "left_semi")
-
-    def _within_reach(self, sets: DataFrame, members: DataFrame) -> DataFrame:
-        """The members' sets that could link to another component, and with sets up to what size.
-
-        Only the shingles that some other component has as well can be in such an intersection.
-        """
-        nodes = members.select("node", "component").distinct()
-        sets = self.scratch.save(sets.select("node", "size", "shingles").join(nodes, "node"))
-        held = sets.select("node", "component", F.explode("shingles").alias("shingle"))
-        common = HotKeys.measure(held, "shingle").join(
-            held, _spanning(held, "shingle"), "shingle", "left_semi"
-        )
-        counted = sets.join(common.groupBy("node").count(), "node")
-        reach = F.floor(F.col("count") * (100 + self.percent) / self.percent) - F.col("size")
-        possible = counted.where(F.col("count") * 100 >= F.col("size") * self.percent)
-        return possible.select("node", "size", "shingles", reach.alias("reach"))
-
-    def _sided(self, members: DataFrame, sets: DataFrame, hot: HotKeys) -> DataFrame:
-        """Mark the members ``outside`` their group's largest component, and count those.
-
-        Every open pair has an outsider, so a group is done once all of them have been pivots.
-        """
-        limits = F.min("size").alias("size"), F.max("reach").alias("reach")
-        sized = members.join(sets.groupBy("node").agg(*limits), "node")
-        groups = (
-            sized.groupBy("signature", "component")
-            .agg(F.count("*").alias("n"), *limits)
-            .groupBy("signature")
-            .agg(
-                F.max(F.struct("n", "component"))["component"].alias("largest"),
-                (F.sum("n") - F.max("n")).alias("outsiders"),
-                F.min("size").alias("least_size"),
-                F.max("reach").alias("most_reach"),
-            )
-            .where(F.col("outsiders") > 0)
-        )
-        return (
-            hot.join(sized, groups, "signature")
-            .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))
-            .withColumn("outside", F.col("component") != F.col("largest"))
-            .drop("largest", "least_size", "most_reach")
-        )
-
-    def _pivots(self, members: DataFrame, quota: int) -> DataFrame:
-        """From each side of each group, the members that are likeliest to link."""
-        side = Window.partitionBy("signature", "outside")
-        place = F.row_number().over(side.orderBy(F.col("size") - F.col("reach"), "node"))
-        return members.withColumn("place", place).where(F.col("place") <= quota)
-
-    def _pairs(self, members: DataFrame, pivots: DataFrame, hot: HotKeys) -> DataFrame:
-        """Each pivot with its group's members of other components and of a fitting size."""
-        pivots = pivots.select("signature", "node", "component", "size", "reach")
-        pivots = pivots.toDF("signature", "pivot", "its_component", "its_size", "its_reach")
-        return hot.join(members, pivots, "signature").where(
-            (F.col("component") != F.col("its_component"))
-            & (F.col("size") <= F.col("its_reach"))
-            & (F.col("its_size") <= F.col("reach"))
-        )
-
-    def _counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        return self.scratch.save_measured(rows, F.count("*"))
-
-
-def _spanning(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in more than one component."""
-    spans = (F.min("component") < F.max("component")).alias("spans")
-    return rows.groupBy(key).agg(spans).where("spans").select(key)

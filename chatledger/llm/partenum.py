@@ -81,7 +81,8 @@ class Signatures:
         places = ranges(bands << 40, partitions)[:, None] * len(_CHOICES) + range(len(_CHOICES))
         self.hashes = contents[self._used] + mix(places[self._used].view(np.uint64))
         self._signing_of = np.repeat(self._signings, self._used.sum(axis=1))
-        self.owners = self._signing_of % max(len(sets.sizes), 1)
+        self._set_count = len(sets.sizes)
+        self.owners = self._signing_of % max(self._set_count, 1)
 
     def promising(self, shared: np.ndarray) -> np.ndarray:
         """Of the signatures that other sets share, those that may lead to a similar set.
@@ -94,6 +95,11 @@ class Signatures:
         possible = self._differences_to_spoil(unshared & self._filled) <= self._allowed
         return shared & possible[self._signing_of]
 
+    def oddities(self, shared: np.ndarray) -> np.ndarray:
+        """For each set, the share of its signatures that no other set has."""
+        unshared = np.bincount(self.owners, ~shared, self._set_count)
+        return unshared / np.maximum(np.bincount(self.owners, minlength=self._set_count), 1)
+
     def _differences_to_spoil(self, choices: np.ndarray) -> np.ndarray:
         """For each signing, the fewest differences that change all the marked choices."""
         per_partition = (choices.sum(axis=1) + 1) // 2
