@@ -60,7 +60,7 @@ def _move_nodes(
     arcs = links.union(nodes.select("node", "node", F.lit(0)))
     tried = []
     for sweep in count():
-        placed = Lookup.prepare(_with_volumes(nodes, scratch), arcs, ["src"], scratch)
+        placed = Lookup.prepare(_with_volumes(nodes), arcs, ["src"], scratch)
         modularity = F.sum(F.col("inside") - F.col("strength") * (F.col("volume") / total)) / total
         nodes, reached = scratch.save_measured(_sweep(arcs, placed, total, sweep), modularity)
         nodes = nodes.select("node", "strength", "community")
@@ -70,7 +70,7 @@ def _move_nodes(
             return placed, best - tried[0][0]
 
 
-def _with_volumes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_volumes(nodes: DataFrame) -> DataFrame:
     """Add the community's ``volume``, the sum of its strengths, and whether it is ``single``."""
     communities = nodes.groupBy("community").agg(
         F.sum("strength").alias("volume"), (F.count("*") == 1).alias("single")

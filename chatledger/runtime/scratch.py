@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chatledger.runtime.folders import Folder
+from chatledger.runtime.session import is_local
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -15,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chatledger-"))
     return context.getCheckpointDir()

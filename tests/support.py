@@ -50,10 +50,11 @@ def bag(frame):
 
 
 def run_duckdb(data_dir, statement):
-    """The column names and the rows of a statement over the raw tables."""
+    """The column names and the rows of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(statement)
         return list(result.columns), [tuple(map(_plain, row)) for row in result.fetchall()]
 
