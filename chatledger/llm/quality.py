@@ -74,7 +74,7 @@ class Training:
     """How a classifier is fitted.
 
     The sample is a pseudo-random choice of at most ``max_examples`` whole texts with at most
-    ``max_bytes`` in all. The driver needs about ten times those bytes.
+    ``max_bytes`` in all. Fitting takes about ten times those bytes of memory.
     """
 
     max_examples: int = 4000

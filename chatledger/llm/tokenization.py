@@ -1,8 +1,8 @@
 """Encoding texts to SentencePiece ids and back, with the results of the sentencepiece library.
 
-The library only reads the model file, on the driver. A text is cut wherever two characters stand
-side by side that no piece has side by side, since no merge can cross such a place. The *fragments*
-are mostly words and repeat a great deal, so each distinct one goes through the prefix table once.
+That library only reads the model file. A text is cut wherever two characters stand side by side
+that no piece has side by side, since no merge can cross such a place. The *fragments* are mostly
+words and repeat a great deal, so each distinct one goes through the prefix table once.
 """
 
 import os

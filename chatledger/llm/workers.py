@@ -1,10 +1,12 @@
 """Running this package's NumPy code in the executors' Python workers."""
 
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -17,7 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chatledger.runtime.folders import Folder
-from chatledger.runtime.scratch import work_folder
+from chatledger.runtime.scratch import shared_root
+from chatledger.runtime.session import is_local
 
 # The arrays made from this many bytes of text, or list elements, stay in the processor's cache.
 SLICE_SIZE = 1 << 20
@@ -26,19 +29,19 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that they needn't have it installed."""
-    package = Path(__file__).parents[1]
+    """Let the workers import the library, so that they needn't have it installed."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     # A package that is imported from an archive was already submitted with the application.
-    if spark.sparkContext in _supplied or not package.is_dir():
+    if context in _supplied or not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    folder = Folder(spark, work_folder(spark, "code"))
-    folder.write_bytes("chatledger-source.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/chatledger-source.zip")
-    _supplied.add(spark.sparkContext)
+    if is_local(spark):
+        paths = [str(package.parent), context.environment.get("PYTHONPATH")]
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    else:
+        folder, name = Folder(spark, shared_root(spark)), f"code-{uuid4().hex}.zip"
+        folder.write_bytes(name, _zipped(package))
+        context.addPyFile(f"{folder.uri}/{name}")
+    _supplied.add(context)
 
 
 def with_computed(
@@ -73,3 +76,11 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(passed, prepend=-1)).tolist()
     for start, end in pairwise([*cuts, len(values)]):
         yield values[start:end]
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    return content.getvalue()

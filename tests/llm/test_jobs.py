@@ -2,11 +2,10 @@ from collections import Counter
 from pathlib import Path
 from zlib import crc32
 
-import duckdb
 import pytest
 
 from chatledger.llm import jobs
-from tests.support import bag, rows
+from tests.support import bag, executed_plan, rows, run_duckdb
 
 STATEMENTS = sorted(Path(jobs.__file__).parent.glob("*.sql"))
 
@@ -14,12 +13,17 @@ STATEMENTS = sorted(Path(jobs.__file__).parent.glob("*.sql"))
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
 def test_a_job_gives_what_its_sql_states(spark, sample_dir, statement):
     result = getattr(jobs, statement.stem)(spark, sample_dir)
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
-        expected = connection.sql(statement.read_text())
-        assert result.columns == expected.columns
-        assert bag(result) == Counter(expected.fetchall())
+    columns, expected = run_duckdb(sample_dir, statement.read_text())
+    assert (result.columns, bag(result)) == (columns, Counter(expected))
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.quality_scores, jobs.license_findings, jobs.benchmark_overlap, jobs.token_digests]
+)
+def test_a_scan_reads_two_columns_and_goes_to_python_once(spark, tiny_dir, job):
+    plan = executed_plan(job(spark, tiny_dir))
+    assert plan.count("compute_slices(") == 1 and "Join" not in plan
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
 def test_every_document_lies_whole_in_one_of_sixteen_even_shards(spark, large_dir):
