@@ -111,7 +111,9 @@ def stages_run(spark):
     inner, tracker = context._jsc.sc(), context.statusTracker()
     inner.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
-    stages += map(inner.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    # Stages that were skipped may already be forgotten.
+    known = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages += map(inner.statusStore().lastStageAttempt, known)
 
 
 def most_rows_shuffled_to_a_task(spark, stages):
