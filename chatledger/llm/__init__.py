@@ -2,5 +2,5 @@
 
 Each operator takes and returns DataFrames. Where one adds columns to its input, they replace input
 columns of the same name, and every other column passes through untouched, whatever it is called.
-Nothing outside this package depends on it.
+Ids are integers. Nothing outside this package depends on it.
 """

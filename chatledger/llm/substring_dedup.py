@@ -66,23 +66,21 @@ def remove_repeated_passages(
     rows = rows.drop(name_aside(docs, text_column))
     carried = rows.drop("id", "text").schema
     results = StructType.fromDDL(_RESULTS)
-    result_schema = to_arrow_schema(results)
+    schema = StructType([*results, *carried])
+    arrow_schema = to_arrow_schema(schema)
     passages = partial(_Passages, window=window, period=period)
 
     def cut(block: pa.Table, shared: np.ndarray, earlier: np.ndarray) -> pa.Table:
         found = passages(block)
         columns = _without(block["text"], found.words, found.repeated_words(shared, earlier))
-        table = pa.table(columns, schema=result_schema)
-        for name in carried.names:
-            table = table.append_column(block.field(name), block[name])
-        return table
+        return pa.table(columns + block.select(carried.names).columns, schema=arrow_schema)
 
     blocks = Blocks.deal(rows, block_bytes)
     shared = blocks.ask(lambda block: passages(block).anchors()[1], IsShared.answer)
     earlier = blocks.ask(
         lambda block, bits: passages(block).extensions(bits)[1], HasEarlierOwner.answer, shared
     )
-    done = blocks.apply(cut, StructType([*results, *carried]), shared, earlier)
+    done = blocks.apply(cut, schema, shared, earlier)
     added = {name: name for name in results.names[1:]}
     return put_back(done, docs, **{text_column: "text"}, **added)
 

@@ -84,3 +84,16 @@ def test_other_columns_pass_and_an_empty_table_stays_empty(spark):
 def test_a_period_beyond_the_window_is_refused(spark):
     with pytest.raises(ValueError, match="period"):
         remove_repeated_passages(documents(spark, []), window=5, period=6)
+
+
+def test_columns_of_any_type_come_back_unchanged(spark):
+    docs = documents(spark, ["a", None]).selectExpr(
+        "*",
+        "timestamp_seconds(doc_id) AS at",
+        "array(named_struct('at', timestamp_seconds(1), 'n', 1.50)) AS nested",
+        "NULL AS nothing",
+        "1 AS twice",
+        "2 AS twice",
+    )
+    found = [row[: len(docs.columns)] for row in remove_repeated_passages(docs).collect()]
+    assert sorted(found) == sorted(map(tuple, docs.collect()))
