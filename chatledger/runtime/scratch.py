@@ -51,6 +51,14 @@ def materialize_measured(
     return stored, *(values[name] for name in named)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows that Parquet may not be able to hold, in Spark's own format."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 class Scratch(Folder):
     """A new, uniquely named folder: the only kind that this library ever deletes.
 
