@@ -40,10 +40,8 @@ def erase(archive: Archive, ids: DataFrame, person_columns: Sequence[str]) -> Da
     archive.finish_rewrites()
     stored = archive.read(include_expired=True)
     day = archive_day().alias("archive_day")
-    # An archive in CSV format is read as text.
-    ids = ids.select(ids[0].cast(stored.schema[person_columns[0]].dataType))
     with Scratch(archive.spark) as scratch:
-        listed = Lookup.prepare(ids, stored, person_columns, scratch)
+        listed = _listed(ids, stored, person_columns, scratch)
 
         people = stored.select(day, *person_columns)
         for column in person_columns:
@@ -57,9 +55,7 @@ def erase(archive: Archive, ids: DataFrame, person_columns: Sequence[str]) -> Da
 
         # The account has one row per day.
         touched = [row.archive_day for row in account.where("rows_erased > 0").collect()]
-        remaining = stored.where(archive_day().isin(touched))
-        for column in person_columns:
-            remaining = listed.join(remaining, column, "left_anti")
+        remaining = _without(listed, stored.where(archive_day().isin(touched)), person_columns)
         if not listed.is_small:
             # The joins have scattered each day over all tasks, each of which would write a file.
             remaining = remaining.hint("rebalance", *FOLDER_COLUMNS)
@@ -87,7 +83,7 @@ def erase_published(config: Config, ids: DataFrame) -> DataFrame:
         columns = [name for name in archive.read().columns if name in PUBLISHED_PERSON_COLUMNS]
         accounts = {"archive": erase(archive, ids, columns)}
         if recent:
-            accounts["recent"] = _copy_to_recent(archive, run_date, recent)
+            accounts["recent"] = _erase_recent(recent, archive, run_date, ids, columns)
         return stack_labelled("location", accounts)
 
     accounts = run_together(spark, [partial(erase_from, name) for name in datasets])
@@ -99,14 +95,38 @@ def erase_published(config: Config, ids: DataFrame) -> DataFrame:
     )
 
 
-def _copy_to_recent(archive: Archive, day: date, recent: Output) -> DataFrame:
-    """Replace a recent table with its cleaned archive day, and account for it as `erase` does."""
-    read = partial(recent.read, archive.spark, archive.schema)
-    before = F.lit(read().count() if recent.exists(archive.spark) else 0).cast("bigint")
-    recent.write(archive.read_day(day), "overwrite")
-    account = read().agg(F.lit(day), before, before - F.count("*"), F.count("*"))
-    named = account.toDF("archive_day", "rows_before", "rows_erased", "rows_after")
-    return named.where(F.col("rows_before") > 0)
+def _erase_recent(
+    recent: Output, archive: Archive, run_date: date, ids: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """`erase` for a recent table whose archive is already clean.
+
+    It is copied from its archive day, which also mends it if an earlier erasure stopped here.
+    """
+    spark = archive.spark
+    read = partial(recent.read, spark, archive.schema)
+    stored = read() if recent.exists(spark) else archive.read().limit(0)
+    count, day = stored.agg(F.count("*"), F.coalesce(F.max(archive_day()), F.lit(run_date))).first()
+    if archive.has_day(day):
+        recent.write(archive.read_day(day), "overwrite")
+    else:
+        with Scratch(spark) as scratch:
+            remaining = _without(_listed(ids, stored, columns, scratch), stored, columns)
+            recent.write(scratch.save(remaining), "overwrite")
+    before, after = F.lit(count).cast("bigint"), F.count("*")
+    account = read().agg(F.lit(day), before, before - after, after).where(before > 0)
+    return account.toDF("archive_day", "rows_before", "rows_erased", "rows_after")
+
+
+def _listed(ids: DataFrame, rows: DataFrame, columns: Sequence[str], scratch: Scratch) -> Lookup:
+    # A table in CSV format is read as text.
+    ids = ids.select(ids[0].cast(rows.schema[columns[0]].dataType))
+    return Lookup.prepare(ids, rows, columns, scratch)
+
+
+def _without(listed: Lookup, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    for column in columns:
+        rows = listed.join(rows, column, "left_anti")
+    return rows
 
 
 def published_erasure(

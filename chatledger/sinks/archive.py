@@ -1,5 +1,6 @@
 """A table kept by day, in ``year=/month=/day=`` folders."""
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import date
@@ -20,7 +21,7 @@ FOLDER_COLUMNS = ["year", "month", "day"]
 
 _EXPIRY = "_expired_before"
 _REWRITES = "_rewrites"
-_FINISHED = ".finished"
+_STAGE_NAME = re.compile("scratch-[0-9a-f]{32}")
 _ONLY_WRITTEN_DAYS = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -161,8 +162,8 @@ class Archive:
         run_together(self.spark, [partial(self._write_folder, nothing, day) for day in days])
 
     def _open_stages(self) -> list[Folder]:
-        """The stages that may hold rows."""
-        names = (name for name in self._folder(_REWRITES).names() if not name.endswith(_FINISHED))
+        """The stages of this archive's rewrites that may still hold rows."""
+        names = filter(_STAGE_NAME.fullmatch, self._folder(_REWRITES).names())
         stages = (self._folder(f"{_REWRITES}/{name}") for name in names)
         return [stage for stage in stages if not stage.has("emptied")]
 
@@ -203,7 +204,7 @@ class Archive:
 
 
 def _finished_mark(stage: Folder) -> str:
-    return stage.path.rpartition("/")[2] + _FINISHED
+    return stage.path.rpartition("/")[2] + ".finished"
 
 
 def _is_in_order(scan: DataFrame, day: Column, tasks: int) -> bool:

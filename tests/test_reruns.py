@@ -60,6 +60,15 @@ def test_streamed_messages_outlast_a_run_but_not_an_erasure(spark, tmp_path):
     assert stream.result().count() == stream.encrypted.read().count() == 2
 
 
+def test_erasure_keeps_the_other_rows_of_a_recent_table_whose_day_has_expired(spark, tmp_path):
+    config = configure(tmp_path)
+    messages = Run(spark, config, DAY).tables_only(pull(spark), [MESSAGES]).tables["msg"]
+    messages.archive.expire_before(date(2025, 1, 1))
+    account = erase_published(config, spark.range(1, 2))
+    assert rows(account) == [("msg", "recent", "20240407", 2, 1, 1)]
+    assert rows(messages.read_recent().select("sender_id")) == [(2,)]
+
+
 def test_a_rollback_restores_the_recent_tables_and_only_reads_the_archives(spark, tmp_path):
     config = configure(tmp_path)
     first = Run(spark, config, DAY_BEFORE).everything(pull(spark), KEY).tables
