@@ -32,10 +32,9 @@ _CONTROL_MARK = b"\xff"
 _STRAY_BYTE = re.compile("[\udc80-\udcfe]")
 _REPLACEMENT = "\ufffd"
 
-# Each worker remembers the ids of this many fragments of up to this many bytes: about 60 MB.
-_REMEMBERED_FRAGMENTS = 1 << 19
+# Each worker remembers the ids of this many fragments of up to this many bytes: about 50 MB.
+_REMEMBERED_FRAGMENTS = 1 << 18
 _REMEMBERED_BYTES = 48
-_SLICE_SIZE = 2 << 20
 
 
 def encode_texts(
@@ -50,7 +49,7 @@ def encode_texts(
     def encode(texts: pa.Array) -> list[pa.Array]:
         return [shared.value.encode(texts, add_end)]
 
-    return with_computed(docs, text_column, encode, "ids array<int>", _SLICE_SIZE)
+    return with_computed(docs, text_column, encode, "ids array<int>")
 
 
 def decode_ids(rows: DataFrame, model: "PieceModel", ids_column: str = "ids") -> DataFrame:
@@ -69,8 +68,7 @@ def encode_and_decode(
         ids = shared.value.encode(texts, add_end)
         return [ids, shared.value.decode(ids)]
 
-    results = "ids array<int>, decoded string"
-    return with_computed(docs, text_column, both_ways, results, _SLICE_SIZE)
+    return with_computed(docs, text_column, both_ways, "ids array<int>, decoded string")
 
 
 @dataclass(frozen=True, eq=False)
