@@ -19,7 +19,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,7 +104,7 @@ class HasEarlierOwner:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with an ``id`` and a ``text``, each in a numbered ``block``.
+    """Rows with a ``text``, each in a numbered ``block``.
 
     All passes over the blocks that feed one result share a single shuffle of the rows.
     """
@@ -114,14 +114,18 @@ class Blocks:
     partitions: int
 
     @classmethod
-    def deal(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Measure the texts, and hash the rows into blocks of at most about ``block_bytes``."""
+    def deal(
+        cls, rows: DataFrame, identity: list[str], total_bytes: int | None, block_bytes: int
+    ) -> "Blocks":
+        """Hash rows whose `row_bytes` have that total into blocks of up to about ``block_bytes``.
+
+        No great number of rows may agree in all the ``identity`` columns.
+        """
         ship_package(rows.sparkSession)
-        size = F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES
-        needed = (rows.agg(F.sum(size)).first()[0] or 1) / block_bytes
+        needed = (total_bytes or 1) / block_bytes
         partitions = min(shuffle_partitions(rows.sparkSession), ceil(needed / _SMALLEST_SHARE))
         each = ceil(needed / partitions)
-        block = F.pmod(F.xxhash64("id", "text"), F.lit(each * partitions)).cast("int")
+        block = F.pmod(F.xxhash64(*identity), F.lit(each * partitions)).cast("int")
         buckets = ceil(each / _BLOCKS_PER_BUCKET) * partitions
         return cls(rows.withColumn("block", block), buckets, partitions)
 
@@ -162,6 +166,11 @@ class Blocks:
         return rows.repartitionById(self.partitions, F.col(number)).groupBy(number)
 
 
+def row_bytes() -> Column:
+    """What a row with a ``text`` counts for in a block."""
+    return F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES
+
+
 def _messages(block: pa.Scalar, question: Question, buckets: int) -> pa.Table:
     bucket = scaled(question.hashes, buckets)
     starts = np.flatnonzero(run_heads(bucket))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.llm.arrays import bounds_of, list_array
-from chatledger.llm.blocks import BLOCK_BYTES, Blocks, IsShared
+from chatledger.llm.blocks import BLOCK_BYTES, Blocks, IsShared, row_bytes
 from chatledger.llm.columns import fingerprint, put_back, set_aside
 from chatledger.llm.partenum import ShingleSets, Signatures
 from chatledger.llm.set_links import find_links
@@ -49,13 +49,14 @@ def jaccard_components(
     texts = docs.select(F.col(id_column).cast("bigint"), text_column).toDF("id", "text")
     texts = texts.withColumn("fingerprint", F.when(F.isnotnull("id"), fingerprint("text")))
     with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.save(texts.drop("text"))
-        distinct = Blocks.deal(_without_copies(texts, rows, scratch), block_bytes)
-        nodes = scratch.save(_signed(distinct, shingle_words, percent))
+        sized = texts.select("id", "fingerprint", row_bytes().alias("bytes"))
+        rows, total_bytes = scratch.save_measured(sized, F.sum("bytes"))
+        distinct = _without_copies(texts, rows, scratch)
+        blocks = Blocks.deal(distinct, ["fingerprint"], total_bytes, block_bytes)
+        nodes = scratch.save(_signed(blocks, shingle_words, percent))
         links = find_links(nodes.where(F.size("signatures") > 0), percent, scratch)
         roots = Lookup.of_size(*component_roots(links, scratch), nodes, ["node"])
         labelled = lift(nodes.select("fingerprint", "node", "size"), "node", roots)
-        labelled = labelled.dropDuplicates(["fingerprint"])
         joined = HotKeys.measure(rows, "fingerprint").join(rows, labelled, "fingerprint", "left")
         component = F.when(F.col("size") > 0, F.col("node")).otherwise(F.col("id"))
         result = joined.select("id", "size", component)
@@ -85,19 +86,22 @@ def _without_copies(texts: DataFrame, rows: DataFrame, scratch: Scratch) -> Data
     copied = counted.where(F.col("n") > 1).drop("n")
     lookup = Lookup.prepare(copied, rows, ["fingerprint"], scratch)
     marked = lookup.join(texts, "fingerprint", "left")
-    return marked.where(F.col("id") == F.coalesce("least", "id")).drop("least")
+    firsts = marked.where(F.col("id") == F.coalesce("least", "id")).drop("least")
+    # The repeats of a row meet in one block, so only a flood of them needs a shuffle of its own.
+    return firsts.distinct() if HotKeys.measure(rows.dropna(), "id") else firsts
 
 
 def _signed(blocks: Blocks, shingle_words: int, percent: int) -> DataFrame:
     """Each text's size and, if it may have a partner, its promising signatures and shingles."""
 
-    def sign(block: pa.Table) -> tuple[ShingleSets, Signatures, IsShared]:
+    def sign(block: pa.Table) -> tuple[pa.Table, ShingleSets, Signatures, IsShared]:
+        block = block.take(np.unique(block["fingerprint"].to_numpy(), return_index=True)[1])
         sets = ShingleSets.of(block["text"], shingle_words)
         signatures = Signatures(sets, percent)
-        return sets, signatures, IsShared(signatures.hashes, signatures.owners)
+        return block, sets, signatures, IsShared(signatures.hashes, signatures.owners)
 
     def describe(block: pa.Table, reply: np.ndarray) -> pa.Table:
-        sets, signatures, question = sign(block)
+        block, sets, signatures, question = sign(block)
         shared = question.resolve(reply)
         promising = signatures.promising(shared)
         owners = signatures.owners[promising]
@@ -115,4 +119,5 @@ def _signed(blocks: Blocks, shingle_words: int, percent: int) -> DataFrame:
             }
         )
 
-    return blocks.apply(describe, _NODES, blocks.ask(lambda block: sign(block)[2], IsShared.answer))
+    replies = blocks.ask(lambda block: sign(block)[-1], IsShared.answer)
+    return blocks.apply(describe, _NODES, replies)

@@ -26,9 +26,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chatledger.llm.arrays import covered, list_array, run_heads
-from chatledger.llm.blocks import BLOCK_BYTES, Blocks, HasEarlierOwner, IsShared
+from chatledger.llm.blocks import BLOCK_BYTES, Blocks, HasEarlierOwner, IsShared, row_bytes
 from chatledger.llm.columns import name_aside, put_back, set_aside
 from chatledger.llm.words import NON_BLANK, Words
+from chatledger.operators.skew import HotKeys
+from chatledger.runtime.scratch import checkpointed
 
 _RESULTS = (
     "text string, n_words bigint, n_removed bigint,"
@@ -75,7 +77,7 @@ def remove_repeated_passages(
         columns = _without(block["text"], found.words, found.repeated_words(shared, earlier))
         return pa.table(columns + block.select(carried.names).columns, schema=arrow_schema)
 
-    blocks = Blocks.deal(rows, block_bytes)
+    blocks = _in_blocks(rows, block_bytes)
     shared = blocks.ask(lambda block: passages(block).anchors()[1], IsShared.answer)
     earlier = blocks.ask(
         lambda block, bits: passages(block).extensions(bits)[1], HasEarlierOwner.answer, shared
@@ -92,6 +94,15 @@ def difference_cover(period: int) -> list[int]:
     return sorted({mark % period for mark in marks})
 
 
+def _in_blocks(rows: DataFrame, block_bytes: int) -> Blocks:
+    identity = ["id", "text"]
+    if HotKeys.measure(rows, "id"):
+        # Numbers tell the repeats of a row apart. Once stored, they are the same in every pass.
+        rows = checkpointed(rows.withColumn("number", F.monotonically_increasing_id()))
+        identity = ["number"]
+    return Blocks.deal(rows, identity, rows.agg(F.sum(row_bytes())).first()[0], block_bytes)
+
+
 @dataclass(frozen=True)
 class _Passages:
     """The search within one block. Each step is told the replies to the steps before it."""

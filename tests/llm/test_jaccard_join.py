@@ -105,3 +105,18 @@ def test_the_least_id_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_components(spark):
     assert rows(jaccard_components(documents(spark, []))) == []
+
+
+def test_a_flood_of_near_copies_takes_a_few_comparisons_each(spark, monkeypatch):
+    compared, compare = [], set_links._links_to_pivots
+
+    def counting(pools, *rest):
+        compared.append(pools.count())
+        return compare(pools, *rest)
+
+    monkeypatch.setattr(set_links, "_links_to_pivots", counting)
+    base = prose("base", 200)
+    records = [*((n, edited(base, n, 1)) for n in range(2000)), (2000, base), (2000, base)]
+    found = jaccard_components(table(spark, DOCS, records))
+    assert bag(found.select("component_id")) == {(0,): 2002}
+    assert compared[0] < 5 * len(records)

@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     runs,
     with_extras,
 )
-from tests.support import executed_plan, rows, table
+from tests.support import bag, executed_plan, most_rows_shuffled_to_a_task, rows, stages_run, table
 
 
 def brute_force(records, window):
@@ -97,3 +97,11 @@ def test_columns_of_any_type_come_back_unchanged(spark):
     )
     found = [row[: len(docs.columns)] for row in remove_repeated_passages(docs).collect()]
     assert sorted(found) == sorted(map(tuple, docs.collect()))
+
+
+def test_a_flood_of_one_row_is_shared_among_tasks(spark):
+    docs = spark.range(24_000).selectExpr("least(id, 1) AS doc_id", "'a b c' AS text")
+    with stages_run(spark) as stages:
+        cut = bag(remove_repeated_passages(docs, window=2).select("doc_id", "n_removed"))
+    assert cut == {(0, 0): 1, (1, 3): 23_999}
+    assert most_rows_shuffled_to_a_task(spark, stages) < 4000
