@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def bounds_of(counts: np.ndarray | list[int]) -> np.ndarray:
@@ -53,3 +54,16 @@ def scaled(hashes: np.ndarray, count: np.ndarray | int) -> np.ndarray:
 def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """A ragged array as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def binary_array(bounds: np.ndarray, content: np.ndarray | bytes) -> pa.Array:
+    """Ragged bytes as an Arrow column."""
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def ragged_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, bytes]:
+    """The bounds and the content of a binary column without nulls."""
+    values = column.combine_chunks().cast(pa.binary())
+    content = pc.binary_join(list_array(bounds_of([len(values)]), values), b"")[0].as_py()
+    return bounds_of(pc.binary_length(values).to_numpy()), content

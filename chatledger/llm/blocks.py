@@ -2,8 +2,12 @@
 
 The texts are dealt once into *blocks* of bounded size. A block reduces its hashes to the distinct
 ones and packs them into one message for each *bucket*, a range of hash values. A bucket sees what
-all blocks sent, and replies with one bit per hash. The block then makes the same hashes again,
-which costs less than storing them, and reads the bits in the order in which it sent them.
+all blocks sent, and replies with one bit per hash; silence means no to a whole message. The block
+then makes the same hashes again, which costs less than storing them, and learns by their places
+which got a yes.
+
+A large corpus has more buckets than a block has hashes, so that messages are many and tiny. They
+are therefore packed and unpacked as whole arrays, never one by one.
 
 A hash that a third of all texts share thus reaches its bucket once per block, not once per text.
 Everything here is a function of the blocks' content, so a lost task is simply run again.
@@ -12,7 +16,6 @@ Everything here is a function of the blocks' content, so a lost task is simply r
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 from math import ceil
 from typing import Protocol
 
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatledger.llm.arrays import run_heads, scaled
+from chatledger.llm.arrays import binary_array, bounds_of, ragged_bytes, ranges, run_heads, scaled
 from chatledger.llm.workers import ship_package
 from chatledger.runtime.session import shuffle_partitions
 
@@ -35,8 +38,8 @@ _SMALLEST_SHARE = 1 / 32
 _ROW_BYTES = 64
 _BLOCKS_PER_BUCKET = 2
 
-_MESSAGES = "block int, bucket int, records binary"
-_REPLIES = "block int, bucket int, n_bits int, bits binary"
+_MESSAGES = "block int, bucket int, first int, records binary"
+_REPLIES = "block int, first int, bits binary"
 
 
 class Question(Protocol):
@@ -74,7 +77,7 @@ class IsShared:
     def resolve(self, reply: np.ndarray) -> np.ndarray:
         """The answer for each hash that was given, from the buckets' reply and the block itself."""
         distinct = np.cumsum(self._heads) - 1
-        shared = reply.copy()
+        shared = _marked(reply, len(self.hashes))
         shared[distinct[run_heads(self._owners) & ~self._heads]] = True
         return _unsorted(shared[distinct], self._order)
 
@@ -99,7 +102,7 @@ class HasEarlierOwner:
 
     def resolve(self, reply: np.ndarray) -> np.ndarray:
         """The answer for each key that was given, from the buckets' reply and the block itself."""
-        return reply[self._distinct] | self._is_later
+        return _marked(reply, len(self.hashes))[self._distinct] | self._is_later
 
 
 @dataclass(frozen=True)
@@ -132,19 +135,19 @@ class Blocks:
     def apply(
         self, work: Callable[..., pa.Table], schema: StructType | str, *replies: DataFrame
     ) -> DataFrame:
-        """``work(block, *bits)`` for each block, with its bits from each of the ``replies``."""
+        """``work(block, *places)`` for each block, told what each of the ``replies`` affirms."""
         blocks = self._grouped(self.rows, "block")
         if not replies:
             return blocks.applyInArrow(lambda block: work(block), schema)
         numbers = range(len(replies))
         numbered = (replies[number].withColumn("reply", F.lit(number)) for number in numbers)
 
-        def work_with_bits(block: pa.Table, received: pa.Table) -> pa.Table:
+        def work_with_replies(block: pa.Table, received: pa.Table) -> pa.Table:
             own = (received.filter(pc.field("reply") == number) for number in numbers)
-            return work(block, *map(_bits, own))
+            return work(block, *map(_affirmed, own))
 
         received = self._grouped(reduce(DataFrame.union, numbered), "block")
-        return blocks.cogroup(received).applyInArrow(work_with_bits, schema)
+        return blocks.cogroup(received).applyInArrow(work_with_replies, schema)
 
     def ask(
         self,
@@ -152,11 +155,11 @@ class Blocks:
         answer: Callable[[bytes], np.ndarray],
         *replies: DataFrame,
     ) -> DataFrame:
-        """The buckets' replies to ``question(block, *bits)``, to be passed to a later pass."""
+        """The buckets' replies to ``question(block, *places)``, to be passed to a later pass."""
         buckets = self.buckets
 
-        def send(block: pa.Table, *bits: np.ndarray) -> pa.Table:
-            return _messages(block["block"][0], question(block, *bits), buckets)
+        def send(block: pa.Table, *places: np.ndarray) -> pa.Table:
+            return _messages(block["block"][0], question(block, *places), buckets)
 
         messages = self._grouped(self.apply(send, _MESSAGES, *replies), "bucket")
         return messages.applyInArrow(lambda received: _replies(received, answer), _REPLIES)
@@ -172,40 +175,38 @@ def row_bytes() -> Column:
 
 
 def _messages(block: pa.Scalar, question: Question, buckets: int) -> pa.Table:
-    bucket = scaled(question.hashes, buckets)
+    """The records for each bucket, and the place of the ``first`` of them in the question."""
+    bucket, records = scaled(question.hashes, buckets), question.records
     starts = np.flatnonzero(run_heads(bucket))
-    parts = (question.records[start:end] for start, end in pairwise([*starts, len(bucket)]))
+    bounds = np.append(starts, len(records)) * records.itemsize
     return pa.table(
         {
             "block": pa.repeat(block, len(starts)),
             "bucket": pa.array(bucket[starts], pa.int32()),
-            "records": pa.array([part.tobytes() for part in parts], pa.binary()),
+            "first": pa.array(starts, pa.int32()),
+            "records": binary_array(bounds, records.tobytes()),
         }
     )
 
 
 def _replies(messages: pa.Table, answer: Callable[[bytes], np.ndarray]) -> pa.Table:
-    parts = messages["records"].to_pylist()
-    bits = answer(b"".join(parts))
-    sizes = np.array([len(part) for part in parts])
-    counts = sizes // (sizes.sum() // len(bits))
-    packed = [np.packbits(own).tobytes() for own in np.split(bits, np.cumsum(counts)[:-1])]
-    return pa.table(
-        {
-            "block": messages["block"],
-            "bucket": messages["bucket"],
-            "n_bits": pa.array(counts, pa.int32()),
-            "bits": pa.array(packed, pa.binary()),
-        }
-    )
+    """A bit for each record, for the messages that get a yes at all."""
+    bounds, received = ragged_bytes(messages["records"])
+    is_yes = answer(received)
+    bounds //= len(received) // len(is_yes)
+    counts, has_yes = np.diff(bounds), np.logical_or.reduceat(is_yes, bounds[:-1])
+    byte_bounds = bounds_of((counts[has_yes] + 7) // 8)
+    bits = np.zeros(8 * byte_bounds[-1], bool)
+    bits[ranges(8 * byte_bounds[:-1], counts[has_yes])] = is_yes[np.repeat(has_yes, counts)]
+    addresses = messages.select(["block", "first"]).filter(has_yes)
+    return addresses.append_column("bits", binary_array(byte_bounds, np.packbits(bits)))
 
 
-def _bits(replies: pa.Table) -> np.ndarray:
-    parts = (
-        np.unpackbits(np.frombuffer(reply["bits"], np.uint8), count=reply["n_bits"])
-        for reply in replies.sort_by("bucket").select(["n_bits", "bits"]).to_pylist()
-    )
-    return np.concatenate([np.empty(0, np.uint8), *parts]).view(bool)
+def _affirmed(replies: pa.Table) -> np.ndarray:
+    """The places, in a block's question, of the records that got a yes."""
+    bounds, bits = ragged_bytes(replies["bits"])
+    places = ranges(replies["first"].to_numpy(), 8 * np.diff(bounds))
+    return places[np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)]
 
 
 def _least_owners(
@@ -222,6 +223,12 @@ def _least_owners(
     return _unsorted(np.cumsum(heads) - 1, order), order[heads], least
 
 
+def _marked(places: np.ndarray, size: int) -> np.ndarray:
+    marks = np.zeros(size, bool)
+    marks[places] = True
+    return marks
+
+
 def _unsorted(values: np.ndarray, order: np.ndarray) -> np.ndarray:
     restored = np.empty_like(values)
     restored[order] = values

@@ -80,7 +80,7 @@ def remove_repeated_passages(
     blocks = _in_blocks(rows, block_bytes)
     shared = blocks.ask(lambda block: passages(block).anchors()[1], IsShared.answer)
     earlier = blocks.ask(
-        lambda block, bits: passages(block).extensions(bits)[1], HasEarlierOwner.answer, shared
+        lambda block, reply: passages(block).extensions(reply)[1], HasEarlierOwner.answer, shared
     )
     done = blocks.apply(cut, schema, shared, earlier)
     added = {name: name for name in results.names[1:]}
