@@ -3,6 +3,10 @@
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +16,12 @@ from chatledger.llm.jaccard_join import drop_near_duplicates
 from chatledger.llm.jobs import read_corpus_table, token_summary, train_quality_classifier
 from chatledger.llm.substring_dedup import remove_repeated_passages
 from chatledger.llm.tokenization import PieceModel, encode_and_decode
+from chatledger.runtime.folders import Folder
 from chatledger.runtime.parallel import across_cores
-from chatledger.runtime.scratch import materialize, work_folder
+from chatledger.runtime.scratch import materialize_measured, work_folder
+from chatledger.runtime.session import build_session
+
+log = logging.getLogger(__name__)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,13 +84,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out: str | None = None, resume_from: str | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``, each into a Parquet folder of its name under ``out``.
 
-    ``out`` must be new, and defaults to a folder in the cluster's shared one.
+    ``out`` must be new, and defaults to a folder in the cluster's shared one. ``resume_from`` is
+    the ``out`` of a stopped run, and is only read. The work then goes on from the last stage that
+    was finished there, so it covers the documents that the stopped run saw.
     """
     out = out or work_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"{out}/{name}")
+    if resume_from:
+        done, docs = _last_finished(spark, resume_from)
+    else:
+        done, docs = 0, read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[done:]:
+        result = stage(spark, docs, sf_dir)
+        docs, kept = materialize_measured(result, F.count("*"), path=f"{out}/{name}")
+        log.info("%s left %d documents", name, kept)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the result of each stage")
+    parser.add_argument("--resume-from", help="the --out of a stopped run, to go on from")
+    given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session("corpus pipeline"), given.data, given.out, given.resume_from)
+
+
+def _last_finished(spark: SparkSession, out: str) -> tuple[int, DataFrame]:
+    """The number, from 1, and the rows of the last stage whose write was committed."""
+    for number, (name, _) in reversed(list(enumerate(STAGES, 1))):
+        if Folder(spark, f"{out}/{name}").has("_SUCCESS"):
+            log.info("going on after %s", name)
+            return number, spark.read.parquet(f"{out}/{name}")
+    raise ValueError(f"{out} holds no finished stage")
+
+
+if __name__ == "__main__":
+    main()

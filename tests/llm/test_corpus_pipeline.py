@@ -3,7 +3,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, edited, prose
-from tests.support import arrow_table, rows
+from tests.support import Crash, arrow_table, crash, data_files, rows
 
 # The last columns have the names of the operators' results.
 DOCUMENTS = "doc_id bigint, text string, n_chars bigint, predicted string, n_words string"
@@ -54,3 +54,30 @@ def test_each_stage_removes_its_kind_and_leaves_the_rest_alone(spark, tmp_path):
 def test_odd_rows_and_empty_tables_pass_through(spark, tmp_path, texts):
     write_corpus(tmp_path, texts)
     assert list(map(len, run_stages(spark, tmp_path))) == [len(texts)] * 5
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, caplog):
+    def without(doc_id):
+        return lambda spark, docs, sf_dir: docs.where(f"doc_id != {doc_id}")
+
+    def use_stages(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip("abc", stages)))
+
+    write_corpus(tmp_path, [(n, prose(n, 5)) for n in range(5)])
+    data, stopped, resumed = (str(tmp_path / name) for name in ("", "stopped", "resumed"))
+    use_stages(without(0), without(1), crash)
+    with pytest.raises(Crash):
+        corpus_pipeline.run(spark, data, stopped)
+    (tmp_path / "stopped/c/_temporary").mkdir(parents=True)
+    written = data_files(stopped)
+
+    use_stages(crash, crash, without(2))
+    corpus_pipeline.main(["--data", data, "--out", resumed, "--resume-from", stopped])
+    assert sorted(rows(spark.read.parquet(f"{resumed}/c").select("doc_id"))) == [(3,), (4,)]
+    assert "c left 2 documents" in caplog.messages
+    assert data_files(stopped) == written
+
+
+def test_a_folder_without_a_finished_stage_is_not_resumed(spark, tmp_path):
+    with pytest.raises(ValueError, match="no finished stage"):
+        corpus_pipeline.run(spark, str(tmp_path), resume_from=str(tmp_path / "mistyped"))
