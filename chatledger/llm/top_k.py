@@ -3,9 +3,11 @@
 Vectors and queries are each dealt into blocks of bounded size, and every block of vectors is
 indexed once. A task searches one index for one block of queries and passes on only each query's
 best rows, so neither side is broadcast and no score beyond those leaves a task.
+
+A block holds vectors of about one length, so a few overlong ones don't widen all the others.
 """
 
-from functools import partial
+from itertools import accumulate
 from math import ceil
 
 import numpy as np
@@ -24,7 +26,9 @@ BLOCK_CELLS = 1 << 19
 
 # Between vectors whose squared lengths are under this, every inner product fits into 64 bits.
 _GREATEST_SQUARE = float(1 << 61)
-_INDEX = "block int, ids binary, slices binary, width int, greatest_square bigint"
+# Class n holds the vectors of up to 2 ** n components that no lower class holds.
+_LENGTH_CLASSES = range(32)
+_INDEX = "block int, ids binary, slices binary, width int, dimensions int, greatest_square bigint"
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -51,14 +55,13 @@ def top_k_inner_product(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     ship_package(vectors.sparkSession)
-    quantised = partial(_quantised, id_column=id_column, vector_column=vector_column, scale=scale)
-    vectors, n_vectors, dimensions = quantised(vectors)
-    queries, n_queries, _ = quantised(queries)
-    vector_blocks, query_blocks = (
-        max(ceil(count * dimensions / block_cells), 1) for count in (n_vectors, n_queries)
+    (vectors, vector_blocks), (queries, query_blocks) = (
+        _in_blocks(_quantised(side, id_column, vector_column, scale), block_cells)
+        for side in (vectors, queries)
     )
 
     def build(block: pa.Table) -> pa.Table:
+        dimensions = _longest(block["vector"])
         index = BitSlicedIndex.build(block["id"].to_numpy(), _matrix(block["vector"], dimensions))
         return pa.table(
             {
@@ -66,6 +69,7 @@ def top_k_inner_product(
                 "ids": [index.ids.tobytes()],
                 "slices": [index.slices.tobytes()],
                 "width": np.int32([len(index.slices)]),
+                "dimensions": np.int32([dimensions]),
                 "greatest_square": [index.greatest_square],
             }
         )
@@ -73,13 +77,15 @@ def top_k_inner_product(
     def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
         found = np.empty((0, 3), np.int64)
         if len(stored) and len(asked):
-            index = _restored(stored.to_pylist()[0], dimensions)
+            row = stored.to_pylist()[0]
+            dimensions = min(row["dimensions"], _longest(asked["vector"]))
+            index = _restored(row, dimensions)
             found = index.search(asked["id"].to_numpy(), _matrix(asked["vector"], dimensions), k)
         return pa.table(list(found.T), ["query_id", "vec_id", "score"])
 
-    dealt = _grouped(vectors.withColumn("block", _one_of(vector_blocks)), "block")
-    indexes = dealt.applyInArrow(build, _INDEX).withColumn("asked", _each_of(query_blocks))
-    queries = queries.withColumn("asked", _one_of(query_blocks))
+    indexes = _grouped(vectors, "block").applyInArrow(build, _INDEX)
+    indexes = indexes.withColumn("asked", _each_of(query_blocks))
+    queries = queries.withColumnRenamed("block", "asked")
     queries = queries.withColumn("block", _each_of(vector_blocks))
     tiles = _grouped(indexes, "block", "asked").cogroup(_grouped(queries, "block", "asked"))
     hits = tiles.applyInArrow(search, _HITS)
@@ -87,23 +93,26 @@ def top_k_inner_product(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _quantised(
-    rows: DataFrame, id_column: str, vector_column: str, scale: float
-) -> tuple[DataFrame, int, int]:
-    """The stored ``id`` and integer ``vector`` of the usable rows, their number and dimensions."""
+def _quantised(rows: DataFrame, id_column: str, vector_column: str, scale: float) -> DataFrame:
+    """The ``id`` and integer ``vector`` of the usable rows."""
     scaled = F.transform(vector_column, lambda x: x.cast("double") * scale)
     rows = rows.select(F.col(id_column).cast("bigint"), scaled).toDF("id", "vector")
     # The square is null, infinite or not a number if any component is.
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     usable = rows.where(F.isnotnull("id") & (square < _GREATEST_SQUARE))
     floored = F.transform("vector", lambda x: F.floor(x))
-    unique = usable.groupBy("id").agg(F.max(floored).alias("vector"))
-    stored, count, dimensions = materialize_measured(unique, F.count("*"), F.max(F.size("vector")))
-    return stored, count, dimensions or 1
+    return usable.groupBy("id").agg(F.max(floored).alias("vector"))
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+def _in_blocks(rows: DataFrame, block_cells: int) -> tuple[DataFrame, int]:
+    """The stored rows, each in a ``block`` of its length class, and the number of all blocks."""
+    own_class = F.length(F.bin(F.greatest(F.size("vector") - 1, F.lit(0))))
+    sizes = F.array(*(F.count_if(own_class == n) for n in _LENGTH_CLASSES))
+    stored, counts = materialize_measured(rows, sizes)
+    blocks = [min(ceil((count << n) / block_cells), count) for n, count in enumerate(counts)]
+    *firsts, total = accumulate(blocks, initial=0)
+    block = F.lit(firsts)[own_class] + F.pmod(F.xxhash64("id"), F.lit(blocks)[own_class])
+    return stored.withColumn("block", block.cast("int")), max(total, 1)
 
 
 def _each_of(count: int) -> Column:
@@ -116,8 +125,14 @@ def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def _restored(row: dict, dimensions: int) -> BitSlicedIndex:
-    slices = np.frombuffer(row["slices"], "<u8").reshape(row["width"], dimensions, -1)
-    return BitSlicedIndex(np.frombuffer(row["ids"], np.int64), slices, row["greatest_square"])
+    """A stored index, cut to its first ``dimensions``."""
+    ids = np.frombuffer(row["ids"], np.int64)
+    slices = np.frombuffer(row["slices"], "<u8").reshape(row["width"], row["dimensions"], -1)
+    return BitSlicedIndex(ids, slices[:, :dimensions], row["greatest_square"])
+
+
+def _longest(vectors: pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(vectors)).as_py() or 1
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:

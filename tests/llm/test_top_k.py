@@ -6,7 +6,7 @@ import pytest
 from chatledger.llm.bit_slices import BitSlicedIndex
 from chatledger.llm.top_k import top_k_inner_product
 from tests.llm.corpus import with_extras
-from tests.support import rows, table
+from tests.support import rows, stages_run, table
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -52,3 +52,15 @@ def test_too_few_rows_give_a_short_or_empty_result(spark):
     two, none = table(spark, VECTORS, [(1, [1.0]), (2, [-1.0])]), table(spark, VECTORS, [])
     assert sorted(rows(top_k_inner_product(two, two, 5))) == [(1, 1, 2, -4096), (2, 1, 1, -4096)]
     assert rows(top_k_inner_product(two, none, 5)) == rows(top_k_inner_product(none, two, 5)) == []
+
+
+def test_a_few_overlong_vectors_do_not_multiply_the_work_of_the_others(spark):
+    draw = np.random.default_rng(0)
+    quantised = {n: draw.integers(-9, 9, 1000 if n < 2 else 4).tolist() for n in range(400)}
+    vectors = table(spark, VECTORS, [(n, [x / 64 for x in v]) for n, v in quantised.items()])
+    with stages_run(spark) as stages:
+        found = top_k_inner_product(vectors.where("vec_id % 4 = 0"), vectors, 3, block_cells=1000)
+        ranking = sorted(rows(found))
+    queries = {n: vector for n, vector in quantised.items() if n % 4 == 0}
+    assert ranking == list(brute_force(queries, quantised, 3))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(queries) * len(quantised) / 10
