@@ -10,6 +10,7 @@ tasks.
 """
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -24,6 +25,8 @@ from chatledger.runtime.session import shuffle_partitions
 
 _LEAST_KEY, _GREATEST_KEY = -(1 << 63), (1 << 63) - 1
 _PROBES_PER_BOUNDARY = 16
+# With very many boundaries, each gets fewer probes in more passes, which keeps the histogram small.
+_PROBES_PER_PASS = 1 << 19
 # Ranges only spread the work, so they may be this much of a range off.
 _RANGE_TOLERANCE = 0.2
 
@@ -112,11 +115,11 @@ def _range_starts(weighed: DataFrame, slack: Sequence[float]) -> tuple[list[int]
 
     ``slack`` says for each range by what share of a range its start may be off.
     """
-    probes = _between(_LEAST_KEY, _GREATEST_KEY, _PROBES_PER_BOUNDARY * len(slack))
+    probes = _between(_LEAST_KEY, _GREATEST_KEY, _probes_each(len(slack)) * len(slack))
     while True:
         histogram = _Histogram.count(weighed, probes)
         ideal = histogram.bytes_below[-1] / len(slack)
-        chosen, probes, settled = [], set(), True
+        chosen, probes, unsettled = [], set(), Counter()
         for number, share in enumerate(slack):
             target = number * ideal
             below, above = histogram.around(target)
@@ -126,10 +129,16 @@ def _range_starts(weighed: DataFrame, slack: Sequence[float]) -> tuple[list[int]
             probes |= {low, high}
             rows_inside = histogram.rows_below[above] - histogram.rows_below[below]
             if miss > share * ideal and min(rows_inside, high - low) > 1:
-                probes |= _between(low, high, _PROBES_PER_BOUNDARY)
-                settled = False
-        if settled:
+                unsettled[low, high] += 1
+        if not unsettled:
             return [histogram.probes[n] for n in chosen], [histogram.rows_below[n] for n in chosen]
+        each = _probes_each(unsettled.total())
+        for (low, high), boundaries in unsettled.items():
+            probes |= _between(low, high, each * boundaries)
+
+
+def _probes_each(boundaries: int) -> int:
+    return max(min(_PROBES_PER_PASS // boundaries, _PROBES_PER_BOUNDARY), 2)
 
 
 def _between(low: int, high: int, steps: int) -> set[int]:
@@ -137,13 +146,16 @@ def _between(low: int, high: int, steps: int) -> set[int]:
 
 
 def _with_interval(rows: DataFrame, starts: Sequence[int]) -> DataFrame:
-    """Add ``interval``, the place of the last start at or below ``key``, by binary search."""
-    table, found = _constants(starts), F.col("interval")
+    """Add ``interval``, the place of the last start at or below ``key``, by binary search.
+
+    Each step holds only its own level of the search tree, so the plan has every start once.
+    """
+    found = F.col("interval")
     rows = rows.withColumn("interval", F.lit(0))
     for power in reversed(range((len(starts) - 1).bit_length())):
-        further = found + (1 << power)
-        is_passed = F.get(table, further) <= F.col("key")
-        rows = rows.withColumn("interval", F.when(is_passed, further).otherwise(found))
+        level = _constants(starts[1 << power :: 2 << power])
+        is_passed = F.get(level, found) <= F.col("key")
+        rows = rows.withColumn("interval", 2 * found + F.when(is_passed, 1).otherwise(0))
     return rows
 
 

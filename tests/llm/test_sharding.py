@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chatledger.llm import sharding
 from chatledger.llm.sharding import assign_shards, shuffled_key, text_size, write_shards
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, keeps_extras, prose, with_extras
 from tests.support import data_files, executed_plan, rows, table
@@ -59,3 +60,9 @@ def test_rows_are_exchanged_once_and_written_in_slot_order(spark, tiny_dir, tmp_
     files = list(data_files(tmp_path / "out/shard=1"))
     slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
     assert len(files) > 1 and slots == list(range(result.where("shard = 1").count()))
+
+
+def test_many_boundaries_are_found_exactly_with_few_probes_each(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_PROBES_PER_PASS", 100)
+    result = assign_shards(spark.range(370), 37, F.xxhash64("id"), F.lit(1))
+    assert [len(shard) for shard in by_shard(result).values()] == [10] * 37
