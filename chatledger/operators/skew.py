@@ -1,8 +1,10 @@
 """Finding hot keys, and joining so that no task receives all rows of one."""
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ _MAX_HOT_KEYS = 2000
 
 # Salts fall on partitions at random; with several for each, they fall more evenly.
 _SALTS_PER_PARTITION = 4
+_FEWEST_SALTS = 32
 
 _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
@@ -29,12 +32,15 @@ _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 class HotKeys:
     """The few keys whose rows would overfill a shuffle partition, by their hashes.
 
+    Each has ``salts`` in proportion to its rows, so the copies of lookup rows don't grow with the
+    number of keys times that of partitions.
+
     They only decide which way a row takes. Every row is processed, and no result depends on which
     keys are taken for hot.
     """
 
     hashes: tuple[int, ...] = ()
-    salts: int = 1
+    salts: tuple[int, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: Key) -> "HotKeys":
@@ -59,7 +65,8 @@ class HotKeys:
         )
         partition_share = sightings.pop(None, 0) / len(keys) / partitions
         hot = sorted(key for key, count in sightings.items() if 2 * count >= partition_share)
-        return cls(tuple(hot), _SALTS_PER_PARTITION * partitions)
+        salts = (_salt_count(sightings[key] / partition_share, partitions) for key in hot)
+        return cls(tuple(hot), tuple(salts))
 
     @classmethod
     def for_join(cls, rows: DataFrame, other: DataFrame, key: Key) -> "HotKeys":
@@ -86,12 +93,11 @@ class HotKeys:
         """
         hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
         source = F.hash(F.spark_partition_id(), *(hashable if by_content else []))
-        salt = F.pmod(source, F.lit(self.salts))
-        return rows.withColumn(SALT, F.when(self.holds(key), salt).otherwise(0))
+        return rows.withColumn(SALT, self._if_hot(key, lambda salts: F.pmod(source, F.lit(salts))))
 
     def replicate(self, lookup: DataFrame, key: Key) -> DataFrame:
         """Add the salt to a lookup table, with a row per salt for each hot key."""
-        last = F.when(self.holds(key), self.salts - 1).otherwise(0)
+        last = self._if_hot(key, lambda salts: F.lit(salts - 1))
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
@@ -110,6 +116,15 @@ class HotKeys:
         added = [name for name in joined.columns if name not in (*rows.columns, SALT)]
         return joined.select(*rows.columns, *added)
 
+    def _if_hot(self, key: Key, value: Callable[[int], Column]) -> Column:
+        """The ``value`` for the number of salts of a row's key, or 0 if that key isn't hot."""
+        alike = defaultdict(list)
+        for hashed, salts in zip(self.hashes, self.salts, strict=True):
+            alike[salts].append(hashed)
+        own = F.xxhash64(*_columns(key))
+        cases = (F.when(own.isin(*hashes), value(salts)) for salts, hashes in alike.items())
+        return F.coalesce(*cases, F.lit(0))
+
 
 def require_same_types(key: Key, *tables: DataFrame) -> None:
     """Equal values of different types hash differently, and would be hot in one table only."""
@@ -118,5 +133,11 @@ def require_same_types(key: Key, *tables: DataFrame) -> None:
         raise TypeError(f"{key} must have the same type in all tables, but has {sorted(types)}")
 
 
+def _salt_count(filled: float, partitions: int) -> int:
+    """For a key that would fill that many partitions. Powers of two keep the cases few."""
+    wanted = 2 ** ceil(log2(_SALTS_PER_PARTITION * filled))
+    return min(max(wanted, _FEWEST_SALTS), _SALTS_PER_PARTITION * partitions)
+
+
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)

@@ -47,6 +47,17 @@ def test_the_rows_of_a_hot_key_are_dealt_out(spark, payload):
     assert len(sizes) >= 8 and max(sizes.values()) < 6400 / 4
 
 
+def test_on_many_partitions_a_key_gets_salts_in_proportion_to_its_rows(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
+    facts, lookup = spark.range(30_000).select(key.alias("k"), "id"), spark.range(-1, 100).toDF("k")
+    with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        hot_keys = HotKeys.measure(facts, "k")
+    assert len(hot_among(lookup, hot_keys, "k")) == 101
+    assert hot_keys.replicate(lookup, "k").count() < 4000
+    assert max(bag(hot_keys.scatter(facts, "k").select("k", SALT)).values()) < 30_000 / 300 / 2
+    assert bag(hot_keys.join(facts, lookup, "k")) == bag(facts)
+
+
 def test_a_flood_of_copies_of_the_latest_version_is_shared_among_tasks(spark):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
     source = spark.range(0, 6400, 1, 64).select(key.alias("k"), F.abs(key).alias("version"))
