@@ -7,6 +7,7 @@ charges for a community's size, so an account that writes to everyone cannot pul
 together, as it would under plain label propagation.
 """
 
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chatledger.operators.graphs.components import component_roots, lift
 from chatledger.operators.graphs.edges import both_ways
-from chatledger.operators.lookups import Lookup
+from chatledger.operators.lookups import Lookup, PassLookup
 from chatledger.operators.skew import HotKeys
 from chatledger.runtime.scratch import Scratch, materialize
 
@@ -55,12 +56,12 @@ def _move_nodes(
     They are a lookup by node, for either end of a link.
     """
     nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    nodes = scratch.save(nodes.withColumn("community", F.col("node")))
+    alone = {"community": F.col("node"), "volume": F.col("strength"), "single": F.lit(True)}
+    placed = PassLookup.prepare(nodes.withColumns(alone), links, ["src"], scratch)
     # A loop offers a node its present community, also if no neighbour is in it.
-    arcs = links.union(nodes.select("node", "node", F.lit(0)))
+    arcs = links.union(placed.table.select("node", "node", F.lit(0)))
     tried = []
     for sweep in count():
-        placed = Lookup.prepare(_with_volumes(nodes), arcs, ["src"], scratch)
         modularity = F.sum(F.col("inside") - F.col("strength") * (F.col("volume") / total)) / total
         nodes, reached = scratch.save_measured(_sweep(arcs, placed, total, sweep), modularity)
         nodes = nodes.select("node", "strength", "community")
@@ -68,14 +69,17 @@ def _move_nodes(
         if sweep and reached - tried[-2][0] < tolerance:
             best, placed = max(tried, key=lambda each: each[0])
             return placed, best - tried[0][0]
+        # Sweeps change neither the number of nodes nor which of them are hubs.
+        placed = replace(placed, table=scratch.save(_with_volumes(nodes, placed.is_small)))
 
 
-def _with_volumes(nodes: DataFrame) -> DataFrame:
+def _with_volumes(nodes: DataFrame, is_small: bool) -> DataFrame:
     """Add the community's ``volume``, the sum of its strengths, and whether it is ``single``."""
     communities = nodes.groupBy("community").agg(
         F.sum("strength").alias("volume"), (F.count("*") == 1).alias("single")
     )
-    return HotKeys.for_join(nodes, communities, "community").join(nodes, communities, "community")
+    giants = HotKeys() if is_small else HotKeys.measure(nodes, "community")
+    return PassLookup(communities, is_small, giants).join(nodes, "community", "inner")
 
 
 def _sweep(arcs: DataFrame, placed: Lookup, total: int, number: int) -> DataFrame:
@@ -111,7 +115,7 @@ def _connected_parts(links: DataFrame, placed: Lookup, scratch: Scratch) -> tupl
 
 def _relabelled(rows: DataFrame, columns: list[str], parts: tuple[DataFrame, int]) -> DataFrame:
     """Replace the nodes in ``columns`` with the least nodes of their parts."""
-    roots = Lookup.of_size(*parts, rows, columns)
+    roots = PassLookup.of_size(*parts, rows, columns)
     for column in columns:
         rows = lift(rows, column, roots)
     return rows

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.operators.lookups import Lookup, bytes_in_memory
+from chatledger.operators.lookups import Lookup, PassLookup, bytes_in_memory
 from chatledger.runtime.scratch import Scratch, materialize
 
 _HOPS_PER_PASS = 3
@@ -41,13 +41,13 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]
             break
         forest, size = _flatten(links.groupBy("node").agg(F.min("parent").alias("parent")), scratch)
         forests.append(forest)
-        roots = Lookup.of_size(forest, size, links, ["node", "parent"])
+        roots = PassLookup.of_size(forest, size, links, ["node", "parent"])
         edges = lift(lift(links, "node", roots), "parent", roots)
 
     # The root of a tree in one forest may be a child in a later one.
     children, size = (forests.pop(), size) if forests else (links, 0)
     for forest in reversed(forests):
-        lifted = lift(forest, "parent", Lookup.of_size(children, size, forest, ["parent"]))
+        lifted = lift(forest, "parent", PassLookup.of_size(children, size, forest, ["parent"]))
         children, size = scratch.save_measured(lifted.union(children), bytes_in_memory(children))
     return children, size
 
@@ -69,7 +69,8 @@ def _flatten(forest: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     forest, size = scratch.save_measured(forest, bytes_in_memory(forest))
     unsettled = True
     while unsettled:
-        above = Lookup.of_size(forest.withColumn("deeper", F.lit(True)), size, forest, ["parent"])
+        marked = forest.withColumn("deeper", F.lit(True))
+        above = PassLookup.of_size(marked, size, forest, ["parent"])
         # Each hop starts from the stored forest again, so all of them have the same hot keys.
         for _ in range(_HOPS_PER_PASS):
             hopped = above.join(forest, "parent", "left", prefix="its_").select(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ class Lookup:
     is_small: bool
     hot_keys: HotKeys = HotKeys()
 
+    _SHARE_OF_LIMIT: ClassVar[float] = 1
+
     @classmethod
     def prepare(
         cls,
@@ -44,7 +47,7 @@ class Lookup:
         cls, stored: DataFrame, size: int, large: DataFrame, columns: Sequence[str]
     ) -> "Lookup":
         """`prepare` for a table that is already stored, and whose `bytes_in_memory` are known."""
-        if size <= max_broadcast_bytes(stored.sparkSession):
+        if size <= cls._SHARE_OF_LIMIT * max_broadcast_bytes(stored.sparkSession):
             return cls(stored, is_small=True)
         return cls(stored, is_small=False, hot_keys=HotKeys.measure(large, *columns))
 
@@ -54,14 +57,30 @@ class Lookup:
         The lookup's other columns are added, with ``prefix`` before their names.
         """
         lookup = self.table.toDF(column, *(prefix + name for name in self.table.columns[1:]))
-        lookup = F.broadcast(lookup) if self.is_small else lookup
-        return self.hot_keys.join(rows, lookup, column, how)
+        return self.hot_keys.join(rows, self._hinted(lookup), column, how)
 
     def flag(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the column ``name``: whether ``column`` holds one of the keys; never null."""
         marked = self.table.select(self.table.columns[0], F.lit(True).alias(name))
         return replace(self, table=marked).join(rows, column, "left").fillna(False, name)
 
+    def _hinted(self, lookup: DataFrame) -> DataFrame:
+        return F.broadcast(lookup) if self.is_small else lookup
+
+
+class PassLookup(Lookup):
+    """A `Lookup` that an iteration makes anew in each of its passes.
+
+    Every broadcast is first collected on one machine, and an iteration makes hundreds. So this one
+    is broadcast only within a small share of the limit. Beyond that it is always shuffled, also
+    where Spark would broadcast one side of the join because its files are small.
+    """
+
+    _SHARE_OF_LIMIT = 1 / 64
+
+    def _hinted(self, lookup: DataFrame) -> DataFrame:
+        return lookup.hint("broadcast" if self.is_small else "shuffle_hash")
+
 
 def bytes_in_memory(table: DataFrame) -> Column:
     """Aggregate: about how much memory ``table`` would take if it were broadcast."""

@@ -125,6 +125,11 @@ def most_rows_shuffled_to_a_task(spark, stages):
     return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
 
 
+def bytes_collected(stages):
+    """What tasks sent back, as for a broadcast, beyond an allowance for their status reports."""
+    return sum(max(0, stage.resultSize() - 20_000 * stage.numTasks()) for stage in stages)
+
+
 class Crash(BaseException):
     """Stands in for the death of the process: no ``except Exception`` gets to clean up."""
 

@@ -14,9 +14,11 @@ from chatledger.operators.graphs.page_rank import page_rank
 from chatledger.operators.graphs.suggestions import suggest_links
 from chatledger.plans.network import messaging
 from chatledger.plans.network.accounts import duplicate_account_clusters
+from chatledger.runtime.session import MIN_HOT_KEY_ROWS
 from tests.support import (
     NO_BROADCASTS,
     ask,
+    bytes_collected,
     most_rows_shuffled_to_a_task,
     rows,
     settings,
@@ -27,6 +29,9 @@ from tests.support import (
 
 EDGES = "SELECT sender_id, receiver_id FROM messages WHERE sender_id <> receiver_id"
 
+# Without a least number of rows, each probe for hot keys would bring back 2,000 of them.
+USUAL_PROBES = {MIN_HOT_KEY_ROWS: "20000"}
+
 
 @pytest.fixture(params=[{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
 def either_join(request, spark):
@@ -181,6 +186,15 @@ def test_no_task_gets_the_whole_community_of_a_star(spark):
     assert most_rows_shuffled_to_a_task(spark, stages) < 35_000
 
 
+@pytest.mark.parametrize("divide", [find_communities, connected_components])
+def test_passes_over_many_nodes_do_not_collect_them(spark, divide):
+    leaves = random.Random(2).sample(range(1, 2**62), 40_000)
+    with settings(spark, USUAL_PROBES), stages_run(spark) as stages:
+        found = divide(graph(spark, [(0, leaf) for leaf in leaves]))
+    assert sorted(rows(found)) == [(node, 0, 40_001) for node in sorted([0, *leaves])]
+    assert bytes_collected(stages) < 100_000
+
+
 def test_suggestions_equal_the_top_of_all_two_step_paths(spark, either_join):
     chance = random.Random(3)
     edges = [(int(chance.paretovariate(0.7)) % 90, chance.randrange(90)) for _ in range(500)]
