@@ -25,6 +25,9 @@ _SLICE_SHIFT = 52
 _BLOCK_SIZE = 32
 _BLOCK = ["is_popular", "via", "block_no"]
 
+# Paths far outnumber the edges and compress well, so a shuffle sized by bytes would overfill tasks.
+_PATHS_PER_TASK = 1_000_000
+
 
 def suggest_links(edges: DataFrame, k: int) -> DataFrame:
     """Each ``node``'s best ``k`` unlinked nodes as ``candidate``, numbered by ``rank_no``."""
@@ -44,14 +47,20 @@ def suggest_links(edges: DataFrame, k: int) -> DataFrame:
 
         lengths = nodes.select("src", "degree").toDF("dst", "length")
         visits = hubs.join(steps, lengths, "dst").unionByName(to_popular, allowMissingColumns=True)
-        wanted = scratch.save(_blocks_worth_reading(visits, k))
+        wanted, path_cnt = scratch.save_measured(
+            _blocks_worth_reading(visits, k), F.zeroifnull(F.sum("entry_cnt"))
+        )
         paths = (
             HotKeys.measure(wanted, _BLOCK)
             .join(wanted, blocks, _BLOCK)
             .select("src", "chance", F.inline(F.slice("entries", 1, F.col("entry_cnt"))))
             .select("src", "candidate", F.col("chance") * F.col("onward"))
+            .toDF("node", "candidate", "p")
         )
-        return materialize(_best_unlinked(paths.toDF("node", "candidate", "p"), links, k, hubs))
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, 1 + (path_cnt + link_cnt) // _PATHS_PER_TASK)
+        busy = HotKeys.measure(wanted, "src", partitions=tasks)
+        return materialize(_best_unlinked(paths, links, k, busy, tasks))
 
 
 def _in_blocks(steps: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -88,14 +97,17 @@ def _with_list_key(rows: DataFrame, owner: str) -> DataFrame:
     return rows.withColumns({"is_popular": F.isnull(owner), "via": F.zeroifnull(owner)}).drop(owner)
 
 
-def _best_unlinked(paths: DataFrame, links: DataFrame, k: int, hubs: HotKeys) -> DataFrame:
+def _best_unlinked(
+    paths: DataFrame, links: DataFrame, k: int, hubs: HotKeys, tasks: int
+) -> DataFrame:
     known = links.select(F.col("src").alias("node"), F.col("dst").alias("candidate"))
     best_first = Window.partitionBy("node").orderBy(F.desc("score"), F.xxhash64("candidate"))
 
     def choose(running: Running, rows: DataFrame) -> DataFrame:
         """For a hub, Spark keeps only each task's own leaders before the ranking's shuffle."""
+        others = rows.where(F.col("node") != F.col("candidate"))
         return (
-            running.group_by(rows.where(F.col("node") != F.col("candidate")), "candidate")
+            running.group_by(others, "candidate", tasks=tasks)
             .agg(F.max("p").alias("score"), F.max(F.isnull("p")).alias("linked"))
             .where(~F.col("linked"))
             .select("node", F.row_number().over(best_first).alias("rank_no"), "candidate", "score")

@@ -26,10 +26,16 @@ class Running:
     keys: Sequence[str]
     sliced: bool
 
-    def group_by(self, rows: DataFrame, *columns: Column | str) -> GroupedData:
-        """Group by the keys and ``columns``, for whole keys in the shuffle that windows reuse."""
-        placed = rows if self.sliced else rows.repartition(*self.keys)
-        return placed.groupBy(*self.keys, *columns)
+    def group_by(
+        self, rows: DataFrame, *columns: Column | str, tasks: int | None = None
+    ) -> GroupedData:
+        """Group by the keys and ``columns``, for whole keys in the shuffle that windows reuse.
+
+        That shuffle has ``tasks`` partitions, or by default as many as Spark chooses.
+        """
+        if not self.sliced:
+            rows = rows.repartition(tasks, *self.keys) if tasks else rows.repartition(*self.keys)
+        return rows.groupBy(*self.keys, *columns)
 
     def max_before(self, rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
         """Add the greatest of each of ``values`` over the key's earlier rows.

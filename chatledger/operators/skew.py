@@ -43,13 +43,14 @@ class HotKeys:
     salts: tuple[int, ...] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, *keys: Key) -> "HotKeys":
+    def measure(cls, rows: DataFrame, *keys: Key, partitions: int | None = None) -> "HotKeys":
         """Probe ``rows`` for values that are hot in any of the ``keys``.
 
         A value is hot from half a shuffle partition's share of the rows, provided it has at least
-        ``spark.chatledger.minHotKeyRows``. Only the key columns are read.
+        ``spark.chatledger.minHotKeyRows``. Only the key columns are read. The number of
+        ``partitions`` is by default the session's.
         """
-        partitions = shuffle_partitions(rows.sparkSession)
+        partitions = partitions or shuffle_partitions(rows.sparkSession)
         min_rows = min_hot_key_rows(rows.sparkSession)
         fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
         hashes = [F.xxhash64(*_columns(key)) for key in keys]

@@ -18,6 +18,7 @@ from chatledger.runtime.session import MIN_HOT_KEY_ROWS
 from tests.support import (
     NO_BROADCASTS,
     ask,
+    bag,
     bytes_collected,
     most_rows_shuffled_to_a_task,
     rows,
@@ -219,6 +220,16 @@ def test_suggestions_equal_the_top_of_all_two_step_paths(spark, either_join):
     assert not any(other == node or other in linked[node] for node, _, other, _ in result)
 
 
+def test_more_paths_are_ranked_in_more_tasks(spark):
+    # 600 circles of 20 have only 228,000 links, but over four million two-step paths.
+    pairs = spark.range(240_000).selectExpr("id DIV 20 AS src", "id DIV 400 * 20 + id % 20 AS dst")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), stages_run(spark) as stages:
+        found = suggest_links(pairs, 2)
+    assert bag(found.select("rank_no")) == {(1,): 12_000, (2,): 12_000}
+    assert found.where("node DIV 20 = candidate DIV 20").isEmpty()
+    assert most_rows_shuffled_to_a_task(spark, stages) < 1_200_000
+
+
 def test_suggestions_beat_the_most_popular_ids_on_later_messages(spark, sample_dir):
     linked = neighbours(ask(sample_dir, f"{EDGES} AND created_at < '2024-03-18'"))
     later = neighbours(ask(sample_dir, f"{EDGES} AND created_at >= '2024-03-18'"))
