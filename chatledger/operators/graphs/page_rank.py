@@ -57,7 +57,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4)
         finally:
             flows.unpersist()
         scores = ranks.select("node", (reached / F.lit(total)).alias("score"))
-        return materialize(nodes.join(scores, "node"))
+        return materialize(nodes.join(scores.hint("shuffle_hash"), "node"))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def _flows(edges: DataFrame, nodes: DataFrame, damping: float, hubs: HotKeys) ->
     shares = nodes.where("out_degree > 0").select(
         F.col("node").alias("src"), (damping / F.col("out_degree")).alias("share")
     )
-    return hubs.scatter(hubs.join(edges, shares, "src"), "src")
+    return hubs.scatter(hubs.join(edges, shares.hint("shuffle_hash"), "src"), "src")
 
 
 def _take_steps(ranks: DataFrame, flows: DataFrame, hubs: HotKeys, scratch: Scratch) -> DataFrame:
@@ -81,8 +81,9 @@ def _take_steps(ranks: DataFrame, flows: DataFrame, hubs: HotKeys, scratch: Scra
     vectors = {"rank": ranks.select("node", F.col("rank").alias("value")), _RESIDUALS[0]: latest}
     for name in _RESIDUALS[1:]:
         sources = hubs.replicate(latest.withColumnRenamed("node", "src"), "src")
+        # Left to itself, Spark would collect and broadcast all nodes' values in every step.
         vectors[name] = latest = scratch.save(
-            flows.join(sources, ["src", SALT])
+            flows.join(sources.hint("merge"), ["src", SALT])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("value") * F.col("share")).alias("value"))
         )

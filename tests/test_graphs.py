@@ -146,6 +146,14 @@ def test_page_rank_with_a_hub_and_no_broadcast(spark):
         assert_page_rank(rows(page_rank(graph(spark, edges))), edges)
 
 
+def test_page_rank_steps_do_not_collect_the_nodes(spark):
+    ring = random.Random(4).sample(range(2, 2**62), 20_000)
+    with settings(spark, USUAL_PROBES), stages_run(spark) as stages:
+        ranks = page_rank(graph(spark, itertools.pairwise([*ring, ring[0]])))
+    assert sorted(rows(ranks)) == [(node, 1, 1, approx(1 / 20_000)) for node in sorted(ring)]
+    assert bytes_collected(stages) < 100_000
+
+
 def test_message_rank(spark, data_dir):
     assert_page_rank(rows(messaging.message_graph_rank(spark, data_dir)), ask(data_dir, EDGES))
 
